@@ -1,0 +1,152 @@
+"""Window figures that can be computed slice by slice; see ``OrderedGroups``."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from jobloom.names import ColumnOrName, as_column
+
+_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
+
+
+class OtherSlices:
+    """Windows over the summaries of a key's slices, as seen from one lane of one slice."""
+
+    def __init__(self, keys: Sequence[str], slice_name: str, lane_name: str):
+        self.all = Window.partitionBy(*keys)
+        self.through = self.all.orderBy(slice_name)
+        self.before = self.through.rangeBetween(_START, -1)
+        self.after = self.all.orderBy(F.desc(slice_name)).rangeBetween(_START, -1)
+        self.lanes_before = self.all.orderBy(slice_name, lane_name).rowsBetween(_START, -1)
+        self.own_rows_tie = F.col(slice_name) % 2 == 1
+
+
+@dataclass(frozen=True, eq=False)
+class Figure:
+    """A window function in four parts.
+
+    ``local`` is the figure within a slice, and the whole answer for a key that is not hot. ``summary`` aggregates a
+    slice, ``carry`` combines the summaries of the other slices, and ``merge`` puts that together with ``local``.
+    """
+
+    local: Callable[[WindowSpec], Column]
+    summary: Column
+    carry: Callable[[Column, OtherSlices], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+def row_number() -> Figure:
+    return Figure(
+        local=lambda window: F.row_number().over(window).cast("long"),
+        summary=F.count("*"),
+        carry=lambda rows, slices: F.sum(rows).over(slices.lanes_before),
+        merge=_add,
+    )
+
+
+def rank() -> Figure:
+    return Figure(
+        local=lambda window: F.rank().over(window).cast("long"),
+        summary=F.count("*"),
+        carry=lambda rows, slices: F.sum(rows).over(slices.before),
+        merge=_add,
+    )
+
+
+def dense_rank(order_values: Sequence[Column]) -> Figure:
+    """``order_values`` are the columns that the groups are ordered by."""
+    # The lanes of a slice all hold the same single value, so a slice's first value is counted per slice, not per lane.
+    return Figure(
+        local=lambda window: F.dense_rank().over(window).cast("long"),
+        summary=F.count_distinct(F.struct(*order_values)) - 1,
+        carry=lambda more, slices: _add(F.sum(more).over(slices.before), F.dense_rank().over(slices.through) - 1),
+        merge=_add,
+    )
+
+
+def is_first() -> Figure:
+    """Whether no row of the group comes strictly before this one. A filter on it thins the rows before the shuffle."""
+    return Figure(
+        local=lambda window: F.rank().over(window) == 1,
+        summary=F.count("*"),
+        carry=lambda rows, slices: F.sum(rows).over(slices.before),
+        merge=lambda first_in_slice, rows_before: first_in_slice & rows_before.isNull(),
+    )
+
+
+def group_sum(value: ColumnOrName) -> Figure:
+    return Figure(
+        local=lambda window: F.sum(value).over(window.rowsBetween(_START, _END)),
+        summary=F.sum(value),
+        carry=lambda part, slices: F.sum(part).over(slices.all),
+        merge=lambda local, whole: F.coalesce(whole, local),
+    )
+
+
+def running_count(weight: ColumnOrName) -> Figure:
+    """The sum of a whole, non-null ``weight`` over the rows up to this one, its ties included."""
+    return Figure(
+        local=lambda window: F.sum(weight).over(window),
+        summary=F.sum(weight),
+        carry=lambda part, slices: F.sum(part).over(slices.through) - part,
+        merge=_add,
+    )
+
+
+def running_max(value: ColumnOrName) -> Figure:
+    """The greatest ``value`` among the rows up to this one, its ties included."""
+    return _running_extreme(value, F.max, F.greatest)
+
+
+def running_min(value: ColumnOrName) -> Figure:
+    """The least ``value`` among the rows up to this one, its ties included."""
+    return _running_extreme(value, F.min, F.least)
+
+
+def previous(value: ColumnOrName) -> Figure:
+    """``value`` in the row before. It must be non-null and rise with the order, like a struct led by the order key."""
+    return Figure(
+        local=lambda window: F.lag(value).over(window),
+        summary=F.max(value),
+        carry=lambda last, slices: F.max(last).over(slices.lanes_before),
+        merge=F.coalesce,
+    )
+
+
+def following(value: ColumnOrName) -> Figure:
+    """``value`` in the row after. It must be non-null and rise strictly with the order."""
+    return Figure(
+        local=lambda window: F.lead(value).over(window),
+        summary=F.min(value),
+        carry=lambda first, slices: F.min(first).over(slices.after),
+        merge=F.coalesce,
+    )
+
+
+def greatest_below(value: ColumnOrName) -> Figure:
+    """The group's greatest ``value`` below the row's own. Where not null, it must be the ascending order key."""
+
+    def local(window: WindowSpec) -> Column:
+        seen = F.max(value).over(window.rowsBetween(_START, -1))
+        return F.max(F.when(seen < as_column(value), seen)).over(window)
+
+    return Figure(
+        local=local,
+        summary=F.max(value),
+        carry=lambda last, slices: F.max(last).over(slices.before),
+        merge=F.coalesce,
+    )
+
+
+def _running_extreme(value: ColumnOrName, extreme: Callable, merge: Callable) -> Figure:
+    def carry(part: Column, slices: OtherSlices) -> Column:
+        with_other_lanes, without = extreme(part).over(slices.through), extreme(part).over(slices.before)
+        return F.when(slices.own_rows_tie, with_other_lanes).otherwise(without)
+
+    return Figure(local=lambda window: extreme(value).over(window), summary=extreme(value), carry=carry, merge=merge)
+
+
+def _add(first: Column, second: Column) -> Column:
+    return F.zeroifnull(first) + F.zeroifnull(second)

@@ -1,0 +1,112 @@
+"""Salting for equi-joins in which some keys hold a large share of the rows.
+
+Adaptive execution splits a skewed partition only on the sides that the join type allows, never in a full join, and
+not when the join shares its partitioning with an aggregate or another join. Salting covers all of these.
+
+A sample finds the hot keys of each side and gives each a number of *lanes*. A row with such a key takes one lane,
+and its partners on the other side are copied into all of them, so every pair meets exactly once. All other rows
+stay single, in lane 0. Only a bounded number of the hottest keys get lanes; any other key is a tiny share of the
+rows and is joined in the ordinary way.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from jobloom import settings
+from jobloom.names import all_of, unused_name
+from jobloom.operators.sizing import is_small
+from jobloom.storage import checkpoint
+
+
+@dataclass(frozen=True, eq=False)
+class JoinSide:
+    """One side of a join. It is ``splittable`` if the rows of the other side may be copied."""
+
+    rows: DataFrame
+    keys: list[Column]
+    splittable: bool
+
+
+def salted_join(left: JoinSide, right: JoinSide, on: Column | list[str], how: str) -> DataFrame:
+    """Give the rows of ``left.rows.join(right.rows, on, how)``; ``on`` must imply that the sides' keys are equal."""
+    stem = unused_name("salt", left.rows, right.rows)
+    hot = _hot_keys({"left": left, "right": right}, stem) if _keys_compare_exactly(left, right) else None
+    if hot is None:
+        return left.rows.join(right.rows, on, how)
+
+    left_rows = _into_lanes(left, hot, stem, own="left", other="right")
+    right_rows = _into_lanes(right, hot, stem, own="right", other="left")
+    lanes = [f"{stem}_left_lane", f"{stem}_right_lane"]
+    if isinstance(on, Column):
+        right_rows = right_rows.withColumnsRenamed({lane: f"{lane}_met" for lane in lanes})
+        on = all_of([on, *[F.col(lane) == F.col(f"{lane}_met") for lane in lanes]])
+    else:
+        on = [*on, *lanes]
+    joined = left_rows.join(right_rows, on, how)
+
+    if how in ("left", "right", "full"):
+        # A row is only copied if its key was seen on the other side, so a copy that met nothing in its lane is no
+        # unmatched row. In an unmatched row, the absent side's flag is null.
+        left_copied, right_copied = F.col(f"{stem}_left_copied"), F.col(f"{stem}_right_copied")
+        matched = left_copied.isNotNull() & right_copied.isNotNull()
+        joined = joined.where(matched | ~F.coalesce(left_copied, right_copied))
+    return joined.drop(*[name for name in joined.columns if name.startswith(stem)])
+
+
+def _keys_compare_exactly(left: JoinSide, right: JoinSide) -> bool:
+    """Lanes are looked up by value, which is only safe where Spark compares the keys without a lossy cast."""
+    types = [[field.dataType for field in side.rows.select(*side.keys).schema] for side in (left, right)]
+    return all(a == b or (isinstance(a, IntegralType) and isinstance(b, IntegralType)) for a, b in zip(*types))
+
+
+def _hot_keys(sides: dict[str, JoinSide], stem: str) -> DataFrame | None:
+    """At most ``settings.max_slices`` keys with their number of lanes on either side; none if no key is hot."""
+    spark = sides["left"].rows.sparkSession
+    per_lane = min(settings.SAMPLES_PER_SLICE, settings.slice_rows(spark))
+    key_names = [f"{stem}_key{n}" for n in range(len(sides["left"].keys))]
+    samples = [
+        side.rows.select(*[key.alias(name) for key, name in zip(side.keys, key_names)])
+        .sample(per_lane / settings.slice_rows(spark), seed=1)
+        .withColumn("side", F.lit(label))
+        for label, side in sides.items()
+        if side.splittable and not is_small(side.rows)
+    ]
+    if not samples:
+        return None
+
+    def lanes(label: str) -> Column:
+        needed = F.floor(F.count_if(F.col("side") == label) / per_lane)
+        return F.least(F.greatest(needed, F.lit(1)), F.lit(settings.max_slices(spark))).cast("int")
+
+    heat = F.greatest(*[f"{stem}_{label}_lanes" for label in sides])
+    hot = checkpoint(
+        reduce(DataFrame.union, samples)
+        .groupBy(*key_names)
+        .agg(*[lanes(label).alias(f"{stem}_{label}_lanes") for label in sides])
+        .where(heat > 1)
+        .orderBy(heat.desc())
+        .limit(settings.max_slices(spark))
+    )
+    return None if hot.isEmpty() else hot
+
+
+def _into_lanes(side: JoinSide, hot: DataFrame, stem: str, own: str, other: str) -> DataFrame:
+    own_lanes = F.coalesce(F.col(f"{stem}_{own}_lanes"), F.lit(1))
+    can_match = all_of(key.isNotNull() for key in side.keys)
+    copies = F.coalesce(F.when(can_match, F.col(f"{stem}_{other}_lanes")), F.lit(1))
+    is_hot = all_of(key.eqNullSafe(F.col(f"{stem}_key{n}")) for n, key in enumerate(side.keys))
+    # The lane follows from the row's partition. Unlike a random number, that is the same when a lost task is run
+    # again, and unlike a hash of the row it also spreads rows that are all alike.
+    return (
+        side.rows.join(F.broadcast(hot), is_hot, "left")
+        .withColumn(f"{stem}_{other}_lane", F.explode(F.sequence(F.lit(0), copies - 1)))
+        .withColumn(f"{stem}_{own}_lane", F.pmod(F.spark_partition_id(), own_lanes))
+        .withColumn(f"{stem}_{own}_copied", copies > 1)
+        .drop(*hot.columns)
+    )

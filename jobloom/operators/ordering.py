@@ -1,0 +1,53 @@
+"""Sort orders that can be reversed and compared, which Spark's own sort columns cannot."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from jobloom.names import ColumnOrName, as_column, as_list
+
+_SORT_TEXT = re.compile(r"(.+?)(?:\s+(asc|desc))?(?:\s+nulls\s+(first|last))?", re.IGNORECASE | re.DOTALL)
+
+
+@dataclass(frozen=True, eq=False)
+class SortKey:
+    column: ColumnOrName
+    descending: bool = False
+    nulls_first: bool = True
+
+    @classmethod
+    def parse(cls, text: str) -> SortKey:
+        """Read ``name [asc|desc] [nulls first|last]``. As in Spark SQL, null is least unless the text says more."""
+        name, direction, nulls = _SORT_TEXT.fullmatch(text.strip()).groups()
+        descending = (direction or "").lower() == "desc"
+        return cls(name, descending, nulls.lower() == "first" if nulls else not descending)
+
+    @property
+    def value(self) -> Column:
+        return as_column(self.column)
+
+    def sort_order(self) -> Column:
+        if self.descending:
+            return self.value.desc_nulls_first() if self.nulls_first else self.value.desc_nulls_last()
+        return self.value.asc_nulls_first() if self.nulls_first else self.value.asc_nulls_last()
+
+    def reversed(self) -> SortKey:
+        return SortKey(self.column, not self.descending, not self.nulls_first)
+
+    def comes_after(self, other: Column) -> Column:
+        """Whether the row's value sorts strictly after ``other``; never null."""
+        value = self.value
+        by_null = other.isNull() & value.isNotNull() if self.nulls_first else value.isNull() & other.isNotNull()
+        return F.coalesce(value < other if self.descending else value > other, by_null)
+
+
+Order = str | SortKey | Sequence[str | SortKey]
+
+
+def sort_keys(order: Order) -> list[SortKey]:
+    return [SortKey.parse(key) if isinstance(key, str) else key for key in as_list(order)]

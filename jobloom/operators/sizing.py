@@ -1,0 +1,34 @@
+"""How large a frame is, as far as an operator must know to choose a safe plan."""
+
+import re
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobloom import settings
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows. It comes from file sizes, so it costs no pass over the data."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether all of ``df`` fits in one task, so that no key of it can be too hot."""
+    return estimated_bytes(df) <= settings.small_input_bytes(df.sparkSession)
+
+
+def spark_will_broadcast(df: DataFrame) -> bool:
+    return estimated_bytes(df) <= settings.auto_broadcast_bytes(df.sparkSession)
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure the uncompressed rows, in one pass without a shuffle, and compare them with the broadcast limit."""
+    measured = df.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
+    return (measured or 0) <= settings.broadcast_bytes(df.sparkSession)
+
+
+def compares_all_pairs(joined: DataFrame) -> bool:
+    """Whether Spark found no equality to shuffle or hash on in the last join of ``joined``."""
+    last_join = re.search(r"\b(\w+Join|CartesianProduct)\b", joined._jdf.queryExecution().sparkPlan().toString())
+    return bool(last_join) and last_join[1] in ("BroadcastNestedLoopJoin", "CartesianProduct")

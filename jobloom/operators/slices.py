@@ -1,0 +1,170 @@
+"""Window functions over groups of any size.
+
+A plain window sends all rows of a key to one task. Here a sample of the rows first gives *cuts*: points in the order
+of each hot key that lie about one slice apart. The window then runs per key and slice, and what a slice needs to
+know about the other slices of its key (how many rows came before, their greatest value, ...) is aggregated to one
+row per slice and broadcast. The rows themselves are shuffled once, just as for a plain window.
+
+Rows that tie with a cut form a slice of their own. If there are very many of them, such as a record redelivered a
+billion times, that slice is split further into *lanes*.
+
+The sample only balances the tasks; results are exact whatever it holds. Without a hot key the plan is the plain
+window. With one the input is read more than once, so it must give the same rows each time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from jobloom import settings
+from jobloom.names import ColumnOrName, all_of, as_column, unused_name, with_column_once
+from jobloom.operators.figures import Figure, OtherSlices
+from jobloom.operators.ordering import Order, SortKey, sort_keys
+from jobloom.operators.sizing import is_small
+from jobloom.storage import checkpoint
+
+
+@dataclass(frozen=True, eq=False)
+class OrderedGroups:
+    """Rows in groups, ordered within each group.
+
+    ``OrderedGroups.of(df, ["id"], "timestamp desc").with_figures({"place": figures.rank()}).to_frame()``
+    """
+
+    _rows: DataFrame
+    _keys: list[Column]
+    _order: list[SortKey]
+    _slice: str | None = None
+    _lane: str | None = None
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[ColumnOrName], order: Order) -> OrderedGroups:
+        keys, order = [as_column(key) for key in keys], sort_keys(order)
+        cuts = None if is_small(df) else _Cuts.sample(df, keys, order)
+        if cuts is None:
+            return cls(df, keys, order)
+        slice_name, lane_name = unused_name("slice", df), unused_name("lane", df)
+        return cls(cuts.assign(df, slice_name, lane_name), keys, order, slice_name, lane_name)
+
+    def with_figures(self, figures: Mapping[str, Figure]) -> OrderedGroups:
+        """Add one column per figure. Further calls reuse the partitioning of the first."""
+        window = Window.partitionBy(*self._keys, *self._helpers).orderBy(*[key.sort_order() for key in self._order])
+        local = {name: figure.local(window) for name, figure in figures.items()}
+        if self._slice is None:
+            return replace(self, _rows=self._rows.withColumns(local))
+
+        stem = unused_name("carried", self._rows)
+        address = {f"{stem}_key{n}": key for n, key in enumerate([*self._keys, *map(F.col, self._helpers)])}
+        carried = {name: f"{stem}_figure{n}" for n, name in enumerate(figures)}
+        *key_names, slice_name, lane_name = address
+        others = OtherSlices(key_names, slice_name, lane_name)
+        # One row per slice and lane: a small multiple of settings.max_slices, however large the input is.
+        carries = (
+            self._rows.where(F.col(self._slice).isNotNull())
+            .groupBy(*[column.alias(name) for name, column in address.items()])
+            .agg(*[figure.summary.alias(carried[name]) for name, figure in figures.items()])
+            .withColumns({carried[name]: figures[name].carry(F.col(carried[name]), others) for name in figures})
+        )
+        same_slice = all_of(column.eqNullSafe(F.col(name)) for name, column in address.items())
+        rows = (
+            self._rows.join(F.broadcast(carries), same_slice, "left")
+            .withColumns({name: figures[name].merge(local[name], F.col(carried[name])) for name in figures})
+            .drop(*carries.columns)
+        )
+        return replace(self, _rows=rows)
+
+    def where(self, condition: Column) -> OrderedGroups:
+        return replace(self, _rows=self._rows.where(condition))
+
+    def to_frame(self) -> DataFrame:
+        return self._rows.drop(*self._helpers)
+
+    @property
+    def _helpers(self) -> list[str]:
+        return [] if self._slice is None else [self._slice, self._lane]
+
+
+@dataclass(frozen=True, eq=False)
+class _Cuts:
+    """The cuts of all hot keys as one sorted array of structs; field ``c<n>`` holds the value for ``order[n]``."""
+
+    array: Column
+    count: int
+    has_lanes: bool
+    key_count: int
+    order: list[SortKey]
+
+    @classmethod
+    def sample(cls, df: DataFrame, keys: list[Column], order: list[SortKey]) -> _Cuts | None:
+        """Find the cuts in one pass over the key and order columns; none if no key is hot."""
+        spark = df.sparkSession
+        full_order = [*map(SortKey, keys), *order]
+        fields = [f"c{n}" for n in range(len(full_order))]
+        by_field = [replace(key, column=field).sort_order() for key, field in zip(full_order, fields)]
+
+        per_slice = min(settings.SAMPLES_PER_SLICE, settings.slice_rows(spark))
+        positions = df.select(*[key.value.alias(field) for key, field in zip(full_order, fields)])
+        sample = checkpoint(positions.sample(per_slice / settings.slice_rows(spark), seed=1))
+        # Thinning the sample makes the slices of a very large input larger instead of more numerous.
+        sampled, wanted = sample.count(), per_slice * settings.max_slices(spark)
+        if sampled > wanted:
+            sample = sample.sample(wanted / sampled, seed=2)
+
+        in_group = Window.partitionBy(*fields[: len(keys)]).orderBy(*by_field[len(keys) :])
+        cuts = checkpoint(
+            sample.withColumn("place", F.row_number().over(in_group))
+            .where(F.col("place") % per_slice == 0)
+            .groupBy(*fields)
+            .agg(F.count("*").cast("int").alias("lanes"))
+            .agg(F.collect_list(F.struct(*fields, "lanes")).alias("cuts"), F.max("lanes").alias("most_lanes"))
+            .withColumn("cuts", F.array_sort("cuts", lambda a, b: _compare_cuts(a, b, full_order)))
+        )
+        count, most_lanes = cuts.select(F.size("cuts"), "most_lanes").first()
+        return cls(cuts.select("cuts").scalar(), count, most_lanes > 1, len(keys), full_order) if count else None
+
+    def assign(self, df: DataFrame, slice_name: str, lane_name: str) -> DataFrame:
+        """Add each row's slice and lane. Slices ascend with the order; odd ones hold the ties of one cut.
+
+        Rows of keys that are not hot get a null slice.
+        """
+        passed = F.col(slice_name)
+        rows = df.withColumn(slice_name, F.lit(0))
+        # A binary search for the number of cuts before the row, unrolled so that it stays in generated code.
+        for step in (2**power for power in reversed(range(self.count.bit_length()))):
+            cut = F.get(self.array, passed + (step - 1))
+            beyond = cut.isNotNull() & _comes_after(self.order, cut)
+            rows = rows.withColumn(slice_name, F.when(beyond, passed + step).otherwise(passed))
+
+        ahead, behind = F.get(self.array, passed), F.get(self.array, passed - 1)
+        keys = self.order[: self.key_count]
+        tied, hot = _equals(self.order, ahead), _equals(keys, ahead) | _equals(keys, behind)
+        rows = with_column_once(rows, slice_name, F.when(tied, 2 * passed + 1).when(hot, 2 * passed))
+        if not self.has_lanes:
+            return rows.withColumn(lane_name, F.lit(0))
+
+        # Equal rows differ only in where they lie. Their lanes are stored, so that every later pass sees the same.
+        own_cut = F.when(F.col(slice_name) % 2 == 1, F.get(self.array, F.shiftright(slice_name, 1)))
+        lanes = F.coalesce(own_cut["lanes"], F.lit(1))
+        crowded = rows.where(lanes > 1).withColumn(lane_name, F.pmod(F.spark_partition_id(), lanes))
+        return rows.where(lanes == 1).withColumn(lane_name, F.lit(0)).union(checkpoint(crowded))
+
+
+def _equals(order: list[SortKey], cut: Column) -> Column:
+    return all_of([cut.isNotNull(), *[key.value.eqNullSafe(cut[f"c{n}"]) for n, key in enumerate(order)]])
+
+
+def _comes_after(order: list[SortKey], cut: Column) -> Column:
+    after = F.lit(False)
+    for n, key in reversed(list(enumerate(order))):
+        bound = cut[f"c{n}"]
+        after = F.when(key.value.eqNullSafe(bound), after).otherwise(key.comes_after(bound))
+    return after
+
+
+def _compare_cuts(first: Column, second: Column, order: list[SortKey]) -> Column:
+    of_first = [replace(key, column=first[f"c{n}"]) for n, key in enumerate(order)]
+    return F.when(_equals(of_first, second), 0).when(_comes_after(of_first, second), 1).otherwise(-1)
