@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.catalogue.graph import JobGraph
 from jobloom.catalogue.validation import CORE_STEPS, validate_documents
-from jobloom.jobs.common import table_path
+from jobloom.jobs.common import read_table
 
 
 def document_verdicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -28,4 +28,4 @@ def jobs_affected_by_sources(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _catalogue(spark: SparkSession, tables: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables, "job_specs"))
+    return read_table(spark, tables, "job_specs")

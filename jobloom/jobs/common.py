@@ -3,6 +3,27 @@
 from pathlib import Path
 from typing import Any
 
+from pyspark.sql import DataFrame, SparkSession
+
+# Declaring a table's columns saves the Spark job that would look them up in its files.
+SCHEMAS = {
+    "friends": "id bigint, firstname string, lastname string",
+    "friend_updates": "id bigint, firstname string, lastname string, timestamp bigint, batch_no int",
+    "friend_lines": "delivered date, line string",
+    "houses": "id bigint, city string",
+    "prior_houses": "id bigint, city string",
+    "house_lines": "delivered date, line string",
+    "balances": """id bigint, money string, timestamp bigint,
+        structtype struct<number1:string,number2:string,number3:string>,
+        rootstructtype struct<nestedstructtype:struct<fieldtype:string>>, arraytype array<string>""",
+    "profiles": """id bigint, email string, homepage string, born string, height string, joined_at timestamp_ntz,
+        tz_name string, verified boolean, flags int, deposit decimal(12,2), lat double, lon double,
+        settings string, prefs string, card string""",
+    "cities": "city string, province string, population bigint",
+    "money_bands": "band string, low_amount bigint, high_amount bigint",
+    "job_specs": "spec_file string, body string",
+}
+
 # The kind of an account, and its amount as a number.
 KIND = "rootstructtype.nestedstructtype.fieldtype"
 AMOUNT = "parse_money(money)"
@@ -23,7 +44,11 @@ def table_path(tables: str, name: str) -> str:
 
 def table(tables: str, name: str, **more: Any) -> dict:
     """An input that reads a Parquet table, under its own name unless ``more`` gives an alias."""
-    return {"alias": name, "format": "parquet", "path": table_path(tables, name), **more}
+    return {"alias": name, "format": "parquet", "path": table_path(tables, name), "schema": SCHEMAS[name], **more}
+
+
+def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
 
 
 def job(inputs: dict | list[dict], *steps: dict, **more: Any) -> dict:

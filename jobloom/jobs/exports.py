@@ -7,17 +7,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.jobs.common import columns, job, select, table
+from jobloom.jobs.common import SCHEMAS, columns, job, select, table
 from jobloom.plans.chain import run_jobs
 from jobloom.plans.job import evaluate, run_job
 from jobloom.sources.arrow_dataset import ArrowDataset
 from jobloom.sources.reader import read
 from jobloom.storage import scratch_folder
 
-BALANCES_SCHEMA = """id bigint, money string, timestamp bigint,
-    structtype struct<number1:string,number2:string,number3:string>,
-    rootstructtype struct<nestedstructtype:struct<fieldtype:string>>, arraytype array<string>"""
-
 ALL_BALANCES_SQL = "select * from balances"
 ALL_FRIENDS_SQL = "select * from friends"
 
@@ -33,10 +29,10 @@ def balances_as_json_and_orc(spark: SparkSession, tables: str, output: str | Non
     as_orc = {"path": f"{folder}/orc", "format": "orc"}
     document = [
         job(table(tables, "balances"), output={**as_json, "mode": "overwrite"}),
-        job({**as_json, "alias": "lines", "schema": BALANCES_SCHEMA}, output={**as_orc, "mode": "overwrite"}),
+        job({**as_json, "alias": "lines", "schema": SCHEMAS["balances"]}, output={**as_orc, "mode": "overwrite"}),
     ]
     run_jobs(spark, document)
-    return evaluate(spark, job({**as_orc, "alias": "converted", "schema": BALANCES_SCHEMA}))
+    return evaluate(spark, job({**as_orc, "alias": "converted", "schema": SCHEMAS["balances"]}))
 
 
 def friends_through_connector(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -114,7 +110,7 @@ def friends_as_exact_csv(spark: SparkSession, tables: str, output: str | None =
         "alias": "exported",
         "format": "csv",
         "path": target["path"],
-        "schema": "id bigint, firstname string, lastname string",
+        "schema": SCHEMAS["friends"],
         "options": {**options, "nullValue": uuid.uuid4().hex},
     }
     return evaluate(spark, job(source))

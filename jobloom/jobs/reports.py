@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import parse_money
-from jobloom.jobs.common import AMOUNT_SQL, stored_document, table_path
+from jobloom.jobs.common import AMOUNT_SQL, read_table, stored_document
 from jobloom.operators.dedupe import keep_first, number_first
 from jobloom.operators.joins import join_using
 from jobloom.plans.job import run_job
@@ -133,7 +133,7 @@ def orders_by_region(spark: SparkSession, tables: str, output: str | None = None
 
 
 def _read(spark: SparkSession, tables: str, *names: str) -> list[DataFrame]:
-    return [spark.read.parquet(table_path(tables, name)) for name in names]
+    return [read_table(spark, tables, name) for name in names]
 
 
 def _publish(rows: DataFrame, folder: str, file_format: str) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.jobs.common import AMOUNT, AMOUNT_SQL, columns, job, select, table, table_path
+from jobloom.jobs.common import AMOUNT, AMOUNT_SQL, columns, job, read_table, select, table
 from jobloom.operators.changes import diff_rows, validity_periods
 from jobloom.operators.dedupe import dedupe
 from jobloom.operators.reshape import flatten_structs, rename_columns
@@ -156,7 +156,7 @@ select 'removed', * from (select * from prior_houses except all select * from ho
 
 def house_changes(spark: SparkSession, tables: str) -> DataFrame:
     """The rows to add to and remove from the previous delivery of houses to get the current one."""
-    return diff_rows(*(spark.read.parquet(table_path(tables, name)) for name in ("houses", "prior_houses")))
+    return diff_rows(*(read_table(spark, tables, name) for name in ("houses", "prior_houses")))
 
 
 LAST_NAME_HISTORY_SQL = """
@@ -173,7 +173,7 @@ from starts window w as (partition by id order by timestamp)"""
 
 def last_name_history(spark: SparkSession, tables: str) -> DataFrame:
     """The periods in which each friend kept one last name, from updates that come late and repeated."""
-    updates = spark.read.parquet(table_path(tables, "friend_updates")).where(F.col("id").isNotNull())
+    updates = read_table(spark, tables, "friend_updates").where(F.col("id").isNotNull())
     return validity_periods(updates, ["id"], "timestamp", "lastname")
 
 
@@ -197,7 +197,7 @@ def merge_friend_updates(spark: SparkSession, tables: str, output: str | None =
     order = ["updated desc", "timestamp desc", "lastname desc", "firstname desc"]
     stored = KeyedTable(spark, output or scratch_folder(spark, "friends"), ["id"], order)
     friends, updates = (
-        spark.read.parquet(table_path(tables, name)).where(F.col("id").isNotNull())
+        read_table(spark, tables, name).where(F.col("id").isNotNull())
         for name in ("friends", "friend_updates")
     )
     stored.merge(friends.withColumns({"timestamp": F.lit(None).cast("long"), "updated": F.lit(False)}))

@@ -65,9 +65,9 @@ def _exact_quantiles(
     histogram = (
         df.select(*keys.values(), F.col(column).cast("double"))
         .toDF(*key_names, "value")
-        .where(F.col("value").isNotNull())
         .groupBy(*key_names, "value")
-        .agg(F.count("*").alias("times"))
+        .agg(F.count("value").alias("times"))
+        .where("times > 0")
     )
     if not is_small(histogram):
         histogram = materialize(histogram, "histogram")

@@ -71,10 +71,10 @@ def keep_ranked(
     if ranking == "row_number":
         return keep_first(df, keys, order)
     if ranking in ("rank", "dense_rank"):
-        return keep_first_ties(df, keys, order)
+        return OrderedGroups.first_ties(df, keys, order)
     backwards = [key.reversed() for key in order]
     if ranking == "cume_dist":
-        return keep_first_ties(df, keys, backwards)
+        return OrderedGroups.first_ties(df, keys, backwards)
     last_two = keep_first(df, keys, backwards, count=2)
     return _where_windowed(last_two, F.percent_rank().over(_window(keys, order)) == 1)
 
@@ -94,13 +94,6 @@ def number_first(df: DataFrame, keys: Sequence[ColumnOrName], order: Order, coun
     return df.withColumn(name, F.row_number().over(_window(keys, sort_keys(order)))).where(F.col(name) <= count)
 
 
-def keep_first_ties(df: DataFrame, keys: Sequence[ColumnOrName], order: Order) -> DataFrame:
-    """All rows that tie for first in their group. There is no bound on them, so hot groups are sliced."""
-    first = unused_name("first", df)
-    groups = OrderedGroups.of(df, keys, order).with_figures({first: figures.is_first()})
-    return groups.where(F.col(first)).to_frame().drop(first)
-
-
 def _explain(df: DataFrame, keys: list[ColumnOrName], order: list[SortKey], ranking: str) -> DataFrame:
     place, size, one = unused_name("place", df), unused_name("size", df), F.lit(1)
     if ranking == "cume_dist":

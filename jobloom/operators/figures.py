@@ -12,15 +12,31 @@ _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 class OtherSlices:
-    """Windows over the summaries of a key's slices, as seen from one lane of one slice."""
+    """Windows over the summaries of a key's slices, as seen from one of them."""
 
-    def __init__(self, keys: Sequence[str], slice_name: str, lane_name: str):
-        self.all = Window.partitionBy(*keys)
-        self.through = self.all.orderBy(slice_name)
-        self.before = self.through.rangeBetween(_START, -1)
-        self.after = self.all.orderBy(F.desc(slice_name)).rangeBetween(_START, -1)
-        self.lanes_before = self.all.orderBy(slice_name, lane_name).rowsBetween(_START, -1)
-        self.own_rows_tie = F.col(slice_name) % 2 == 1
+    def __init__(self, group_name: str, slice_name: str, *lane_name: str):
+        self._slice, self._lane = slice_name, lane_name
+        self.all = Window.partitionBy(group_name)
+
+    @property
+    def through(self) -> WindowSpec:
+        return self.all.orderBy(self._slice)
+
+    @property
+    def before(self) -> WindowSpec:
+        return self.through.rangeBetween(_START, -1)
+
+    @property
+    def after(self) -> WindowSpec:
+        return self.all.orderBy(F.desc(self._slice)).rangeBetween(_START, -1)
+
+    @property
+    def lanes_before(self) -> WindowSpec:
+        return self.all.orderBy(self._slice, *self._lane).rowsBetween(_START, -1)
+
+    def reached(self, aggregate: Column) -> Column:
+        """``aggregate`` over the slices that every row of this one has behind it, counting ties as behind."""
+        return F.when(F.col(self._slice) % 2 == 1, aggregate.over(self.through)).otherwise(aggregate.over(self.before))
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,13 +44,15 @@ class Figure:
     """A window function in four parts.
 
     ``local`` is the figure within a slice, and the whole answer for a key that is not hot. ``summary`` aggregates a
-    slice, ``carry`` combines the summaries of the other slices, and ``merge`` puts that together with ``local``.
+    slice, and ``carry`` combines the summaries of a key's slices. ``merge`` gets the local figure, the carry, and
+    whether all rows of the slice tie. A figure that tells tied rows apart ``counts_lanes``: it has a summary per lane.
     """
 
     local: Callable[[WindowSpec], Column]
     summary: Column
     carry: Callable[[Column, OtherSlices], Column]
-    merge: Callable[[Column, Column], Column]
+    merge: Callable[[Column, Column, Column], Column]
+    counts_lanes: bool = False
 
 
 def row_number() -> Figure:
@@ -42,7 +60,8 @@ def row_number() -> Figure:
         local=lambda window: F.row_number().over(window).cast("long"),
         summary=F.count("*"),
         carry=lambda rows, slices: F.sum(rows).over(slices.lanes_before),
-        merge=_add,
+        merge=_offset,
+        counts_lanes=True,
     )
 
 
@@ -51,18 +70,17 @@ def rank() -> Figure:
         local=lambda window: F.rank().over(window).cast("long"),
         summary=F.count("*"),
         carry=lambda rows, slices: F.sum(rows).over(slices.before),
-        merge=_add,
+        merge=_offset,
     )
 
 
 def dense_rank(order_values: Sequence[Column]) -> Figure:
     """``order_values`` are the columns that the groups are ordered by."""
-    # The lanes of a slice all hold the same single value, so a slice's first value is counted per slice, not per lane.
     return Figure(
         local=lambda window: F.dense_rank().over(window).cast("long"),
-        summary=F.count_distinct(F.struct(*order_values)) - 1,
-        carry=lambda more, slices: _add(F.sum(more).over(slices.before), F.dense_rank().over(slices.through) - 1),
-        merge=_add,
+        summary=F.count_distinct(F.struct(*order_values)),
+        carry=lambda values, slices: F.sum(values).over(slices.before),
+        merge=_offset,
     )
 
 
@@ -72,7 +90,7 @@ def is_first() -> Figure:
         local=lambda window: F.rank().over(window) == 1,
         summary=F.count("*"),
         carry=lambda rows, slices: F.sum(rows).over(slices.before),
-        merge=lambda first_in_slice, rows_before: first_in_slice & rows_before.isNull(),
+        merge=lambda first_in_slice, rows_before, _: first_in_slice & rows_before.isNull(),
     )
 
 
@@ -81,7 +99,7 @@ def group_sum(value: ColumnOrName) -> Figure:
         local=lambda window: F.sum(value).over(window.rowsBetween(_START, _END)),
         summary=F.sum(value),
         carry=lambda part, slices: F.sum(part).over(slices.all),
-        merge=lambda local, whole: F.coalesce(whole, local),
+        merge=lambda local, whole, _: F.coalesce(whole, local),
     )
 
 
@@ -90,38 +108,39 @@ def running_count(weight: ColumnOrName) -> Figure:
     return Figure(
         local=lambda window: F.sum(weight).over(window),
         summary=F.sum(weight),
-        carry=lambda part, slices: F.sum(part).over(slices.through) - part,
-        merge=_add,
+        carry=lambda part, slices: slices.reached(F.sum(part)),
+        merge=lambda local, reached, ties: F.when(ties, reached).otherwise(local + F.zeroifnull(reached)),
     )
 
 
-def running_max(value: ColumnOrName) -> Figure:
-    """The greatest ``value`` among the rows up to this one, its ties included."""
-    return _running_extreme(value, F.max, F.greatest)
-
-
-def running_min(value: ColumnOrName) -> Figure:
-    """The least ``value`` among the rows up to this one, its ties included."""
-    return _running_extreme(value, F.min, F.least)
+def running_extreme(value: ColumnOrName, greatest: bool) -> Figure:
+    """The greatest or least ``value`` among the rows up to this one, its ties included."""
+    of_rows, of_two = (F.max, F.greatest) if greatest else (F.min, F.least)
+    return Figure(
+        local=lambda window: of_rows(value).over(window),
+        summary=of_rows(value),
+        carry=lambda part, slices: slices.reached(of_rows(part)),
+        merge=lambda local, reached, _: of_two(local, reached),
+    )
 
 
 def previous(value: ColumnOrName) -> Figure:
-    """``value`` in the row before. It must be non-null and rise with the order, like a struct led by the order key."""
+    """``value`` in the row before. It must rise strictly with the order, like a struct led by a unique order key."""
     return Figure(
         local=lambda window: F.lag(value).over(window),
         summary=F.max(value),
-        carry=lambda last, slices: F.max(last).over(slices.lanes_before),
-        merge=F.coalesce,
+        carry=lambda last, slices: F.max(last).over(slices.before),
+        merge=_nearest,
     )
 
 
 def following(value: ColumnOrName) -> Figure:
-    """``value`` in the row after. It must be non-null and rise strictly with the order."""
+    """``value`` in the row after. It must rise strictly with the order."""
     return Figure(
         local=lambda window: F.lead(value).over(window),
         summary=F.min(value),
         carry=lambda first, slices: F.min(first).over(slices.after),
-        merge=F.coalesce,
+        merge=_nearest,
     )
 
 
@@ -132,21 +151,12 @@ def greatest_below(value: ColumnOrName) -> Figure:
         seen = F.max(value).over(window.rowsBetween(_START, -1))
         return F.max(F.when(seen < as_column(value), seen)).over(window)
 
-    return Figure(
-        local=local,
-        summary=F.max(value),
-        carry=lambda last, slices: F.max(last).over(slices.before),
-        merge=F.coalesce,
-    )
-
+    return Figure(local, F.max(value), lambda last, slices: F.max(last).over(slices.before), _nearest)
 
-def _running_extreme(value: ColumnOrName, extreme: Callable, merge: Callable) -> Figure:
-    def carry(part: Column, slices: OtherSlices) -> Column:
-        with_other_lanes, without = extreme(part).over(slices.through), extreme(part).over(slices.before)
-        return F.when(slices.own_rows_tie, with_other_lanes).otherwise(without)
 
-    return Figure(local=lambda window: extreme(value).over(window), summary=extreme(value), carry=carry, merge=merge)
+def _offset(local: Column, before: Column, _: Column) -> Column:
+    return local + F.zeroifnull(before)
 
 
-def _add(first: Column, second: Column) -> Column:
-    return F.zeroifnull(first) + F.zeroifnull(second)
+def _nearest(in_slice: Column, in_other_slice: Column, _: Column) -> Column:
+    return F.coalesce(in_slice, in_other_slice)

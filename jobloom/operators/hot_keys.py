@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegralType
 from jobloom import settings
 from jobloom.names import all_of, unused_name
 from jobloom.operators.sizing import is_small
-from jobloom.storage import checkpoint
+from jobloom.storage import checkpoint_and_measure
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,11 +68,11 @@ def _keys_compare_exactly(left: JoinSide, right: JoinSide) -> bool:
 def _hot_keys(sides: dict[str, JoinSide], stem: str) -> DataFrame | None:
     """At most ``settings.max_slices`` keys with their number of lanes on either side; none if no key is hot."""
     spark = sides["left"].rows.sparkSession
-    per_lane = min(settings.SAMPLES_PER_SLICE, settings.slice_rows(spark))
+    (per_lane, fraction), most = settings.slice_sampling(spark), settings.max_slices(spark)
     key_names = [f"{stem}_key{n}" for n in range(len(sides["left"].keys))]
     samples = [
         side.rows.select(*[key.alias(name) for key, name in zip(side.keys, key_names)])
-        .sample(per_lane / settings.slice_rows(spark), seed=1)
+        .sample(fraction, seed=1)
         .withColumn("side", F.lit(label))
         for label, side in sides.items()
         if side.splittable and not is_small(side.rows)
@@ -80,20 +80,18 @@ def _hot_keys(sides: dict[str, JoinSide], stem: str) -> DataFrame | None:
     if not samples:
         return None
 
-    def lanes(label: str) -> Column:
-        needed = F.floor(F.count_if(F.col("side") == label) / per_lane)
-        return F.least(F.greatest(needed, F.lit(1)), F.lit(settings.max_slices(spark))).cast("int")
-
-    heat = F.greatest(*[f"{stem}_{label}_lanes" for label in sides])
-    hot = checkpoint(
+    lanes = {f"{stem}_{label}_lanes": f"count_if(side = '{label}') DIV {per_lane}" for label in sides}
+    heat = F.greatest(*lanes)
+    hot, measured = checkpoint_and_measure(
         reduce(DataFrame.union, samples)
         .groupBy(*key_names)
-        .agg(*[lanes(label).alias(f"{stem}_{label}_lanes") for label in sides])
+        .agg(*[F.expr(f"int(least(greatest({needed}, 1), {most})) AS {name}") for name, needed in lanes.items()])
         .where(heat > 1)
         .orderBy(heat.desc())
-        .limit(settings.max_slices(spark))
+        .limit(most),
+        keys="count(*)",
     )
-    return None if hot.isEmpty() else hot
+    return hot if measured["keys"] else None
 
 
 def _into_lanes(side: JoinSide, hot: DataFrame, stem: str, own: str, other: str) -> DataFrame:

@@ -39,11 +39,10 @@ class SortKey:
     def reversed(self) -> SortKey:
         return SortKey(self.column, not self.descending, not self.nulls_first)
 
-    def comes_after(self, other: Column) -> Column:
-        """Whether the row's value sorts strictly after ``other``; never null."""
-        value = self.value
-        by_null = other.isNull() & value.isNotNull() if self.nulls_first else value.isNull() & other.isNotNull()
-        return F.coalesce(value < other if self.descending else value > other, by_null)
+    def sql_after(self, first: str, second: str) -> str:
+        """SQL for whether ``first`` sorts after ``second``, given that they differ."""
+        by_null = f"{second if self.nulls_first else first} IS NULL"
+        return f"coalesce({first} {'<' if self.descending else '>'} {second}, {by_null})"
 
 
 Order = str | SortKey | Sequence[str | SortKey]

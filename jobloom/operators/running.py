@@ -75,10 +75,8 @@ def _figure(wanted: Running, time: Column, age: Column) -> Figure:
             return figures.running_count(arrives.cast("int"))
         case Count(span):
             return figures.running_count(F.when(arrives, 1).when(age == span, -1).otherwise(0))
-        case Max(column):
-            return figures.running_max(column)
-        case Min(column):
-            return figures.running_min(column)
+        case Max(column) | Min(column):
+            return figures.running_extreme(column, greatest=isinstance(wanted, Max))
         case PreviousTime():
             return figures.greatest_below(F.when(arrives, time))
     raise TypeError(f"{wanted!r} is not a running figure")

@@ -5,8 +5,8 @@ of each hot key that lie about one slice apart. The window then runs per key and
 know about the other slices of its key (how many rows came before, their greatest value, ...) is aggregated to one
 row per slice and broadcast. The rows themselves are shuffled once, just as for a plain window.
 
-Rows that tie with a cut form a slice of their own. If there are very many of them, such as a record redelivered a
-billion times, that slice is split further into *lanes*.
+A key's slices are numbered from 0 along its order. The odd ones hold the rows that tie with a cut. If there are very
+many of those, such as a record redelivered a billion times, that slice is split further into *lanes*.
 
 The sample only balances the tasks; results are exact whatever it holds. Without a hot key the plan is the plain
 window. With one the input is read more than once, so it must give the same rows each time.
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from jobloom import settings
 from jobloom.names import ColumnOrName, all_of, as_column, unused_name, with_column_once
+from jobloom.operators import figures
 from jobloom.operators.figures import Figure, OtherSlices
 from jobloom.operators.ordering import Order, SortKey, sort_keys
 from jobloom.operators.sizing import is_small
-from jobloom.storage import checkpoint
+from jobloom.storage import checkpoint, checkpoint_and_measure
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,133 +39,131 @@ class OrderedGroups:
     _rows: DataFrame
     _keys: list[Column]
     _order: list[SortKey]
-    _slice: str | None = None
-    _lane: str | None = None
+    _cuts: _Cuts | None
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[ColumnOrName], order: Order) -> OrderedGroups:
         keys, order = [as_column(key) for key in keys], sort_keys(order)
         cuts = None if is_small(df) else _Cuts.sample(df, keys, order)
-        if cuts is None:
-            return cls(df, keys, order)
-        slice_name, lane_name = unused_name("slice", df), unused_name("lane", df)
-        return cls(cuts.assign(df, slice_name, lane_name), keys, order, slice_name, lane_name)
+        return cls(cuts.assign(df, keys, order) if cuts else df, keys, order, cuts)
 
-    def with_figures(self, figures: Mapping[str, Figure]) -> OrderedGroups:
+    def with_figures(self, wanted: Mapping[str, Figure]) -> OrderedGroups:
         """Add one column per figure. Further calls reuse the partitioning of the first."""
-        window = Window.partitionBy(*self._keys, *self._helpers).orderBy(*[key.sort_order() for key in self._order])
-        local = {name: figure.local(window) for name, figure in figures.items()}
-        if self._slice is None:
+        parts = [*self._keys, self._cuts.slice, self._cuts.lane] if self._cuts else self._keys
+        window = Window.partitionBy(*parts).orderBy(*[key.sort_order() for key in self._order])
+        local = {name: figure.local(window) for name, figure in wanted.items()}
+        if not self._cuts:
             return replace(self, _rows=self._rows.withColumns(local))
 
-        stem = unused_name("carried", self._rows)
-        address = {f"{stem}_key{n}": key for n, key in enumerate([*self._keys, *map(F.col, self._helpers)])}
-        carried = {name: f"{stem}_figure{n}" for n, name in enumerate(figures)}
-        *key_names, slice_name, lane_name = address
-        others = OtherSlices(key_names, slice_name, lane_name)
-        # One row per slice and lane: a small multiple of settings.max_slices, however large the input is.
-        carries = (
-            self._rows.where(F.col(self._slice).isNotNull())
-            .groupBy(*[column.alias(name) for name, column in address.items()])
-            .agg(*[figure.summary.alias(carried[name]) for name, figure in figures.items()])
-            .withColumns({carried[name]: figures[name].carry(F.col(carried[name]), others) for name in figures})
-        )
-        same_slice = all_of(column.eqNullSafe(F.col(name)) for name, column in address.items())
-        rows = (
-            self._rows.join(F.broadcast(carries), same_slice, "left")
-            .withColumns({name: figures[name].merge(local[name], F.col(carried[name])) for name in figures})
-            .drop(*carries.columns)
-        )
-        return replace(self, _rows=rows)
+        cuts, rows = self._cuts, self._rows
+        carried = {name: f"{cuts.stem}_carried{n}" for n, name in enumerate(wanted)}
+        per_lane = {carried[name]: figure for name, figure in wanted.items() if figure.counts_lanes and cuts.has_lanes}
+        per_slice = {carried[name]: figure for name, figure in wanted.items() if carried[name] not in per_lane}
+        if per_lane:
+            # Equal rows differ only in where they lie. Their lanes are stored, so that every pass sees the same.
+            rows = rows.where(f"{cuts.lane} = 0").union(checkpoint(rows.where(f"{cuts.lane} > 0")))
+        hot_rows = rows.where(f"{cuts.group} IS NOT NULL")
+        for some, address in ((per_slice, [cuts.group, cuts.slice]), (per_lane, [cuts.group, cuts.slice, cuts.lane])):
+            rows = _with_carries(rows, hot_rows, address, some) if some else rows
+
+        ties = F.expr(f"{cuts.slice} % 2 = 1")
+        merged = {name: figure.merge(local[name], F.col(carried[name]), ties) for name, figure in wanted.items()}
+        return replace(self, _rows=rows.withColumns(merged).drop(*carried.values()))
 
     def where(self, condition: Column) -> OrderedGroups:
         return replace(self, _rows=self._rows.where(condition))
 
     def to_frame(self) -> DataFrame:
-        return self._rows.drop(*self._helpers)
+        return self._rows.drop(self._cuts.group, self._cuts.slice, self._cuts.lane) if self._cuts else self._rows
 
-    @property
-    def _helpers(self) -> list[str]:
-        return [] if self._slice is None else [self._slice, self._lane]
+    @classmethod
+    def first_ties(cls, df: DataFrame, keys: Sequence[ColumnOrName], order: Order) -> DataFrame:
+        """All rows that tie for first in their group."""
+        groups, first = cls.of(df, keys, order), unused_name("first", df)
+        if groups._cuts:
+            # A cut is a sampled row, so no row beyond a key's first cut can be first.
+            groups = groups.where(F.zeroifnull(groups._cuts.slice) <= 1)
+        return groups.with_figures({first: figures.is_first()}).where(F.col(first)).to_frame().drop(first)
+
+
+def _with_carries(rows: DataFrame, hot_rows: DataFrame, address: list[str], wanted: Mapping[str, Figure]) -> DataFrame:
+    """The broadcast has a row per slice or lane: a small multiple of ``settings.max_slices`` for any size of input."""
+    summarised = [f"{name}_summarised" for name in address]
+    others = OtherSlices(*summarised)
+    carries = (
+        hot_rows.groupBy(*[F.expr(f"{name} AS {new}") for name, new in zip(address, summarised)])
+        .agg(*[figure.summary.alias(name) for name, figure in wanted.items()])
+        .withColumns({name: figure.carry(F.col(name), others) for name, figure in wanted.items()})
+    )
+    same_address = F.expr(" AND ".join(f"{name} = {new}" for name, new in zip(address, summarised)))
+    return rows.join(F.broadcast(carries), same_address, "left").drop(*summarised)
 
 
-@dataclass(frozen=True, eq=False)
 class _Cuts:
-    """The cuts of all hot keys as one sorted array of structs; field ``c<n>`` holds the value for ``order[n]``."""
+    """A table with one row per hot key: a number for it, and its cuts as a list of ``(place, lanes, value0, ...)``.
 
-    array: Column
-    count: int
-    has_lanes: bool
-    key_count: int
-    order: list[SortKey]
+    ``group``, ``slice`` and ``lane`` name the helper columns that ``assign`` adds. The group is the hot key's number,
+    and null for other keys. Lanes count from 1 in a slice that is split, and are 0 elsewhere.
+    """
+
+    def __init__(self, table: DataFrame, stem: str, longest: int, has_lanes: bool):
+        self.table, self.stem, self.longest, self.has_lanes = table, stem, longest, has_lanes
+        self.group, self.slice, self.lane = f"{stem}_group", f"{stem}_slice", f"{stem}_lane"
 
     @classmethod
     def sample(cls, df: DataFrame, keys: list[Column], order: list[SortKey]) -> _Cuts | None:
         """Find the cuts in one pass over the key and order columns; none if no key is hot."""
-        spark = df.sparkSession
-        full_order = [*map(SortKey, keys), *order]
-        fields = [f"c{n}" for n in range(len(full_order))]
-        by_field = [replace(key, column=field).sort_order() for key, field in zip(full_order, fields)]
-
-        per_slice = min(settings.SAMPLES_PER_SLICE, settings.slice_rows(spark))
-        positions = df.select(*[key.value.alias(field) for key, field in zip(full_order, fields)])
-        sample = checkpoint(positions.sample(per_slice / settings.slice_rows(spark), seed=1))
+        spark, stem = df.sparkSession, unused_name("cut", df)
+        key_names = [f"{stem}_key{n}" for n in range(len(keys))]
+        values = [f"value{n}" for n in range(len(order))]
+        per_slice, fraction = settings.slice_sampling(spark)
+        positions = df.select(*keys, *[key.value for key in order]).toDF(*key_names, *values)
+        sample, measured = checkpoint_and_measure(positions.sample(fraction, seed=1), rows="count(*)")
+        if measured["rows"] < per_slice:
+            return None
         # Thinning the sample makes the slices of a very large input larger instead of more numerous.
-        sampled, wanted = sample.count(), per_slice * settings.max_slices(spark)
-        if sampled > wanted:
-            sample = sample.sample(wanted / sampled, seed=2)
-
-        in_group = Window.partitionBy(*fields[: len(keys)]).orderBy(*by_field[len(keys) :])
-        cuts = checkpoint(
-            sample.withColumn("place", F.row_number().over(in_group))
-            .where(F.col("place") % per_slice == 0)
-            .groupBy(*fields)
-            .agg(F.count("*").cast("int").alias("lanes"))
-            .agg(F.collect_list(F.struct(*fields, "lanes")).alias("cuts"), F.max("lanes").alias("most_lanes"))
-            .withColumn("cuts", F.array_sort("cuts", lambda a, b: _compare_cuts(a, b, full_order)))
+        wanted = per_slice * settings.max_slices(spark)
+        if measured["rows"] > wanted:
+            sample = sample.sample(wanted / measured["rows"], seed=2)
+
+        along = [replace(key, column=value).sort_order() for key, value in zip(order, values)]
+        table, measured = checkpoint_and_measure(
+            sample.withColumn("place", F.row_number().over(Window.partitionBy(*key_names).orderBy(*along)))
+            .where(f"place % {per_slice} = 0")
+            .groupBy(*key_names, *values)
+            .agg(F.expr("min(place) AS place"), F.expr("int(count(*)) AS lanes"))
+            .groupBy(*key_names)
+            .agg(F.sort_array(F.collect_list(F.struct("place", "lanes", *values))).alias(f"{stem}_list"))
+            .withColumn(f"{stem}_group", F.monotonically_increasing_id()),
+            longest=f"max(size({stem}_list))",
+            lanes=f"max(array_max({stem}_list.lanes))",
         )
-        count, most_lanes = cuts.select(F.size("cuts"), "most_lanes").first()
-        return cls(cuts.select("cuts").scalar(), count, most_lanes > 1, len(keys), full_order) if count else None
+        return cls(table, stem, measured["longest"], measured["lanes"] > 1) if measured["longest"] else None
+
+    def assign(self, df: DataFrame, keys: list[Column], order: list[SortKey]) -> DataFrame:
+        """Add each row's group, slice and lane."""
+        cuts, passed, found = f"{self.stem}_list", f"{self.stem}_passed", f"{self.stem}_found"
+        key_names = [f"{self.stem}_key{n}" for n in range(len(keys))]
+        values = {f"{self.stem}_value{n}": key.value for n, key in enumerate(order)}
+        same_key = all_of(key.eqNullSafe(F.col(name)) for key, name in zip(keys, key_names))
+        rows = df.join(F.broadcast(self.table), same_key, "left").withColumns({**values, passed: F.lit(0)})
+
+        def by_cut(index: str, if_beyond: object, if_tied: object) -> str:
+            """SQL that compares the row with one cut. It gives 0 if the row comes first or there is no such cut."""
+            cases = [f"WHEN {cuts} IS NULL OR {index} >= size({cuts}) THEN 0"]
+            for n, (key, value) in enumerate(zip(order, values)):
+                bound = f"get({cuts}, {index}).value{n}"
+                cases.append(f"WHEN NOT {value} <=> {bound} THEN if({key.sql_after(value, bound)}, {if_beyond}, 0)")
+            return f"CASE {' '.join(cases)} ELSE {if_tied} END"
 
-    def assign(self, df: DataFrame, slice_name: str, lane_name: str) -> DataFrame:
-        """Add each row's slice and lane. Slices ascend with the order; odd ones hold the ties of one cut.
-
-        Rows of keys that are not hot get a null slice.
-        """
-        passed = F.col(slice_name)
-        rows = df.withColumn(slice_name, F.lit(0))
         # A binary search for the number of cuts before the row, unrolled so that it stays in generated code.
-        for step in (2**power for power in reversed(range(self.count.bit_length()))):
-            cut = F.get(self.array, passed + (step - 1))
-            beyond = cut.isNotNull() & _comes_after(self.order, cut)
-            rows = rows.withColumn(slice_name, F.when(beyond, passed + step).otherwise(passed))
-
-        ahead, behind = F.get(self.array, passed), F.get(self.array, passed - 1)
-        keys = self.order[: self.key_count]
-        tied, hot = _equals(self.order, ahead), _equals(keys, ahead) | _equals(keys, behind)
-        rows = with_column_once(rows, slice_name, F.when(tied, 2 * passed + 1).when(hot, 2 * passed))
-        if not self.has_lanes:
-            return rows.withColumn(lane_name, F.lit(0))
-
-        # Equal rows differ only in where they lie. Their lanes are stored, so that every later pass sees the same.
-        own_cut = F.when(F.col(slice_name) % 2 == 1, F.get(self.array, F.shiftright(slice_name, 1)))
-        lanes = F.coalesce(own_cut["lanes"], F.lit(1))
-        crowded = rows.where(lanes > 1).withColumn(lane_name, F.pmod(F.spark_partition_id(), lanes))
-        return rows.where(lanes == 1).withColumn(lane_name, F.lit(0)).union(checkpoint(crowded))
-
-
-def _equals(order: list[SortKey], cut: Column) -> Column:
-    return all_of([cut.isNotNull(), *[key.value.eqNullSafe(cut[f"c{n}"]) for n, key in enumerate(order)]])
-
-
-def _comes_after(order: list[SortKey], cut: Column) -> Column:
-    after = F.lit(False)
-    for n, key in reversed(list(enumerate(order))):
-        bound = cut[f"c{n}"]
-        after = F.when(key.value.eqNullSafe(bound), after).otherwise(key.comes_after(bound))
-    return after
-
-
-def _compare_cuts(first: Column, second: Column, order: list[SortKey]) -> Column:
-    of_first = [replace(key, column=first[f"c{n}"]) for n, key in enumerate(order)]
-    return F.when(_equals(of_first, second), 0).when(_comes_after(of_first, second), 1).otherwise(-1)
+        for step in (2**power for power in reversed(range(self.longest.bit_length()))):
+            advance = by_cut(f"{passed} + {step - 1}", if_beyond=step, if_tied=0)
+            rows = rows.withColumn(passed, F.expr(f"{passed} + {advance}"))
+
+        lanes = by_cut(passed, if_beyond=0, if_tied=f"get({cuts}, {passed}).lanes")
+        rows = with_column_once(rows, found, F.expr(f"named_struct('passed', {passed}, 'lanes', {lanes})"))
+        # A row's partition, unlike a random number, is the same when a lost task is run again.
+        lane = f"if({found}.lanes > 1, 1 + pmod(spark_partition_id(), {found}.lanes), 0)" if self.has_lanes else "0"
+        place = {self.slice: F.expr(f"2 * {found}.passed + least({found}.lanes, 1)"), self.lane: F.expr(lane)}
+        return rows.withColumns(place).drop(*key_names, *values, cuts, passed, found)

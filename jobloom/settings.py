@@ -9,7 +9,7 @@ SLICE_ROWS = "spark.jobloom.sliceRows"
 BROADCAST_BYTES = "spark.jobloom.broadcastBytes"
 
 # Sampled rows that stand for one slice of a hot key; at 32 a slice's size is known to about a fifth.
-SAMPLES_PER_SLICE = 32
+_SAMPLES_PER_SLICE = 32
 
 
 def small_input_bytes(spark: SparkSession) -> int:
@@ -22,6 +22,13 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS, "100000"))
 
 
+def slice_sampling(spark: SparkSession) -> tuple[int, float]:
+    """How many sampled rows stand for one slice, and the fraction of all rows to sample for that."""
+    rows = slice_rows(spark)
+    per_slice = min(_SAMPLES_PER_SLICE, rows)
+    return per_slice, per_slice / rows
+
+
 def max_slices(spark: SparkSession) -> int:
     """The most slices an operator makes. It bounds all that is broadcast about hot keys, whatever the data size."""
     return max(1024, 2 * shuffle_partitions(spark))

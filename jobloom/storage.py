@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from jobloom.errors import JobError
 
@@ -103,6 +104,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_and_measure(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """``checkpoint``, and the values of some SQL aggregates, which are taken in the same pass."""
+    observation = Observation()
+    stored = checkpoint(df.observe(observation, *[F.expr(f"{text} AS {name}") for name, text in aggregates.items()]))
+    return stored, observation.get
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table: later passes read only their columns and know the true size."""
     folder = f"{scratch_folder(df.sparkSession, label)}/rows"

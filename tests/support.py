@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,6 +35,9 @@ def new_session(scratch: Path) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "5")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("OFF")
@@ -69,6 +73,24 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
 
 
+def stored(folder: Path, rows: Iterable[tuple], schema: str) -> dict:
+    """Add a Parquet file to a folder, without Spark, and return the input that reads it under the folder's name."""
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), folder / f"given-{len(list(folder.iterdir()))}.parquet")
+    return {"alias": folder.name, "format": "parquet", "path": str(folder), "schema": schema}
+
+
+def files_in(folder: Path) -> dict[str, bytes]:
+    return {str(file.relative_to(folder)): file.read_bytes() for file in folder.rglob("*") if file.is_file()}
+
+
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds, with adaptive merging of small partitions off."""
+    with configured(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = Counter(row[-1] for row in df.select("*", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def table_rows(tables: str, name: str, *columns: str) -> list[tuple]:
     """A stored table's rows, read without Spark."""
     table = pq.read_table(f"{tables}/{name}.parquet", columns=list(columns) or None)
