@@ -4,7 +4,7 @@ from jobloom.errors import DocumentError, JobError, OutputError, RestartError
 from jobloom.operators.dedupe import dedupe
 from jobloom.operators.reshape import flatten_structs, rename_columns
 from jobloom.plans.chain import run_jobs
-from jobloom.plans.job import evaluate, open_job, preview, run_job
+from jobloom.plans.job import evaluate, open_job, preview, read_inputs, run_job, write_output
 from jobloom.sinks.writer import Sink, write
 from jobloom.sources.reader import Source, read
 from jobloom.streaming.job import run_stream
@@ -22,9 +22,11 @@ __all__ = [
     "open_job",
     "preview",
     "read",
+    "read_inputs",
     "rename_columns",
     "run_job",
     "run_jobs",
     "run_stream",
     "write",
+    "write_output",
 ]

@@ -1,13 +1,10 @@
 """How the jobs of a catalogue depend on each other through the datasets that they read and write.
 
 Readers are never paired with writers, which would be quadratic for a popular dataset. The graph's nodes are datasets,
-and a job contributes one edge from each dataset that it reads to the one that it writes. Walks take one pass per level
-and store each pass in the shared folder, so plans stay short and a lost executor costs at most part of one pass.
+and a job contributes one edge from each dataset that it reads to the one that it writes. A walk takes one pass per
+level and stores each level in the shared folder, so plans stay short and a lost executor costs part of one pass.
 """
 
-from __future__ import annotations
-
-from functools import cached_property
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation
@@ -19,82 +16,104 @@ from jobloom.storage import materialize, scratch_folder
 
 JOB = ["spec_file", "job_index"]
 
+# A walk merges its stored levels when it has this many folders, so that a deep one does not list more and more.
+_MAX_FOLDERS = 24
+
 
 class JobGraph:
     """The documents are parsed once, however many questions are asked."""
 
     def __init__(self, catalogue: DataFrame):
         self._jobs = materialize(jobs_with_datasets(catalogue), "jobs")
+        self._reads = self._jobs.select(*JOB, F.explode("reads").alias("dataset"))
+        self._writes = self._jobs.select(*JOB, F.col("writes").alias("dataset")).dropna(subset="dataset")
+        # An edge leads nowhere if the reading job writes nothing.
+        self._edges = self._jobs.select(F.explode("reads").alias("dataset"), F.col("writes").alias("leads_to"))
 
     def lineage(self) -> DataFrame:
-        """Each job with each ``dataset`` that it reads or writes, as ``role``, and that dataset's number of ``writers``."""
-        written = self._written(*JOB)
-        links = self._read(*JOB, F.lit("reads").alias("role")).unionByName(written.withColumn("role", F.lit("writes")))
-        writers = written.groupBy("dataset").agg(F.count("*").alias("writers"))
-        counted = join_using(links, writers, ["dataset"], "left")
+        """Each job with each ``dataset`` that it reads or writes, as ``role``, and how many ``writers`` that has."""
+        writers = self._writes.groupBy("dataset").agg(F.count("*").alias("writers"))
+        counted = join_using(self._links(), writers, ["dataset"], "left")
         return counted.select(*JOB, "role", "dataset", F.zeroifnull("writers").alias("writers"))
 
+    def dataset_usage(self) -> DataFrame:
+        """Each ``dataset`` with its number of ``readers`` and ``writers``, and the ``status`` that follows from them.
+
+        It is a ``source`` if no job writes it, ``contested`` if several do, and otherwise ``unread`` or ``in_use``.
+        """
+        status = (
+            F.when(F.col("writers") == 0, "source")
+            .when(F.col("writers") > 1, "contested")
+            .when(F.col("readers") == 0, "unread")
+            .otherwise("in_use")
+        )
+        readers, writers = (F.count_if(F.col("role") == role) for role in ("reads", "writes"))
+        usage = self._links().groupBy("dataset").agg(readers.alias("readers"), writers.alias("writers"))
+        return usage.withColumn("status", status)
+
     def run_order(self) -> DataFrame:
         """Each job with its ``wave``: 0 if nothing writes its inputs, else one more than the last of their writers.
 
         The wave is null for a job on a cycle or downstream of one.
         """
-        # Pass k keeps the edges whose dataset stands at the end of a chain of at least k jobs. Edges that no pass
-        # removes have chains of any length behind them, which takes a cycle.
-        passes = _Passes(self._edges, "waves")
-        edges, produced, remaining = self._edges, self._written(), None
-        for depth in count(1):
-            edges, kept = passes.store(depth, join_using(edges, produced, ["dataset"], "semi"))
-            if kept in (0, remaining):
+        # Level k has the edges whose dataset stands at the end of a chain of at least k jobs. Edges that no level
+        # loses have chains of any length behind them, which takes a cycle.
+        walk = _Walk(like=self._edges)
+        edges, produced, previous_size = self._edges, self._writes.select("dataset"), None
+        for last_level in count(1):
+            edges, size = walk.add_level(last_level, join_using(edges, produced, ["dataset"], "semi"))
+            if size in (0, previous_size):
                 break
-            produced, remaining = edges.select(F.col("leads_to").alias("dataset")), kept
+            produced, previous_size = edges.select(F.col("leads_to").alias("dataset")), size
 
-        depths = passes.read_all().groupBy("dataset").agg(F.max("pass").alias("depth"))
+        depths = walk.all_levels().groupBy("dataset").agg(F.max("level").alias("depth"))
         needs = self._jobs.select(*JOB, F.explode_outer("reads").alias("dataset"))
-        wave = F.zeroifnull(F.max("depth"))
-        return join_using(needs, depths, ["dataset"], "left").groupBy(*JOB).agg(F.when(wave < depth, wave).alias("wave"))
+        deepest = F.zeroifnull(F.max("depth"))
+        wave = F.when(deepest < last_level, deepest)
+        return join_using(needs, depths, ["dataset"], "left").groupBy(*JOB).agg(wave.alias("wave"))
 
     def source_impact(self) -> DataFrame:
         """Each ``source``, a dataset that no job writes, with each job that it reaches and the least ``hops`` to it."""
-        sources = join_using(self._read().distinct(), self._written(), ["dataset"], "anti")
+        # A breadth-first search from all sources at once. Level k has the datasets that are read at k hops.
+        sources = join_using(self._reads.select("dataset").distinct(), self._writes, ["dataset"], "anti")
         start = sources.select(F.col("dataset").alias("source"), "dataset")
-        passes = _Passes(start, "impact")
-        frontier, found = passes.store(1, start)
-        edges = self._edges.where(F.col("leads_to").isNotNull())
-        for hops in count(2):
-            if not found:
+        edges, walk = self._edges.dropna(subset="leads_to"), _Walk(like=start)
+        frontier, size = walk.add_level(1, start)
+        for level in count(2):
+            if size == 0:
                 break
-            beyond = join_using(frontier, edges, ["dataset"]).select("source", "leads_to", F.lit(hops))
-            nearest = passes.read_all().union(beyond).groupBy("source", "dataset").agg(F.min("pass").alias("pass"))
-            frontier, found = passes.store(hops, nearest.where(F.col("pass") == hops).drop("pass"))
-
-        reached = join_using(passes.read_all(), self._read(*JOB), ["dataset"])
-        return reached.groupBy("source", *JOB).agg(F.min("pass").alias("hops"))
+            beyond = join_using(frontier, edges, ["dataset"]).select("source", "leads_to", F.lit(level))
+            nearest = walk.all_levels().union(beyond).groupBy("source", "dataset").agg(F.min("level").alias("level"))
+            frontier, size = walk.add_level(level, nearest.where(F.col("level") == level).drop("level"))
 
-    def _read(self, *columns) -> DataFrame:
-        return self._jobs.select(*columns, F.explode("reads").alias("dataset"))
+        reached = join_using(walk.all_levels(), self._reads, ["dataset"])
+        return reached.groupBy("source", *JOB).agg(F.min("level").alias("hops"))
 
-    def _written(self, *columns) -> DataFrame:
-        return self._jobs.where(F.col("writes").isNotNull()).select(*columns, F.col("writes").alias("dataset"))
+    def _links(self) -> DataFrame:
+        return self._reads.withColumn("role", F.lit("reads")).union(self._writes.withColumn("role", F.lit("writes")))
 
-    @cached_property
-    def _edges(self) -> DataFrame:
-        """``leads_to`` is null where the reading job writes nothing."""
-        return self._read(F.col("writes").alias("leads_to")).select("dataset", "leads_to")
 
+class _Walk:
+    """The stored levels of a walk through the graph. Their rows have the columns of ``like``."""
 
-class _Passes:
-    """The results of a walk's passes: one table with a folder per ``pass``."""
+    def __init__(self, like: DataFrame):
+        self._spark, self._schema = like.sparkSession, like.withColumn("level", F.lit(0)).schema
+        self._root = scratch_folder(self._spark, "walk")
+        self._folders: list[str] = []
 
-    def __init__(self, like: DataFrame, label: str):
-        self._spark, self._columns = like.sparkSession, like.schema.toNullable().toDDL()
-        self._folder = scratch_folder(self._spark, label)
+    def add_level(self, level: int, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Store a level. Returns its rows as stored, and their count, which is taken while they are written."""
+        if len(self._folders) >= _MAX_FOLDERS:
+            self.all_levels().write.parquet(f"{self._root}/below-{level}")
+            self._folders = [f"{self._root}/below-{level}"]
+        folder, counted = f"{self._root}/level-{level}", Observation()
+        rows.withColumn("level", F.lit(level)).observe(counted, F.count("*").alias("rows")).write.parquet(folder)
+        self._folders.append(folder)
+        return self._read(folder).drop("level"), counted.get["rows"]
 
-    def store(self, number: int, rows: DataFrame) -> tuple[DataFrame, int]:
-        """The rows as stored, and their count, which is taken while they are written."""
-        folder, counted = f"{self._folder}/pass={number}", Observation()
-        rows.observe(counted, F.count("*").alias("rows")).write.parquet(folder)
-        return self._spark.read.schema(self._columns).parquet(folder), counted.get["rows"]
+    def all_levels(self) -> DataFrame:
+        """All rows so far, each with its ``level``."""
+        return self._read(*self._folders)
 
-    def read_all(self) -> DataFrame:
-        return self._spark.read.schema(f"{self._columns}, pass int").parquet(self._folder)
+    def _read(self, *folders: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*folders)

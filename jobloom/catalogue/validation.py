@@ -15,7 +15,7 @@ StepKeys = Mapping[str, Sequence[str]]
 CORE_STEPS: StepKeys = {"col": ["value"], "join": ["other", "on"], "drop": []}
 ALL_STEPS: StepKeys = {
     **CORE_STEPS,
-    **dict.fromkeys(["group", "agg", "filter", "select", "rename", "flatten", "dedupe"], []),
+    **dict.fromkeys(["group", "agg", "filter", "select", "union", "rename", "flatten", "dedupe"], []),
     "running": ["time"],
 }
 

@@ -20,11 +20,13 @@ import warnings
 from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.errors import ParseException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.errors import DocumentError
 from jobloom.functions import LIBRARY
+from jobloom.jvm import check_sql_syntax
 from jobloom.names import quoted
 
 Functions = Mapping[str, Callable[..., Column]]
@@ -60,11 +62,12 @@ def expression(text: str, functions: Functions | None = None) -> Column:
     """The column that ``text`` describes. ``functions`` are the caller's own, from columns to a column, by name."""
     own = {**LIBRARY, **(functions or {})}
     tree = _python_syntax(text)
-    if tree is None or not _is_pyspark_style(tree, own):
-        return F.expr(text)
     try:
+        if tree is None or not _is_pyspark_style(tree, own):
+            check_sql_syntax(SparkSession.active(), text)
+            return F.expr(text)
         value = _ColumnBuilder({**_SPARK_FUNCTIONS, **own}, {}).visit(tree)
-    except (TypeError, ValueError) as error:
+    except (ParseException, TypeError, ValueError) as error:
         raise DocumentError(f"cannot read the expression {text!r}: {error}") from error
     return value if isinstance(value, Column) else F.lit(value)
 
@@ -102,6 +105,8 @@ def _sql_lacks(node: ast.AST, own: Functions) -> bool:
 
 
 class _ColumnBuilder(ast.NodeVisitor):
+    """Makes the PySpark calls that a syntax tree spells out, and refuses every other kind of node."""
+
     def __init__(self, functions: Functions, lambda_arguments: Mapping[str, Column]):
         self._functions = functions
         self._lambda_arguments = lambda_arguments

@@ -1,10 +1,9 @@
 """Days and time zones. No result here depends on the session's time zone."""
 
-from functools import cache
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.jvm import time_zone_names
 from jobloom.names import ColumnOrName, as_column
 
 SECONDS_PER_DAY = 86400
@@ -26,12 +25,6 @@ def utc_date(seconds: ColumnOrName) -> Column:
 
 def to_local_time(utc_time: ColumnOrName, zone: ColumnOrName) -> Column:
     """The wall-clock time in the named zone. An unknown name gives null, where ``convert_timezone`` would fail."""
-    known_zone = F.when(F.array_contains(F.split(F.lit(_zone_names()), " "), as_column(zone)), as_column(zone))
+    zone = as_column(zone)
+    known_zone = F.when(zone.isin(time_zone_names(SparkSession.active())), zone)
     return F.convert_timezone(F.lit("UTC"), known_zone, utc_time)
-
-
-@cache
-def _zone_names() -> str:
-    """The zones are taken from the JVM, as it does the conversion and its tables may be older than Python's."""
-    java = SparkSession.active()._jvm.java
-    return " ".join(sorted(java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split()))

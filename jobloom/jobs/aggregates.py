@@ -17,6 +17,26 @@ def houses_per_city(spark: SparkSession, tables: str) -> DataFrame:
     return evaluate(spark, job(table(tables, "houses"), {"group": "city", "agg": {"count": "count(*)"}}))
 
 
+CITY_GROWTH_SQL = """
+select city, count(*) filter (not is_prior) as houses, count(*) filter (is_prior) as prior_houses,
+       count(*) filter (not is_prior) - count(*) filter (is_prior) as growth
+from (select city, false as is_prior from houses union all select city, true from prior_houses) group by city"""
+
+
+def city_growth(spark: SparkSession, tables: str) -> DataFrame:
+    """Each city's number of houses in this delivery and the one before. Stacking the two saves a full join."""
+    document = job(
+        [
+            table(tables, "houses", transformations=columns(is_prior="false")),
+            table(tables, "prior_houses", transformations=columns(is_prior="true")),
+        ],
+        {"union": "prior_houses"},
+        {"group": "city", "agg": {"houses": "count_if(NOT is_prior)", "prior_houses": "count_if(is_prior)"}},
+        *columns(growth="houses - prior_houses"),
+    )
+    return evaluate(spark, document)
+
+
 AMOUNT_STATISTICS_SQL = f"""
 select {KIND} as kind, structtype.number1, count(*) as records, count(amount) as amounts,
        cast(sum(amount) as bigint) as total, min(amount) as smallest, max(amount) as largest, avg(amount) as mean,

@@ -17,6 +17,11 @@ def dataset_lineage(spark: SparkSession, tables: str) -> DataFrame:
     return JobGraph(_catalogue(spark, tables)).lineage()
 
 
+def dataset_usage(spark: SparkSession, tables: str) -> DataFrame:
+    """Which datasets come from outside, are written by several jobs, or are written but never read."""
+    return JobGraph(_catalogue(spark, tables)).dataset_usage()
+
+
 def job_waves(spark: SparkSession, tables: str) -> DataFrame:
     """The wave in which each job can run, or null if a circular dependency holds it up."""
     return JobGraph(_catalogue(spark, tables)).run_order()

@@ -5,6 +5,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobloom.storage import scratch_folder
+
 # Declaring a table's columns saves the Spark job that would look them up in its files.
 SCHEMAS = {
     "friends": "id bigint, firstname string, lastname string",
@@ -39,6 +41,7 @@ def stored_document(name: str) -> str:
 
 
 def table_path(tables: str, name: str) -> str:
+    """Where the folder ``tables`` holds the table ``name``."""
     return f"{tables}/{name}.parquet"
 
 
@@ -48,10 +51,12 @@ def table(tables: str, name: str, **more: Any) -> dict:
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """A table as a frame, for jobs that are written in Python instead of as a document."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
 
 
 def job(inputs: dict | list[dict], *steps: dict, **more: Any) -> dict:
+    """A job document; ``more`` are its further keys, such as ``output``."""
     return {"input": inputs, "transformations": list(steps), **more}
 
 
@@ -61,4 +66,10 @@ def columns(**values: str) -> list[dict]:
 
 
 def select(*names: str) -> dict:
+    """The step that keeps these columns, in this order."""
     return {"select": list(names)}
+
+
+def replacing(spark: SparkSession, folder: str | None, **more: Any) -> dict:
+    """An output that replaces ``folder``, or without one fills a scratch folder that lasts as long as the session."""
+    return {"path": folder or scratch_folder(spark, "export"), "mode": "overwrite", **more}

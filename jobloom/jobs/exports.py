@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.jobs.common import SCHEMAS, columns, job, select, table
+from jobloom.jobs.common import SCHEMAS, columns, job, replacing, table
 from jobloom.plans.chain import run_jobs
 from jobloom.plans.job import evaluate, run_job
 from jobloom.sources.arrow_dataset import ArrowDataset
@@ -17,15 +17,14 @@ from jobloom.storage import scratch_folder
 ALL_BALANCES_SQL = "select * from balances"
 ALL_FRIENDS_SQL = "select * from friends"
 
-
-def _replacing(spark: SparkSession, output: str | None, **more) -> dict:
-    return {"path": output or scratch_folder(spark, "export"), "mode": "overwrite", **more}
+# At its default level, gzip takes longer than all the rest of an export.
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def balances_as_json_and_orc(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Convert the nested balances to compressed JSON lines, and those to ORC, without losing anything."""
     folder = output or scratch_folder(spark, "export")
-    as_json = {"path": f"{folder}/json", "format": "json", "options": {"compression": "gzip"}}
+    as_json = {"path": f"{folder}/json", "format": "json", "options": _FAST_GZIP}
     as_orc = {"path": f"{folder}/orc", "format": "orc"}
     document = [
         job(table(tables, "balances"), output={**as_json, "mode": "overwrite"}),
@@ -43,41 +42,6 @@ def friends_through_connector(spark: SparkSession, tables: str, output: str | No
     return evaluate(spark, job({**connector, "alias": "copy"}))
 
 
-PROFILE_EXTRACT_SQL = """
-select id::varchar as person_ref, flags::bigint as flag_bits, joined_at::date as joined_on,
-       deposit::varchar as deposit_text, verified::varchar as verified_text, lat::float as latitude
-from profiles"""
-
-
-def profile_extract(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Six profile columns under the names and types that their consumer declared."""
-    schema = "person_ref string, flag_bits bigint, joined_on date, deposit_text string, verified_text string, latitude float"
-    document = job(
-        table(tables, "profiles"),
-        select("id", "flags", "joined_at", "deposit", "verified", "lat"),
-        output=_replacing(spark, output, schema=schema),
-    )
-    return read(spark, run_job(spark, document))
-
-
-ACCOUNT_RECORDS_SQL = """
-select id as account, money, timestamp::varchar as created_at,
-       case when structtype is not null
-            then {a: structtype.number1, b: structtype.number2, c: structtype.number3} end as codes,
-       case when rootstructtype is not null
-            then {detail: case when rootstructtype.nestedstructtype is not null
-                               then {kind: rootstructtype.nestedstructtype.fieldtype} end} end as origin,
-       arraytype as tags
-from balances"""
-
-
-def account_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The balances under their consumer's names, down to the fields of nested structs."""
-    schema = """account bigint, money string, created_at string, codes struct<a:string,b:string,c:string>,
-        origin struct<detail:struct<kind:string>>, tags array<string>"""
-    return read(spark, run_job(spark, job(table(tables, "balances"), output=_replacing(spark, output, schema=schema))))
-
-
 # Spark's CSV writer trims values unless told otherwise, and its reader takes a line break for the end of a record.
 _EXACT_CSV = {
     "ignoreLeadingWhiteSpace": False,
@@ -92,7 +56,7 @@ HOUSES_AS_BARE_CSV_SQL = "select id::varchar as _c0, nullif(city, '') as _c1 fro
 
 def houses_as_bare_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The houses as CSV without a header, as a reader without a schema sees them: text in numbered columns."""
-    target = _replacing(spark, output, format="csv", options=_EXACT_CSV)
+    target = replacing(spark, output, format="csv", options=_EXACT_CSV)
     run_job(spark, job(table(tables, "houses"), output=target))
     return evaluate(spark, job({"alias": "bare", "format": "csv", "path": target["path"], "options": _EXACT_CSV}))
 
@@ -103,8 +67,8 @@ def friends_as_exact_csv(spark: SparkSession, tables: str, output: str | None =
     A null is written as nothing and an empty text as two quotes. Spark's reader only tells them apart if it is given
     another spelling of null, so it gets a fresh random one that no name has.
     """
-    options = {**_EXACT_CSV, "sep": ";", "header": True, "compression": "gzip"}
-    target = _replacing(spark, output, format="csv", options=options)
+    options = {**_EXACT_CSV, **_FAST_GZIP, "sep": ";", "header": True}
+    target = replacing(spark, output, format="csv", options=options)
     run_job(spark, job(table(tables, "friends"), output=target))
     source = {
         "alias": "exported",
@@ -129,7 +93,7 @@ def balances_by_month(spark: SparkSession, tables: str, output: str | None = Non
     document = job(
         table(tables, "balances"),
         *columns(utc_year="year(utc_date(timestamp))", utc_month="month(utc_date(timestamp))"),
-        output=_replacing(spark, output, partitionBy=["utc_year", "utc_month"]),
+        output=replacing(spark, output, partitionBy=["utc_year", "utc_month"]),
     )
     written = run_job(spark, document)
     summary = {
@@ -147,7 +111,7 @@ def stamped_houses(spark: SparkSession, tables: str, output: str | None = None)
     stamps = columns(
         row_key="monotonically_increasing_id()", source_file="input_file_name()", loaded_at="current_timestamp()"
     )
-    return read(spark, run_job(spark, job(table(tables, "houses"), *stamps, output=_replacing(spark, output))))
+    return read(spark, run_job(spark, job(table(tables, "houses"), *stamps, output=replacing(spark, output))))
 
 
 def houses_copy_document(tables: str, output: str, **settings) -> dict:

@@ -1,8 +1,8 @@
-"""Helpers for column names."""
+"""Helpers for columns and their names."""
 
 import operator
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Sequence, Sized
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,7 @@ def as_list(value) -> list:
 
 
 def quoted(name: str) -> str:
+    """The name in backticks, as SQL text and ``col`` need it if it holds dots or spaces."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -41,6 +42,11 @@ def unused_name(stem: str, *frames: DataFrame) -> str:
     return name
 
 
+def numbered(stem: str, items: Sized) -> list[str]:
+    """One name per item: ``stem0``, ``stem1`` and so on."""
+    return [f"{stem}{number}" for number in range(len(items))]
+
+
 def fold_case(spark: SparkSession, names: Iterable[str]) -> list[str]:
     """The names as the session compares them."""
     exact = spark.conf.get("spark.sql.caseSensitive").lower() == "true"
@@ -48,14 +54,21 @@ def fold_case(spark: SparkSession, names: Iterable[str]) -> list[str]:
 
 
 def repeated_names(spark: SparkSession, names: Sequence[str]) -> list[str]:
+    """The names that come more than once, as the session compares them."""
     return [name for name, times in Counter(fold_case(spark, names)).items() if times > 1]
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND; true if there are none."""
     conditions = list(conditions)
     return reduce(operator.and_, conditions) if conditions else F.lit(True)
 
 
+def same_values(first: Iterable[ColumnOrName], second: Iterable[ColumnOrName]) -> Column:
+    """Whether the columns are pairwise equal, with null equal to null."""
+    return all_of(as_column(a).eqNullSafe(as_column(b)) for a, b in zip(first, second, strict=True))
+
+
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 

@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.names import exact_column
-from jobloom.operators import figures
-from jobloom.operators.sizing import is_small
-from jobloom.operators.slices import OrderedGroups
+from jobloom.names import exact_column, numbered
+from jobloom.skew import figures
+from jobloom.sizing import is_small
+from jobloom.skew.ordered_groups import OrderedGroups
 from jobloom.storage import materialize
 
 
@@ -61,7 +61,7 @@ def _exact_quantiles(
 
     Spark's own ``percentile`` holds all distinct values of a group in the memory of one task.
     """
-    key_names = [f"key{n}" for n in range(len(keys))]
+    key_names = numbered("key", keys)
     histogram = (
         df.select(*keys.values(), F.col(column).cast("double"))
         .toDF(*key_names, "value")
@@ -73,7 +73,7 @@ def _exact_quantiles(
         histogram = materialize(histogram, "histogram")
     cumulative = (
         OrderedGroups.of(histogram, key_names, "value")
-        .with_figures({"reached": figures.running_count("times"), "size": figures.group_sum("times")})
+        .with_figures({"reached": figures.running_sum("times"), "size": figures.group_sum("times")})
         .to_frame()
     )
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom import settings
-from jobloom.names import ColumnOrName, as_column, exact_column, unused_name
-from jobloom.operators import figures
-from jobloom.operators.sizing import is_small
-from jobloom.operators.slices import OrderedGroups
+from jobloom.names import ColumnOrName, as_column, exact_column, numbered, unused_name
+from jobloom.skew import figures
+from jobloom.sizing import is_small
+from jobloom.skew.ordered_groups import OrderedGroups
 from jobloom.storage import materialize
 
 
@@ -48,7 +48,7 @@ def validity_periods(updates: DataFrame, keys: Sequence[str], time: str, value:
     which is the start of the next period or null. Of several values at one time the greatest counts, null being
     least. Updates without a time are left out.
     """
-    key_names = [f"key{n}" for n in range(len(keys))]
+    key_names = numbered("key", keys)
     states = (
         updates.select(*map(exact_column, [*keys, time, value]))
         .toDF(*key_names, "time", "value")

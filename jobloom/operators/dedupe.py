@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.names import ColumnOrName, as_list, quoted, unused_name
-from jobloom.operators import figures
-from jobloom.operators.ordering import Order, SortKey, sort_keys
-from jobloom.operators.slices import OrderedGroups
+from jobloom.skew import figures
+from jobloom.ordering import Order, SortKey, ordered_window, sort_keys
+from jobloom.skew.ordered_groups import OrderedGroups
 
 RANKINGS = ("row_number", "rank", "dense_rank", "cume_dist", "percent_rank")
 
@@ -53,30 +53,36 @@ def dedupe(
 
 
 def keep_ranked(
-    df: DataFrame, keys: Columns = None, order: Order = (), ranking: str = "row_number", debug: bool = False
+    df: DataFrame,
+    keys: Columns = None,
+    order: Order = (),
+    ranking: str = "row_number",
+    debug: bool = False,
+    number_type: str = "int",
 ) -> DataFrame:
     """Keep the rows whose ``ranking`` is 1 among the rows with the same ``keys``; null is a key like any other.
 
     ``row_number`` keeps one first row, ``rank`` and ``dense_rank`` keep all that tie for first, ``cume_dist`` keeps
     all that tie for last, and ``percent_rank`` keeps a last row that has company in its group but no tie.
     The keys default to the first column and the order to the keys. With ``debug`` every row stays, with its ranking
-    in ``_rn`` and ``keep`` or ``drop`` in ``keep_record``.
+    in ``_rn`` and ``keep`` or ``drop`` in ``keep_record``. Whole rankings have the ``number_type``, which must be
+    ``bigint`` where one key can have more than two billion rows.
     """
     if ranking not in RANKINGS:
         raise ValueError(f"unknown ranking {ranking!r}; use one of {', '.join(RANKINGS)}")
     keys = _keys_or_first_column(df, keys)
     order = sort_keys(order) or [SortKey(key) for key in keys]
     if debug:
-        return _explain(df, keys, order, ranking)
+        return _with_rankings(df, keys, order, ranking, number_type)
     if ranking == "row_number":
         return keep_first(df, keys, order)
     if ranking in ("rank", "dense_rank"):
-        return OrderedGroups.first_ties(df, keys, order)
+        return OrderedGroups.of(df, keys, order).first_ties()
     backwards = [key.reversed() for key in order]
     if ranking == "cume_dist":
-        return OrderedGroups.first_ties(df, keys, backwards)
+        return OrderedGroups.of(df, keys, backwards).first_ties()
     last_two = keep_first(df, keys, backwards, count=2)
-    return _where_windowed(last_two, F.percent_rank().over(_window(keys, order)) == 1)
+    return _where_windowed(last_two, F.percent_rank().over(ordered_window(keys, order)) == 1)
 
 
 def keep_first(df: DataFrame, keys: Sequence[ColumnOrName], order: Order, count: int = 1) -> DataFrame:
@@ -91,13 +97,16 @@ def number_first(df: DataFrame, keys: Sequence[ColumnOrName], order: Order, coun
     Spark plans this shape with a partial ``WindowGroupLimit`` below the shuffle, so each task sends on at most
     ``count`` rows of a key, however hot it is.
     """
-    return df.withColumn(name, F.row_number().over(_window(keys, sort_keys(order)))).where(F.col(name) <= count)
+    return df.withColumn(name, F.row_number().over(ordered_window(keys, order))).where(F.col(name) <= count)
 
 
-def _explain(df: DataFrame, keys: list[ColumnOrName], order: list[SortKey], ranking: str) -> DataFrame:
+def _with_rankings(
+    df: DataFrame, keys: list[ColumnOrName], order: list[SortKey], ranking: str, number_type: str
+) -> DataFrame:
+    """Debug mode. No row can be dropped before the shuffle here, so hot keys are ranked slice by slice."""
     place, size, one = unused_name("place", df), unused_name("size", df), F.lit(1)
     if ranking == "cume_dist":
-        wanted = {place: figures.running_count(one), size: figures.group_sum(one)}
+        wanted = {place: figures.running_sum(one), size: figures.group_sum(one)}
         position = F.col(place) / F.col(size)
     elif ranking == "percent_rank":
         wanted = {place: figures.rank(), size: figures.group_sum(one)}
@@ -108,7 +117,7 @@ def _explain(df: DataFrame, keys: list[ColumnOrName], order: list[SortKey], rank
             "rank": figures.rank(),
             "dense_rank": figures.dense_rank([key.value for key in order]),
         }
-        wanted, position = {place: numbering[ranking]}, F.col(place).cast("int")
+        wanted, position = {place: numbering[ranking]}, F.col(place).cast(number_type)
     ranked = OrderedGroups.of(df, keys, order).with_figures(wanted).to_frame()
     return _with_verdict(ranked, position).drop(*wanted)
 
@@ -122,10 +131,6 @@ def _where_windowed(df: DataFrame, condition: Column) -> DataFrame:
     return df.withColumn(kept, condition).where(F.col(kept)).drop(kept)
 
 
-def _window(keys: Sequence[ColumnOrName], order: list[SortKey]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*[key.sort_order() for key in order])
-
-
 def _keys_or_first_column(df: DataFrame, keys: Columns) -> list[ColumnOrName]:
     if not df.columns:
         raise IndexError("a frame without columns has nothing to deduplicate by")

@@ -1,14 +1,17 @@
 """Joins of every type that stay balanced under hot keys and never broadcast a side of unchecked size."""
 
+from __future__ import annotations
+
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.names import ColumnOrName, all_of, as_column, exact_column, unused_name
-from jobloom.operators.hot_keys import JoinSide, salted_join
-from jobloom.operators.sizing import compares_all_pairs, fits_broadcast, spark_will_broadcast
+from jobloom.names import all_of, numbered, quoted, unused_name
+from jobloom.sizing import compares_all_pairs, estimated_bytes, fits_broadcast, spark_will_broadcast
+from jobloom.skew.salting import JoinOn, JoinSide, Salt, keys_compare_exactly
 from jobloom.storage import checkpoint
 
 log = logging.getLogger(__name__)
@@ -29,9 +32,12 @@ _JOIN_TYPES = {
     "anti": "anti",
     "leftanti": "anti",
 }
-_KEEP_UNMATCHED_LEFT = ("left", "full")
-_KEEP_UNMATCHED_RIGHT = ("right", "full")
-_ONLY_FILTER_LEFT = ("semi", "anti")
+KEEP_UNMATCHED_LEFT = ("left", "full")
+KEEP_UNMATCHED_RIGHT = ("right", "full")
+ONLY_FILTER_LEFT = ("semi", "anti")
+
+# Pairs of the name of a left and of a right column that must be equal.
+KeyPairs = Sequence[tuple[str, str]]
 
 
 def join_type(spelling: str) -> str:
@@ -47,65 +53,101 @@ def join(
     right: DataFrame,
     how: str = "inner",
     *,
-    keys: Sequence[tuple[ColumnOrName, ColumnOrName]] = (),
+    keys: KeyPairs = (),
     condition: Column | None = None,
     salt: bool = True,
 ) -> DataFrame:
-    """Join on ``keys``, pairs of a left and a right column that must be equal, and on a further ``condition``.
+    """Join on equal ``keys`` and on a further ``condition``.
 
     Unless Spark is going to broadcast a side, the key columns are sampled and hot keys are salted. ``salt=False``
     saves that pass where the keys are known to be even.
     """
-    how = join_type(how)
-    left_keys, right_keys = [as_column(key) for key, _ in keys], [as_column(key) for _, key in keys]
-    further = [] if condition is None else [condition]
-    on = all_of([*(a == b for a, b in zip(left_keys, right_keys)), *further])
-    if not keys:
-        return _join_on_condition(left, right, on, how)
-    if not salt or _needs_no_salt(left, right, how):
-        return left.join(right, on, how)
-    if how in _ONLY_FILTER_LEFT and not further:
-        stem = unused_name("partner", left)
-        right = right.select(*[key.alias(f"{stem}{n}") for n, key in enumerate(right_keys)]).distinct()
-        right_keys = [F.col(name) for name in right.columns]
-        on = all_of(a == b for a, b in zip(left_keys, right_keys))
-    return _salted(left, right, left_keys, right_keys, on, how, keys_decide=not further)
+    return JoinChain(left).join(right, how, keys=keys, condition=condition, salt=salt).to_frame()
 
 
 def join_using(
     left: DataFrame, right: DataFrame, names: Sequence[str], how: str = "inner", *, salt: bool = True
 ) -> DataFrame:
     """Join on columns that both sides have; each comes once in the result, in front."""
-    how, keys = join_type(how), [exact_column(name) for name in names]
-    if not salt or _needs_no_salt(left, right, how):
-        return left.join(right, list(names), how)
-    if how in _ONLY_FILTER_LEFT:
-        right = right.select(*keys).distinct()
-    return _salted(left, right, keys, keys, list(names), how, keys_decide=True)
+    return JoinChain(left).join_using(right, names, how, salt=salt).to_frame()
 
 
-def _needs_no_salt(left: DataFrame, right: DataFrame, how: str) -> bool:
-    """A broadcast join has no shuffle to be skewed. A stream cannot be sampled, and is left to adaptive execution."""
-    return (
-        left.isStreaming
-        or (how not in _KEEP_UNMATCHED_RIGHT and spark_will_broadcast(right))
-        or (how in ("inner", "right") and spark_will_broadcast(left))
-    )
+@dataclass(frozen=True, eq=False)
+class JoinChain:
+    """Several joins in a row, each on the result so far.
 
+    A join on a key that an earlier one has salted stays in that join's lanes. The large side is then sampled and
+    shuffled once for the whole chain, not once per join.
+    """
 
-def _salted(
-    left: DataFrame,
-    right: DataFrame,
-    left_keys: list[Column],
-    right_keys: list[Column],
-    on: Column | list[str],
-    how: str,
-    keys_decide: bool,
-) -> DataFrame:
-    """Splitting one side copies rows of the other. Where those are kept unmatched, the keys alone must decide a match."""
-    split_left = keys_decide or how not in _KEEP_UNMATCHED_RIGHT
-    split_right = how not in _ONLY_FILTER_LEFT and (keys_decide or how not in _KEEP_UNMATCHED_LEFT)
-    return salted_join(JoinSide(left, left_keys, split_left), JoinSide(right, right_keys, split_right), on, how)
+    _rows: DataFrame
+    _salt: Salt | None = None
+    # The names under which the rows hold the salted key, and the lane column that goes with them.
+    _lanes: Mapping[tuple[str, ...], str] = field(default_factory=dict)
+
+    def join(
+        self, right: DataFrame, how: str, *, keys: KeyPairs = (), condition: Column | None = None, salt: bool = True
+    ) -> JoinChain:
+        """See the function ``join``."""
+        how, further = join_type(how), [] if condition is None else [condition]
+        if not keys:
+            return JoinChain(_join_on_condition(self.to_frame(), right, all_of(further), how))
+        salt = salt and self._will_shuffle(right, how)
+        if salt and how in ONLY_FILTER_LEFT and not further:
+            # Only the presence of a key counts, so its repeats are removed before they are shuffled.
+            partners = numbered(unused_name("partner", self._rows), keys)
+            right = right.select(*[name for _, name in keys]).toDF(*partners).distinct()
+            keys = [(name, partner) for (name, _), partner in zip(keys, partners)]
+        on = all_of([*(F.col(a) == F.col(b) for a, b in keys), *further])
+        return self._salted(right, keys, on, how, keys_decide=not further) if salt else self._plain(right, on, how)
+
+    def join_using(self, right: DataFrame, names: Sequence[str], how: str, *, salt: bool = True) -> JoinChain:
+        """See the function ``join_using``."""
+        how, keys = join_type(how), [quoted(name) for name in names]
+        if not (salt and self._will_shuffle(right, how)):
+            return self._plain(right, list(names), how)
+        if how in ONLY_FILTER_LEFT:
+            right = right.select(*keys).distinct()
+        return self._salted(right, list(zip(keys, keys)), list(names), how, keys_decide=True)
+
+    def to_frame(self) -> DataFrame:
+        """The joined rows, without any helper column."""
+        return self._rows.drop(self._salt.left_lane, self._salt.right_lane) if self._salt else self._rows
+
+    def _will_shuffle(self, right: DataFrame, how: str) -> bool:
+        """A broadcast join has no shuffle to be skewed. A stream cannot be sampled: adaptive execution must do."""
+        return not (
+            self._rows.isStreaming
+            or (how not in KEEP_UNMATCHED_RIGHT and spark_will_broadcast(right))
+            or (how in ("inner", "right") and spark_will_broadcast(self._rows))
+        )
+
+    def _plain(self, right: DataFrame, on: JoinOn, how: str) -> JoinChain:
+        if how in KEEP_UNMATCHED_RIGHT:
+            return JoinChain(self.to_frame().join(right, on, how))
+        return replace(self, _rows=self._rows.join(right, on, how))
+
+    def _salted(self, right: DataFrame, keys: KeyPairs, on: JoinOn, how: str, keys_decide: bool) -> JoinChain:
+        left_keys, right_keys = zip(*keys)
+        # Splitting one side copies rows of the other. Where those are kept unmatched, the keys alone must decide.
+        split_left = keys_decide or how not in KEEP_UNMATCHED_RIGHT
+        split_right = how not in ONLY_FILTER_LEFT and (keys_decide or how not in KEEP_UNMATCHED_LEFT)
+        left_side = JoinSide(self.to_frame(), [F.col(name) for name in left_keys], split_left)
+        right_side = JoinSide(right, [F.col(name) for name in right_keys], split_right)
+        if not keys_compare_exactly(left_side, right_side):
+            return self._plain(right, on, how)
+
+        lane = None if how in KEEP_UNMATCHED_RIGHT else self._lanes.get(left_keys)
+        if lane and Salt.find(replace(left_side, splittable=False), right_side) is None:
+            return replace(self, _rows=self._salt.join_again(self._rows, lane, right_side, on, how))
+
+        salt = Salt.find(left_side, right_side)
+        if salt is None:
+            return self._plain(right, on, how)
+        lanes = {right_keys: salt.right_lane} if how == "inner" else {}
+        if how not in KEEP_UNMATCHED_RIGHT:
+            lanes[left_keys] = salt.left_lane
+        return JoinChain(salt.join(left_side, right_side, on, how), salt, lanes)
 
 
 def _join_on_condition(left: DataFrame, right: DataFrame, on: Column, how: str) -> DataFrame:
@@ -113,10 +155,9 @@ def _join_on_condition(left: DataFrame, right: DataFrame, on: Column, how: str)
     joined = left.join(right, on, how)
     if left.isStreaming or not compares_all_pairs(joined):
         return joined
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), on, how)
-    if fits_broadcast(left):
-        return F.broadcast(left).join(right, on, how)
+    for side in sorted([right, left], key=estimated_bytes):
+        if fits_broadcast(side):
+            return left.join(F.broadcast(right), on, how) if side is right else F.broadcast(left).join(right, on, how)
     log.warning("both sides of a join without an equality are large; its work grows with the product of their sizes")
     return _join_by_partitions(left, right, on, how)
 
@@ -129,7 +170,7 @@ def _join_by_partitions(left: DataFrame, right: DataFrame, on: Column, how: str)
     left = checkpoint(left.withColumn(left_row, F.monotonically_increasing_id()))
     right = checkpoint(right.withColumn(right_row, F.monotonically_increasing_id()))
     matches = _join_by_partitions(left, right, on, "inner").select(left_row, right_row)
-    if how in _ONLY_FILTER_LEFT:
+    if how in ONLY_FILTER_LEFT:
         return left.join(matches.select(left_row).distinct(), left_row, how).drop(left_row)
-    with_matches = left.join(matches, left_row, "left" if how in _KEEP_UNMATCHED_LEFT else "inner")
+    with_matches = left.join(matches, left_row, "left" if how in KEEP_UNMATCHED_LEFT else "inner")
     return with_matches.join(right, right_row, how).drop(left_row, right_row)

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.names import ColumnOrName, as_column, unused_name
-from jobloom.operators import figures
-from jobloom.operators.figures import Figure
-from jobloom.operators.slices import OrderedGroups
+from jobloom.skew import figures
+from jobloom.skew.figures import Figure
+from jobloom.skew.ordered_groups import OrderedGroups
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,13 @@ class Count:
             raise ValueError("a trailing count needs a positive span")
 
 
+@dataclass(frozen=True)
+class Sum:
+    """The total of ``column`` so far."""
+
+    column: str
+
+
 @dataclass(frozen=True)
 class Max:
     """The greatest value of ``column`` so far."""
@@ -42,7 +49,7 @@ class PreviousTime:
     """The latest time strictly before the record's own."""
 
 
-Running = Count | Max | Min | PreviousTime
+Running = Count | Sum | Max | Min | PreviousTime
 
 
 def with_running(
@@ -72,9 +79,11 @@ def _figure(wanted: Running, time: Column, age: Column) -> Figure:
     arrives = age == 0
     match wanted:
         case Count(None):
-            return figures.running_count(arrives.cast("int"))
+            return figures.running_sum(arrives.cast("int"))
         case Count(span):
-            return figures.running_count(F.when(arrives, 1).when(age == span, -1).otherwise(0))
+            return figures.running_sum(F.when(arrives, 1).when(age == span, -1).otherwise(0))
+        case Sum(column):
+            return figures.running_sum(F.when(arrives, F.col(column)))
         case Max(column) | Min(column):
             return figures.running_extreme(column, greatest=isinstance(wanted, Max))
         case PreviousTime():

@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from jobloom.names import ColumnOrName, as_column, as_list
@@ -16,6 +16,8 @@ _SORT_TEXT = re.compile(r"(.+?)(?:\s+(asc|desc))?(?:\s+nulls\s+(first|last))?",
 
 @dataclass(frozen=True, eq=False)
 class SortKey:
+    """One column of an order."""
+
     column: ColumnOrName
     descending: bool = False
     nulls_first: bool = True
@@ -32,21 +34,34 @@ class SortKey:
         return as_column(self.column)
 
     def sort_order(self) -> Column:
+        """This key as an argument of ``orderBy``."""
         if self.descending:
             return self.value.desc_nulls_first() if self.nulls_first else self.value.desc_nulls_last()
         return self.value.asc_nulls_first() if self.nulls_first else self.value.asc_nulls_last()
 
     def reversed(self) -> SortKey:
+        """The exact opposite, also in the place of nulls."""
         return SortKey(self.column, not self.descending, not self.nulls_first)
 
-    def sql_after(self, first: str, second: str) -> str:
-        """SQL for whether ``first`` sorts after ``second``, given that they differ."""
-        by_null = f"{second if self.nulls_first else first} IS NULL"
-        return f"coalesce({first} {'<' if self.descending else '>'} {second}, {by_null})"
-
 
 Order = str | SortKey | Sequence[str | SortKey]
 
 
 def sort_keys(order: Order) -> list[SortKey]:
+    """An order given as one key or several, each of them a ``SortKey`` or a text such as ``timestamp desc``."""
     return [SortKey.parse(key) if isinstance(key, str) else key for key in as_list(order)]
+
+
+def ordered_window(keys: Sequence[ColumnOrName], order: Order) -> WindowSpec:
+    """Spark's plain window over the rows with the same ``keys``."""
+    return Window.partitionBy(*keys).orderBy(*[key.sort_order() for key in sort_keys(order)])
+
+
+def sorts_after(order: Sequence[SortKey], position: Sequence[Column]) -> Column:
+    """Whether a row comes strictly after ``position``, which has one value per sort key. It is never null."""
+    after = F.lit(False)
+    for key, bound in reversed(list(zip(order, position))):
+        by_value = key.value < bound if key.descending else key.value > bound
+        by_null = (bound if key.nulls_first else key.value).isNull()
+        after = F.when(key.value.eqNullSafe(bound), after).otherwise(F.coalesce(by_value, by_null))
+    return after

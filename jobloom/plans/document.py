@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import os
 import re
 from collections.abc import Mapping, Sequence
@@ -16,15 +17,22 @@ from jobloom.errors import DocumentError, MissingKeyError
 from jobloom.names import as_list
 from jobloom.storage import Location
 
+log = logging.getLogger(__name__)
+
+# The path of a JSON file, or its parsed content: one job or a list of jobs.
 Document = str | os.PathLike | Mapping[str, Any] | Sequence[Mapping[str, Any]]
 Parameters = Mapping[str, Any]
 
-_PLACEHOLDER = re.compile(r"\$\{([A-Za-z_]\w*)\}")
+_PLACEHOLDER = re.compile(r"(?P<escape>\$?)\$\{(?P<name>[A-Za-z_]\w*)(?::-(?P<default>[^}]*))?\}")
 _JSON_NAMES = {str: "a text", bool: "true or false", int: "a whole number", list: "a list", dict: "an object"}
 
 
 def load_document(spark: SparkSession, document: Document, parameters: Parameters | None = None) -> Any:
-    """A document's content, from a JSON file on any file system or already parsed, with ``${name}`` filled in."""
+    """A document's content, from a JSON file on any file system or already parsed, with its parameters filled in.
+
+    ``${name}`` in any text stands for that parameter, ``${name:-default}`` has a value to fall back on, and
+    ``$${name}`` is the text ``${name}`` itself.
+    """
     if isinstance(document, (str, os.PathLike)):
         file = Location(spark, document)
         if not file.exists():
@@ -37,14 +45,9 @@ def load_document(spark: SparkSession, document: Document, parameters: Parameter
 
 
 def _fill(value: Any, parameters: Parameters) -> Any:
-    def lookup(placeholder: re.Match) -> str:
-        if placeholder[1] not in parameters:
-            raise DocumentError(f"the document needs the parameter {placeholder[1]}")
-        return str(parameters[placeholder[1]])
-
     match value:
         case str() | os.PathLike():
-            return _PLACEHOLDER.sub(lookup, os.fspath(value))
+            return _PLACEHOLDER.sub(lambda found: _parameter(found, parameters), os.fspath(value))
         case Mapping():
             return {key: _fill(item, parameters) for key, item in value.items()}
         case list() | tuple():
@@ -52,17 +55,35 @@ def _fill(value: Any, parameters: Parameters) -> Any:
     return value
 
 
+def _parameter(placeholder: re.Match, parameters: Parameters) -> str:
+    if placeholder["escape"]:
+        return placeholder[0].removeprefix("$")
+    value = parameters.get(placeholder["name"], placeholder["default"])
+    if value is None:
+        raise DocumentError(f"the document needs the parameter {placeholder['name']}")
+    return str(value)
+
+
 class Section:
-    """One JSON object of a document. ``place`` describes it in errors, such as ``job 2, step 3``."""
+    """One JSON object of a document. ``place`` describes it in errors, such as ``job 2, step 3``.
+
+    A key whose value is null or an empty text counts as absent.
+    """
 
     def __init__(self, content: Any, place: str):
         self.content, self.place = content, place
+        self._known_keys, self._parts = {"description"}, []
         if not isinstance(content, dict):
             raise self.fault(f"expected an object, not {content!r}")
 
     def __contains__(self, key: str) -> bool:
         return key in self.content
 
+    def part(self, content: Any, name: str) -> Section:
+        """An object within this one."""
+        self._parts.append(Section(content, f"{self.place}, {name}"))
+        return self._parts[-1]
+
     def fault(self, problem: str) -> DocumentError:
         return DocumentError(f"{self.place}: {problem}")
 
@@ -70,6 +91,8 @@ class Section:
         return MissingKeyError(f"{self.place}: `{key}` is missing or empty")
 
     def optional(self, key: str, *types: type, default: Any = None) -> Any:
+        """The value of ``key``, which must have one of the ``types``."""
+        self._known_keys.add(key)
         value = self.content.get(key)
         if value is None or value == "":
             return default
@@ -78,6 +101,7 @@ class Section:
         return value
 
     def required(self, key: str, *types: type) -> Any:
+        """Like ``optional``, but an absent key is a fault."""
         value = self.optional(key, *types)
         if value is None:
             raise self.missing(key)
@@ -93,6 +117,7 @@ class Section:
         return tuple(values)
 
     def named_texts(self, key: str) -> dict[str, str]:
+        """An object whose values are texts."""
         values = self.optional(key, dict, default={})
         if not all(isinstance(value, str) and value for value in values.values()):
             raise self.fault(f"the values of `{key}` must be texts that are not empty")
@@ -110,3 +135,10 @@ class Section:
         if not isinstance(schema, StructType):
             raise self.fault(f"`{key}` must list columns, not be the single type {schema.simpleString()}")
         return schema
+
+    def warn_of_unused_keys(self) -> None:
+        """Log the keys, here and in all parts, that nothing has asked for. Most are misspelt settings."""
+        if unused := [key for key in self.content if key not in self._known_keys]:
+            log.warning("%s: ignoring the keys %s", self.place, unused)
+        for part in self._parts:
+            part.warn_of_unused_keys()

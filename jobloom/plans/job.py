@@ -3,17 +3,19 @@
 All of it is one DataFrame plan, so Catalyst prunes columns and pushes filters from the sink back to the files.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.functions.expressions import Functions
 from jobloom.plans.document import Document, Parameters
-from jobloom.plans.spec import JobSpec, load_job
-from jobloom.plans.steps import Inputs, Step
-from jobloom.sinks.writer import prepare, save, write
+from jobloom.plans.spec import JobSpec, load_job, load_sink
+from jobloom.plans.steps import apply_steps
+from jobloom.sinks.writer import check_writable, write
 from jobloom.sources.reader import Source, read, read_stream
+from jobloom.storage import checkpoint
 
 CallerStep = Callable[[DataFrame], DataFrame]
 
@@ -52,16 +54,22 @@ def open_job(
     spark: SparkSession,
     document: Document,
     *steps: CallerStep,
+    compute_once: bool = False,
     parameters: Parameters | None = None,
     functions: Functions | None = None,
 ) -> Iterator[DataFrame]:
-    """Hand a job's result to a ``with`` block, and write it only if the block ends without an error."""
+    """Hand a job's result to a ``with`` block, and write it only if the block ends without an error.
+
+    The result is lazy, so each action in the block and the write compute what they need of it. With ``compute_once``
+    it is stored in the shared folder first, and exactly the rows that the block saw are written.
+    """
     job = load_job(spark, document, parameters, functions)
     result = build(spark, job, steps)
-    writes = prepare(result, job.sink)
+    check_writable(result, job.sink)
+    if compute_once:
+        result = checkpoint(result)
     yield result
-    for rows, sink in writes:
-        save(rows, sink)
+    write(result, job.sink)
 
 
 def run_job(
@@ -76,19 +84,31 @@ def run_job(
     return write(build(spark, job, steps), job.sink)
 
 
+def read_inputs(
+    spark: SparkSession, inputs: Mapping[str, Any] | Sequence, parameters: Parameters | None = None
+) -> dict[str, DataFrame]:
+    """The frames that the ``input`` section of a job describes, by alias and in its order."""
+    return _open_inputs(spark, load_job(spark, {"input": inputs}, parameters, needs_output=False), streaming=False)
+
+
+def write_output(df: DataFrame, output: Mapping[str, Any], parameters: Parameters | None = None) -> Source:
+    """Write any frame as the ``output`` section of a job describes. ``read(spark, returned)`` gives the output."""
+    return write(df, load_sink(df.sparkSession, output, parameters))
+
+
 def build(spark: SparkSession, job: JobSpec, caller_steps: Sequence[CallerStep], streaming: bool = False) -> DataFrame:
     """The plan of a job. The steps start from the first input, which ``streaming`` reads as a stream."""
-    inputs: dict[str, DataFrame] = {}
-    for declared in job.inputs:
-        rows = (read_stream if streaming and not inputs else read)(spark, declared.source)
-        inputs[declared.alias] = _apply(declared.steps, rows.alias(declared.alias), inputs).alias(declared.alias)
-    result = _apply(job.steps, inputs[job.inputs[0].alias], inputs)
+    inputs = _open_inputs(spark, job, streaming)
+    result = apply_steps(inputs[job.inputs[0].alias], job.steps, inputs)
     for step in caller_steps:
         result = result.transform(step)
     return result
 
 
-def _apply(steps: Sequence[Step], rows: DataFrame, inputs: Inputs) -> DataFrame:
-    for step in steps:
-        rows = step(rows, inputs)
-    return rows
+def _open_inputs(spark: SparkSession, job: JobSpec, streaming: bool) -> dict[str, DataFrame]:
+    inputs: dict[str, DataFrame] = {}
+    for declared in job.inputs:
+        rows = (read_stream if streaming and not inputs else read)(spark, declared.source).alias(declared.alias)
+        # Columns that the input's own steps have made or replaced get the alias too.
+        inputs[declared.alias] = apply_steps(rows, declared.steps, inputs).alias(declared.alias)
+    return inputs

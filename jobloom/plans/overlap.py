@@ -5,10 +5,12 @@ Spark empties an output folder before it reads the inputs, so a job that overwri
 
 from pyspark.sql import SparkSession
 
-from jobloom.storage import Location, hadoop_class
+from jobloom.jvm import hadoop_class
+from jobloom.storage import Location
 
 
 def same_place(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two spellings name one file or folder."""
     return str(Location(spark, first)) == str(Location(spark, second))
 
 

@@ -2,7 +2,7 @@
 
 import hashlib
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -26,6 +26,8 @@ _MODE_SYNONYMS = {"errorifexists": "error", "default": "error"}
 
 @dataclass(frozen=True)
 class InputSpec:
+    """An input, with the steps that prepare it before the job's own steps see it."""
+
     alias: str
     source: Source
     steps: tuple[Step, ...]
@@ -67,33 +69,49 @@ def load_job(
     functions: Functions | None = None,
     needs_output: bool = True,
 ) -> JobSpec:
+    """The job of a document that holds exactly one."""
     job, *others = load_jobs(spark, document, parameters, functions, needs_output)
     if others:
         raise DocumentError("the document lists several jobs; use run_jobs")
     return job
 
 
+def load_sink(spark: SparkSession, output: Mapping[str, Any], parameters: Parameters | None = None) -> Sink:
+    """The ``output`` section of a job on its own."""
+    section = Section(load_document(spark, output, parameters), "output")
+    sink = _sink(section)
+    _check_places(spark, section, sink, inputs=[])
+    section.warn_of_unused_keys()
+    return sink
+
+
 def _job(spark: SparkSession, job: Section, functions: Functions | None, needs_output: bool) -> JobSpec:
-    inputs: list[InputSpec] = []
-    for number, content in enumerate(as_list(job.required("input", dict, list, str)), 1):
-        section = Section(_spelled_out(content), f"{job.place}, input {number}")
-        steps = _steps(section, [earlier.alias for earlier in inputs], functions)
-        source = _source(section)
-        inputs.append(InputSpec(section.required("alias", str), source, steps))
-    if not inputs:
-        raise job.missing("input")
+    inputs = _inputs(job, functions)
     aliases = [declared.alias for declared in inputs]
     if repeats := repeated_names(spark, aliases):
         raise job.fault(f"several inputs have the alias {', '.join(repeats)}")
 
     sink = None
     if needs_output or "output" in job:
-        output = Section(job.required("output", dict), f"{job.place}, output")
+        output = job.part(job.required("output", dict), "output")
         sink = _sink(output)
         _check_places(spark, output, sink, inputs)
+    name, steps = job.optional("name", str, default=job.place), _steps(job, aliases, functions)
+    job.warn_of_unused_keys()
     fingerprint = hashlib.sha256(json.dumps(job.content, default=str).encode()).hexdigest()
-    name = job.optional("name", str, default=job.place)
-    return JobSpec(name, tuple(inputs), _steps(job, aliases, functions), sink, fingerprint)
+    return JobSpec(name, tuple(inputs), steps, sink, fingerprint)
+
+
+def _inputs(job: Section, functions: Functions | None) -> list[InputSpec]:
+    """An input's own steps can use the inputs that are listed before it."""
+    inputs: list[InputSpec] = []
+    for number, content in enumerate(as_list(job.required("input", dict, list, str)), 1):
+        section = job.part(_spelled_out(content), f"input {number}")
+        source, steps = _source(section), _steps(section, [earlier.alias for earlier in inputs], functions)
+        inputs.append(InputSpec(section.required("alias", str), source, steps))
+    if not inputs:
+        raise job.missing("input")
+    return inputs
 
 
 def _spelled_out(content: Any) -> Any:
@@ -104,9 +122,8 @@ def _spelled_out(content: Any) -> Any:
 
 
 def _steps(owner: Section, aliases: Collection[str], functions: Functions | None) -> tuple[Step, ...]:
-    contents = owner.optional("transformations", list, default=[])
-    sections = [Section(content, f"{owner.place}, step {number}") for number, content in enumerate(contents, 1)]
-    return tuple(build_step(section, Scope(aliases, functions)) for section in sections)
+    contents, scope = owner.optional("transformations", list, default=[]), Scope(aliases, functions)
+    return tuple(build_step(owner.part(content, f"step {number}"), scope) for number, content in enumerate(contents, 1))
 
 
 def _source(section: Section) -> Source:
@@ -175,6 +192,7 @@ def _options_can_locate(end: Source | Sink) -> bool:
 
 
 def _check_places(spark: SparkSession, output: Section, sink: Sink, inputs: list[InputSpec]) -> None:
+    """Refuse an output that would destroy an input or its own quarantine."""
     if sink.path and sink.quarantine and overlaps(spark, sink.path, sink.quarantine):
         raise output.fault("`path` and `quarantine` must be separate folders")
     harms = overlaps if sink.mode == "overwrite" else same_place

@@ -1,34 +1,35 @@
 """The steps of a job document. Each is checked and turned into a function before any input is opened."""
 
 import re
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.errors import DocumentError
 from jobloom.functions.expressions import Functions, expression
-from jobloom.names import all_of, exact_column, fold_case, unused_name
+from jobloom.names import exact_column, numbered, unused_name
 from jobloom.operators import running
 from jobloom.operators.aggregate import Quantile, aggregate
 from jobloom.operators.dedupe import RANKINGS, keep_ranked
-from jobloom.operators.joins import join, join_type, join_using
+from jobloom.operators.joins import JoinChain, join_type
 from jobloom.operators.reshape import flatten_structs, rename_columns
-from jobloom.plans.conditions import NAME, join_terms
+from jobloom.plans.conditions import NAME
 from jobloom.plans.document import Section
+from jobloom.plans.join_step import JoinStep
 
 Inputs = Mapping[str, DataFrame]
-Step = Callable[[DataFrame, Inputs], DataFrame]
+Step = Callable[[DataFrame, Inputs], DataFrame] | JoinStep
 
 _MEDIAN = re.compile(rf"\s*median\(\s*({NAME})\s*\)\s*", re.IGNORECASE)
 _PERCENTILE = re.compile(rf"\s*percentile\(\s*({NAME})\s*,\s*([0-9]*\.?[0-9]+)\s*\)\s*", re.IGNORECASE)
-_SHARED_NAME = re.compile(r"""\s*(['"`]?)([^\W\d]\w*)\1\s*""")
 
 
 @dataclass(frozen=True)
 class Scope:
-    """What a step may name: the inputs that it can join, and the caller's functions."""
+    """What a step may name: the other inputs, and the caller's functions."""
 
     aliases: Collection[str]
     functions: Functions | None = None
@@ -36,6 +37,12 @@ class Scope:
     def expression(self, text: str) -> Column:
         return expression(text, self.functions)
 
+    def known_input(self, alias: str) -> str:
+        """The alias, if an input has it."""
+        if alias not in self.aliases:
+            raise ValueError(f"the step names the unknown input {alias!r}; it can use {list(self.aliases)}")
+        return alias
+
 
 def build_step(step: Section, scope: Scope) -> Step:
     """The function for a step. Its kind is the first of ``STEP_KINDS`` that it has as a key."""
@@ -50,6 +57,17 @@ def build_step(step: Section, scope: Scope) -> Step:
         raise step.fault(str(error)) from error
 
 
+def apply_steps(rows: DataFrame, steps: Sequence[Step], inputs: Inputs) -> DataFrame:
+    """Run the steps in order. Joins that follow each other form one chain, so that they can share a shuffle."""
+    chain = JoinChain(rows)
+    for step in steps:
+        if isinstance(step, JoinStep):
+            chain = step.extend(chain, inputs[step.other])
+        else:
+            chain = JoinChain(step(chain.to_frame(), inputs))
+    return chain.to_frame()
+
+
 def _column(step: Section, scope: Scope) -> Step:
     """``{"col": name, "value": expression}``; a generator of several columns takes a list of names."""
     names, value = step.texts("col", required=True), scope.expression(step.required("value", str))
@@ -57,7 +75,7 @@ def _column(step: Section, scope: Scope) -> Step:
         return lambda df, _: df.withColumn(names[0], value)
 
     def generate(df: DataFrame, _: Inputs) -> DataFrame:
-        made = [f"{unused_name('made', df)}{n}" for n in range(len(names))]
+        made = numbered(unused_name("made", df), names)
         return df.select("*", value.alias(*made)).withColumns(dict(zip(names, map(exact_column, made)))).drop(*made)
 
     return generate
@@ -65,32 +83,11 @@ def _column(step: Section, scope: Scope) -> Step:
 
 def _join(step: Section, scope: Scope) -> Step:
     """``{"join": type, "other": alias, "on": conditions or shared column names, "salt": true}``"""
-    how, other = join_type(step.required("join", str)), step.required("other", str)
-    if other not in scope.aliases:
-        raise step.fault(f"the join names the unknown input {other!r}; it can join {list(scope.aliases)}")
-    conditions, salt = step.texts("on", required=True), step.optional("salt", bool, default=True)
-    names = [match[2] for match in map(_SHARED_NAME.fullmatch, conditions) if match]
+    how, other = join_type(step.required("join", str)), scope.known_input(step.required("other", str))
+    conditions = step.texts("on", required=True)
     for text in conditions:
         scope.expression(text)
-
-    def is_shared(name: str, *sides: DataFrame) -> bool:
-        spark = sides[0].sparkSession
-        return all(fold_case(spark, [name])[0] in fold_case(spark, side.columns) for side in sides)
-
-    def apply(left: DataFrame, inputs: Inputs) -> DataFrame:
-        right = inputs[other]
-        if len(names) == len(conditions) and all(is_shared(name, left, right) for name in names):
-            return join_using(left, right, names, how, salt=salt)
-        terms = join_terms(conditions, left.columns, right.columns, other)
-        further = terms.rest
-        if how in ("right", "full"):
-            further = [*further, *terms.right_only]
-        elif terms.right_only:
-            right = right.where(all_of(map(scope.expression, terms.right_only)))
-        condition = all_of(map(scope.expression, further)) if further else None
-        return join(left, right, how, keys=terms.keys, condition=condition, salt=salt)
-
-    return apply
+    return JoinStep(how, other, conditions, step.optional("salt", bool, default=True), scope.expression)
 
 
 def _drop(step: Section, _: Scope) -> Step:
@@ -104,7 +101,7 @@ def _group(step: Section, scope: Scope) -> Step:
     if isinstance(step.content.get("group"), dict):
         keys = {name: scope.expression(text) for name, text in step.named_texts("group").items()}
     else:
-        keys = {re.findall(r"`[^`]+`|[^.]+", name)[-1].strip("`"): F.col(name) for name in step.texts("group")}
+        keys = {_last_part(name): F.col(name) for name in step.texts("group")}
         if len(keys) < len(step.texts("group")):
             raise step.fault("two group columns would have one name; name them with {name: expression}")
     measures = {name: _measure(text, scope) for name, text in step.named_texts("agg").items()}
@@ -113,7 +110,13 @@ def _group(step: Section, scope: Scope) -> Step:
     return lambda df, _: aggregate(df, keys, measures)
 
 
+def _last_part(name: str) -> str:
+    """What Spark calls the column ``alias.struct.field`` in a result."""
+    return re.findall(r"`[^`]+`|[^.]+", name)[-1].strip("`")
+
+
 def _measure(text: str, scope: Scope) -> Column | Quantile:
+    """The exact median or percentile of a column is taken over from Spark, which would compute it in one task."""
     if median := _MEDIAN.fullmatch(text):
         return Quantile(median[1], 0.5)
     if percentile := _PERCENTILE.fullmatch(text):
@@ -133,6 +136,13 @@ def _select(step: Section, scope: Scope) -> Step:
     return lambda df, _: df.select(*columns)
 
 
+def _union(step: Section, scope: Scope) -> Step:
+    """``{"union": aliases}`` appends the rows of other inputs by column name; a column that one lacks is null."""
+    others = [scope.known_input(alias) for alias in step.texts("union", required=True)]
+    append = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return lambda df, inputs: reduce(append, [inputs[alias] for alias in others], df)
+
+
 def _rename(step: Section, _: Scope) -> Step:
     """``{"rename": {old: new}}``"""
     mapping = step.named_texts("rename")
@@ -151,7 +161,8 @@ def _dedupe(step: Section, _: Scope) -> Step:
     ranking, debug = step.optional("ranking", str, default="row_number"), step.optional("debug", bool, default=False)
     if ranking not in RANKINGS:
         raise step.fault(f"unknown ranking {ranking!r}; use one of {list(RANKINGS)}")
-    return lambda df, _: keep_ranked(df, keys, order, ranking, debug)
+    number_type = step.optional("numberType", str, default="int")
+    return lambda df, _: keep_ranked(df, keys, order, ranking, debug, number_type)
 
 
 def _running(step: Section, _: Scope) -> Step:
@@ -169,6 +180,8 @@ def _running_figure(declared: object) -> running.Running:
             return running.PreviousTime()
         case {"count_within": int(span)}:
             return running.Count(span)
+        case {"sum": str(column)}:
+            return running.Sum(column)
         case {"max": str(column)}:
             return running.Max(column)
         case {"min": str(column)}:
@@ -184,6 +197,7 @@ STEP_KINDS: dict[str, Callable[[Section, Scope], Step]] = {
     "agg": _group,
     "filter": _filter,
     "select": _select,
+    "union": _union,
     "rename": _rename,
     "flatten": _flatten,
     "dedupe": _dedupe,

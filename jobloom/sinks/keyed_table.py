@@ -19,20 +19,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobloom.errors import JobError, OutputError
-from jobloom.names import all_of, unused_name
+from jobloom.names import numbered, same_values, unused_name
 from jobloom.operators.dedupe import keep_first
-from jobloom.operators.sizing import estimated_bytes, fits_broadcast, is_small
+from jobloom.sizing import estimated_bytes, fits_broadcast, is_small
 from jobloom.storage import Location
 
 KEYED_FORMAT = "keyed"
 
 # Batches are stored beside a large table until they reach this share of it, so a small batch costs a small write.
 PENDING_SHARE = 0.2
-MAX_PENDING_FOLDERS = 32
+MAX_PENDING_FOLDERS = 30
+
+_ROWS_PREFIX = "rows-"
 
 
 @dataclass(frozen=True)
 class _Commit:
+    """One state of the table: the winners among the rows in the folders ``base`` and ``pending``."""
+
     number: int
     keys: list[str]
     order: list[str]
@@ -60,6 +64,7 @@ class KeyedTable:
         return cls(spark, path, commit.keys, commit.order)
 
     def read(self) -> DataFrame:
+        """The table as of its newest complete merge."""
         commit = self._required_commit()
         base = self._rows(commit, [commit.base])
         return self._overlay(base, self._rows(commit, commit.pending)) if commit.pending else base
@@ -71,42 +76,54 @@ class KeyedTable:
             self._commit(1, batch.schema, self._store(self._winners(batch)), [])
             return
 
-        base = self._rows(commit, [commit.base])
-        self._check_fits(commit, base, batch)
-        changes = batch.unionByName(self._rows(commit, commit.pending)) if commit.pending else batch
-        if is_small(base) or estimated_bytes(changes) >= PENDING_SHARE * estimated_bytes(base):
-            new_base, pending = self._store(self._winners(base.unionByName(changes))), []
-        elif len(commit.pending) >= MAX_PENDING_FOLDERS:
-            new_base, pending = commit.base, [self._store(self._winners(changes))]
+        stored = self._rows(commit, [commit.base, *commit.pending])
+        self._check_fits(commit, stored, batch)
+        if is_small(stored):
+            base, pending = self._store(self._winners(stored.unionByName(batch))), []
         else:
-            new_base, pending = commit.base, [*commit.pending, self._store(self._winners(batch))]
-        self._commit(commit.number + 1, base.schema, new_base, pending)
+            base, pending = self._compacted(commit, [*commit.pending, self._store(self._winners(batch))])
+        self._commit(commit.number + 1, stored.schema, base, pending)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier states and failed merges, which may be removed while nothing reads or merges."""
+        commit = self._required_commit()
+        in_force = {commit.base, *commit.pending}
+        folders = [folder for folder in self._folder.children() if folder.name.startswith(_ROWS_PREFIX)]
+        return [str(folder) for folder in folders if folder.name not in in_force]
+
+    def _compacted(self, commit: _Commit, pending: list[str]) -> tuple[str, list[str]]:
+        """The base and pending folders to commit. The batches are stored by now, so their true size is known."""
+        base, changes = self._rows(commit, [commit.base]), self._rows(commit, pending)
+        if estimated_bytes(changes) >= PENDING_SHARE * estimated_bytes(base):
+            return self._store(self._winners(base.unionByName(changes))), []
+        if len(pending) > MAX_PENDING_FOLDERS:
+            return commit.base, [self._store(self._winners(changes))]
+        return commit.base, pending
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return keep_first(rows, self._keys, self._order)
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         """If the changed keys can be broadcast, only their rows are shuffled; otherwise all rows are."""
-        stem = unused_name("changed", base)
-        changed = changes.select(*[F.col(key).alias(f"{stem}{n}") for n, key in enumerate(self._keys)])
+        changed = changes.select(*self._keys).toDF(*numbered(unused_name("changed", base), self._keys))
         if not fits_broadcast(changed):
             return self._winners(base.unionByName(changes))
-        same_key = all_of(F.col(key).eqNullSafe(F.col(name)) for key, name in zip(self._keys, changed.columns))
+        same_key = same_values(self._keys, changed.columns)
         untouched, touched = (base.join(F.broadcast(changed), same_key, how) for how in ("anti", "semi"))
         return untouched.unionByName(self._winners(touched.unionByName(changes)))
 
-    def _check_fits(self, commit: _Commit, base: DataFrame, batch: DataFrame) -> None:
+    def _check_fits(self, commit: _Commit, stored: DataFrame, batch: DataFrame) -> None:
         if (commit.keys, commit.order) != (self._keys, self._order):
             raise OutputError(f"{self._folder} was made with the keys {commit.keys} and the order {commit.order}")
-        if dict(base.dtypes) != dict(batch.dtypes):
-            raise OutputError(f"{self._folder} has the columns {base.dtypes}, but the batch has {batch.dtypes}")
+        if dict(stored.dtypes) != dict(batch.dtypes):
+            raise OutputError(f"{self._folder} has the columns {stored.dtypes}, but the batch has {batch.dtypes}")
 
     def _rows(self, commit: _Commit, folders: list[str]) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(commit.schema))
         return reader.parquet(*[f"{self._folder}/{name}" for name in folders])
 
     def _store(self, rows: DataFrame) -> str:
-        name = f"rows-{uuid.uuid4().hex}"
+        name = f"{_ROWS_PREFIX}{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._folder}/{name}")
         return name
 
@@ -115,8 +132,8 @@ class KeyedTable:
         (self._folder / f"commits/{number:012d}.json").create_text(json.dumps(asdict(commit)))
 
     def _newest_commit(self) -> _Commit | None:
-        commits = [file for file in (self._folder / "commits").children() if file.name.endswith(".json")]
-        return _Commit(**json.loads(commits[-1].read_text())) if commits else None
+        newest = (self._folder / "commits").last_match("*.json")
+        return _Commit(**json.loads(newest.read_text())) if newest else None
 
     def _required_commit(self) -> _Commit:
         commit = self._newest_commit()

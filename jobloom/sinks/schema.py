@@ -7,8 +7,10 @@ are checked for each row, inside the projection that feeds the writer.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,8 +18,10 @@ from pyspark.sql import types as T
 from jobloom.errors import OutputError
 from jobloom.names import exact_column
 
+# The column in which a quarantined row gets the reason for its rejection.
 FAULT = "_fault"
 
+_REFUSAL = "output schema: "
 _WHOLE_NUMBERS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
 _FLOATS = (T.FloatType, T.DoubleType)
 _TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
@@ -43,11 +47,23 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     for source, target in zip(numbered.schema, schema):
         value = _converted(source, target)
         for rule in reversed(list(_column_rules(source, target))):
-            value = F.when(rule.broken, F.raise_error(f"output schema: {rule.fault}")).otherwise(value)
+            value = F.when(rule.broken, F.raise_error(_REFUSAL + rule.fault)).otherwise(value)
         columns.append(value.alias(target.name, metadata=target.metadata))
     return numbered.select(*columns)
 
 
+@contextmanager
+def refusing_broken_rows() -> Iterator[None]:
+    """Around an action on conformed rows: a row that breaks the schema gives ``OutputError``, like a wrong type."""
+    try:
+        yield
+    except SparkRuntimeException as error:
+        message = (error.getMessageParameters() or {}).get("errorMessage", "")
+        if message.startswith(_REFUSAL):
+            raise OutputError(message) from error
+        raise
+
+
 def split_conforming(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """The rows that fit the schema, conformed to it, and the others as they were, with their fault in ``_fault``."""
     numbered = _numbered(df, schema)
@@ -64,7 +80,7 @@ def _numbered(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Old names play no part, and after a join they need not even be distinct."""
     if len(df.columns) != len(schema):
         raise OutputError(
-            f"output schema: it declares {len(schema)} columns ({', '.join(schema.names)}), "
+            f"{_REFUSAL}it declares {len(schema)} columns ({', '.join(schema.names)}), "
             f"but the result has {len(df.columns)} ({', '.join(df.columns)})"
         )
     return df.toDF(*[f"column{n}" for n in range(len(schema))])
@@ -91,7 +107,7 @@ def _rules(value: Column, source: T.DataType, target: T.DataType, nullable: bool
     match source, target:
         case T.StructType(), T.StructType():
             if len(source) != len(target):
-                raise OutputError(f"output schema: {path} declares {len(target)} fields, but has {len(source)}")
+                raise OutputError(f"{_REFUSAL}{path} declares {len(target)} fields, but has {len(source)}")
             renamed = value.cast(T.StructType([T.StructField(f"f{n}", f.dataType) for n, f in enumerate(source)]))
             for n, (old, new) in enumerate(zip(source, target)):
                 for rule in _rules(renamed[f"f{n}"], old.dataType, new.dataType, new.nullable, f"{path}.{new.name}"):
@@ -105,7 +121,7 @@ def _rules(value: Column, source: T.DataType, target: T.DataType, nullable: bool
         case _ if source != target:
             if not any(isinstance(source, old) and isinstance(target, new) for old, new in _ALLOWED_CHANGES):
                 raise OutputError(
-                    f"output schema: {path} is declared {target.simpleString()}, "
+                    f"{_REFUSAL}{path} is declared {target.simpleString()}, "
                     f"which cannot take a value of type {source.simpleString()}"
                 )
             if _may_overflow(source, target):

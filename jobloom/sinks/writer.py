@@ -4,14 +4,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from jobloom.errors import OutputError
 from jobloom.names import exact_column, fold_case, repeated_names
 from jobloom.sinks.keyed_table import KEYED_FORMAT, KeyedTable
-from jobloom.sinks.schema import conform, split_conforming
+from jobloom.sinks.schema import conform, refusing_broken_rows, split_conforming
+from jobloom.sizing import is_repeatable
 from jobloom.sources.reader import Source
+from jobloom.storage import checkpoint
 
 DEFAULT_FORMAT = "parquet"
 DEFAULT_MODE = "error"
@@ -22,7 +24,11 @@ FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv", "xml", "text", "binaryf
 
 @dataclass(frozen=True)
 class Sink:
-    """Where and how to write. A connector may need ``options`` only; ``keys`` and ``order`` are for keyed tables."""
+    """Where and how to write: to a ``path``, to a catalog ``table``, or wherever a connector's ``options`` point.
+
+    Rows that break ``schema`` fail the write, unless ``quarantine`` names a folder for them. ``rebalance`` gathers the
+    rows of each partition folder before writing. ``keys`` and ``order`` are for keyed tables.
+    """
 
     path: str | None = None
     format: str = DEFAULT_FORMAT
@@ -40,6 +46,7 @@ class Sink:
 
     @property
     def is_folder_of_files(self) -> bool:
+        """Whether rows can be added by moving files in."""
         return self.format in FILE_FORMATS and self.table is None
 
 
@@ -64,37 +71,54 @@ def write(df: DataFrame, sink: Sink) -> Source:
     return writes[-1].as_source()
 
 
+def check_writable(df: DataFrame, sink: Sink) -> None:
+    """Raise ``OutputError`` if the columns of ``df`` do not fit the sink. Nothing is computed."""
+    _checked_writes(df, sink)
+
+
 def prepare(df: DataFrame, sink: Sink) -> list[Write]:
-    """Apply the output schema and refuse what cannot be written, without touching any file.
+    """Apply the output schema and refuse what cannot be written, without touching the output.
 
-    The last write is the output itself. With a quarantine, the rows that break the schema go there first.
+    The last write is the output itself. With a quarantine, the rows that break the schema go there first. Both writes
+    must see the same rows, or one could land in both or in neither, so a result that might vary is stored first.
     """
-    writes = []
-    if sink.quarantine:
-        df, rejected = split_conforming(df, sink.schema)
-        writes.append(Write(rejected, Sink(sink.quarantine, mode="append" if sink.keys else sink.mode)))
-    elif sink.schema is not None:
-        df = conform(df, sink.schema)
-    writes.append(Write(df, replace(sink, schema=None, quarantine=None)))
-    for prepared in writes:
-        _check_columns(*prepared)
+    writes = _checked_writes(df, sink)
+    if sink.quarantine and not df.isStreaming and not is_repeatable(df):
+        return _checked_writes(checkpoint(df), sink)
     return writes
 
 
 def save(rows: DataFrame, sink: Sink) -> None:
     """Write prepared rows."""
-    if sink.format == KEYED_FORMAT:
-        KeyedTable(rows.sparkSession, sink.path, sink.keys, sink.order).merge(rows)
-        return
+    with refusing_broken_rows():
+        if sink.format == KEYED_FORMAT:
+            KeyedTable(rows.sparkSession, sink.path, sink.keys, sink.order).merge(rows)
+        elif sink.table is None:
+            _writer(rows, sink).save(sink.path)
+        else:
+            _writer(rows, sink).saveAsTable(sink.table, **({"path": sink.path} if sink.path else {}))
+
+
+def _writer(rows: DataFrame, sink: Sink) -> DataFrameWriter:
     writer = _arranged(rows, sink).write.format(sink.format).mode(sink.mode).options(**sink.options)
     if sink.partition_by:
         writer = writer.partitionBy(*sink.partition_by)
     if sink.bucket_by:
         writer = writer.bucketBy(sink.buckets, *sink.bucket_by).sortBy(*sink.bucket_by)
-    if sink.table is None:
-        writer.save(sink.path)
-    else:
-        writer.saveAsTable(sink.table, **({"path": sink.path} if sink.path else {}))
+    return writer
+
+
+def _checked_writes(df: DataFrame, sink: Sink) -> list[Write]:
+    writes = []
+    if sink.quarantine:
+        df, rejected = split_conforming(df, sink.schema)
+        writes.append(Write(rejected, Sink(sink.quarantine, mode="append" if sink.keys else sink.mode)))
+    elif sink.schema is not None:
+        df = conform(df, sink.schema)
+    writes.append(Write(df, replace(sink, schema=None, quarantine=None)))
+    for prepared in writes:
+        _check_columns(*prepared)
+    return writes
 
 
 def _arranged(rows: DataFrame, sink: Sink) -> DataFrame:

@@ -20,18 +20,22 @@ class OtherSlices:
 
     @property
     def through(self) -> WindowSpec:
+        """The earlier slices and this one."""
         return self.all.orderBy(self._slice)
 
     @property
     def before(self) -> WindowSpec:
+        """The earlier slices."""
         return self.through.rangeBetween(_START, -1)
 
     @property
     def after(self) -> WindowSpec:
+        """The later slices."""
         return self.all.orderBy(F.desc(self._slice)).rangeBetween(_START, -1)
 
     @property
     def lanes_before(self) -> WindowSpec:
+        """The earlier slices, and the earlier lanes of this one."""
         return self.all.orderBy(self._slice, *self._lane).rowsBetween(_START, -1)
 
     def reached(self, aggregate: Column) -> Column:
@@ -56,6 +60,7 @@ class Figure:
 
 
 def row_number() -> Figure:
+    """1, 2, 3 and so on, with tied rows in any order. Unlike Spark's own it has 64 bits."""
     return Figure(
         local=lambda window: F.row_number().over(window).cast("long"),
         summary=F.count("*"),
@@ -66,6 +71,7 @@ def row_number() -> Figure:
 
 
 def rank() -> Figure:
+    """One more than the number of rows strictly before this one."""
     return Figure(
         local=lambda window: F.rank().over(window).cast("long"),
         summary=F.count("*"),
@@ -75,7 +81,7 @@ def rank() -> Figure:
 
 
 def dense_rank(order_values: Sequence[Column]) -> Figure:
-    """``order_values`` are the columns that the groups are ordered by."""
+    """A rank without gaps. ``order_values`` are the columns that the groups are ordered by."""
     return Figure(
         local=lambda window: F.dense_rank().over(window).cast("long"),
         summary=F.count_distinct(F.struct(*order_values)),
@@ -95,6 +101,7 @@ def is_first() -> Figure:
 
 
 def group_sum(value: ColumnOrName) -> Figure:
+    """The sum of ``value`` over the whole group."""
     return Figure(
         local=lambda window: F.sum(value).over(window.rowsBetween(_START, _END)),
         summary=F.sum(value),
@@ -103,13 +110,17 @@ def group_sum(value: ColumnOrName) -> Figure:
     )
 
 
-def running_count(weight: ColumnOrName) -> Figure:
-    """The sum of a whole, non-null ``weight`` over the rows up to this one, its ties included."""
+def running_sum(value: ColumnOrName) -> Figure:
+    """The sum of ``value`` over the rows up to this one, its ties included; null as long as all of them are."""
+
+    def merge(local: Column, reached: Column, all_tie: Column) -> Column:
+        return F.when(all_tie, reached).otherwise(F.coalesce(local + reached, local, reached))
+
     return Figure(
-        local=lambda window: F.sum(weight).over(window),
-        summary=F.sum(weight),
+        local=lambda window: F.sum(value).over(window),
+        summary=F.sum(value),
         carry=lambda part, slices: slices.reached(F.sum(part)),
-        merge=lambda local, reached, ties: F.when(ties, reached).otherwise(local + F.zeroifnull(reached)),
+        merge=merge,
     )
 
 
@@ -151,7 +162,12 @@ def greatest_below(value: ColumnOrName) -> Figure:
         seen = F.max(value).over(window.rowsBetween(_START, -1))
         return F.max(F.when(seen < as_column(value), seen)).over(window)
 
-    return Figure(local, F.max(value), lambda last, slices: F.max(last).over(slices.before), _nearest)
+    return Figure(
+        local=local,
+        summary=F.max(value),
+        carry=lambda last, slices: F.max(last).over(slices.before),
+        merge=_nearest,
+    )
 
 
 def _offset(local: Column, before: Column, _: Column) -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from jobloom.functions.json_values import json_object
 from jobloom.functions.text import matches_whole
 from jobloom.names import ColumnOrName, as_column
-from jobloom.operators import figures
-from jobloom.operators.sizing import is_small
-from jobloom.operators.slices import OrderedGroups
+from jobloom.skew import figures
+from jobloom.sizing import is_small
+from jobloom.skew.ordered_groups import OrderedGroups
 from jobloom.storage import materialize
 
 

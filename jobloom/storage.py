@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import copy
 import os
+import re
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from jobloom.errors import JobError
+from jobloom.jvm import hadoop_class, hadoop_configuration
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -18,9 +21,9 @@ class Location:
     """A path as Spark resolves it: with scheme and authority, absolute, and without a trailing slash."""
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
-        self._spark = spark
-        given = hadoop_class(spark, "Path")(os.fspath(path))
-        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._new_path = hadoop_class(spark, "Path")
+        given = self._new_path(os.fspath(path))
+        self._files = given.getFileSystem(hadoop_configuration(spark))
         self._path = self._files.makeQualified(given)
         self._text = self._path.toString()
 
@@ -31,7 +34,7 @@ class Location:
         return self._text
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self}/{name}")
+        return self._on_same_file_system(self._new_path(f"{self}/{name}"))
 
     @property
     def name(self) -> str:
@@ -39,6 +42,7 @@ class Location:
 
     @property
     def file_system(self) -> str:
+        """The scheme and authority. Files can only be moved within one."""
         return self._files.getUri().toString()
 
     def exists(self) -> bool:
@@ -49,12 +53,17 @@ class Location:
 
     def children(self) -> list[Location]:
         """What the folder holds, by name; nothing if it is missing."""
-        if not self.exists():
-            return []
-        paths = sorted(status.getPath().toString() for status in self._files.listStatus(self._path))
-        return [Location(self._spark, path) for path in paths]
+        statuses = self._files.listStatus(self._path) if self.exists() else []
+        return sorted((self._on_same_file_system(status.getPath()) for status in statuses), key=str)
+
+    def last_match(self, pattern: str) -> Location | None:
+        """The child with the greatest name that matches a wildcard pattern. The others never reach Python."""
+        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._text)
+        matches = self._files.globStatus(self._new_path(f"{literal_folder}/{pattern}"))
+        return self._on_same_file_system(matches[len(matches) - 1].getPath()) if matches else None
 
     def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
@@ -63,7 +72,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Make a new small file that appears whole or not at all."""
-        draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+        draft = self._on_same_file_system(self._path.suffix(f".{uuid.uuid4().hex}.draft"))
         stream = self._files.create(draft._path, False)
         try:
             stream.write(bytearray(text.encode("utf-8")))
@@ -86,9 +95,10 @@ class Location:
         self._files.deleteOnExit(folder._path)
         return folder
 
-
-def hadoop_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+    def _on_same_file_system(self, hadoop_path) -> Location:
+        other = copy.copy(self)
+        other._path, other._text = hadoop_path, hadoop_path.toString()
+        return other
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -104,10 +114,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpoint_and_measure(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
-    """``checkpoint``, and the values of some SQL aggregates, which are taken in the same pass."""
+def checkpoint_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``checkpoint``, and the values of some aggregates, which are taken in the same pass."""
     observation = Observation()
-    stored = checkpoint(df.observe(observation, *[F.expr(f"{text} AS {name}") for name, text in aggregates.items()]))
+    stored = checkpoint(df.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
     return stored, observation.get
 
 
@@ -119,6 +129,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names. Only a session on a single machine may fall back on a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:

@@ -6,13 +6,17 @@ records and recounts only the days that it touches. Counting takes equal records
 repeat comes from the supplier or from a micro-batch that is replayed after a stop.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.names import unused_name
 from jobloom.sinks.keyed_table import KeyedTable
 from jobloom.streaming.job import run_writers
 
+# The columns that stored records have besides their own.
+_DAY, _MONTH = "record_day", "record_month"
+
 
 class DailyTotals:
     """A stored table of ``day``, ``records`` and ``total``, with all that it needs to go on, in one folder."""
@@ -28,29 +32,38 @@ class DailyTotals:
 
     def add(self, records: DataFrame) -> None:
         """Take in a batch. Rows that are equal in all columns are one record, nulls included."""
-        spark, store = records.sparkSession, f"{self._folder}/records"
-        day, month = unused_name("day", records), unused_name("month", records)
-        dated = (
-            records.withColumn(day, self._day).where(F.col(day).isNotNull()).withColumn(month, F.trunc(day, "month"))
-        )
-        dated.hint("rebalance", month).sortWithinPartitions(month, day).write.parquet(store, "append", month)
-
-        # Bounded by the calendar, not by the number of rows.
-        days = sorted(row[0] for row in dated.select(day).distinct().collect())
-        touched = F.col(month).isin(sorted({date.replace(day=1) for date in days})) & F.col(day).isin(days)
+        dated = records.withColumn(_DAY, self._day).where(F.isnotnull(_DAY))
+        touched_days = self._append(dated)
         totals = (
-            spark.read.schema(dated.schema)
-            .parquet(store)
-            .where(touched)
+            self._stored_on(touched_days, like=dated)
             .distinct()
-            .groupBy(F.col(day).alias("day"))
+            .groupBy(F.col(_DAY).alias("day"))
             .agg(F.count("*").alias("records"), F.sum(self._amount).alias("total"))
         )
-        self._table(spark).merge(totals)
+        self._table(records.sparkSession).merge(totals)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The totals as of the last batch that was taken in completely."""
         return self._table(spark).read()
 
+    def _append(self, dated: DataFrame) -> list[date]:
+        """Store records without a shuffle. Returns their days, whose number is bounded by the calendar."""
+        seen = Observation()
+        (
+            dated.observe(seen, F.collect_set(_DAY).alias("days"))
+            .withColumn(_MONTH, F.trunc(_DAY, "month"))
+            .sortWithinPartitions(_MONTH, _DAY)
+            .write.parquet(f"{self._folder}/records", mode="append", partitionBy=_MONTH)
+        )
+        return seen.get["days"]
+
+    def _stored_on(self, days: list[date], like: DataFrame) -> DataFrame:
+        """Only the folders of these days' months are listed, and the sort order lets Parquet skip other days."""
+        folders = sorted({f"{self._folder}/records/{_MONTH}={day.replace(day=1)}" for day in days})
+        stored = like.sparkSession.read.schema(like.schema).parquet(*folders)
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        return stored.where(f"{_DAY} IN ({listed})") if days else stored
+
     def _table(self, spark: SparkSession) -> KeyedTable:
         """A day only ever gains records, so its fullest count is its newest."""
         return KeyedTable(spark, f"{self._folder}/totals", ["day"], ["records desc"])

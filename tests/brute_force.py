@@ -136,6 +136,14 @@ class Catalogue:
         roles = {"reads": self.reads, "writes": self.writes}
         return [(*job, role, d, len(self.writers[d])) for role in roles for job in self.reads for d in roles[role][job]]
 
+    def usage(self) -> list[tuple]:
+        rows = []
+        for dataset in {*self.readers, *self.writers}:
+            readers, writers = len(self.readers[dataset]), len(self.writers[dataset])
+            one_writer = "in_use" if readers else "unread"
+            rows.append((dataset, readers, writers, {0: "source", 1: one_writer}.get(writers, "contested")))
+        return rows
+
     def waves(self) -> list[tuple]:
         needs = {job: {writer for dataset in read for writer in self.writers[dataset]} for job, read in self.reads.items()}
         wave_of = {}

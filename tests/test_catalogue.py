@@ -12,6 +12,11 @@ from tests.support import assert_same_rows, frame, plan_of
 SCHEMA = "spec_file string, body string"
 
 
+def documents_linking(links: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    jobs = [{"input": {"path": read}, "output": {"path": written}} for read, written in links]
+    return [(f"{number}.json", json.dumps(job)) for number, job in enumerate(jobs)]
+
+
 def test_the_validator_knows_the_steps_that_jobs_can_run():
     assert list(ALL_STEPS) == list(STEP_KINDS)
 
@@ -23,8 +28,8 @@ def test_the_documents_of_this_package_are_valid_and_checked_without_a_shuffle(s
 
 
 def test_a_dataset_with_many_writers_and_readers(spark, as_if_huge):
-    links = [*[("source", "hub")] * 60, *(("hub", f"leaf{n}") for n in range(60)), ("leaf0", "leaf0"), ("other", "leaf1")]
-    documents = [(f"{n}.json", json.dumps({"input": {"path": a}, "output": {"path": b}})) for n, (a, b) in enumerate(links)]
+    links = [*[("source", "hub")] * 60, *(("hub", f"leaf{n}") for n in range(60))]
+    documents = documents_linking([*links, ("leaf0", "leaf0"), ("other", "leaf1")])
     graph, expected = JobGraph(frame(spark, documents, SCHEMA)), brute_force.Catalogue(documents)
     assert_same_rows(graph.lineage(), expected.lineage())
     assert_same_rows(graph.run_order(), expected.waves())
@@ -35,3 +40,11 @@ def test_a_catalogue_without_dependencies(spark):
     graph = JobGraph(frame(spark, [("a.json", "{}"), ("b.json", "[")], SCHEMA))
     assert_same_rows(graph.run_order(), [("a.json", 0, 0)])
     assert_same_rows(graph.source_impact(), [])
+
+
+def test_a_chain_that_is_deeper_than_a_walk_keeps_folders(spark, monkeypatch):
+    monkeypatch.setattr("jobloom.catalogue.graph._MAX_FOLDERS", 3)
+    documents = documents_linking([*((f"d{n}", f"d{n + 1}") for n in range(7)), ("d0", "d3")])
+    graph, expected = JobGraph(frame(spark, documents, SCHEMA)), brute_force.Catalogue(documents)
+    assert_same_rows(graph.run_order(), expected.waves())
+    assert_same_rows(graph.source_impact(), expected.impact())

@@ -1,7 +1,10 @@
 import random
 
+import pytest
+
+from jobloom.operators.as_of import join_as_of
 from jobloom.operators.changes import diff_rows, repeat_rows, validity_periods
-from jobloom.operators.running import Count, Min, PreviousTime, with_running
+from jobloom.operators.running import Count, Min, PreviousTime, Sum, with_running
 from tests.support import assert_same_rows, frame, largest_task_share
 
 
@@ -27,13 +30,36 @@ def test_a_value_that_returns_starts_a_new_period(spark):
 def test_running_figures_over_several_spans_equal_a_brute_force_count(spark, as_if_huge):
     pick = random.Random(2).choice
     rows = [(pick([1, 1, 1, None, n]), pick([50, None, pick(range(200))]), pick([None, -n, n])) for n in range(500)]
-    wanted = {"short": Count(3), "long": Count(90), "low": Min("value"), "before": PreviousTime()}
+    wanted = {"short": Count(3), "long": Count(90), "low": Min("value"), "before": PreviousTime(), "sum": Sum("value")}
 
     def figures(key, time):
         so_far = [(t, v) for k, t, v in rows if k == key and t is not None and t <= time]
         counts = [sum(time - t < span for t, _ in so_far) for span in (3, 90)]
-        low = min((v for _, v in so_far if v is not None), default=None)
-        return *counts, low, max((t for t, _ in so_far if t < time), default=None)
+        values = [v for _, v in so_far if v is not None]
+        before = max((t for t, _ in so_far if t < time), default=None)
+        return *counts, min(values, default=None), before, sum(values) if values else None
 
     result = with_running(frame(spark, rows, "key int, time int, value int"), ["key"], "time", wanted)
     assert_same_rows(result, [(*row, *figures(*row[:2])) for row in rows if row[1] is not None])
+
+
+def test_each_record_gets_the_version_in_force_at_its_time(spark, as_if_huge):
+    pick = random.Random(4).choice
+    records = [(pick([1, 1, None, 2, n]), pick([50, None, pick(range(100))])) for n in range(400)]
+    versions = [(pick([1, 1, None, 3]), pick([50, None, pick(range(9, 99))]), pick([None, n])) for n in range(200)]
+
+    def in_force(key, time):
+        known = [] if None in (key, time) else [v[1:] for v in versions if v[0] == key and v[1] is not None]
+        started = [version for version in known if version[0] <= time]
+        return max(started, key=lambda v: (v[0], v[1] is not None, v[1]), default=(None, None))
+
+    frames = frame(spark, records, "key int, `at.time` int"), frame(spark, versions, "key int, since int, `a.b` int")
+    result = join_as_of(*frames, ["key"], "at.time", "since")
+    assert result.columns == ["key", "at.time", "since", "a.b"]
+    assert_same_rows(result, [(*record, *in_force(*record)) for record in records])
+
+
+def test_versions_may_not_repeat_a_column_of_the_records(spark):
+    rows = frame(spark, [], "key int, time int")
+    with pytest.raises(ValueError, match="have the columns time"):
+        join_as_of(rows, rows, ["key"], "time", "time")

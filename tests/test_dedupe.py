@@ -96,3 +96,17 @@ def test_copies_of_one_row_are_spread_over_tasks(spark, as_if_huge, ranking, deb
     copies = spark.range(0, 2000, numPartitions=16).selectExpr("id DIV 2000 AS key", "id DIV 3000 AS value")
     result = keep_ranked(copies, "key", "value", ranking, debug)
     assert largest_task_share(result) < 0.4
+
+
+def test_rows_that_differ_each_time_they_are_computed_are_numbered_without_gaps(spark, as_if_huge):
+    fickle = F.udf(lambda: random.SystemRandom().randrange(1000), "int").asNondeterministic()
+    rows = spark.range(0, 600, numPartitions=2).select((F.col("id") % 2).alias("key"), fickle().alias("value"))
+    numbered = keep_ranked(rows, "key", "value", debug=True, number_type="bigint").select("key", "_rn")
+    assert numbered.dtypes[1] == ("_rn", "bigint")
+    assert_same_rows(numbered, [(key, number) for key in (0, 1) for number in range(1, 301)])
+
+
+def test_hot_keys_of_a_frame_too_wide_for_generated_code(skewed, as_if_huge):
+    wide = skewed.withColumns({f"filler{n}": F.col("key") + n for n in range(120)})
+    expected = wide.withColumn("_rn", F.rank().over(Window.partitionBy("key").orderBy("value")))
+    assert_same_rows(keep_ranked(wide, "key", "value", "rank", debug=True).drop("keep_record"), rows_of(expected))

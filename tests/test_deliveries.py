@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from jobloom import evaluate, read, run_job, run_jobs
+from jobloom import OutputError, evaluate, read, run_job, run_jobs
 from jobloom.jobs import deliveries
 from jobloom.jobs.common import stored_document
 from jobloom.sources.arrow_dataset import ArrowDataset
@@ -66,7 +66,8 @@ def test_every_raw_line_is_joined_or_quarantined_and_a_rerun_replaces_both(spark
     stored(tmp_path / "joined", [(1,)], "id bigint")
     stored(tmp_path / "quarantine/source=houses", [("from an earlier run",)], "line string")
     folders = {"friends": raw / "friend_lines", "houses": raw / "house_lines", "quarantine": tmp_path / "quarantine"}
-    run_jobs(spark, stored_document("raw_deliveries"), parameters={**folders, "output": tmp_path / "joined"})
+    folders.update(parsed=tmp_path / "parsed", output=tmp_path / "joined")
+    run_jobs(spark, stored_document("raw_deliveries"), parameters=folders)
 
     friend_lines, house_lines = lines_of(tables, "friend_lines"), lines_of(tables, "house_lines")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/joined"), brute_force.joined_deliveries(friend_lines, house_lines))
@@ -95,7 +96,7 @@ def test_friends_and_houses_keep_large_ids_apart_and_numeric_cities_as_text(spar
 def test_a_house_without_a_city_fails_the_city_length_job(spark, tmp_path):
     deliver(tmp_path / "houses/city=__HIVE_DEFAULT_PARTITION__/a.csv", ["id", "1"])
     folders = {name: tmp_path / name for name in ("houses", "output")}
-    with pytest.raises(PySparkException, match="city_str_len is null"):
+    with pytest.raises(OutputError, match="city_str_len is null"):
         run_job(spark, stored_document("houses_city_length"), parameters=folders)
 
 

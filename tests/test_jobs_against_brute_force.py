@@ -201,6 +201,7 @@ def test_document_verdicts(spark, tables):
     ("job", "expected"),
     [
         (catalogue.dataset_lineage, brute_force.Catalogue.lineage),
+        (catalogue.dataset_usage, brute_force.Catalogue.usage),
         (catalogue.job_waves, brute_force.Catalogue.waves),
         (catalogue.jobs_affected_by_sources, brute_force.Catalogue.impact),
     ],

@@ -2,7 +2,19 @@
 
 import pytest
 
-from jobloom.jobs import aggregates, balances, deliveries, exports, friends, joins, profiles, reports, versions
+from jobloom.jobs import (
+    aggregates,
+    balances,
+    deliveries,
+    exports,
+    friends,
+    history,
+    joins,
+    output_schemas,
+    profiles,
+    reports,
+    versions,
+)
 from tests.support import assert_matches_sql, plan_of
 
 ROW_BY_ROW = [
@@ -45,20 +57,25 @@ WITH_HOT_KEY_PLANS = [
     (versions.latest_balances_with_ties, versions.LATEST_BALANCES_WITH_TIES_SQL),
     (versions.balance_version_numbers, versions.BALANCE_VERSION_NUMBERS_SQL),
     (versions.oldest_balances_by_rule, versions.OLDEST_BALANCES_BY_RULE_SQL),
-    (versions.running_balance_figures, versions.RUNNING_BALANCE_FIGURES_SQL),
-    (versions.house_changes, versions.HOUSE_CHANGES_SQL),
-    (versions.last_name_history, versions.LAST_NAME_HISTORY_SQL),
+    (history.running_balance_figures, history.RUNNING_BALANCE_FIGURES_SQL),
+    (history.running_totals_per_kind, history.RUNNING_TOTALS_PER_KIND_SQL),
+    (history.balances_with_name_at_the_time, history.BALANCES_WITH_NAME_AT_THE_TIME_SQL),
+    (history.house_changes, history.HOUSE_CHANGES_SQL),
+    (history.last_name_history, history.LAST_NAME_HISTORY_SQL),
 ]
 OTHERS = [
     (aggregates.houses_per_city, aggregates.HOUSES_PER_CITY_SQL),
+    (aggregates.city_growth, aggregates.CITY_GROWTH_SQL),
     (aggregates.balances_profile, aggregates.BALANCES_PROFILE_SQL),
     (aggregates.distinct_counts, aggregates.DISTINCT_COUNTS_SQL),
     (aggregates.amount_trends, aggregates.AMOUNT_TRENDS_SQL),
     (aggregates.monthly_peak_changes, aggregates.MONTHLY_PEAK_CHANGES_SQL),
     (exports.balances_as_json_and_orc, exports.ALL_BALANCES_SQL),
     (exports.friends_through_connector, exports.ALL_FRIENDS_SQL),
-    (exports.profile_extract, exports.PROFILE_EXTRACT_SQL),
-    (exports.account_records, exports.ACCOUNT_RECORDS_SQL),
+    (output_schemas.profile_extract, output_schemas.PROFILE_EXTRACT_SQL),
+    (output_schemas.account_records, output_schemas.ACCOUNT_RECORDS_SQL),
+    (output_schemas.vetted_contacts, output_schemas.VETTED_CONTACTS_SQL),
+    (output_schemas.try_house_schemas, output_schemas.TRY_HOUSE_SCHEMAS_SQL),
     (exports.houses_as_bare_csv, exports.HOUSES_AS_BARE_CSV_SQL),
     (exports.friends_as_exact_csv, exports.ALL_FRIENDS_SQL),
     (exports.balances_by_month, exports.BALANCES_BY_MONTH_SQL),
@@ -66,7 +83,7 @@ OTHERS = [
     (reports.friend_documents, reports.FRIEND_DOCUMENTS_SQL),
     (versions.updates_of_newest_batch, versions.UPDATES_OF_NEWEST_BATCH_SQL),
     (versions.flat_latest_balances, versions.FLAT_LATEST_BALANCES_SQL),
-    (versions.merge_friend_updates, versions.MERGED_FRIENDS_SQL),
+    (history.merge_friend_updates, history.MERGED_FRIENDS_SQL),
 ]
 
 

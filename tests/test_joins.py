@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobloom import evaluate, settings
-from jobloom.operators.joins import join, join_type, join_using
+from jobloom.operators.joins import JoinChain, join, join_type, join_using
 from jobloom.plans.conditions import JoinTerms, join_terms
 from tests.support import assert_same_rows, configured, frame, largest_task_share, plan_of, rows_of, stored
 
@@ -50,6 +50,40 @@ def test_a_salted_join_on_shared_names_gives_the_rows_of_a_plain_one(sides, as_i
     assert_same_rows(result, rows_of(plain))
 
 
+@pytest.mark.parametrize(
+    ("first", "key", "second", "shuffles"),
+    [
+        ("inner", "r.k", "left", 3),
+        ("inner", "l.k", "inner", 3),
+        ("left", "l.k", "anti", 4),
+        ("left", "r.k", "left", 4),
+        ("inner", "l.k", "full", 4),
+        ("full", "l.k", "inner", 4),
+    ],
+)
+def test_a_second_join_on_a_salted_key_keeps_its_lanes_where_it_can(
+    spark, sides, as_if_huge, first, key, second, shuffles
+):
+    (left, right), third = sides, side(spark, "t", {1: 2, 2: 1, 4: 1, 6: 1, 9: 1, None: 1})
+    chain = JoinChain(left).join(right, first, keys=[("l.k", "r.k")]).join(third, second, keys=[(key, "t.k")])
+    plain = left.join(right, F.expr("l.k = r.k"), first).join(third, F.expr(f"{key} = t.k"), second)
+    assert plan_of(chain.to_frame()).count("Exchange hashpartitioning") == shuffles
+    assert chain.to_frame().columns == plain.columns
+    assert_same_rows(chain.to_frame(), rows_of(plain))
+
+
+@pytest.mark.parametrize("repeats", [1, 40])
+def test_joins_in_a_row_on_a_shared_name_give_the_rows_of_plain_ones(spark, sides, as_if_huge, repeats):
+    third = side(spark, "t", {1: 2, 2: 1, 6: repeats, 9: 1})
+    chain = JoinChain(sides[0]).join_using(sides[1], ["k"], "inner").join_using(third, ["k"], "left")
+    assert_same_rows(chain.to_frame(), rows_of(sides[0].join(sides[1], "k").join(third, "k", "left")))
+
+
+def test_each_side_of_a_shared_name_can_be_named_after_a_salted_join(sides, as_if_huge):
+    result, plain = join_using(*sides, ["k"], "full"), sides[0].join(sides[1], ["k"], "full")
+    assert_same_rows(result.select("l.k", "r.k"), rows_of(plain.select("l.k", "r.k")))
+
+
 @pytest.mark.parametrize("hot_key", ["id DIV 4000", "nullif(id, id)"])
 def test_a_hot_key_of_a_full_join_is_spread_over_tasks(spark, as_if_huge, hot_key):
     left = spark.range(0, 4000, numPartitions=16).selectExpr(f"{hot_key} AS k")

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -51,3 +53,18 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, table, tmp_path, as_i
 def test_a_folder_without_a_commit_is_no_table(table):
     with pytest.raises(JobError, match="no keyed table"):
         table.read()
+
+
+def test_only_folders_that_are_no_longer_read_count_as_superseded(spark, table):
+    for version in (1, 2, 3):
+        table.merge(frame(spark, [(1, version)], SCHEMA))
+    superseded = [Path(folder).name for folder in table.superseded_folders()]
+    assert len(superseded) == 2
+    assert {Path(file).parent.name for file in table.read().inputFiles()}.isdisjoint(superseded)
+
+
+def test_batches_are_folded_into_the_table_once_they_are_a_fair_share_of_it(spark, table, as_if_huge):
+    for first, version in ((0, 1), (500, 2)):
+        table.merge(spark.range(first, first + 1000).withColumn("version", F.lit(version).cast("long")))
+    assert "Exchange" not in plan_of(table.read())
+    assert_same_rows(table.read(), [(key, 1 if key < 500 else 2) for key in range(1500)])

@@ -1,16 +1,18 @@
 """One job from its document to its output."""
 
 import json
+import random
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from jobloom import DocumentError, JobError, evaluate, open_job, read, run_job
+from jobloom import DocumentError, JobError, OutputError, evaluate, open_job, read, read_inputs, run_job, write_output
 from jobloom.plans.overlap import overlaps
 from jobloom.plans.spec import load_job
 from jobloom.sinks.writer import prepare
-from tests.support import assert_same_rows, files_in, plan_of, stored
+from tests.support import assert_same_rows, files_in, frame, plan_of, rows_of, stored
 
 SCHEMA = "id bigint, city string"
 NEW, OLD = [(1, "Aa"), (2, "Bbb"), (None, None)], [(8, "Aa"), (9, "Old")]
@@ -101,6 +103,8 @@ FAULTS = {
     "step 1: unknown join type": lambda job: job.update(transformations=[{**JOIN, "join": "sideways"}]),
     "step 1: `on` is missing": lambda job: job.update(transformations=[{**JOIN, "on": None}]),
     "unknown input 'towns'": lambda job: job.update(transformations=[{**JOIN, "other": "towns"}]),
+    "unknown input 'villages'": lambda job: job.update(transformations=[{"union": ["other", "villages"]}]),
+    "step 1: cannot read the expression": lambda job: job.update(transformations=[{"filter": "id > > 1"}]),
     "unknown ranking": lambda job: job.update(transformations=[{"dedupe": "id", "ranking": "best"}]),
     "unknown running figure": lambda job: job.update(transformations=[{"running": {"x": "sum"}, "time": "id"}]),
     "several columns named id, city": lambda job: job.update(transformations=[JOIN]),
@@ -172,7 +176,7 @@ def test_an_existing_output_is_an_error_by_default(spark, copy):
 
 def test_a_write_that_breaks_its_schema_leaves_no_rows(spark, copy, tmp_path):
     copy["output"] = {"path": str(tmp_path / "fresh"), "schema": "id bigint, city string not null"}
-    with pytest.raises(PySparkException, match="city is null"):
+    with pytest.raises(OutputError, match="city is null"):
         run_job(spark, copy)
     assert output_of(spark, copy).isEmpty()
 
@@ -201,3 +205,52 @@ def test_only_the_partitions_of_a_delivery_are_replaced(spark, copy, tmp_path):
     untouched = files_in(Path(output["path"]) / "city=Old")
     assert_same_rows(read(spark, run_job(spark, {**copy, "output": output})), [*NEW, (9, "Old")])
     assert files_in(Path(output["path"]) / "city=Old") == untouched
+
+
+def with_fickle_ids(df):
+    """Rows that come out differently each time they are computed; about half have no id."""
+    fickle = F.udf(lambda: random.SystemRandom().choice([None, 1]), "bigint").asNondeterministic()
+    numbers = df.sparkSession.range(0, 200, numPartitions=2)
+    return numbers.select(fickle(), F.col("id").cast("string")).toDF("id", "city")
+
+
+def test_every_row_is_written_or_quarantined_even_if_the_result_varies(spark, copy, tmp_path):
+    copy["output"].update(schema="id bigint not null, city string", quarantine=tmp_path / "rejected")
+    written = read(spark, run_job(spark, copy, with_fickle_ids))
+    everywhere = written.select("city").union(spark.read.parquet(f"{tmp_path}/rejected").select("city"))
+    assert_same_rows(everywhere, [(str(number),) for number in range(200)])
+
+
+def test_a_result_that_is_computed_once_is_written_as_it_was_inspected(spark, copy):
+    with open_job(spark, copy, with_fickle_ids, compute_once=True) as result:
+        inspected = rows_of(result)
+    assert_same_rows(output_of(spark, copy), inspected)
+
+
+def test_a_union_step_matches_columns_by_name(spark, copy, tmp_path):
+    copy["input"].append(stored(tmp_path / "towns", [("Cc", 70)], "city string, size int"))
+    result = evaluate(spark, {**copy, "transformations": [{"union": ["other", "towns"]}]})
+    assert_same_rows(result, [*((*row, None) for row in NEW + OLD), (None, "Cc", 70)])
+
+
+def test_the_sections_of_a_job_serve_on_their_own(spark, copy):
+    inputs = read_inputs(spark, copy["input"])
+    assert list(inputs) == ["houses", "other"]
+    assert_same_rows(inputs["other"].select("other.*"), OLD)
+    written = write_output(frame(spark, [(5, "Ee")], "a int, b string"), {**copy["output"], "schema": SCHEMA})
+    assert read(spark, written).dtypes == [("id", "bigint"), ("city", "string")]
+    assert_same_rows(output_of(spark, copy), [(5, "Ee")])
+
+
+def test_parameters_with_defaults_and_escapes(spark, copy):
+    copy["transformations"] = [{"select": "'${given} ${given:-unused} ${absent:-a:b} [${absent:-}] $${given}'"}]
+    assert evaluate(spark, copy, parameters={"given": 0}).first()[0] == "0 0 a:b [] ${given}"
+
+
+def test_keys_that_nothing_uses_are_logged(spark, copy, caplog):
+    copy["output"].update(partitionby="city", description="remarks are welcome")
+    load_job(spark, {**copy, "transformations": [{"drop": "id", "when": "later"}]})
+    assert caplog.messages == [
+        "job 1, output: ignoring the keys ['partitionby']",
+        "job 1, step 1: ignoring the keys ['when']",
+    ]
