@@ -64,14 +64,20 @@ def expression(text: str, functions: Functions | None = None) -> Column:
     tree = _python_syntax(text)
     try:
         if tree is None or not _is_pyspark_style(tree, own):
-            check_sql_syntax(SparkSession.active(), text)
-            return F.expr(text)
+            return _sql(text)
         value = _ColumnBuilder({**_SPARK_FUNCTIONS, **own}, {}).visit(tree)
     except (ParseException, TypeError, ValueError) as error:
         raise DocumentError(f"cannot read the expression {text!r}: {error}") from error
     return value if isinstance(value, Column) else F.lit(value)
 
 
+def _sql(text: str) -> Column:
+    """Spark would replace ``${name}`` by a setting of that name, even within quotes. The backslash prevents that."""
+    text = text.replace("${", r"$\{")
+    check_sql_syntax(SparkSession.active(), text)
+    return F.expr(text)
+
+
 def _python_syntax(text: str) -> ast.expr | None:
     with warnings.catch_warnings(action="ignore"):
         try:

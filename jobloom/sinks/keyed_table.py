@@ -81,7 +81,7 @@ class KeyedTable:
         if is_small(stored):
             base, pending = self._store(self._winners(stored.unionByName(batch))), []
         else:
-            base, pending = self._compacted(commit, [*commit.pending, self._store(self._winners(batch))])
+            base, pending = self._compacted(commit, self._pending_with(commit, batch))
         self._commit(commit.number + 1, stored.schema, base, pending)
 
     def superseded_folders(self) -> list[str]:
@@ -91,13 +91,17 @@ class KeyedTable:
         folders = [folder for folder in self._folder.children() if folder.name.startswith(_ROWS_PREFIX)]
         return [str(folder) for folder in folders if folder.name not in in_force]
 
+    def _pending_with(self, commit: _Commit, batch: DataFrame) -> list[str]:
+        """Store the batch beside the pending folders or, if they are too many, together with them in a single one."""
+        if len(commit.pending) < MAX_PENDING_FOLDERS:
+            return [*commit.pending, self._store(self._winners(batch))]
+        return [self._store(self._winners(self._rows(commit, commit.pending).unionByName(batch)))]
+
     def _compacted(self, commit: _Commit, pending: list[str]) -> tuple[str, list[str]]:
         """The base and pending folders to commit. The batches are stored by now, so their true size is known."""
         base, changes = self._rows(commit, [commit.base]), self._rows(commit, pending)
         if estimated_bytes(changes) >= PENDING_SHARE * estimated_bytes(base):
             return self._store(self._winners(base.unionByName(changes))), []
-        if len(pending) > MAX_PENDING_FOLDERS:
-            return commit.base, [self._store(self._winners(changes))]
         return commit.base, pending
 
     def _winners(self, rows: DataFrame) -> DataFrame:
