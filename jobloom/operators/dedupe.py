@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.names import ColumnOrName, as_list, quoted, unused_name
-from jobloom.skew import figures
 from jobloom.ordering import Order, SortKey, ordered_window, sort_keys
+from jobloom.skew import figures
 from jobloom.skew.ordered_groups import OrderedGroups
 
 RANKINGS = ("row_number", "rank", "dense_rank", "cume_dist", "percent_rank")
@@ -77,10 +77,10 @@ def keep_ranked(
     if ranking == "row_number":
         return keep_first(df, keys, order)
     if ranking in ("rank", "dense_rank"):
-        return OrderedGroups.of(df, keys, order).first_ties()
+        return keep_first_ties(df, keys, order)
     backwards = [key.reversed() for key in order]
     if ranking == "cume_dist":
-        return OrderedGroups.of(df, keys, backwards).first_ties()
+        return keep_first_ties(df, keys, backwards)
     last_two = keep_first(df, keys, backwards, count=2)
     return _where_windowed(last_two, F.percent_rank().over(ordered_window(keys, order)) == 1)
 
@@ -91,6 +91,13 @@ def keep_first(df: DataFrame, keys: Sequence[ColumnOrName], order: Order, count:
     return number_first(df, keys, order, count, place).drop(place)
 
 
+def keep_first_ties(df: DataFrame, keys: Sequence[ColumnOrName], order: Order) -> DataFrame:
+    """All rows that tie for first among those of their key, however many they are."""
+    first = unused_name("first", df)
+    heads = OrderedGroups.heads_of(df, keys, order).with_figures({first: figures.is_first()})
+    return heads.where(F.col(first)).to_frame().drop(first)
+
+
 def number_first(df: DataFrame, keys: Sequence[ColumnOrName], order: Order, count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each key, with their place from 1 in the column ``name``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 SMALL_INPUT_BYTES = "spark.jobloom.smallInputBytes"
 SLICE_ROWS = "spark.jobloom.sliceRows"
+WINDOW_KEY_ROWS = "spark.jobloom.windowKeyRows"
 BROADCAST_BYTES = "spark.jobloom.broadcastBytes"
 
 # Sampled rows that stand for one slice of a hot key; at 32 a slice's size is known to about a fifth.
@@ -18,10 +19,19 @@ def small_input_bytes(spark: SparkSession) -> int:
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """A key with more rows than this is hot, and is spread over slices of at least this size."""
+    """A hot key is spread over slices of at least this many rows, so no smaller key is ever split."""
     return int(spark.conf.get(SLICE_ROWS, "100000"))
 
 
+def window_key_rows(spark: SparkSession, all_rows: float) -> float:
+    """The most rows of one key that a window over ``all_rows`` leaves to a single task.
+
+    Splitting a window costs a further pass, which only pays for a key that is large by itself, or that holds more than
+    one core's share of the rows.
+    """
+    return min(int(spark.conf.get(WINDOW_KEY_ROWS, "5000000")), all_rows / spark.sparkContext.defaultParallelism)
+
+
 def slice_sampling(spark: SparkSession) -> tuple[int, float]:
     """How many sampled rows stand for one slice, and the fraction of all rows to sample for that."""
     rows = slice_rows(spark)

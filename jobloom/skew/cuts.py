@@ -14,6 +14,7 @@ If very many rows tie, such as a record that was redelivered a billion times, th
 from __future__ import annotations
 
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,23 +39,27 @@ class Cuts:
         self.group, self.slice, self.lane = f"{stem}_group", f"{stem}_slice", f"{stem}_lane"
 
     @classmethod
-    def find(cls, df: DataFrame, keys: list[Column], order: list[SortKey]) -> Cuts | None:
-        """Find the cuts in one pass over the key and order columns; none if no key is hot."""
-        per_slice, _ = settings.slice_sampling(df.sparkSession)
+    def find(cls, df: DataFrame, keys: list[Column], order: list[SortKey], first_only: bool = False) -> Cuts | None:
+        """Find all cuts, or each key's first, in one pass over the key and order columns; none if no key is hot."""
+        spark = df.sparkSession
+        per_slice, _ = settings.slice_sampling(spark)
         key_names, value_names = numbered("key", keys), numbered("value", order)
-        sample, size = _bounded_sample(df.select(*keys, *[key.value for key in order]).toDF(*key_names, *value_names))
-        if size < per_slice:
+        sample = _bounded_sample(df.select(*keys, *[key.value for key in order]).toDF(*key_names, *value_names))
+        if sample.size < per_slice:
             return None
 
+        sampled_if_hot = settings.window_key_rows(spark, sample.size / sample.fraction) * sample.fraction
         along = ordered_window(key_names, [replace(key, column=name) for key, name in zip(order, value_names)])
+        cuts = F.sort_array(F.collect_list(F.struct("place", "lanes", *value_names)))
         # A position that is picked several times holds that many slices' worth of rows, and gets as many lanes.
         table, measured = checkpoint_and_measure(
-            sample.withColumn("place", F.row_number().over(along))
+            sample.rows.withColumn("place", F.row_number().over(along))
             .where(F.col("place") % per_slice == 0)
             .groupBy(*key_names, *value_names)
             .agg(F.min("place").alias("place"), F.count("*").cast("int").alias("lanes"))
             .groupBy(*key_names)
-            .agg(F.sort_array(F.collect_list(F.struct("place", "lanes", *value_names))).alias("cuts"))
+            .agg((F.slice(cuts, 1, 1) if first_only else cuts).alias("cuts"), F.sum("lanes").alias("slices"))
+            .where(F.col("slices") * per_slice >= sampled_if_hot)
             .agg(F.collect_list(F.struct(*key_names, "cuts")).alias("hot_keys")),
             longest=F.max(F.array_max(F.transform("hot_keys.cuts", F.array_size))),
             lanes=F.max(F.array_max(F.flatten("hot_keys.cuts")["lanes"])),
@@ -102,11 +107,20 @@ class Cuts:
         return df.join(F.broadcast(hot_keys), same_values(keys, names), "left").drop(*names)
 
 
-def _bounded_sample(df: DataFrame) -> tuple[DataFrame, int]:
-    """A sample and about its size. That of a very large input is thinned, which makes slices larger, not more."""
+class _Sample(NamedTuple):
+    """About ``size`` rows, which are that ``fraction`` of all."""
+
+    rows: DataFrame
+    size: int
+    fraction: float
+
+
+def _bounded_sample(df: DataFrame) -> _Sample:
+    """The sample of a very large input is thinned, which makes slices larger instead of more."""
     per_slice, fraction = settings.slice_sampling(df.sparkSession)
     wanted = per_slice * settings.max_slices(df.sparkSession)
-    sample, measured = checkpoint_and_measure(df.sample(fraction, seed=1).hint("rebalance"), rows=F.count("*"))
-    if measured["rows"] > wanted:
-        return sample.sample(wanted / measured["rows"], seed=2), wanted
-    return sample, measured["rows"]
+    rows, measured = checkpoint_and_measure(df.sample(fraction, seed=1).hint("rebalance"), size=F.count("*"))
+    if measured["size"] <= wanted:
+        return _Sample(rows, measured["size"], fraction)
+    kept = wanted / measured["size"]
+    return _Sample(rows.sample(kept, seed=2), wanted, fraction * kept)

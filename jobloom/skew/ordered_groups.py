@@ -4,7 +4,7 @@ The window runs per key and slice (see ``cuts``). What a slice needs to know abo
 how many rows came before or their greatest value, is aggregated to one row per slice and broadcast. The rows
 themselves are shuffled once, just as for a plain window.
 
-With a hot key the input is read twice. If it might not give the same rows each time, it is stored first.
+A large input is read more than once. If it might not give the same rows each time, it is stored first.
 """
 
 from __future__ import annotations
@@ -39,12 +39,29 @@ class OrderedGroups:
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[ColumnOrName], order: Order) -> OrderedGroups:
         """Group ``df``. Unless it is small, this runs a Spark job that looks for hot keys."""
+        return cls._cut(df, keys, order, first_only=False)
+
+    @classmethod
+    def heads_of(cls, df: DataFrame, keys: Sequence[ColumnOrName], order: Order) -> OrderedGroups:
+        """Like ``of``, for a caller that only wants each group's first rows: a hot key ends at its first cut.
+
+        A cut is one of the rows, so nothing beyond it can be first. What is left needs no splitting, unless very many
+        rows tie with the cut.
+        """
+        groups = cls._cut(df, keys, order, first_only=True)
+        if groups._cuts is None:
+            return groups
+        heads = groups.where(F.col(groups._cuts.slice) <= 1)
+        return heads if groups._cuts.has_lanes else replace(heads, _rows=heads.to_frame(), _cuts=None)
+
+    @classmethod
+    def _cut(cls, df: DataFrame, keys: Sequence[ColumnOrName], order: Order, first_only: bool) -> OrderedGroups:
         keys, order = [as_column(key) for key in keys], sort_keys(order)
-        cuts = None if is_small(df) else Cuts.find(df, keys, order)
-        if cuts is None:
+        if is_small(df):
             return cls(df, keys, order, None)
         rows = df if is_repeatable(df) else checkpoint(df)
-        return cls(cuts.assign(rows, keys, order), keys, order, cuts)
+        cuts = Cuts.find(rows, keys, order, first_only)
+        return cls(cuts.assign(rows, keys, order) if cuts else rows, keys, order, cuts)
 
     def with_figures(self, wanted: Mapping[str, Figure]) -> OrderedGroups:
         """Add one column per figure. Further calls reuse the partitioning of the first."""
@@ -64,13 +81,6 @@ class OrderedGroups:
         """Keep some rows. Figures that are added later see only these."""
         return replace(self, _rows=self._rows.where(condition))
 
-    def first_ties(self) -> DataFrame:
-        """All rows that tie for first in their group."""
-        first = unused_name("first", self._rows)
-        # A cut is a sampled row, so no row beyond a key's first cut can be first.
-        leading = self.where(F.col(self._cuts.slice) <= 1) if self._cuts else self
-        return leading.with_figures({first: figures.is_first()}).where(F.col(first)).to_frame().drop(first)
-
     def to_frame(self) -> DataFrame:
         """The rows with their figures, and without any helper column."""
         return self._rows.drop(self._cuts.group, self._cuts.slice, self._cuts.lane) if self._cuts else self._rows

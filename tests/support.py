@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from jobloom import settings
@@ -21,6 +21,7 @@ from jobloom import settings
 AS_IF_HUGE = {
     settings.SMALL_INPUT_BYTES: "-1",
     settings.SLICE_ROWS: "16",
+    settings.WINDOW_KEY_ROWS: "16",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
@@ -126,7 +127,8 @@ def assert_matches_sql(df: DataFrame, sql: str, tables: str) -> None:
         for file in Path(tables).glob("*.parquet"):
             database.execute(f"create view {file.stem} as select * from read_parquet('{file}')")
         expected = database.sql(sql).to_arrow_table()
-    assert df.dtypes == df.sparkSession.createDataFrame(expected.slice(0, 0)).dtypes
+    columns = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    assert df.dtypes == [(field.name, field.dataType.simpleString()) for field in columns]
     assert_same_rows(df, zip(*[column.to_pylist() for column in expected.columns]))
 
 

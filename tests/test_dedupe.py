@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from jobloom import dedupe
+from jobloom import dedupe, settings
 from jobloom.operators.dedupe import keep_ranked
-from tests.support import assert_same_rows, frame, largest_task_share, plan_of, rows_of
+from tests.support import assert_same_rows, configured, frame, largest_task_share, plan_of, rows_of
 
 SCHEMA = "id bigint, money string, timestamp bigint"
 ROWS = [(1, "a", 17), (1, "b", 17), (1, "c", 16), (2, "d", 17), (2, "e", None), (None, "f", 3), (None, "f", 3), (3, "g", 1)]
@@ -91,6 +91,30 @@ def test_sliced_rankings_equal_those_of_a_plain_window(skewed, as_if_huge, ranki
     assert "_cut_slice" in plan_of(result)
 
 
+@pytest.mark.parametrize(
+    ("order", "plain_order", "split"),
+    [
+        (["value desc", "label"], lambda: [F.desc("value"), F.asc("label")], False),
+        (["label desc nulls first"], lambda: [F.desc_nulls_first("label")], True),
+    ],
+)
+def test_first_ties_of_a_hot_key_are_split_only_if_they_are_many(skewed, as_if_huge, order, plain_order, split):
+    ranked = skewed.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy(*plain_order())))
+    result = keep_ranked(skewed, "key", order, "rank")
+    assert_same_rows(result, rows_of(ranked.where("rank = 1").drop("rank")))
+    assert ("_cut_carried" in plan_of(result)) == split
+
+
+@pytest.mark.parametrize(("keys_per_core", "split"), [(0, True), (3, False)])
+def test_a_key_is_split_once_it_holds_a_cores_share_of_the_rows(spark, as_if_huge, keys_per_core, split):
+    keys = max(1, keys_per_core * spark.sparkContext.defaultParallelism)
+    rows = spark.range(64 * keys).withColumn("key", F.col("id") % keys)
+    with configured(spark, {settings.WINDOW_KEY_ROWS: "1000"}):
+        result = keep_ranked(rows, "key", "id", debug=True)
+    assert ("_cut_slice" in plan_of(result)) == split
+    assert_same_rows(result.select("id", "_rn"), [(n, n // keys + 1) for n in range(64 * keys)])
+
+
 @pytest.mark.parametrize(("ranking", "debug"), [("row_number", True), ("rank", False)])
 def test_copies_of_one_row_are_spread_over_tasks(spark, as_if_huge, ranking, debug):
     copies = spark.range(0, 2000, numPartitions=16).selectExpr("id DIV 2000 AS key", "id DIV 3000 AS value")
