@@ -1,24 +1,21 @@
 """How the jobs of a catalogue depend on each other through the datasets that they read and write.
 
 Readers are never paired with writers, which would be quadratic for a popular dataset. The graph's nodes are datasets,
-and a job contributes one edge from each dataset that it reads to the one that it writes. A walk takes one pass per
-level and stores each level in the shared folder, so plans stay short and a lost executor costs part of one pass.
+and a job contributes one edge from each dataset that it reads to the one that it writes.
 """
 
-from itertools import count
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.catalogue.documents import jobs_with_datasets
-from jobloom.operators.joins import join_using
-from jobloom.storage import materialize, scratch_folder
+from jobloom.catalogue.walk import Walk
+from jobloom.operators.joins import Lookup, join_using
+from jobloom.storage import materialize
 
 JOB = ["spec_file", "job_index"]
 
-# A walk merges its stored levels when it has this many folders, so that a deep one does not list more and more.
-_MAX_FOLDERS = 24
-
 
 class JobGraph:
     """The documents are parsed once, however many questions are asked."""
@@ -27,8 +24,6 @@ class JobGraph:
         self._jobs = materialize(jobs_with_datasets(catalogue), "jobs")
         self._reads = self._jobs.select(*JOB, F.explode("reads").alias("dataset"))
         self._writes = self._jobs.select(*JOB, F.col("writes").alias("dataset")).dropna(subset="dataset")
-        # An edge leads nowhere if the reading job writes nothing.
-        self._edges = self._jobs.select(F.explode("reads").alias("dataset"), F.col("writes").alias("leads_to"))
 
     def lineage(self) -> DataFrame:
         """Each job with each ``dataset`` that it reads or writes, as ``role``, and how many ``writers`` that has."""
@@ -56,64 +51,39 @@ class JobGraph:
 
         The wave is null for a job on a cycle or downstream of one.
         """
-        # Level k has the edges whose dataset stands at the end of a chain of at least k jobs. Edges that no level
-        # loses have chains of any length behind them, which takes a cycle.
-        walk = _Walk(like=self._edges)
-        edges, produced, previous_size = self._edges, self._writes.select("dataset"), None
-        for last_level in count(1):
-            edges, size = walk.add_level(last_level, join_using(edges, produced, ["dataset"], "semi"))
-            if size in (0, previous_size):
-                break
-            produced, previous_size = edges.select(F.col("leads_to").alias("dataset")), size
-
-        depths = walk.all_levels().groupBy("dataset").agg(F.max("level").alias("depth"))
+        # Level k has the datasets at the end of a chain of k jobs, so each level is a part of the one before. Once a
+        # level loses nothing, its datasets have chains of any length behind them, which takes a cycle.
+        walk = Walk(self._writes.select("dataset"), self._downstream)
+        walk.advance()
+        while 0 < walk.sizes[-1] < walk.sizes[-2]:
+            walk.advance()
+
+        depths = walk.rows().groupBy("dataset").agg(F.max("level").alias("depth"))
         needs = self._jobs.select(*JOB, F.explode_outer("reads").alias("dataset"))
         deepest = F.zeroifnull(F.max("depth"))
-        wave = F.when(deepest < last_level, deepest)
+        wave = F.when(deepest < len(walk.sizes), deepest)
         return join_using(needs, depths, ["dataset"], "left").groupBy(*JOB).agg(wave.alias("wave"))
 
     def source_impact(self) -> DataFrame:
         """Each ``source``, a dataset that no job writes, with each job that it reaches and the least ``hops`` to it."""
-        # A breadth-first search from all sources at once. Level k has the datasets that are read at k hops.
-        sources = join_using(self._reads.select("dataset").distinct(), self._writes, ["dataset"], "anti")
-        start = sources.select(F.col("dataset").alias("source"), "dataset")
-        edges, walk = self._edges.dropna(subset="leads_to"), _Walk(like=start)
-        frontier, size = walk.add_level(1, start)
-        for level in count(2):
-            if size == 0:
-                break
-            beyond = join_using(frontier, edges, ["dataset"]).select("source", "leads_to", F.lit(level))
-            nearest = walk.all_levels().union(beyond).groupBy("source", "dataset").agg(F.min("level").alias("level"))
-            frontier, size = walk.add_level(level, nearest.where(F.col("level") == level).drop("level"))
-
-        reached = join_using(walk.all_levels(), self._reads, ["dataset"])
+        # A breadth-first search from all sources at once. Level k has the datasets that are first read at k hops.
+        sources = self.dataset_usage().where(F.col("writers") == 0)
+        walk = Walk(sources.select(F.col("dataset").alias("source"), "dataset"), self._downstream, once_only=True)
+        walk.advance()
+        while walk.sizes[-1]:
+            walk.advance()
+
+        reached = join_using(walk.rows(), self._reads, ["dataset"])
         return reached.groupBy("source", *JOB).agg(F.min("level").alias("hops"))
 
     def _links(self) -> DataFrame:
         return self._reads.withColumn("role", F.lit("reads")).union(self._writes.withColumn("role", F.lit("writes")))
 
+    def _downstream(self, rows: DataFrame) -> DataFrame:
+        """Move each row from its ``dataset`` to every dataset that is made from that."""
+        return self._edges.join(rows).drop("dataset").withColumnRenamed("leads_to", "dataset")
 
-class _Walk:
-    """The stored levels of a walk through the graph. Their rows have the columns of ``like``."""
-
-    def __init__(self, like: DataFrame):
-        self._spark, self._schema = like.sparkSession, like.withColumn("level", F.lit(0)).schema
-        self._root = scratch_folder(self._spark, "walk")
-        self._folders: list[str] = []
-
-    def add_level(self, level: int, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Store a level. Returns its rows as stored, and their count, which is taken while they are written."""
-        if len(self._folders) >= _MAX_FOLDERS:
-            self.all_levels().write.parquet(f"{self._root}/below-{level}")
-            self._folders = [f"{self._root}/below-{level}"]
-        folder, counted = f"{self._root}/level-{level}", Observation()
-        rows.withColumn("level", F.lit(level)).observe(counted, F.count("*").alias("rows")).write.parquet(folder)
-        self._folders.append(folder)
-        return self._read(folder).drop("level"), counted.get["rows"]
-
-    def all_levels(self) -> DataFrame:
-        """All rows so far, each with its ``level``."""
-        return self._read(*self._folders)
-
-    def _read(self, *folders: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*folders)
+    @cached_property
+    def _edges(self) -> Lookup:
+        edges = self._jobs.select(F.explode("reads").alias("dataset"), F.col("writes").alias("leads_to"))
+        return Lookup(edges.dropna(subset="leads_to"), ["dataset"])

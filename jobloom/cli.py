@@ -1,4 +1,4 @@
-"""The command line: run, preview or stream a job document, or analyse a folder of documents."""
+"""The command line: check, explain, preview, run or stream a job document, or analyse a folder of documents."""
 
 import argparse
 import logging
@@ -12,13 +12,15 @@ from jobloom.catalogue.graph import JobGraph
 from jobloom.catalogue.validation import validate_documents
 from jobloom.errors import JobError
 from jobloom.plans.chain import run_jobs
-from jobloom.plans.job import PREVIEW_ROWS, preview
+from jobloom.plans.job import PREVIEW_ROWS, evaluate, preview
+from jobloom.plans.spec import load_jobs
 from jobloom.sinks.writer import Sink, write
 from jobloom.streaming.job import run_stream
 
 _CATALOGUE_REPORTS = {
     "validate": validate_documents,
     "lineage": lambda catalogue: JobGraph(catalogue).lineage(),
+    "usage": lambda catalogue: JobGraph(catalogue).dataset_usage(),
     "order": lambda catalogue: JobGraph(catalogue).run_order(),
     "impact": lambda catalogue: JobGraph(catalogue).source_impact(),
 }
@@ -38,6 +40,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _check(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for job in load_jobs(spark, arguments.document, dict(arguments.set)):
+        print(f"{job.name}: ok")
+
+
+def _explain(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    evaluate(spark, arguments.document, parameters=dict(arguments.set)).explain("formatted")
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run_jobs(spark, arguments.document, state=arguments.state, parameters=dict(arguments.set))
 
@@ -77,6 +88,12 @@ def _parser() -> argparse.ArgumentParser:
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="how many rows to show")
 
+    check = commands.add_parser("check", parents=[document], help="find faults in a document without opening any data")
+    check.set_defaults(action=_check)
+
+    explain = commands.add_parser("explain", parents=[document], help="show Spark's plan for a job, write nothing")
+    explain.set_defaults(action=_explain)
+
     run = commands.add_parser("run", parents=[document], help="run a job or a list of jobs")
     run.add_argument("--state", help="folder in which progress is kept; give it again to resume after a stop")
     run.set_defaults(action=_run)

@@ -49,6 +49,7 @@ def houses_of_cities(spark: SparkSession, folder: str, cities: str) -> DataFrame
         "format": "csv",
         "path": f"{folder}/city={cities}/*.csv",
         "partitionSchema": "city string",
+        "emptySchema": "id string, city string",
         "options": {"basePath": folder, "header": True},
     }
     return evaluate(spark, job(source))

@@ -58,7 +58,14 @@ def houses_as_bare_csv(spark: SparkSession, tables: str, output: str | None = No
     """The houses as CSV without a header, as a reader without a schema sees them: text in numbered columns."""
     target = replacing(spark, output, format="csv", options=_EXACT_CSV)
     run_job(spark, job(table(tables, "houses"), output=target))
-    return evaluate(spark, job({"alias": "bare", "format": "csv", "path": target["path"], "options": _EXACT_CSV}))
+    source = {
+        "alias": "bare",
+        "format": "csv",
+        "path": target["path"],
+        "emptySchema": "_c0 string, _c1 string",
+        "options": _EXACT_CSV,
+    }
+    return evaluate(spark, job(source))
 
 
 def friends_as_exact_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

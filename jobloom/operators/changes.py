@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom import settings
-from jobloom.names import ColumnOrName, as_column, exact_column, numbered, unused_name
+from jobloom.names import ColumnOrName, as_column, exact_column, numbered, same_values, unused_name
+from jobloom.sizing import is_small, spark_will_broadcast
 from jobloom.skew import figures
-from jobloom.sizing import is_small
 from jobloom.skew.ordered_groups import OrderedGroups
 from jobloom.storage import materialize
 
@@ -30,6 +30,20 @@ def diff_rows(current: DataFrame, prior: DataFrame, label: str = "change") -> Da
     return repeat_rows(changed, F.abs(surplus)).select(direction.alias(label), *columns)
 
 
+def new_rows(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows of a batch that are not among the ``known`` ones, with nulls equal to nulls.
+
+    ``subtract`` would shuffle all known rows and send all copies of a row to one task. Here a small batch first picks
+    its own rows out of the known ones where they lie, and copies are merged before the shuffle.
+    """
+    columns, is_known = [exact_column(name) for name in batch.columns], unused_name("is_known", batch)
+    if spark_will_broadcast(batch):
+        wanted = batch.toDF(*numbered(unused_name("wanted", batch), columns))
+        known = known.join(wanted, same_values(columns, wanted.columns), "semi")
+    both = batch.withColumn(is_known, F.lit(False)).unionByName(known.withColumn(is_known, F.lit(True)))
+    return both.groupBy(*columns).agg(F.max(is_known).alias(is_known)).where(~F.col(is_known)).drop(is_known)
+
+
 def repeat_rows(df: DataFrame, times: ColumnOrName) -> DataFrame:
     """Each row ``times`` times: the inverse of counting equal rows. Many copies of a row are made by many tasks."""
     times, size = as_column(times).cast("long"), F.lit(settings.slice_rows(df.sparkSession)).cast("long")

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.names import all_of, numbered, quoted, unused_name
+from jobloom.names import all_of, exact_column, numbered, quoted, unused_name
 from jobloom.sizing import compares_all_pairs, estimated_bytes, fits_broadcast, spark_will_broadcast
 from jobloom.skew.salting import JoinOn, JoinSide, Salt, keys_compare_exactly
 from jobloom.storage import checkpoint
@@ -72,6 +72,27 @@ def join_using(
     return JoinChain(left).join_using(right, names, how, salt=salt).to_frame()
 
 
+class Lookup:
+    """A table that many frames are inner-joined with on the shared columns ``names``.
+
+    Its hot keys are looked for once, and the frames are never sampled, so they may be costly to compute.
+    """
+
+    def __init__(self, table: DataFrame, names: Sequence[str]):
+        self._names, self._side = list(names), JoinSide(table, [exact_column(name) for name in names], splittable=True)
+        self._salt = None if spark_will_broadcast(table) else Salt.find(self._other_side(table), self._side)
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """The shared columns, then the other columns of ``rows``, then those of the table."""
+        if self._salt is None:
+            return rows.join(self._side.rows, self._names)
+        joined = self._salt.join(self._other_side(rows), self._side, self._names, "inner")
+        return joined.drop(self._salt.left_lane)
+
+    def _other_side(self, rows: DataFrame) -> JoinSide:
+        return JoinSide(rows, self._side.keys, splittable=False)
+
+
 @dataclass(frozen=True, eq=False)
 class JoinChain:
     """Several joins in a row, each on the result so far.

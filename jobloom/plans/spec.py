@@ -133,6 +133,7 @@ def _source(section: Section) -> Source:
         table=section.optional("table", str),
         schema=section.schema("schema"),
         partition_schema=section.schema("partitionSchema"),
+        empty_schema=section.schema("emptySchema"),
         bad_lines=section.optional("badLines", str),
         options=section.optional("options", dict, default={}),
     )
@@ -156,6 +157,7 @@ def _sink(section: Section) -> Sink:
         table=section.optional("table", str),
         schema=section.schema("schema"),
         quarantine=section.optional("quarantine", str),
+        check_first=section.optional("checkFirst", bool, default=True),
         partition_by=section.texts("partitionBy"),
         bucket_by=section.texts("bucketBy"),
         buckets=section.optional("buckets", int),

@@ -22,7 +22,7 @@ from jobloom.errors import JobError, OutputError
 from jobloom.names import numbered, same_values, unused_name
 from jobloom.operators.dedupe import keep_first
 from jobloom.sizing import estimated_bytes, fits_broadcast, is_small
-from jobloom.storage import Location
+from jobloom.storage import Location, read_folders
 
 KEYED_FORMAT = "keyed"
 
@@ -123,8 +123,8 @@ class KeyedTable:
             raise OutputError(f"{self._folder} has the columns {stored.dtypes}, but the batch has {batch.dtypes}")
 
     def _rows(self, commit: _Commit, folders: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(commit.schema))
-        return reader.parquet(*[f"{self._folder}/{name}" for name in folders])
+        paths = [f"{self._folder}/{name}" for name in folders]
+        return read_folders(self._spark, paths, StructType.fromJson(commit.schema))
 
     def _store(self, rows: DataFrame) -> str:
         name = f"{_ROWS_PREFIX}{uuid.uuid4().hex}"

@@ -4,16 +4,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from jobloom.errors import OutputError
 from jobloom.names import exact_column, fold_case, repeated_names
 from jobloom.sinks.keyed_table import KEYED_FORMAT, KeyedTable
-from jobloom.sinks.schema import conform, refusing_broken_rows, split_conforming
+from jobloom.sinks.schema import check_rows, conform, refusing_broken_rows, split_conforming
 from jobloom.sizing import is_repeatable
 from jobloom.sources.reader import Source
-from jobloom.storage import checkpoint
+from jobloom.storage import Location, checkpoint
 
 DEFAULT_FORMAT = "parquet"
 DEFAULT_MODE = "error"
@@ -26,8 +26,9 @@ FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv", "xml", "text", "binaryf
 class Sink:
     """Where and how to write: to a ``path``, to a catalog ``table``, or wherever a connector's ``options`` point.
 
-    Rows that break ``schema`` fail the write, unless ``quarantine`` names a folder for them. ``rebalance`` gathers the
-    rows of each partition folder before writing. ``keys`` and ``order`` are for keyed tables.
+    Rows that break ``schema`` fail the write, unless ``quarantine`` names a folder for them. With ``check_first`` they
+    are looked for before earlier output is overwritten. ``rebalance`` gathers the rows of each partition folder before
+    writing. ``keys`` and ``order`` are for keyed tables.
     """
 
     path: str | None = None
@@ -36,6 +37,7 @@ class Sink:
     table: str | None = None
     schema: StructType | None = None
     quarantine: str | None = None
+    check_first: bool = True
     partition_by: tuple[str, ...] = ()
     bucket_by: tuple[str, ...] = ()
     buckets: int | None = None
@@ -83,8 +85,12 @@ def prepare(df: DataFrame, sink: Sink) -> list[Write]:
     must see the same rows, or one could land in both or in neither, so a result that might vary is stored first.
     """
     writes = _checked_writes(df, sink)
-    if sink.quarantine and not df.isStreaming and not is_repeatable(df):
-        return _checked_writes(checkpoint(df), sink)
+    if df.isStreaming or sink.schema is None:
+        return writes
+    if sink.quarantine:
+        return writes if is_repeatable(df) else _checked_writes(checkpoint(df), sink)
+    if sink.check_first and _replaces_something(df.sparkSession, sink):
+        check_rows(df, sink.schema)
     return writes
 
 
@@ -99,6 +105,11 @@ def save(rows: DataFrame, sink: Sink) -> None:
             _writer(rows, sink).saveAsTable(sink.table, **({"path": sink.path} if sink.path else {}))
 
 
+def _replaces_something(spark: SparkSession, sink: Sink) -> bool:
+    """Spark empties an output before it computes the first new row, so a late refusal would leave neither version."""
+    return sink.mode == "overwrite" and (not sink.is_folder_of_files or Location(spark, sink.path).holds_anything())
+
+
 def _writer(rows: DataFrame, sink: Sink) -> DataFrameWriter:
     writer = _arranged(rows, sink).write.format(sink.format).mode(sink.mode).options(**sink.options)
     if sink.partition_by:

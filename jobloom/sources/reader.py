@@ -4,12 +4,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jobloom.names import exact_column
 from jobloom.sinks.keyed_table import KEYED_FORMAT, KeyedTable
 from jobloom.sources.lines import parse_lines
+from jobloom.storage import Location, read_folders
 
 DEFAULT_FORMAT = "text"
 
@@ -18,7 +20,9 @@ DEFAULT_FORMAT = "text"
 class Source:
     """Where and how to read. ``paths`` may hold wildcards; a connector may need ``options`` only.
 
-    Spark puts the columns that come from folder names last, unless ``in_schema_order`` is set.
+    ``partition_schema`` types the columns that come from folder names. Spark puts those last, unless
+    ``in_schema_order`` is set. ``bad_lines`` names the column for lines that do not fit ``schema``. With an
+    ``empty_schema``, a delivery without any rows is a table with those columns instead of an error.
     """
 
     paths: tuple[str, ...] = ()
@@ -26,21 +30,26 @@ class Source:
     table: str | None = None
     schema: StructType | None = None
     partition_schema: StructType | None = None
+    empty_schema: StructType | None = None
     in_schema_order: bool = False
     bad_lines: str | None = None
     options: Mapping[str, Any] = field(default_factory=dict)
 
 
 def read(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows of an input. Only its files are listed now, and its schema is inferred unless it declares one."""
     if source.table:
         return spark.read.options(**source.options).table(source.table)
     if source.format == KEYED_FORMAT:
         return KeyedTable.open(spark, *source.paths).read()
-    if source.bad_lines:
-        lines = _load(spark, replace(source, format="text", schema=None, partition_schema=_without_value(source.schema)))
-        return parse_lines(lines, source.format, source.schema, source.options, source.bad_lines)
-    rows = _load(spark, source)
-    return rows.select(*map(exact_column, source.schema.names)) if source.in_schema_order else rows
+    try:
+        rows = _read_format(spark, source)
+        if rows.columns or source.empty_schema is None:
+            return rows
+    except AnalysisException as error:
+        if source.empty_schema is None or not _means_no_rows(spark, source, error):
+            raise
+    return read_folders(spark, [], source.empty_schema)
 
 
 def read_stream(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,6 +64,21 @@ def read_stream(spark: SparkSession, source: Source) -> DataFrame:
     return reader.load(*source.paths, format=source.format, schema=source.schema)
 
 
+def _read_format(spark: SparkSession, source: Source) -> DataFrame:
+    if source.bad_lines:
+        as_text = replace(source, format="text", schema=None, partition_schema=_without_value(source.schema))
+        return parse_lines(_load(spark, as_text), source.format, source.schema, source.options, source.bad_lines)
+    rows = _load(spark, source)
+    return rows.select(*map(exact_column, source.schema.names)) if source.in_schema_order else rows
+
+
+def _means_no_rows(spark: SparkSession, source: Source, error: AnalysisException) -> bool:
+    """A path that matches nothing may be a typing error, so it only counts as empty under a ``basePath`` that exists."""
+    if error.getCondition() == "PATH_NOT_FOUND" and len(source.paths) == 1:
+        return any(key.lower() == "basepath" and Location(spark, base).exists() for key, base in source.options.items())
+    return error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+
+
 def _load(spark: SparkSession, source: Source) -> DataFrame:
     def load(schema: StructType | None) -> DataFrame:
         paths = source.paths[0] if len(source.paths) == 1 else list(source.paths) or None

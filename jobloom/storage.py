@@ -7,9 +7,11 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from jobloom.errors import JobError
 from jobloom.jvm import hadoop_class, hadoop_configuration
@@ -51,6 +53,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.getFileStatus(self._path).isDirectory()
 
+    def holds_anything(self) -> bool:
+        """Whether this is a file, or a folder that is not empty. A large folder is not listed to its end."""
+        return self.exists() and self._files.listStatusIterator(self._path).hasNext()
+
     def children(self) -> list[Location]:
         """What the folder holds, by name; nothing if it is missing."""
         statuses = self._files.listStatus(self._path) if self.exists() else []
@@ -125,7 +131,12 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table: later passes read only their columns and know the true size."""
     folder = f"{scratch_folder(df.sparkSession, label)}/rows"
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return read_folders(df.sparkSession, [folder], df.schema)
+
+
+def read_folders(spark: SparkSession, folders: Iterable[str], schema: StructType) -> DataFrame:
+    """The rows of any number of Parquet folders, none included. As the schema is known, no job looks it up."""
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def _shared_folder(spark: SparkSession) -> str:

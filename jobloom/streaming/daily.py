@@ -1,17 +1,19 @@
 """Exact daily totals from a stream in which records come late and more than once.
 
 A watermark would drop late records, and without one Spark's state store would have to keep every record on the
-executors. The records are kept in Parquet instead, in a folder per month and sorted by day. A micro-batch appends its
-records and recounts only the days that it touches. Counting takes equal records once, so it does not matter whether a
-repeat comes from the supplier or from a micro-batch that is replayed after a stop.
+executors. Each record is kept once in Parquet instead, in a folder per month and sorted by day. A micro-batch appends
+the records that are new and recounts the days that it touches. A replay after a stop therefore needs no care of its
+own: its records are repeats like any other.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.operators.changes import new_rows
 from jobloom.sinks.keyed_table import KeyedTable
+from jobloom.storage import Location, read_folders
 from jobloom.streaming.job import run_writers
 
 # The columns that stored records have besides their own.
@@ -33,34 +35,26 @@ class DailyTotals:
     def add(self, records: DataFrame) -> None:
         """Take in a batch. Rows that are equal in all columns are one record, nulls included."""
         dated = records.withColumn(_DAY, self._day).where(F.isnotnull(_DAY))
-        touched_days = self._append(dated)
-        totals = (
-            self._stored_on(touched_days, like=dated)
-            .distinct()
-            .groupBy(F.col(_DAY).alias("day"))
-            .agg(F.count("*").alias("records"), F.sum(self._amount).alias("total"))
-        )
+        # The calendar bounds the number of days, however large the batch is.
+        (days,) = dated.select(_DAY).distinct().agg(F.collect_list(_DAY)).first()
+        self._append(new_rows(dated, known=self._stored_on(days, like=dated)))
+        per_day = self._stored_on(days, like=dated).groupBy(F.col(_DAY).alias("day"))
+        totals = per_day.agg(F.count("*").alias("records"), F.sum(self._amount).alias("total"))
         self._table(records.sparkSession).merge(totals)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The totals as of the last batch that was taken in completely."""
         return self._table(spark).read()
 
-    def _append(self, dated: DataFrame) -> list[date]:
-        """Store records without a shuffle. Returns their days, whose number is bounded by the calendar."""
-        seen = Observation()
-        (
-            dated.observe(seen, F.collect_set(_DAY).alias("days"))
-            .withColumn(_MONTH, F.trunc(_DAY, "month"))
-            .sortWithinPartitions(_MONTH, _DAY)
-            .write.parquet(f"{self._folder}/records", mode="append", partitionBy=_MONTH)
-        )
-        return seen.get["days"]
+    def _append(self, dated: DataFrame) -> None:
+        by_day = dated.withColumn(_MONTH, F.trunc(_DAY, "month")).hint("rebalance", _MONTH)
+        by_day.sortWithinPartitions(_MONTH, _DAY).write.parquet(f"{self._folder}/records", "append", _MONTH)
 
     def _stored_on(self, days: list[date], like: DataFrame) -> DataFrame:
         """Only the folders of these days' months are listed, and the sort order lets Parquet skip other days."""
-        folders = sorted({f"{self._folder}/records/{_MONTH}={day.replace(day=1)}" for day in days})
-        stored = like.sparkSession.read.schema(like.schema).parquet(*folders)
+        records = Location(like.sparkSession, f"{self._folder}/records")
+        months = [records / f"{_MONTH}={month}" for month in sorted({day.replace(day=1) for day in days})]
+        stored = read_folders(like.sparkSession, [str(month) for month in months if month.exists()], like.schema)
         listed = ", ".join(f"DATE '{day}'" for day in days)
         return stored.where(f"{_DAY} IN ({listed})") if days else stored
 

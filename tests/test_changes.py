@@ -3,9 +3,9 @@ import random
 import pytest
 
 from jobloom.operators.as_of import join_as_of
-from jobloom.operators.changes import diff_rows, repeat_rows, validity_periods
+from jobloom.operators.changes import diff_rows, new_rows, repeat_rows, validity_periods
 from jobloom.operators.running import Count, Min, PreviousTime, Sum, with_running
-from tests.support import assert_same_rows, frame, largest_task_share
+from tests.support import assert_same_rows, configured, frame, largest_task_share, plan_of
 
 
 def test_a_diff_matches_columns_by_name_and_counts_repeats(spark):
@@ -14,6 +14,16 @@ def test_a_diff_matches_columns_by_name_and_counts_repeats(spark):
     assert_same_rows(diff_rows(current, prior), [("added", 1, "a"), ("added", 1, "a"), ("removed", 2, "b")])
 
 
+@pytest.mark.parametrize(("threshold", "broadcast"), [("10k", True), ("-1", False)])
+def test_new_rows_of_a_batch_that_can_and_cannot_be_broadcast(spark, threshold, broadcast):
+    batch = frame(spark, [(1, None), (1, None), (1, "a"), (1, "a"), (None, None)], "id bigint, `the.city` string")
+    known = spark.range(5000).selectExpr("string(NULL) AS `the.city`", "id")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        result = new_rows(batch, known)
+        assert ("BroadcastHashJoin" in plan_of(result)) == broadcast
+        assert_same_rows(result, [(1, "a"), (None, None)])
+
+
 def test_many_copies_of_a_row_are_made_by_many_tasks(spark, as_if_huge):
     copies = repeat_rows(frame(spark, [(1000,), (16,), (17,), (0,), (-1,), (None,)], "times int"), "times")
     assert_same_rows(copies, [(times,) for times in (1000, 16, 17) for _ in range(times)])

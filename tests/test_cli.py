@@ -29,6 +29,12 @@ def test_a_preview_shows_rows_and_writes_nothing(document, tmp_path, capsys):
     assert "|  2|   3|" in capsys.readouterr().out and not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(("command", "printed"), [("check", "job 1: ok"), ("explain", "Scan parquet")])
+def test_checking_and_explaining_write_nothing(document, tmp_path, capsys, command, printed):
+    assert main([command, document, "--set", f"output={tmp_path}/out"]) == 0
+    assert printed in capsys.readouterr().out and not (tmp_path / "out").exists()
+
+
 def test_a_refusal_is_a_message_and_an_exit_status(document, capsys):
     assert main(["run", document]) == 2
     assert "needs the parameter output" in capsys.readouterr().err

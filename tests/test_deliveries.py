@@ -115,3 +115,18 @@ def test_the_arrow_connector_appends_overwrites_and_hides_failed_writes(spark, t
         write("overwrite", "id = 1 OR raise_error('lost')")
     write("append", "id = 2")
     assert_same_rows(evaluate(spark, {"input": {**connector, "alias": "a"}}), [(1, ["a", None]), (2, None)])
+
+
+@pytest.mark.parametrize(("file_format", "pattern"), [("json", ""), ("csv", ""), ("csv", "/city=[A-M]*/*.csv")])
+def test_a_delivery_without_rows_has_the_empty_schema(spark, tmp_path, file_format, pattern):
+    (tmp_path / "blank").write_text("")
+    source = {"alias": "h", "format": file_format, "path": f"{tmp_path}{pattern}", "options": {"basePath": tmp_path}}
+    result = evaluate(spark, {"input": {**source, "emptySchema": "id bigint"}})
+    assert result.dtypes == [("id", "bigint")] and result.isEmpty()
+
+
+def test_a_missing_delivery_is_not_an_empty_one(spark, tmp_path):
+    source = {"alias": "h", "path": f"{tmp_path}/absent/*", "emptySchema": "value string"}
+    for options in ({}, {"basePath": f"{tmp_path}/absent"}):
+        with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+            evaluate(spark, {"input": {**source, "options": options}})

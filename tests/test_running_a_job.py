@@ -112,6 +112,7 @@ FAULTS = {
     "unknown mode": lambda job: job["output"].update(mode="replace"),
     "`schema` is not a schema": lambda job: job["output"].update(schema="id what"),
     "it declares 1 columns": lambda job: job["output"].update(schema="id bigint"),
+    "city is null but declared": lambda job: job["output"].update(schema="id bigint, city string not null"),
     "needs the parameter day": lambda job: job["input"][0].update(path="houses/${day}"),
     "would overwrite the input 'other'": lambda job: job["input"][1].update(path=job["output"]["path"] + "/*.parquet"),
 }
