@@ -14,7 +14,7 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_entries(catalogue: DataFrame) -> DataFrame:
-    """``spec_file`` and the ``entries`` of its top-level list, or its one top-level value; invalid JSON gives a null."""
+    """``spec_file`` and the ``entries`` of its top-level list, or its one top-level value; null for invalid JSON."""
     parsed = with_column_once(catalogue, "document", parse_strict_json("body"))
     return parsed.select("spec_file", one_or_many(F.col("document"), "$").alias("entries"))
 
@@ -32,11 +32,12 @@ def jobs_with_datasets(catalogue: DataFrame) -> DataFrame:
     job = F.col("job")
     paths = F.flatten(F.transform(one_or_many(job, "$.input"), lambda source: one_or_many(source, "$.path")))
     reads = F.array_distinct(F.array_compact(F.transform(paths, lambda path: _dataset(json_string(path)))))
+    writes = _dataset(json_string(job, "$.output.path"))
     return (
         with_entries(catalogue)
         .select("spec_file", F.posexplode("entries").alias("job_index", "job"))
         .where(is_json_object(job))
-        .select("spec_file", "job_index", reads.alias("reads"), _dataset(json_string(job, "$.output.path")).alias("writes"))
+        .select("spec_file", "job_index", reads.alias("reads"), writes.alias("writes"))
     )
 
 

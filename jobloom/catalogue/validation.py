@@ -78,7 +78,8 @@ def _bad_alias(job: Column) -> Column:
 def _has_its_keys(step: Column, step_keys: StepKeys) -> Column:
     complete = F.when(step.isNull(), False)
     for kind, needed in step_keys.items():
-        complete = complete.when(F.map_contains_key(step, kind), all_of(F.map_contains_key(step, key) for key in needed))
+        has_needed = all_of(F.map_contains_key(step, key) for key in needed)
+        complete = complete.when(F.map_contains_key(step, kind), has_needed)
     return complete.otherwise(False)
 
 

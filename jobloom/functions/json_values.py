@@ -24,6 +24,7 @@ def parse_strict_json(text: ColumnOrName) -> Column:
 
 
 def json_string(value: ColumnOrName, path: str = "$") -> Column:
+    """A string, decoded."""
     return _typed(value, path, "STRING")
 
 
@@ -33,6 +34,7 @@ def json_integer(value: ColumnOrName, path: str = "$") -> Column:
 
 
 def json_boolean(value: ColumnOrName, path: str = "$") -> Column:
+    """``true`` or ``false``, written without quotes."""
     return _typed(value, path, "BOOLEAN")
 
 
@@ -47,6 +49,7 @@ def json_object(value: ColumnOrName, path: str = "$") -> Column:
 
 
 def is_json_object(value: ColumnOrName, path: str = "$") -> Column:
+    """Whether there is an object at ``path``; never null."""
     return F.try_variant_get(value, path, "struct<>").isNotNull()
 
 

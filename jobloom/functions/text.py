@@ -16,6 +16,7 @@ ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def matches_whole(text: ColumnOrName, pattern: str) -> Column:
+    """Whether all of the text, not just a part, matches a regular expression."""
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 

@@ -137,7 +137,8 @@ def daily_sketches_document(tables: str, summaries: str) -> dict:
 def merged_sketches(spark: SparkSession, summaries: str) -> DataFrame:
     """Per kind, the days, records and estimated distinct ids, from the stored daily sketches alone."""
     totals = {"days": "count(*)", "records": "sum(records)", "approx_ids": "hll_sketch_estimate(hll_union_agg(ids))"}
-    return evaluate(spark, job({"alias": "days", "format": "parquet", "path": summaries}, {"group": "kind", "agg": totals}))
+    source = {"alias": "days", "format": "parquet", "path": summaries}
+    return evaluate(spark, job(source, {"group": "kind", "agg": totals}))
 
 
 def estimated_ids_over_all_days(spark: SparkSession, tables: str, summaries: str | None = None) -> DataFrame:

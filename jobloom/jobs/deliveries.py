@@ -61,7 +61,8 @@ FRIENDS_AND_UPDATES_SQL = "select * from friends union all by name select * from
 def friends_and_updates(spark: SparkSession, tables: str) -> DataFrame:
     """The friends and their updates as one input; the columns that only updates have are null for friends."""
     paths = [table_path(tables, name) for name in ("friends", "friend_updates")]
-    return evaluate(spark, job({"alias": "people", "format": "parquet", "path": paths, "options": {"mergeSchema": True}}))
+    source = {"alias": "people", "format": "parquet", "path": paths, "options": {"mergeSchema": True}}
+    return evaluate(spark, job(source))
 
 
 NARROWED_BALANCES_SQL = """

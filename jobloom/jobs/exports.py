@@ -90,7 +90,8 @@ def friends_as_exact_csv(spark: SparkSession, tables: str, output: str | None =
 BALANCES_BY_MONTH_SQL = """
 select year(day)::int as utc_year, month(day)::int as utc_month, count(*) as records, count(distinct id) as ids,
        min(timestamp) as first_timestamp, max(timestamp) as last_timestamp
-from (select *, date '1970-01-01' + (case when timestamp between 0 and 253402300799 then timestamp // 86400 end)::int as day
+from (select *, case when timestamp between 0 and 253402300799 then timestamp // 86400 end as day_number,
+             date '1970-01-01' + day_number::int as day
       from balances)
 group by all"""
 

@@ -115,11 +115,7 @@ left join money_bands
 
 def balances_in_bands(spark: SparkSession, tables: str) -> DataFrame:
     """Every balance record with each band that holds its amount, or with none. A null bound is open."""
-    in_band = [
-        "amount IS NOT NULL",
-        "low_amount IS NULL OR low_amount <= amount",
-        "high_amount IS NULL OR amount < high_amount",
-    ]
+    in_band = {"value": "amount", "low": "low_amount", "high": "high_amount"}
     document = job(
         [table(tables, "balances"), table(tables, "money_bands")],
         *columns(amount=AMOUNT),

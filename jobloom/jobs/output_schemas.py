@@ -15,7 +15,7 @@ from jobloom.jobs.common import job, replacing, select, table
 from jobloom.plans.job import run_job
 from jobloom.sinks.schema import FAULT
 from jobloom.sources.reader import read
-from jobloom.storage import Location, scratch_folder
+from jobloom.storage import Location, read_folders, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -126,7 +126,7 @@ def try_house_schemas(spark: SparkSession, tables: str, output: str | None = Non
             log.info("%s is refused: %s", name, refusal)
             accepted = False
         made = [folder] if Location(spark, folder).exists() else []
-        readable = spark.read.schema(proposal.schema).parquet(*made)
+        readable = read_folders(spark, made, proposal.schema)
         return readable.select(F.lit(name), F.lit(accepted), F.count("*")).toDF("attempt", "accepted", "rows_written")
 
     return reduce(DataFrame.union, [attempt(name, proposal) for name, proposal in HOUSE_PROPOSALS.items()])

@@ -11,7 +11,7 @@ from jobloom.plans.job import evaluate
 def _derive(
     spark: SparkSession, tables: str, keep: Sequence[str] = (), helpers: Mapping[str, str] | None = None, **results: str
 ) -> DataFrame:
-    """Run column steps for the ``helpers``, then the ``results``; return the id, the ``keep`` columns and the results."""
+    """The id, the ``keep`` columns and the ``results``, whose column steps can use those of the ``helpers``."""
     steps = [*columns(**(helpers or {})), *columns(**results), select("id", *keep, *results)]
     return evaluate(spark, job(table(tables, "profiles"), *steps))
 
@@ -158,9 +158,10 @@ select id, setting_keys,
        list_transform(setting_keys, lambda k: entry_values[list_position(entry_keys, k)]) as setting_values,
        entry_values[list_position(entry_keys, 'lang')] as lang
 from (select id, list_transform(entries, lambda e: split_part(e, '=', 1)) as entry_keys,
-             list_transform(entries, lambda e: case when contains(e, '=') then e[instr(e, '=') + 1:] end) as entry_values,
+             list_transform(entries, lambda e: if(contains(e, '='), e[instr(e, '=') + 1:], null)) as entry_values,
              list_sort(list_distinct(list_filter(entry_keys, lambda k: k <> ''))) as setting_keys
-      from (select id, list_reverse(string_split(concat('lang=en;unit=km;', settings), ';')) as entries from profiles))"""
+      from (select id, list_reverse(string_split(concat('lang=en;unit=km;', settings), ';')) as entries
+            from profiles))"""
 
 
 def settings_over_defaults(spark: SparkSession, tables: str) -> DataFrame:

@@ -89,7 +89,8 @@ def top_owners_per_city(spark: SparkSession, tables: str) -> DataFrame:
 
 FRIEND_DOCUMENTS_SQL = """
 with names as (
-    select id, list({firstname: firstname, lastname: lastname} order by firstname nulls first, lastname nulls first) names
+    select id, list({firstname: firstname, lastname: lastname}
+                    order by firstname nulls first, lastname nulls first) as names
     from (select distinct * from friends where id is not null) group by id),
 homes as (
     select id, list({city: city, houses: houses} order by city) as homes

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobloom.names import all_of, exact_column, numbered, quoted, unused_name
 from jobloom.sizing import compares_all_pairs, estimated_bytes, fits_broadcast, spark_will_broadcast
-from jobloom.skew.salting import JoinOn, JoinSide, Salt, keys_compare_exactly
+from jobloom.skew.salting import JoinOn, JoinSide, Salt, with_like_keys
 from jobloom.storage import checkpoint
 
 log = logging.getLogger(__name__)
@@ -153,13 +153,17 @@ class JoinChain:
         # Splitting one side copies rows of the other. Where those are kept unmatched, the keys alone must decide.
         split_left = keys_decide or how not in KEEP_UNMATCHED_RIGHT
         split_right = how not in ONLY_FILTER_LEFT and (keys_decide or how not in KEEP_UNMATCHED_LEFT)
-        left_side = JoinSide(self.to_frame(), [F.col(name) for name in left_keys], split_left)
-        right_side = JoinSide(right, [F.col(name) for name in right_keys], split_right)
-        if not keys_compare_exactly(left_side, right_side):
+        sides = with_like_keys(
+            JoinSide(self.to_frame(), [F.col(name) for name in left_keys], split_left),
+            JoinSide(right, [F.col(name) for name in right_keys], split_right),
+        )
+        if sides is None:
             return self._plain(right, on, how)
 
+        left_side, right_side = sides
         lane = None if how in KEEP_UNMATCHED_RIGHT else self._lanes.get(left_keys)
-        if lane and Salt.find(replace(left_side, splittable=False), right_side) is None:
+        lanes_fit = lane and self._salt.has_keys_like(right_side)
+        if lanes_fit and Salt.find(replace(left_side, splittable=False), right_side) is None:
             return replace(self, _rows=self._salt.join_again(self._rows, lane, right_side, on, how))
 
         salt = Salt.find(left_side, right_side)

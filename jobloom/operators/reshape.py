@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns all at once, so that two can swap names. Positions stay; entries for absent columns are ignored."""
+    """Rename columns all at once, so that two can swap names. Positions stay, and unknown names are ignored."""
     names = [mapping.get(name, name) for name in df.columns]
     _refuse_repeats(df, names, "renaming")
     return df.toDF(*names)

@@ -10,8 +10,13 @@ from dataclasses import dataclass, field
 
 NAME = r"(?:[^\W\d]\w*|`[^`]+`)(?:\.(?:[^\W\d]\w*|`[^`]+`))*"
 
-_LEADING_EQUALITY = re.compile(rf"\s*({NAME})\s*==?\s*({NAME})\s*(?:\Z|(?<=\s)and\b)", re.IGNORECASE)
-_LOOSER_THAN_AND = re.compile(r"\bor\b", re.IGNORECASE)
+# Two equal names that are the whole condition or lead it: `a = b AND ...` in SQL, `(a == b) & ...` in PySpark's style.
+_SQL_EQUALITY = re.compile(rf"\s*({NAME})\s*==?\s*({NAME})\s*(?:\Z|(?<=\s)and\b)", re.IGNORECASE)
+_PYSPARK_EQUALITY = re.compile(rf"\s*\(\s*({NAME})\s*==\s*({NAME})\s*\)\s*(?:\Z|&)")
+_OR = re.compile(r"\bor\b", re.IGNORECASE)
+# A term in parentheses that means the same in SQL and in PySpark's style.
+_PLAIN_COMPARISON = rf"\s*\(\s*{NAME}\s*(?:==|!=|<=?|>=?)\s*(?:{NAME}|-?\d+|'\w*')\s*\)\s*"
+_PLAIN_COMPARISONS = re.compile(rf"{_PLAIN_COMPARISON}(?:&{_PLAIN_COMPARISON})*")
 
 
 @dataclass
@@ -38,7 +43,7 @@ def join_terms(
 
     terms = JoinTerms()
     for text in conditions:
-        while not _LOOSER_THAN_AND.search(text) and (equality := _LEADING_EQUALITY.match(text)):
+        while equality := _leading_equality(text):
             left, right = sorted(equality.groups(), key=is_right)
             if not (uses_left(left) and is_right(right)):
                 break
@@ -49,5 +54,12 @@ def join_terms(
     return terms
 
 
+def _leading_equality(text: str) -> re.Match | None:
+    """The equality at the start of a condition, if the whole cannot hold without it."""
+    if _PLAIN_COMPARISONS.fullmatch(text):
+        return _PYSPARK_EQUALITY.match(text)
+    return None if _OR.search(text) else _SQL_EQUALITY.match(text)
+
+
 def _mentions(text: str, columns: Sequence[str]) -> bool:
     return any(re.search(rf"(?<!\w){re.escape(name)}(?!\w)", text, re.IGNORECASE) for name in columns)

@@ -85,9 +85,11 @@ class Section:
         return self._parts[-1]
 
     def fault(self, problem: str) -> DocumentError:
+        """The error to raise for a problem in this section."""
         return DocumentError(f"{self.place}: {problem}")
 
     def missing(self, key: str) -> MissingKeyError:
+        """The error to raise for a key that this section lacks."""
         return MissingKeyError(f"{self.place}: `{key}` is missing or empty")
 
     def optional(self, key: str, *types: type, default: Any = None) -> Any:

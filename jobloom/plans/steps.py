@@ -14,6 +14,7 @@ from jobloom.names import exact_column, numbered, unused_name
 from jobloom.operators import running
 from jobloom.operators.aggregate import Quantile, aggregate
 from jobloom.operators.dedupe import RANKINGS, keep_ranked
+from jobloom.operators.intervals import join_intervals
 from jobloom.operators.joins import JoinChain, join_type
 from jobloom.operators.reshape import flatten_structs, rename_columns
 from jobloom.plans.conditions import NAME
@@ -35,6 +36,7 @@ class Scope:
     functions: Functions | None = None
 
     def expression(self, text: str) -> Column:
+        """The column that an expression of the document describes."""
         return expression(text, self.functions)
 
     def known_input(self, alias: str) -> str:
@@ -82,8 +84,16 @@ def _column(step: Section, scope: Scope) -> Step:
 
 
 def _join(step: Section, scope: Scope) -> Step:
-    """``{"join": type, "other": alias, "on": conditions or shared column names, "salt": true}``"""
+    """``{"join": type, "other": alias, "on": conditions or shared column names, "salt": true}``
+
+    ``"on": {"value": name, "low": name, "high": name}`` joins with the intervals that hold a value.
+    """
     how, other = join_type(step.required("join", str)), scope.known_input(step.required("other", str))
+    if isinstance(step.content.get("on"), dict):
+        on = step.part(step.required("on", dict), "on")
+        names = {role: on.required(role, str) for role in ("value", "low", "high")}
+        return lambda df, inputs: join_intervals(df, inputs[other], how, **names)
+
     conditions = step.texts("on", required=True)
     for text in conditions:
         scope.expression(text)

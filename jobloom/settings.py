@@ -55,6 +55,7 @@ def auto_broadcast_bytes(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or its number of cores where that is set to ``auto``."""
     configured = spark.conf.get("spark.sql.shuffle.partitions")
     return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
 

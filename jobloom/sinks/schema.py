@@ -77,7 +77,7 @@ def split_conforming(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, Da
 
 
 def check_rows(df: DataFrame, schema: T.StructType) -> None:
-    """Raise ``OutputError`` if a row breaks the schema. Only the columns that can break it are read, if there are any."""
+    """Raise ``OutputError`` if a row breaks the schema. Only the columns that can break it are read."""
     _, breaking = split_conforming(df, schema)
     (fault,) = breaking.agg(F.min(FAULT)).first()
     if fault is not None:

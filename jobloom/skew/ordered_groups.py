@@ -15,10 +15,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.names import ColumnOrName, all_of, as_column, numbered, unused_name
+from jobloom.names import ColumnOrName, all_of, as_column, numbered
 from jobloom.ordering import Order, SortKey, ordered_window, sort_keys
 from jobloom.sizing import is_repeatable, is_small
-from jobloom.skew import figures
 from jobloom.skew.cuts import Cuts
 from jobloom.skew.figures import Figure, OtherSlices
 from jobloom.storage import checkpoint

@@ -11,12 +11,12 @@ number of the hottest keys get lanes; any other key is a tiny share of the rows
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DataType, IntegralType, StringType
 
 from jobloom import settings
 from jobloom.names import all_of, numbered, same_values, unused_name
@@ -35,11 +35,25 @@ class JoinSide:
     keys: list[Column]
     splittable: bool
 
+    @property
+    def key_types(self) -> list[DataType]:
+        """The type of each key."""
+        return [field.dataType for field in self.rows.select(*self.keys).schema]
 
-def keys_compare_exactly(left: JoinSide, right: JoinSide) -> bool:
-    """Lanes are looked up by value, which is only safe where Spark compares the keys without a lossy cast."""
-    types = [[field.dataType for field in side.rows.select(*side.keys).schema] for side in (left, right)]
-    return all(a == b or (isinstance(a, IntegralType) and isinstance(b, IntegralType)) for a, b in zip(*types))
+
+def with_like_keys(left: JoinSide, right: JoinSide) -> tuple[JoinSide, JoinSide] | None:
+    """The sides with their keys in the types in which Spark compares them; none if that is not certain.
+
+    Lanes are looked up by value, so keys that the join takes for equal, such as 7 and "007", must be equal here too.
+    """
+    left_keys, right_keys = list(left.keys), list(right.keys)
+    for number, types in enumerate(zip(left.key_types, right.key_types)):
+        if types[0] == types[1]:
+            continue
+        if not all(isinstance(key_type, IntegralType) or key_type == StringType() for key_type in types):
+            return None
+        left_keys[number], right_keys[number] = left_keys[number].cast("long"), right_keys[number].cast("long")
+    return replace(left, keys=left_keys), replace(right, keys=right_keys)
 
 
 class Salt:
@@ -92,6 +106,10 @@ class Salt:
             joined = joined.where(matched | ~F.coalesce(left_copied, right_copied))
         return joined.drop(left_copied, right_copied)
 
+    def has_keys_like(self, side: JoinSide) -> bool:
+        """Whether the lanes of a further input can be looked up without converting its keys."""
+        return side.key_types == [field.dataType for field in self._hot_keys.schema[: len(side.keys)]]
+
     def join_again(self, joined: DataFrame, lane: str, right: JoinSide, on: JoinOn, how: str) -> DataFrame:
         """Join a further input to the result of ``join``, on the keys of the side that ``lane`` belongs to.
 

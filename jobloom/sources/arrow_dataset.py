@@ -29,6 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class ArrowDataset(DataSource):
+    """The data source to register on the session."""
+
     @classmethod
     def name(cls) -> str:
         return "arrow_dataset"

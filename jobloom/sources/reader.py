@@ -73,7 +73,7 @@ def _read_format(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _means_no_rows(spark: SparkSession, source: Source, error: AnalysisException) -> bool:
-    """A path that matches nothing may be a typing error, so it only counts as empty under a ``basePath`` that exists."""
+    """A path that matches nothing may be mistyped, so it only counts as empty under a ``basePath`` that exists."""
     if error.getCondition() == "PATH_NOT_FOUND" and len(source.paths) == 1:
         return any(key.lower() == "basepath" and Location(spark, base).exists() for key, base in source.options.items())
     return error.getCondition() == "UNABLE_TO_INFER_SCHEMA"

@@ -134,7 +134,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return read_folders(df.sparkSession, [folder], df.schema)
 
 
-def read_folders(spark: SparkSession, folders: Iterable[str], schema: StructType) -> DataFrame:
+def read_folders(spark: SparkSession, folders: Iterable[str], schema: StructType | str) -> DataFrame:
     """The rows of any number of Parquet folders, none included. As the schema is known, no job looks it up."""
     return spark.read.schema(schema).parquet(*folders)
 

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobloom import evaluate, settings
-from jobloom.operators.joins import JoinChain, join, join_type, join_using
+from jobloom.operators.intervals import FEW_INTERVALS, join_intervals
+from jobloom.operators.joins import JoinChain, Lookup, join, join_type, join_using
 from jobloom.plans.conditions import JoinTerms, join_terms
 from tests.support import assert_same_rows, configured, frame, largest_task_share, plan_of, rows_of, stored
 
@@ -84,6 +85,29 @@ def test_each_side_of_a_shared_name_can_be_named_after_a_salted_join(sides, as_i
     assert_same_rows(result.select("l.k", "r.k"), rows_of(plain.select("l.k", "r.k")))
 
 
+def test_a_hot_number_meets_each_of_its_spellings_as_text(spark, sides, as_if_huge):
+    texts = frame(spark, [("1",), ("001",), (" +1",), ("6",), ("99",), (None,)], "spelled string")
+    result = join(sides[0], texts, "full", keys=[("k", "spelled")])
+    assert "_salt" in plan_of(result)
+    assert_same_rows(result, rows_of(sides[0].join(texts, F.expr("k = spelled"), "full")))
+
+
+def test_lanes_of_text_keys_are_not_reused_for_numbers(spark, as_if_huge):
+    texts = frame(spark, [("7",), ("07",)] * 100, "spelled string")
+    known, numbers = frame(spark, [("7",), ("07",)], "known string"), frame(spark, [(7,)], "number bigint")
+    chain = JoinChain(texts).join(known, "inner", keys=[("spelled", "known")])
+    result = chain.join(numbers, "inner", keys=[("spelled", "number")]).to_frame()
+    assert_same_rows(result, [("7", "7", 7), ("07", "07", 7)] * 100)
+
+
+def test_a_lookup_table_with_hot_keys_serves_several_frames(sides, as_if_huge):
+    left, right = sides
+    lookup = Lookup(right, ["k"])
+    for rows in (left, left.where("l_value = 0")):
+        assert "_salt" in plan_of(lookup.join(rows))
+        assert_same_rows(lookup.join(rows), rows_of(rows.join(right, "k")))
+
+
 @pytest.mark.parametrize("hot_key", ["id DIV 4000", "nullif(id, id)"])
 def test_a_hot_key_of_a_full_join_is_spread_over_tasks(spark, as_if_huge, hot_key):
     left = spark.range(0, 4000, numPartitions=16).selectExpr(f"{hot_key} AS k")
@@ -100,6 +124,30 @@ def test_a_join_without_equality_broadcasts_nothing_beyond_the_limit(spark, as_i
     assert result.select("l.k").columns == ["k"]
 
 
+@pytest.mark.parametrize("how", TYPES)
+def test_many_intervals_are_matched_without_comparing_all_pairs(spark, how):
+    pick, extremes = random.Random(8).choice, [None, -(2**63), -1, 0, 2**63 - 1]
+    starts = [pick(range(-3000, 3000)) for _ in range(FEW_INTERVALS)]
+    bounds = [(start, start + pick([-1, 0, 1, 2, 7, 8, 9, 64])) for start in starts]
+    bounds += [(None, -2900), (2900, None), (-(2**63), -2950), (2950, 2**63 - 1), (-1, 1), (-1, 1)]
+    values = [*extremes, *extremes, *(bound for pair in bounds for bound in pair), *range(-3000, 3000, 7)]
+    rows = frame(spark, [(value,) for value in values], "x bigint").alias("r")
+    intervals = frame(spark, bounds, "x bigint, y bigint").alias("i")
+
+    result = join_intervals(rows, intervals, how, value="r.x", low="i.x", high="y")
+    holds = "r.x IS NOT NULL AND coalesce(i.x <= r.x, true) AND coalesce(r.x < y, true)"
+    assert_same_rows(result, rows_of(rows.join(intervals, F.expr(holds), how)))
+    assert ("NestedLoop" in plan_of(result)) == (how in ("right", "full"))
+
+
+def test_an_interval_that_is_open_at_both_ends_holds_every_value(spark, as_if_huge):
+    values = [-(2**63), *[5] * 100, 2**63 - 1]
+    rows = frame(spark, [(value,) for value in [*values, None]], "x bigint")
+    intervals = frame(spark, [(None, None), *[(9, 9)] * FEW_INTERVALS], "low int, high int").alias("i")
+    result = join_intervals(rows, intervals, value="x", low="low", high="high")
+    assert_same_rows(result.select("x", "i.low"), [(value, None) for value in values])
+
+
 @pytest.mark.parametrize(
     ("condition", "terms"),
     [
@@ -107,9 +155,12 @@ def test_a_join_without_equality_broadcasts_nothing_beyond_the_limit(spark, as_i
         ("b.id=a.id and x = y", JoinTerms([("a.id", "b.id"), ("x", "y")])),
         ("a.id = b.id AND b.id > 0 AND y < 5", JoinTerms([("a.id", "b.id")], ["b.id > 0 AND y < 5"])),
         ("a.id = b.id AND x BETWEEN y AND 9", JoinTerms([("a.id", "b.id")], rest=["x BETWEEN y AND 9"])),
+        ("(a.id == b.id) & (x == y) & (y > -1)", JoinTerms([("a.id", "b.id"), ("x", "y")], ["(y > -1)"])),
         *(
             (text, JoinTerms(rest=[text]))
             for text in (
+                "(a.id == b.id) & (x > 1) | (y > 1)",
+                "(a.id == b.id) & (x > 1) == (y > 1)",
                 "a.id = b.id AND x = 1 OR y = 2",
                 "a.id = b.id + 1",
                 "a.id = x",
@@ -134,6 +185,7 @@ def test_only_certain_keys_are_taken_from_a_condition(condition, terms):
         ("left", "a.id = b.id AND size > 10", [(1, "x", None, None), (2, "y", 2, 20)]),
         ("right", "a.id = b.id AND size > 10", [(None, None, 1, 10), (2, "y", 2, 20)]),
         ("anti", ["a.id = b.id", "size > 10"], [(1, "x")]),
+        ("semi", {"value": "a.id", "low": "b.id", "high": "size"}, [(1, "x"), (2, "y")]),
     ],
 )
 def test_forms_of_the_condition_in_a_join_step(spark, tmp_path, how, on, expected):
@@ -141,4 +193,5 @@ def test_forms_of_the_condition_in_a_join_step(spark, tmp_path, how, on, expecte
         stored(tmp_path / "a", [(1, "x"), (2, "y")], "id int, name string"),
         stored(tmp_path / "b", [(1, 10), (2, 20)], "id bigint, size int"),
     ]
-    assert_same_rows(evaluate(spark, {"input": inputs, "transformations": [{"join": how, "other": "b", "on": on}]}), expected)
+    document = {"input": inputs, "transformations": [{"join": how, "other": "b", "on": on}]}
+    assert_same_rows(evaluate(spark, document), expected)
