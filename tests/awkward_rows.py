@@ -35,7 +35,16 @@ def _profiles() -> list[tuple]:
             "http://a.example:port/",
             "mailto:a@b.example",
         ],
-        "born": ["0000-01-01", "0001-01-01", "1582-10-10", "2023-02-29", "2024-02-29", "2024-1-01", "2024-01-01\n", "٢٠٢٤-01-01"],
+        "born": [
+            "0000-01-01",
+            "0001-01-01",
+            "1582-10-10",
+            "2023-02-29",
+            "2024-02-29",
+            "2024-1-01",
+            "2024-01-01\n",
+            "٢٠٢٤-01-01",
+        ],
         "height": ["2147483647", "2147483648", "-2147483648", "+0", "1e2", "\t170", "１７０", "+", "0" * 30 + "7"],
         "joined_at": [
             datetime(1969, 12, 31, 23, 59, 59, 500000),
@@ -46,7 +55,7 @@ def _profiles() -> list[tuple]:
             datetime(2024, 12, 30, 23),
             datetime(2024, 1, 31),
         ],
-        "tz_name": ["UTC", "Europe/Amsterdam", "Europe/Amsterdam", "America/St_Johns", "europe/lisbon", " UTC", "Europe"],
+        "tz_name": ["UTC", *["Europe/Amsterdam"] * 2, "America/St_Johns", "europe/lisbon", " UTC", "Europe"],
         "verified": [True, False, None, None, True],
         "flags": [-1, -(2**31), 2**31 - 1, 0],
         "deposit": [Decimal(text) for text in ("-0.50", "0.50", "-1.50", "2.50", "0.00", "100.00", "9999999999.99")],
@@ -65,7 +74,8 @@ def _profiles() -> list[tuple]:
             "{}",
         ],
         "card": [
-            '<?xml version="1.0" encoding="UTF-8"?><card kind=""><street>\n a &lt;<!-- no --><![CDATA[b]]> </street></card>',
+            '<?xml version="1.0" encoding="UTF-8"?>'
+            '<card kind=""><street>\n a &lt;<!-- no --><![CDATA[b]]> </street></card>',
             '<card Kind="x"><Street>a</Street><street> </street><street>b</street><wing><room/></wing><room/></card>',
             "<card/>tail",
             "<card/><card/>",
@@ -132,7 +142,17 @@ def awkward_rows() -> dict[str, list[tuple]]:
         "900",
         "\t ",
     ]
-    house_lines = ["900,a\\", '"900",""', "+0900, x ", "٩٠٠,a", "900 ,a", "#900,a", '"",""', "-9223372036854775809,a", "\t"]
+    house_lines = [
+        "900,a\\",
+        '"900",""',
+        "+0900, x ",
+        "٩٠٠,a",
+        "900 ,a",
+        "#900,a",
+        '"",""',
+        "-9223372036854775809,a",
+        "\t",
+    ]
     return {
         "friends": [
             *((900, name, name) for name in _NAMES),

@@ -145,7 +145,9 @@ class Catalogue:
         return rows
 
     def waves(self) -> list[tuple]:
-        needs = {job: {writer for dataset in read for writer in self.writers[dataset]} for job, read in self.reads.items()}
+        needs = {
+            job: {writer for dataset in read for writer in self.writers[dataset]} for job, read in self.reads.items()
+        }
         wave_of = {}
         for wave in range(len(needs)):
             ready = [job for job in needs if job not in wave_of and needs[job] <= wave_of.keys()]

@@ -31,7 +31,8 @@ def test_many_copies_of_a_row_are_made_by_many_tasks(spark, as_if_huge):
 
 
 def test_a_value_that_returns_starts_a_new_period(spark):
-    updates = frame(spark, [(1, 30, "a"), (1, 10, "a"), (1, 20, None), (1, 15, "a"), (1, None, "z")], "id int, at int, name string")
+    rows = [(1, 30, "a"), (1, 10, "a"), (1, 20, None), (1, 15, "a"), (1, None, "z")]
+    updates = frame(spark, rows, "id int, at int, name string")
     periods = validity_periods(updates, ["id"], "at", "name")
     assert periods.columns == ["id", "version", "name", "previous_name", "valid_from", "valid_to"]
     assert_same_rows(periods, [(1, 1, "a", None, 10, 20), (1, 2, None, "a", 20, 30), (1, 3, "a", None, 30, None)])

@@ -9,7 +9,16 @@ from jobloom.operators.dedupe import keep_ranked
 from tests.support import assert_same_rows, configured, frame, largest_task_share, plan_of, rows_of
 
 SCHEMA = "id bigint, money string, timestamp bigint"
-ROWS = [(1, "a", 17), (1, "b", 17), (1, "c", 16), (2, "d", 17), (2, "e", None), (None, "f", 3), (None, "f", 3), (3, "g", 1)]
+ROWS = [
+    (1, "a", 17),
+    (1, "b", 17),
+    (1, "c", 16),
+    (2, "d", 17),
+    (2, "e", None),
+    (None, "f", 3),
+    (None, "f", 3),
+    (3, "g", 1),
+]
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +31,8 @@ def skewed(spark):
     """Two thirds of the rows have one key, half of them as copies of one row; null is a hot key too."""
     pick = random.Random(5).choice
     values = [None, float("nan"), -0.0, 0.0, *map(float, range(-40, 40))]
-    rows = [(pick([7, 7, 7, None, 8, n]), pick([None, "x", "y"]), pick(values)) for n in range(600)] + [(7, "x", 3.0)] * 300
+    rows = [(pick([7, 7, 7, None, 8, n]), pick([None, "x", "y"]), pick(values)) for n in range(600)]
+    rows += [(7, "x", 3.0)] * 300
     random.Random(6).shuffle(rows)
     return frame(spark, rows, "key int, label string, value double")
 

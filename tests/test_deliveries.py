@@ -86,7 +86,8 @@ def test_a_wildcard_opens_only_the_folders_that_match(spark, tmp_path):
 
 def test_friends_and_houses_keep_large_ids_apart_and_numeric_cities_as_text(spark, tmp_path):
     large = 2**62
-    deliver(tmp_path / "friends/a.json", [json.dumps({"id": key, "lastname": "b", "firstname": ""}) for key in (large, 6)])
+    friends = [{"id": key, "lastname": "b", "firstname": ""} for key in (large, 6)]
+    deliver(tmp_path / "friends/a.json", map(json.dumps, friends))
     deliver(tmp_path / "houses/city=007/a.csv", ["id", str(large), str(large + 1)])
     folders = {name: tmp_path / name for name in ("friends", "houses", "output")}
     written = run_job(spark, stored_document("friends_and_houses"), parameters=folders)

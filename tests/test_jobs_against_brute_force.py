@@ -3,7 +3,7 @@
 import hashlib
 import re
 import zlib
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 from urllib.parse import parse_qsl, urlsplit
@@ -38,8 +38,8 @@ def assert_one_best_row_per_key(result, rows, key, rank):
 
 
 def test_latest_balance(spark, tables):
-    rows = table_rows(tables, "balances")
-    assert_one_best_row_per_key(versions.latest_balance(spark, tables), rows, lambda r: r[0], lambda r: null_least(r[2]))
+    rows, result = table_rows(tables, "balances"), versions.latest_balance(spark, tables)
+    assert_one_best_row_per_key(result, rows, lambda r: r[0], lambda r: null_least(r[2]))
 
 
 def test_earliest_balance(spark, tables):
@@ -181,13 +181,16 @@ def test_estimated_ids_over_all_days(spark, tables):
 
 
 def test_estimated_amount_quantiles(spark, tables):
-    readable = [r for r in table_rows(tables, "balances") if re.fullmatch(r"-?\$\d{1,3}(\.\d{3}){0,2}", r[1] or "", re.A)]
-    amounts = {kind: sorted(int(re.sub("[$.]", "", r[1])) for r in rows) for kind, rows in grouped(readable, kind_of).items()}
+    amounts = defaultdict(list)
+    for row in table_rows(tables, "balances"):
+        if re.fullmatch(r"-?\$\d{1,3}(\.\d{3}){0,2}", row[1] or "", re.ASCII):
+            insort(amounts[kind_of(row)], int(re.sub("[$.]", "", row[1])))
     result = rows_of(aggregates.estimated_amount_quantiles(spark, tables))
     assert_same_rows([row[:2] for row in result], [(kind, len(values)) for kind, values in amounts.items()])
     for kind, count, *estimates in result:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            first, last, slack = bisect_left(amounts[kind], estimate) + 1, bisect_right(amounts[kind], estimate), count / 1000 + 1
+            first, last = bisect_left(amounts[kind], estimate) + 1, bisect_right(amounts[kind], estimate)
+            slack = count / 1000 + 1
             assert first <= last and first - slack <= share * count <= last + slack
 
 

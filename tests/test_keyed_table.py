@@ -19,7 +19,8 @@ def table(spark, tmp_path) -> KeyedTable:
 
 def test_late_and_repeated_batches_do_no_harm(spark, tmp_path):
     output = {"format": "keyed", "path": tmp_path / "table", "keys": "id", "order": "version desc"}
-    newer, older = stored(tmp_path / "newer", [(1, 5), (None, 2)], SCHEMA), stored(tmp_path / "older", [(1, 4), (2, None), (None, 1)], SCHEMA)
+    newer = stored(tmp_path / "newer", [(1, 5), (None, 2)], SCHEMA)
+    older = stored(tmp_path / "older", [(1, 4), (2, None), (None, 1)], SCHEMA)
     for batch in (newer, older, older):
         run_job(spark, {"input": batch, "output": output})
     result = evaluate(spark, {"input": {"alias": "t", "format": "keyed", "path": output["path"]}})

@@ -93,4 +93,5 @@ def test_every_row_either_fits_or_is_set_aside_unchanged(spark):
     assert fitting.dtypes == [("key", "int"), ("place", "string")]
     assert_same_rows(fitting, [(1, "a"), (None, "")])
     assert breaking.columns == ["id", "city", "_fault"]
-    assert_same_rows(breaking, [(2**40, "b", "key is out of range for int"), (3, None, "place is null but declared not null")])
+    expected = [(2**40, "b", "key is out of range for int"), (3, None, "place is null but declared not null")]
+    assert_same_rows(breaking, expected)

@@ -35,7 +35,8 @@ def output_of(spark, document):
 
 def test_a_document_with_json_schemas_and_pyspark_style_expressions(spark, tmp_path):
     def schema(*fields):
-        return {"type": "struct", "fields": [{"name": n, "type": t, "nullable": b, "metadata": {}} for n, t, b in fields]}
+        declared = [{"name": name, "type": kind, "nullable": empty, "metadata": {}} for name, kind, empty in fields]
+        return {"type": "struct", "fields": declared}
 
     for city, key in (("Aa", 0), ("Aa", 2), ("Bbb", 1)):
         (tmp_path / f"houses/city={city}").mkdir(parents=True, exist_ok=True)
@@ -49,7 +50,10 @@ def test_a_document_with_json_schemas_and_pyspark_style_expressions(spark, tmp_p
             "options": {"basePath": "${root}/houses/", "header": True},
             "schema": schema(*given),
         },
-        "transformations": [{"col": "size", "value": "length(col('city'))"}, {"col": "more", "value": "col('size') + 1"}],
+        "transformations": [
+            {"col": "size", "value": "length(col('city'))"},
+            {"col": "more", "value": "col('size') + 1"},
+        ],
         "output": {
             "format": "json",
             "path": "${root}/out/",
@@ -185,7 +189,8 @@ def test_a_write_that_breaks_its_schema_leaves_no_rows(spark, copy, tmp_path):
 def test_a_quarantine_takes_the_rows_that_break_the_schema(spark, copy, tmp_path):
     copy["output"].update(schema="id bigint, city string not null", quarantine=tmp_path / "rejected")
     assert_same_rows(read(spark, run_job(spark, copy)), NEW[:2])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "rejected")), [(None, None, "city is null but declared not null")])
+    rejected = spark.read.parquet(str(tmp_path / "rejected"))
+    assert_same_rows(rejected, [(None, None, "city is null but declared not null")])
 
 
 def test_bucketed_tables_are_joined_without_a_shuffle(spark, copy, tmp_path, as_if_huge):

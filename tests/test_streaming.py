@@ -8,7 +8,9 @@ from jobloom.jobs.streams import daily_balance_totals
 from jobloom.streaming.daily import DailyTotals
 from tests.support import assert_same_rows, frame, stored
 
-HOUSES, BALANCES = "id bigint, city string", "id bigint, money string, timestamp bigint"
+FRIENDS = "id bigint, firstname string, lastname string"
+HOUSES = "id bigint, city string"
+BALANCES = "id bigint, money string, timestamp bigint"
 DAY = 86400
 
 
@@ -36,23 +38,25 @@ def test_each_house_is_written_or_quarantined_once_across_a_replay(spark, tmp_pa
 
 
 def test_arriving_houses_are_joined_to_stored_friends(spark, tmp_path):
-    stored(tmp_path / "friends", [(1, "a", "b"), (1, None, "c"), (None, "x", "y")], "id bigint, firstname string, lastname string")
+    stored(tmp_path / "friends", [(1, "a", "b"), (1, None, "c"), (None, "x", "y")], FRIENDS)
     stored(tmp_path / "arrivals", [(1, "Aa"), (2, "Bb"), (None, "Cc")], HOUSES)
-    assert_same_rows(catch_up(spark, tmp_path, "arriving_houses_with_friends"), [(1, "a", "b", "Aa"), (1, None, "c", "Aa")])
+    joined = catch_up(spark, tmp_path, "arriving_houses_with_friends")
+    assert_same_rows(joined, [(1, "a", "b", "Aa"), (1, None, "c", "Aa")])
 
 
 def test_an_older_balance_never_replaces_a_newer_one(spark, tmp_path):
     stored(tmp_path / "arrivals", [(1, "$5", 20), (2, "$1", None), (None, "$2", 3)], BALANCES)
     catch_up(spark, tmp_path, "arriving_balances_latest")
     stored(tmp_path / "arrivals", [(1, "$9", 10), (2, None, 1), (None, "$3", 3)], BALANCES)
-    assert_same_rows(catch_up(spark, tmp_path, "arriving_balances_latest"), [(1, "$5", 20), (2, None, 1), (None, "$3", 3)])
+    latest = catch_up(spark, tmp_path, "arriving_balances_latest")
+    assert_same_rows(latest, [(1, "$5", 20), (2, None, 1), (None, "$3", 3)])
 
 
 def test_arriving_lines_are_checked_like_stored_ones(spark, tmp_path):
     (tmp_path / "arrivals/day=7").mkdir(parents=True)
     (tmp_path / "arrivals/day=7/a.csv").write_text("1,Aa\nx,Bb\n")
-    source = {"alias": "h", "format": "csv", "path": tmp_path / "arrivals", "schema": HOUSES, "partitionSchema": "day int"}
-    document = {"input": {**source, "badLines": "bad"}, "output": {"path": tmp_path / "output"}}
+    source = {"alias": "h", "format": "csv", "path": tmp_path / "arrivals", "schema": HOUSES, "badLines": "bad"}
+    document = {"input": {**source, "partitionSchema": "day int"}, "output": {"path": tmp_path / "output"}}
     written = run_stream(spark, document, state=f"{tmp_path}/state")
     assert_same_rows(read(spark, written), [(1, "Aa", 7, None), (None, None, 7, "x,Bb")])
 
