@@ -7,7 +7,7 @@ a value only if it was written in the type asked for, and null otherwise.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.names import ColumnOrName, as_column
+from jobloom.names import ColumnOrName, as_column, computed_once
 
 _END_MARK = "end of the JSON text"
 
@@ -20,12 +20,12 @@ def parse_strict_json(text: ColumnOrName) -> Column:
     def only_value(items: Column) -> Column:
         return F.when((F.size(items) == 2) & (F.get(items, 1).try_cast("string") == _END_MARK), F.get(items, 0))
 
-    return F.transform(F.array(framed.try_cast("array<variant>")), only_value)[0]
+    return computed_once(framed.try_cast("array<variant>"), only_value)
 
 
 def json_string(value: ColumnOrName, path: str = "$") -> Column:
-    """A string, decoded."""
-    return _typed(value, path, "STRING")
+    """A string, decoded. Nothing else converts to binary, and asking for that is much faster than for the type."""
+    return F.try_variant_get(value, path, "binary").cast("string")
 
 
 def json_integer(value: ColumnOrName, path: str = "$") -> Column:

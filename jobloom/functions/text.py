@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from jobloom.names import ColumnOrName, as_column
+from jobloom.names import ColumnOrName, as_column, computed_once
 
 # Whole dollars below a billion, with dots between thousands: $12.480 or -$75.
 MONEY = r"-?[$][0-9]{1,3}([.][0-9]{3}){0,2}"
@@ -55,5 +55,4 @@ def parse_key_values(text: ColumnOrName) -> Column:
         return F.map_from_entries(F.transform(latest, lambda e: F.struct(e["key"], e["value"])))
 
     pieces = F.transform(F.split(text, ";"), lambda piece: F.split(piece, "=", 2))
-    # Passing the sorted list through a lambda computes it once, not once per element that looks at its neighbour.
-    return F.transform(F.array(F.sort_array(F.transform(pieces, entry))), latest_of_each_key)[0]
+    return computed_once(F.sort_array(F.transform(pieces, entry)), latest_of_each_key)

@@ -39,6 +39,27 @@ def contact_flags(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+DEPOSIT_TIERS_SQL = """
+select id,
+       case when deposit >= 1000 then 'gold' when deposit >= 100 then 'silver' when deposit > 0 then 'bronze'
+            else 'none' end as tier,
+       case when contains(tz_name, '/') then split_part(tz_name, '/', 1) end as area,
+       tier in ('gold', 'silver') and verified is not true as needs_verifying
+from profiles"""
+
+
+def deposit_tiers(spark: SparkSession, tables: str) -> DataFrame:
+    """Each person's tier and world area, and whether a large deposit is unverified. It is written in PySpark style."""
+    return _derive(
+        spark,
+        tables,
+        tier="""(when(col('deposit') >= 1000, 'gold').when(col('deposit') >= 100, 'silver')
+                 .when(col('deposit') > 0, 'bronze').otherwise('none'))""",
+        area="when(col('tz_name').contains('/'), substring_index('tz_name', '/', 1))",
+        needs_verifying="col('tier').isin('gold', 'silver') & ~col('verified').eqNullSafe(True)",
+    )
+
+
 TYPED_VALUES_SQL = """
 select id,
        case when regexp_full_match(trim(born, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}') and trim(born, ' ') not like '0000%'

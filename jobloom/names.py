@@ -2,7 +2,7 @@
 
 import operator
 from collections import Counter
-from collections.abc import Iterable, Sequence, Sized
+from collections.abc import Callable, Iterable, Sequence, Sized
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,6 +69,11 @@ def same_values(first: Iterable[ColumnOrName], second: Iterable[ColumnOrName]) -
     return all_of(as_column(a).eqNullSafe(as_column(b)) for a, b in zip(first, second, strict=True))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly ``value`` computed once per row, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 

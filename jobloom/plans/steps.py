@@ -172,14 +172,20 @@ def _dedupe(step: Section, _: Scope) -> Step:
     if ranking not in RANKINGS:
         raise step.fault(f"unknown ranking {ranking!r}; use one of {list(RANKINGS)}")
     number_type = step.optional("numberType", str, default="int")
-    return lambda df, _: keep_ranked(df, keys, order, ranking, debug, number_type)
+    return lambda df, _: keep_ranked(_whole(df, step), keys, order, ranking, debug, number_type)
 
 
 def _running(step: Section, _: Scope) -> Step:
     """``{"running": {name: figure}, "by": keys, "time": name}``"""
     keys, time = step.texts("by"), step.required("time", str)
     wanted = {name: _running_figure(figure) for name, figure in step.required("running", dict).items()}
-    return lambda df, _: running.with_running(df, keys, time, wanted)
+    return lambda df, _: running.with_running(_whole(df, step), keys, time, wanted)
+
+
+def _whole(df: DataFrame, step: Section) -> DataFrame:
+    if df.isStreaming:
+        raise step.fault("this step needs all rows at once, so it cannot run on a stream")
+    return df
 
 
 def _running_figure(declared: object) -> running.Running:

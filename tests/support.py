@@ -136,6 +136,12 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_files(spark: SparkSession) -> list[Path]:
+    """The files in which this session, and no other, keeps its shuffled rows."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return [file for folder in folders for file in Path(folder).rglob("shuffle_*")]
+
+
 def _exact_then_floats(row: tuple) -> tuple:
     floats = [value for value in row if isinstance(value, float)]
     return repr([0.0 if isinstance(value, float) else value for value in row]), floats

@@ -34,6 +34,7 @@ ROW_BY_ROW = [
     (joins.friend_band_grid, joins.FRIEND_BAND_GRID_SQL),
     (joins.balances_in_bands, joins.BALANCES_IN_BANDS_SQL),
     (profiles.contact_flags, profiles.CONTACT_FLAGS_SQL),
+    (profiles.deposit_tiers, profiles.DEPOSIT_TIERS_SQL),
     (profiles.typed_values, profiles.TYPED_VALUES_SQL),
     (profiles.distances_and_deposits, profiles.DISTANCES_AND_DEPOSITS_SQL),
     (profiles.decoded_flags, profiles.DECODED_FLAGS_SQL),

@@ -1,8 +1,9 @@
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
-from jobloom import read, run_stream
+from jobloom import DocumentError, read, run_stream
 from jobloom.jobs.common import stored_document
 from jobloom.jobs.streams import daily_balance_totals
 from jobloom.streaming.daily import DailyTotals
@@ -61,6 +62,14 @@ def test_arriving_lines_are_checked_like_stored_ones(spark, tmp_path):
     assert_same_rows(read(spark, written), [(1, "Aa", 7, None), (None, None, 7, "x,Bb")])
 
 
+@pytest.mark.parametrize("step", [{"dedupe": "id"}, {"running": {"seen": "count"}, "time": "id"}])
+def test_a_step_that_needs_all_rows_is_refused_on_a_stream(spark, tmp_path, step):
+    source = stored(tmp_path / "arrivals", [], HOUSES)
+    document = {"input": source, "transformations": [step], "output": {"path": tmp_path / "output"}}
+    with pytest.raises(DocumentError, match="step 1: this step needs all rows"):
+        run_stream(spark, document, state=f"{tmp_path}/state")
+
+
 def test_daily_totals_count_late_records_and_ignore_redelivered_ones(spark, tmp_path):
     stored(tmp_path / "arrivals", [(1, "$5", DAY), (None, None, 400 * DAY), (1, "$9", 0), (1, "$9", None)], BALANCES)
     daily_balance_totals(spark, f"{tmp_path}/arrivals", f"{tmp_path}/totals")
