@@ -4,8 +4,6 @@ Readers are never paired with writers, which would be quadratic for a popular da
 and a job contributes one edge from each dataset that it reads to the one that it writes.
 """
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,9 @@ from jobloom.storage import materialize
 
 JOB = ["spec_file", "job_index"]
 
+# Each pass of a search shuffles all that was found before, so it takes several hops at once.
+HOPS_PER_PASS = 4
+
 
 class JobGraph:
     """The documents are parsed once, however many questions are asked."""
@@ -24,6 +25,8 @@ class JobGraph:
         self._jobs = materialize(jobs_with_datasets(catalogue), "jobs")
         self._reads = self._jobs.select(*JOB, F.explode("reads").alias("dataset"))
         self._writes = self._jobs.select(*JOB, F.col("writes").alias("dataset")).dropna(subset="dataset")
+        # An edge leads nowhere if the reading job writes nothing.
+        self._edges = self._jobs.select(F.explode("reads").alias("dataset"), F.col("writes").alias("leads_to"))
 
     def lineage(self) -> DataFrame:
         """Each job with each ``dataset`` that it reads or writes, as ``role``, and how many ``writers`` that has."""
@@ -51,11 +54,15 @@ class JobGraph:
 
         The wave is null for a job on a cycle or downstream of one.
         """
-        # Level k has the datasets at the end of a chain of k jobs, so each level is a part of the one before. Once a
-        # level loses nothing, its datasets have chains of any length behind them, which takes a cycle.
-        walk = Walk(self._writes.select("dataset"), self._downstream)
+
+        def fed_by_each_other(edges: DataFrame) -> DataFrame:
+            return join_using(edges, edges.select(F.col("leads_to").alias("dataset")), ["dataset"], "semi")
+
+        # Level k has the edges whose dataset stands at the end of a chain of k jobs, so it is a part of the level
+        # before. Once a level loses nothing, its edges have chains of any length behind them, which takes a cycle.
+        walk = Walk(join_using(self._edges, self._writes, ["dataset"], "semi"), fed_by_each_other)
         walk.advance()
-        while 0 < walk.sizes[-1] < walk.sizes[-2]:
+        while walk.sizes[-1] not in (0, *walk.sizes[:-1]):
             walk.advance()
 
         depths = walk.rows().groupBy("dataset").agg(F.max("level").alias("depth"))
@@ -66,24 +73,22 @@ class JobGraph:
 
     def source_impact(self) -> DataFrame:
         """Each ``source``, a dataset that no job writes, with each job that it reaches and the least ``hops`` to it."""
+        edges = Lookup(materialize(self._edges.dropna(), "edges"), ["dataset"])
+
+        def downstream(reached: DataFrame) -> DataFrame:
+            # A level is both stored and joined again. With the filter that the join would add by itself, both plans
+            # are the same, and Spark computes the level once.
+            made = edges.join(reached).select("source", F.col("leads_to").alias("dataset"))
+            return made.where(F.isnotnull("dataset")).distinct()
+
         # A breadth-first search from all sources at once. Level k has the datasets that are first read at k hops.
         sources = self.dataset_usage().where(F.col("writers") == 0)
-        walk = Walk(sources.select(F.col("dataset").alias("source"), "dataset"), self._downstream, once_only=True)
-        walk.advance()
-        while walk.sizes[-1]:
-            walk.advance()
+        walk = Walk(sources.select(F.col("dataset").alias("source"), "dataset"), downstream, once_only=True)
+        while 0 not in walk.sizes:
+            walk.advance(HOPS_PER_PASS)
 
         reached = join_using(walk.rows(), self._reads, ["dataset"])
         return reached.groupBy("source", *JOB).agg(F.min("level").alias("hops"))
 
     def _links(self) -> DataFrame:
         return self._reads.withColumn("role", F.lit("reads")).union(self._writes.withColumn("role", F.lit("writes")))
-
-    def _downstream(self, rows: DataFrame) -> DataFrame:
-        """Move each row from its ``dataset`` to every dataset that is made from that."""
-        return self._edges.join(rows).drop("dataset").withColumnRenamed("leads_to", "dataset")
-
-    @cached_property
-    def _edges(self) -> Lookup:
-        edges = self._jobs.select(F.explode("reads").alias("dataset"), F.col("writes").alias("leads_to"))
-        return Lookup(edges.dropna(subset="leads_to"), ["dataset"])

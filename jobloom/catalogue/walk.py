@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from jobloom.storage import read_folders, scratch_folder
 
-# Each pass has a fixed cost and may have to shuffle all that was found before, so it takes several levels at once.
-LEVELS_PER_PASS = 4
 # At this many folders the stored passes are merged, so that a deep walk does not list more and more of them.
 MAX_FOLDERS = 24
 
@@ -22,23 +20,25 @@ class Walk:
     """
 
     def __init__(self, start: DataFrame, step: Callable[[DataFrame], DataFrame], once_only: bool = False):
-        self._spark, self._columns = start.sparkSession, start.columns
+        self.sizes: list[int] = []
+        self._spark = start.sparkSession
         self._schema = start.withColumn("level", F.lit(0)).schema
-        self._step, self._once_only = step, once_only
-        self._root, self._folders = scratch_folder(self._spark, "walk"), []
         self._next_rows = start
-        self.sizes: list[int] = []
-
-    def advance(self) -> None:
-        """Store the next levels, and add their numbers of rows to ``sizes``."""
-        levels = range(len(self.sizes) + 1, len(self.sizes) + 1 + LEVELS_PER_PASS)
-        reached = [self._next_rows.distinct()]
-        while len(reached) < len(levels):
-            reached.append(self._step(reached[-1]).distinct())
+        self._step = step
+        self._once_only = once_only
+        self._root = scratch_folder(self._spark, "walk")
+        self._folders: list[str] = []
+
+    def advance(self, count: int = 1) -> None:
+        """Store the next ``count`` levels in one pass, and add their numbers of rows to ``sizes``."""
+        levels = range(len(self.sizes) + 1, len(self.sizes) + 1 + count)
+        reached = [self._next_rows]
+        while len(reached) < count:
+            reached.append(self._step(reached[-1]))
         found = reduce(DataFrame.union, [rows.withColumn("level", F.lit(n)) for n, rows in zip(levels, reached)])
         if self._once_only:
-            first_visits = found.union(self.rows()).groupBy(*self._columns).agg(F.min("level").alias("level"))
-            found = first_visits.where(F.col("level") >= levels[0])
+            visits = found.union(self.rows()).groupBy(*self._next_rows.columns)
+            found = visits.agg(F.min("level").alias("level")).where(F.col("level") >= levels[0])
         stored = self._store(found, levels)
         self._next_rows = self._step(stored.where(F.col("level") == levels[-1]).drop("level"))
 
@@ -52,7 +52,8 @@ class Walk:
             merged = f"{self._root}/before-{levels[0]}"
             self.rows().write.parquet(merged)
             self._folders = [merged]
-        folder, counted = f"{self._root}/from-{levels[0]}", Observation()
+        folder = f"{self._root}/from-{levels[0]}"
+        counted = Observation()
         sizes = F.array(*[F.count_if(F.col("level") == level) for level in levels])
         rows.observe(counted, sizes.alias("sizes")).write.parquet(folder)
         self._folders.append(folder)

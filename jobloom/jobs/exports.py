@@ -25,7 +25,7 @@ def balances_as_json_and_orc(spark: SparkSession, tables: str, output: str | Non
     """Convert the nested balances to compressed JSON lines, and those to ORC, without losing anything."""
     folder = output or scratch_folder(spark, "export")
     as_json = {"path": f"{folder}/json", "format": "json", "options": _FAST_GZIP}
-    as_orc = {"path": f"{folder}/orc", "format": "orc"}
+    as_orc = {"path": f"{folder}/orc", "format": "orc", "options": {"orc.dictionary.implementation": "hash"}}
     document = [
         job(table(tables, "balances"), output={**as_json, "mode": "overwrite"}),
         job({**as_json, "alias": "lines", "schema": SCHEMAS["balances"]}, output={**as_orc, "mode": "overwrite"}),

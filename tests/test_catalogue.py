@@ -2,9 +2,8 @@ import json
 from pathlib import Path
 
 from jobloom.catalogue.documents import read_catalogue
-from jobloom.catalogue.graph import JobGraph
+from jobloom.catalogue.graph import HOPS_PER_PASS, JobGraph
 from jobloom.catalogue.validation import ALL_STEPS, validate_documents
-from jobloom.catalogue.walk import LEVELS_PER_PASS
 from jobloom.jobs.common import stored_document
 from jobloom.plans.steps import STEP_KINDS
 from tests import brute_force
@@ -45,7 +44,7 @@ def test_a_catalogue_without_dependencies(spark):
 
 def test_a_chain_that_is_deeper_than_a_walk_keeps_folders(spark, monkeypatch):
     monkeypatch.setattr("jobloom.catalogue.walk.MAX_FOLDERS", 3)
-    chain = [(f"d{n}", f"d{n + 1}") for n in range(5 * LEVELS_PER_PASS)]
+    chain = [(f"d{n}", f"d{n + 1}") for n in range(4 * HOPS_PER_PASS)]
     documents = documents_linking([*chain, ("d0", "d3"), ("d9", "loop"), ("loop", "back"), ("back", "loop")])
     graph, expected = JobGraph(frame(spark, documents, SCHEMA)), brute_force.Catalogue(documents)
     assert_same_rows(graph.run_order(), expected.waves())
