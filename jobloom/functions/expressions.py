@@ -138,7 +138,8 @@ class _ColumnBuilder(ast.NodeVisitor):
         path = [node.attr]
         root = node.value
         while isinstance(root, ast.Attribute):
-            path, root = [root.attr, *path], root.value
+            path = [root.attr, *path]
+            root = root.value
         if isinstance(root, ast.Name) and root.id not in self._lambda_arguments:
             return F.col(".".join(map(quoted, [root.id, *path])))
         return self._column(node.value).getField(node.attr)

@@ -70,7 +70,8 @@ def vetted_contacts(spark: SparkSession, tables: str, output: str | None = None)
     The result accounts for every profile: ``fault`` is null for a delivered row and the reason for a rejected one.
     """
     folder = output or scratch_folder(spark, "contacts")
-    schema, rejected = "id int not null, email string not null, flags smallint", f"{folder}/rejected"
+    schema = "id int not null, email string not null, flags smallint"
+    rejected = f"{folder}/rejected"
     document = job(
         table(tables, "profiles"),
         select("id", "email", "flags"),
@@ -118,7 +119,8 @@ def try_house_schemas(spark: SparkSession, tables: str, output: str | None = Non
     parent = output or scratch_folder(spark, "trials")
 
     def attempt(name: str, proposal: Proposal) -> DataFrame:
-        folder, accepted = f"{parent}/{name}", True
+        folder = f"{parent}/{name}"
+        accepted = True
         target = {"path": folder, "schema": proposal.schema}
         try:
             run_job(spark, job(table(tables, "houses"), {"filter": proposal.rows}, output=target))

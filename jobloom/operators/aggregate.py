@@ -82,7 +82,9 @@ def _exact_quantiles(
 
     def quantile(fraction: float) -> Column:
         place = (F.col("size") - 1) * fraction
-        below, above, share = value_at(F.floor(place)), value_at(F.ceil(place)), F.max(place - F.floor(place))
+        below = value_at(F.floor(place))
+        above = value_at(F.ceil(place))
+        share = F.max(place - F.floor(place))
         return F.when(below == above, below).otherwise((1 - share) * below + share * above)
 
     return cumulative.groupBy(*key_names).agg(*map(quantile, fractions.values())).toDF(*keys, *fractions)

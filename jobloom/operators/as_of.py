@@ -23,7 +23,8 @@ def join_as_of(records: DataFrame, versions: DataFrame, keys: Sequence[str], tim
     if repeats := repeated_names(records.sparkSession, [*records.columns, *added]):
         raise ValueError(f"both the records and the versions have the columns {', '.join(repeats)}")
 
-    version, in_force = unused_name("version", records), unused_name("in_force", records)
+    version = unused_name("version", records)
+    in_force = unused_name("in_force", records)
     starts = versions.dropna(subset=[quoted(name) for name in (*keys, since)]).select(
         *map(exact_column, keys),
         exact_column(since).alias(time),

@@ -36,7 +36,8 @@ def new_rows(batch: DataFrame, known: DataFrame) -> DataFrame:
     ``subtract`` would shuffle all known rows and send all copies of a row to one task. Here a small batch first picks
     its own rows out of the known ones where they lie, and copies are merged before the shuffle.
     """
-    columns, is_known = [exact_column(name) for name in batch.columns], unused_name("is_known", batch)
+    columns = [exact_column(name) for name in batch.columns]
+    is_known = unused_name("is_known", batch)
     if spark_will_broadcast(batch):
         wanted = batch.toDF(*numbered(unused_name("wanted", batch), columns))
         known = known.join(wanted, same_values(columns, wanted.columns), "semi")
@@ -46,8 +47,10 @@ def new_rows(batch: DataFrame, known: DataFrame) -> DataFrame:
 
 def repeat_rows(df: DataFrame, times: ColumnOrName) -> DataFrame:
     """Each row ``times`` times: the inverse of counting equal rows. Many copies of a row are made by many tasks."""
-    times, size = as_column(times).cast("long"), F.lit(settings.slice_rows(df.sparkSession)).cast("long")
-    start, copy = unused_name("start", df), unused_name("copy", df)
+    times = as_column(times).cast("long")
+    size = F.lit(settings.slice_rows(df.sparkSession)).cast("long")
+    start = unused_name("start", df)
+    copy = unused_name("copy", df)
     portions = df.where(times > 0).withColumn(start, F.explode(F.sequence(F.lit(0).cast("long"), times - 1, size)))
     # The count of partitions is explicit, as adaptive execution would judge the portions by their size before copying.
     spread = portions.repartition(settings.shuffle_partitions(df.sparkSession))

@@ -13,8 +13,10 @@ from jobloom.skew.ordered_groups import OrderedGroups
 RANKINGS = ("row_number", "rank", "dense_rank", "cume_dist", "percent_rank")
 
 # The columns that debug mode adds, and the two values of the second.
-POSITION, VERDICT = "_rn", "keep_record"
-KEEP, DROP = "keep", "drop"
+POSITION = "_rn"
+VERDICT = "keep_record"
+KEEP = "keep"
+DROP = "drop"
 
 _RANKING_NAMES = {getattr(F, name): name for name in RANKINGS}
 _DESCENDING_AND_NULLS_FIRST = {
@@ -111,7 +113,9 @@ def _with_rankings(
     df: DataFrame, keys: list[ColumnOrName], order: list[SortKey], ranking: str, number_type: str
 ) -> DataFrame:
     """Debug mode. No row can be dropped before the shuffle here, so hot keys are ranked slice by slice."""
-    place, size, one = unused_name("place", df), unused_name("size", df), F.lit(1)
+    place = unused_name("place", df)
+    size = unused_name("size", df)
+    one = F.lit(1)
     if ranking == "cume_dist":
         wanted = {place: figures.running_sum(one), size: figures.group_sum(one)}
         position = F.col(place) / F.col(size)
@@ -124,7 +128,8 @@ def _with_rankings(
             "rank": figures.rank(),
             "dense_rank": figures.dense_rank([key.value for key in order]),
         }
-        wanted, position = {place: numbering[ranking]}, F.col(place).cast(number_type)
+        wanted = {place: numbering[ranking]}
+        position = F.col(place).cast(number_type)
     ranked = OrderedGroups.of(df, keys, order).with_figures(wanted).to_frame()
     return _with_verdict(ranked, position).drop(*wanted)
 

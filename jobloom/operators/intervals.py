@@ -14,7 +14,8 @@ from jobloom.operators.joins import KEEP_UNMATCHED_RIGHT, join, join_type, join_
 
 FEW_INTERVALS = 256
 
-_LEAST, _GREATEST = -(2**63), 2**63 - 1
+_LEAST = -(2**63)
+_GREATEST = 2**63 - 1
 # Two bins of 2^63 hold all 64-bit numbers.
 _MOST_BITS = 63
 
@@ -27,7 +28,9 @@ def join_intervals(
     Intervals may overlap, be empty or leave gaps. Bins need whole numbers and a join that drops unmatched intervals;
     anything else is an ordinary join on the condition.
     """
-    value, low, high = F.col(value), F.col(low), F.col(high)
+    value = F.col(value)
+    low = F.col(low)
+    high = F.col(high)
     fields = [*rows.select(value).schema, *intervals.select(low, high).schema]
     can_bin = all(isinstance(field.dataType, IntegralType) for field in fields)
     if can_bin and join_type(how) not in KEEP_UNMATCHED_RIGHT and not rows.isStreaming:

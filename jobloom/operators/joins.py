@@ -79,7 +79,8 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, names: Sequence[str]):
-        self._names, self._side = list(names), JoinSide(table, [exact_column(name) for name in names], splittable=True)
+        self._names = list(names)
+        self._side = JoinSide(table, [exact_column(name) for name in names], splittable=True)
         self._salt = None if spark_will_broadcast(table) else Salt.find(self._other_side(table), self._side)
 
     def join(self, rows: DataFrame) -> DataFrame:
@@ -110,7 +111,8 @@ class JoinChain:
         self, right: DataFrame, how: str, *, keys: KeyPairs = (), condition: Column | None = None, salt: bool = True
     ) -> JoinChain:
         """See the function ``join``."""
-        how, further = join_type(how), [] if condition is None else [condition]
+        how = join_type(how)
+        further = [] if condition is None else [condition]
         if not keys:
             return JoinChain(_join_on_condition(self.to_frame(), right, all_of(further), how))
         salt = salt and self._will_shuffle(right, how)
@@ -124,7 +126,8 @@ class JoinChain:
 
     def join_using(self, right: DataFrame, names: Sequence[str], how: str, *, salt: bool = True) -> JoinChain:
         """See the function ``join_using``."""
-        how, keys = join_type(how), [quoted(name) for name in names]
+        how = join_type(how)
+        keys = [quoted(name) for name in names]
         if not (salt and self._will_shuffle(right, how)):
             return self._plain(right, list(names), how)
         if how in ONLY_FILTER_LEFT:
@@ -191,7 +194,8 @@ def _join_by_partitions(left: DataFrame, right: DataFrame, on: Column, how: str)
     """Match partition against partition, then find the unmatched rows by equi-joins on stored row numbers."""
     if how == "inner":
         return left.join(right.hint("shuffle_replicate_nl"), on)
-    left_row, right_row = unused_name("left_row", left, right), unused_name("right_row", left, right)
+    left_row = unused_name("left_row", left, right)
+    right_row = unused_name("right_row", left, right)
     left = checkpoint(left.withColumn(left_row, F.monotonically_increasing_id()))
     right = checkpoint(right.withColumn(right_row, F.monotonically_increasing_id()))
     matches = _join_by_partitions(left, right, on, "inner").select(left_row, right_row)

@@ -63,7 +63,8 @@ def with_running(
     """
     time = as_column(time)
     spans = sorted({figure.within for figure in wanted.values() if isinstance(figure, Count) and figure.within})
-    age, moment = unused_name("age", df), unused_name("moment", df)
+    age = unused_name("age", df)
+    moment = unused_name("moment", df)
     events = (
         df.where(time.isNotNull())
         .withColumn(age, F.explode(F.lit([0, *spans])))

@@ -45,7 +45,8 @@ def run_jobs(
     ``state`` is a folder that stands for this one run of the list: pass it again to resume, or a new one to run anew.
     ``steps`` gives the caller's own steps by job name.
     """
-    jobs, steps = load_jobs(spark, document, parameters, functions), steps or {}
+    jobs = load_jobs(spark, document, parameters, functions)
+    steps = steps or {}
     if unknown := set(steps) - {job.name for job in jobs}:
         raise DocumentError(f"steps were given for jobs that the document lacks: {sorted(unknown)}")
 
@@ -69,7 +70,8 @@ class _Progress:
     """The records of one job in the state folder."""
 
     def __init__(self, folder: Location, job: JobSpec):
-        self._folder, self._job = folder, job
+        self._folder = folder
+        self._job = job
 
     def is_done(self) -> bool:
         return self._recall("done") is not None

@@ -71,8 +71,10 @@ class Section:
     """
 
     def __init__(self, content: Any, place: str):
-        self.content, self.place = content, place
-        self._known_keys, self._parts = {"description"}, []
+        self.content = content
+        self.place = place
+        self._known_keys = {"description"}
+        self._parts = []
         if not isinstance(content, dict):
             raise self.fault(f"expected an object, not {content!r}")
 

@@ -16,7 +16,8 @@ def same_place(spark: SparkSession, first: str, second: str) -> bool:
 
 def overlaps(spark: SparkSession, pattern: str, folder: str) -> bool:
     """Whether ``folder`` is, holds or lies in something that ``pattern`` can match. No files are listed."""
-    glob, names = hadoop_class(spark, "GlobPattern"), str(Location(spark, folder)).rstrip("/").split("/")
+    glob = hadoop_class(spark, "GlobPattern")
+    names = str(Location(spark, folder)).rstrip("/").split("/")
     for alternative in hadoop_class(spark, "GlobExpander").expand(str(Location(spark, pattern))).toArray():
         levels = zip(alternative.rstrip("/").split("/"), names)
         if all(level == name or glob(level).matches(name) for level, name in levels):

@@ -96,7 +96,8 @@ def _job(spark: SparkSession, job: Section, functions: Functions | None, needs_o
         output = job.part(job.required("output", dict), "output")
         sink = _sink(output)
         _check_places(spark, output, sink, inputs)
-    name, steps = job.optional("name", str, default=job.place), _steps(job, aliases, functions)
+    name = job.optional("name", str, default=job.place)
+    steps = _steps(job, aliases, functions)
     job.warn_of_unused_keys()
     fingerprint = hashlib.sha256(json.dumps(job.content, default=str).encode()).hexdigest()
     return JobSpec(name, tuple(inputs), steps, sink, fingerprint)
@@ -107,7 +108,8 @@ def _inputs(job: Section, functions: Functions | None) -> list[InputSpec]:
     inputs: list[InputSpec] = []
     for number, content in enumerate(as_list(job.required("input", dict, list, str)), 1):
         section = job.part(_spelled_out(content), f"input {number}")
-        source, steps = _source(section), _steps(section, [earlier.alias for earlier in inputs], functions)
+        source = _source(section)
+        steps = _steps(section, [earlier.alias for earlier in inputs], functions)
         inputs.append(InputSpec(section.required("alias", str), source, steps))
     if not inputs:
         raise job.missing("input")
@@ -122,7 +124,8 @@ def _spelled_out(content: Any) -> Any:
 
 
 def _steps(owner: Section, aliases: Collection[str], functions: Functions | None) -> tuple[Step, ...]:
-    contents, scope = owner.optional("transformations", list, default=[]), Scope(aliases, functions)
+    contents = owner.optional("transformations", list, default=[])
+    scope = Scope(aliases, functions)
     return tuple(build_step(owner.part(content, f"step {number}"), scope) for number, content in enumerate(contents, 1))
 
 

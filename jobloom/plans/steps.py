@@ -72,7 +72,8 @@ def apply_steps(rows: DataFrame, steps: Sequence[Step], inputs: Inputs) -> DataF
 
 def _column(step: Section, scope: Scope) -> Step:
     """``{"col": name, "value": expression}``; a generator of several columns takes a list of names."""
-    names, value = step.texts("col", required=True), scope.expression(step.required("value", str))
+    names = step.texts("col", required=True)
+    value = scope.expression(step.required("value", str))
     if len(names) == 1:
         return lambda df, _: df.withColumn(names[0], value)
 
@@ -88,7 +89,8 @@ def _join(step: Section, scope: Scope) -> Step:
 
     ``"on": {"value": name, "low": name, "high": name}`` joins with the intervals that hold a value.
     """
-    how, other = join_type(step.required("join", str)), scope.known_input(step.required("other", str))
+    how = join_type(step.required("join", str))
+    other = scope.known_input(step.required("other", str))
     if isinstance(step.content.get("on"), dict):
         on = step.part(step.required("on", dict), "on")
         names = {role: on.required(role, str) for role in ("value", "low", "high")}
@@ -167,8 +169,10 @@ def _flatten(step: Section, _: Scope) -> Step:
 
 def _dedupe(step: Section, _: Scope) -> Step:
     """``{"dedupe": keys, "order": ["timestamp desc", ...], "ranking": "row_number", "debug": false}``"""
-    keys, order = step.texts("dedupe"), step.texts("order")
-    ranking, debug = step.optional("ranking", str, default="row_number"), step.optional("debug", bool, default=False)
+    keys = step.texts("dedupe")
+    order = step.texts("order")
+    ranking = step.optional("ranking", str, default="row_number")
+    debug = step.optional("debug", bool, default=False)
     if ranking not in RANKINGS:
         raise step.fault(f"unknown ranking {ranking!r}; use one of {list(RANKINGS)}")
     number_type = step.optional("numberType", str, default="int")
@@ -177,7 +181,8 @@ def _dedupe(step: Section, _: Scope) -> Step:
 
 def _running(step: Section, _: Scope) -> Step:
     """``{"running": {name: figure}, "by": keys, "time": name}``"""
-    keys, time = step.texts("by"), step.required("time", str)
+    keys = step.texts("by")
+    time = step.required("time", str)
     wanted = {name: _running_figure(figure) for name, figure in step.required("running", dict).items()}
     return lambda df, _: running.with_running(_whole(df, step), keys, time, wanted)
 

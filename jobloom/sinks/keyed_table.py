@@ -55,7 +55,8 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]):
         self._spark = spark
         self._folder = Location(spark, path)
-        self._keys, self._order = list(keys), list(order)
+        self._keys = list(keys)
+        self._order = list(order)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KeyedTable:
@@ -79,7 +80,8 @@ class KeyedTable:
         stored = self._rows(commit, [commit.base, *commit.pending])
         self._check_fits(commit, stored, batch)
         if is_small(stored):
-            base, pending = self._store(self._winners(stored.unionByName(batch))), []
+            base = self._store(self._winners(stored.unionByName(batch)))
+            pending = []
         else:
             base, pending = self._compacted(commit, self._pending_with(commit, batch))
         self._commit(commit.number + 1, stored.schema, base, pending)
@@ -99,7 +101,8 @@ class KeyedTable:
 
     def _compacted(self, commit: _Commit, pending: list[str]) -> tuple[str, list[str]]:
         """The base and pending folders to commit. The batches are stored by now, so their true size is known."""
-        base, changes = self._rows(commit, [commit.base]), self._rows(commit, pending)
+        base = self._rows(commit, [commit.base])
+        changes = self._rows(commit, pending)
         if estimated_bytes(changes) >= PENDING_SHARE * estimated_bytes(base):
             return self._store(self._winners(base.unionByName(changes))), []
         return commit.base, pending

@@ -123,7 +123,8 @@ def _rules(value: Column, source: T.DataType, target: T.DataType, nullable: bool
         case T.ArrayType(), T.ArrayType():
             yield from _element_rules(value, source.elementType, target.elementType, target.containsNull, f"{path}[]")
         case T.MapType(), T.MapType():
-            keys, values = F.map_keys(value), F.map_values(value)
+            keys = F.map_keys(value)
+            values = F.map_values(value)
             yield from _element_rules(keys, source.keyType, target.keyType, True, f"a key of {path}")
             yield from _element_rules(values, source.valueType, target.valueType, target.valueContainsNull, f"{path}[]")
         case _ if source != target:

@@ -34,16 +34,21 @@ class Cuts:
 
     def __init__(self, table: DataFrame, stem: str, longest: int, has_lanes: bool):
         """``table`` has one row, which lists the ``hot_keys``, each with its ``cuts``; none has over ``longest``."""
-        self._table, self._longest = table, longest
-        self.stem, self.has_lanes = stem, has_lanes
-        self.group, self.slice, self.lane = f"{stem}_group", f"{stem}_slice", f"{stem}_lane"
+        self._table = table
+        self._longest = longest
+        self.stem = stem
+        self.has_lanes = has_lanes
+        self.group = f"{stem}_group"
+        self.slice = f"{stem}_slice"
+        self.lane = f"{stem}_lane"
 
     @classmethod
     def find(cls, df: DataFrame, keys: list[Column], order: list[SortKey], first_only: bool = False) -> Cuts | None:
         """Find all cuts, or each key's first, in one pass over the key and order columns; none if no key is hot."""
         spark = df.sparkSession
         per_slice, _ = settings.slice_sampling(spark)
-        key_names, value_names = numbered("key", keys), numbered("value", order)
+        key_names = numbered("key", keys)
+        value_names = numbered("value", order)
         sample = _bounded_sample(df.select(*keys, *[key.value for key in order]).toDF(*key_names, *value_names))
         if sample.size < per_slice:
             return None

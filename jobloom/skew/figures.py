@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from jobloom.names import ColumnOrName, as_column
 
-_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
+_START = Window.unboundedPreceding
+_END = Window.unboundedFollowing
 
 
 class OtherSlices:
     """Windows over the summaries of a key's slices, as seen from one of them."""
 
     def __init__(self, group_name: str, slice_name: str, *lane_name: str):
-        self._slice, self._lane = slice_name, lane_name
+        self._slice = slice_name
+        self._lane = lane_name
         self.all = Window.partitionBy(group_name)
 
     @property

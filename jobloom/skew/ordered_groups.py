@@ -55,7 +55,8 @@ class OrderedGroups:
 
     @classmethod
     def _cut(cls, df: DataFrame, keys: Sequence[ColumnOrName], order: Order, first_only: bool) -> OrderedGroups:
-        keys, order = [as_column(key) for key in keys], sort_keys(order)
+        keys = [as_column(key) for key in keys]
+        order = sort_keys(order)
         if is_small(df):
             return cls(df, keys, order, None)
         rows = df if is_repeatable(df) else checkpoint(df)
@@ -86,7 +87,8 @@ class OrderedGroups:
 
     def _with_carries(self, wanted: Mapping[str, Figure]) -> DataFrame:
         """The rows with one column per figure, holding what it needs from the other slices of a hot key."""
-        cuts, rows = self._cuts, self._rows
+        cuts = self._cuts
+        rows = self._rows
         per_lane = {name: figure for name, figure in wanted.items() if figure.counts_lanes and cuts.has_lanes}
         per_slice = {name: figure for name, figure in wanted.items() if name not in per_lane}
         if per_lane:

@@ -46,13 +46,15 @@ def with_like_keys(left: JoinSide, right: JoinSide) -> tuple[JoinSide, JoinSide]
 
     Lanes are looked up by value, so keys that the join takes for equal, such as 7 and "007", must be equal here too.
     """
-    left_keys, right_keys = list(left.keys), list(right.keys)
+    left_keys = list(left.keys)
+    right_keys = list(right.keys)
     for number, types in enumerate(zip(left.key_types, right.key_types)):
         if types[0] == types[1]:
             continue
         if not all(isinstance(key_type, IntegralType) or key_type == StringType() for key_type in types):
             return None
-        left_keys[number], right_keys[number] = left_keys[number].cast("long"), right_keys[number].cast("long")
+        left_keys[number] = left_keys[number].cast("long")
+        right_keys[number] = right_keys[number].cast("long")
     return replace(left, keys=left_keys), replace(right, keys=right_keys)
 
 
@@ -64,15 +66,21 @@ class Salt:
     """
 
     def __init__(self, hot_keys: DataFrame, stem: str, split_sides: set[str]):
-        self._hot_keys, self._stem, self._split_sides = hot_keys, stem, split_sides
-        self.left_lane, self.right_lane = f"{stem}_left_lane", f"{stem}_right_lane"
+        self._hot_keys = hot_keys
+        self._stem = stem
+        self._split_sides = split_sides
+        self.left_lane = f"{stem}_left_lane"
+        self.right_lane = f"{stem}_right_lane"
 
     @classmethod
     def find(cls, left: JoinSide, right: JoinSide) -> Salt | None:
         """Sample the key columns of the large, splittable sides in one Spark job; none if no key is hot."""
-        spark, stem = left.rows.sparkSession, unused_name("salt", left.rows, right.rows)
-        (per_part, fraction), most = settings.slice_sampling(spark), settings.max_slices(spark)
-        sides, key_names = {"left": left, "right": right}, numbered(f"{stem}_key", left.keys)
+        spark = left.rows.sparkSession
+        stem = unused_name("salt", left.rows, right.rows)
+        (per_part, fraction) = settings.slice_sampling(spark)
+        most = settings.max_slices(spark)
+        sides = {"left": left, "right": right}
+        key_names = numbered(f"{stem}_key", left.keys)
         samples = [
             side.rows.select(*side.keys, F.lit(label)).toDF(*key_names, "side").sample(fraction, seed=1)
             for label, side in sides.items()
@@ -96,9 +104,11 @@ class Salt:
 
     def join(self, left: JoinSide, right: JoinSide, on: JoinOn, how: str) -> DataFrame:
         """The rows of ``left.rows.join(right.rows, on, how)``. ``on`` must imply that the sides' keys are equal."""
-        left_rows, right_rows = self._into_lanes(left, "left", "right"), self._into_lanes(right, "right", "left")
+        left_rows = self._into_lanes(left, "left", "right")
+        right_rows = self._into_lanes(right, "right", "left")
         joined = _join_within_lanes(left_rows, self.left_lane, right_rows, self.right_lane, on, how)
-        left_copied, right_copied = f"{self._stem}_left_copied", f"{self._stem}_right_copied"
+        left_copied = f"{self._stem}_left_copied"
+        right_copied = f"{self._stem}_right_copied"
         if how in ("left", "right", "full"):
             # A row is only copied if its key was seen on the other side, so a copy that met nothing in its lane is no
             # unmatched row. In an unmatched row, the absent side's flag is null.
@@ -115,7 +125,8 @@ class Salt:
 
         The input is copied into all lanes of a hot key, so ``how`` must not keep its unmatched rows.
         """
-        lanes, further_lane = self._parts("left") * self._parts("right"), f"{self._stem}_further_lane"
+        lanes = self._parts("left") * self._parts("right")
+        further_lane = f"{self._stem}_further_lane"
         copies = self._with_parts(right).withColumn(further_lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
         copies = copies.drop(*self._hot_keys.columns)
         return _join_within_lanes(joined, lane, copies, further_lane, on, how).drop(further_lane)
@@ -123,7 +134,8 @@ class Salt:
     def _into_lanes(self, side: JoinSide, own: str, other: str) -> DataFrame:
         """One row per lane that a row of this side takes part in, with that lane and whether there are several."""
         can_match = all_of(key.isNotNull() for key in side.keys)
-        copies, copy = F.when(can_match, self._parts(other)).otherwise(1), f"{self._stem}_copy"
+        copies = F.when(can_match, self._parts(other)).otherwise(1)
+        copy = f"{self._stem}_copy"
         each_copy = F.explode(F.sequence(F.lit(0), copies - 1)) if other in self._split_sides else F.lit(0)
         # The part follows from the row's partition. Unlike a random number, that is the same when a lost task is run
         # again, and unlike a hash of the row it also spreads rows that are all alike.

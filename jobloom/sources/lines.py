@@ -29,7 +29,8 @@ def parse_lines(
     malformed, has a value of the wrong type or lacks one that the schema declares not null fills only the latter,
     with its text unchanged. Blank lines give no row.
     """
-    line, passed_on = exact_column(lines.columns[0]), lines.columns[1:]
+    line = exact_column(lines.columns[0])
+    passed_on = lines.columns[1:]
     fields = [field for field in schema if field.name not in passed_on]
     # Spark's CSV reader takes digits of any script for a number, so whole numbers are read as text and checked here.
     checked_here = [field.name for field in fields if line_format == "csv" and isinstance(field.dataType, IntegralType)]
@@ -37,9 +38,11 @@ def parse_lines(
 
     record_name = unused_name("record", lines)
     parsed = _parse(line, line_format, as_read.add(_REJECTED, StringType()), options)
-    rows, record = with_column_once(lines.where(line.rlike(r"\S")), record_name, parsed), F.col(record_name)
+    rows = with_column_once(lines.where(line.rlike(r"\S")), record_name, parsed)
+    record = F.col(record_name)
 
-    values, demands = {}, [record.isNotNull(), record[_REJECTED].isNull()]
+    values = {}
+    demands = [record.isNotNull(), record[_REJECTED].isNull()]
     for field in fields:
         value = record[field.name]
         if field.name in checked_here:

@@ -103,7 +103,8 @@ class Location:
 
     def _on_same_file_system(self, hadoop_path) -> Location:
         other = copy.copy(self)
-        other._path, other._text = hadoop_path, hadoop_path.toString()
+        other._path = hadoop_path
+        other._text = hadoop_path.toString()
         return other
 
 

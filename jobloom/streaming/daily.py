@@ -17,7 +17,8 @@ from jobloom.storage import Location, read_folders
 from jobloom.streaming.job import run_writers
 
 # The columns that stored records have besides their own.
-_DAY, _MONTH = "record_day", "record_month"
+_DAY = "record_day"
+_MONTH = "record_month"
 
 
 class DailyTotals:
@@ -25,7 +26,9 @@ class DailyTotals:
 
     def __init__(self, folder: str, day: Column, amount: Column):
         """``day`` is a record's date, or null to leave it out; ``amount`` is what ``total`` sums."""
-        self._folder, self._day, self._amount = folder, day, amount
+        self._folder = folder
+        self._day = day
+        self._amount = amount
 
     def follow(self, records: DataFrame, every: str | None = None) -> None:
         """Take in what the stream has delivered since the last call; with ``every``, keep doing so."""
