@@ -5,7 +5,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.catalogue.documents import read_catalogue
 from jobloom.catalogue.graph import JobGraph
@@ -35,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         arguments.action(spark, arguments)
     except JobError as error:
-        print(f"jobloom: {error}", file=sys.stderr)
+        print(f"jobloom: {error}", *getattr(error, "__notes__", ()), sep="\n", file=sys.stderr)
         return 2
     return 0
 
@@ -50,7 +50,14 @@ def _explain(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    run_jobs(spark, arguments.document, state=arguments.state, parameters=dict(arguments.set))
+    def show(result: DataFrame) -> DataFrame:
+        result.show(PREVIEW_ROWS)
+        return result
+
+    parameters = dict(arguments.set)
+    shown = load_jobs(spark, arguments.document, parameters) if arguments.show else []
+    steps = {job.name: [show] for job in shown}
+    run_jobs(spark, arguments.document, state=arguments.state, steps=steps, parameters=parameters)
 
 
 def _preview(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -96,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[document], help="run a job or a list of jobs")
     run.add_argument("--state", help="folder in which progress is kept; give it again to resume after a stop")
+    run.add_argument("--show", action="store_true", help="show some rows of each result before it is written")
     run.set_defaults(action=_run)
 
     show = commands.add_parser("preview", parents=[document, shown], help="show rows of a job's result, write nothing")

@@ -4,9 +4,10 @@
 
 * it uses something that SQL lacks: ``col``, ``lit``, ``expr``, ``when``, a function of this library or of the caller,
   a column method, a lambda, or ``&``, ``|`` or ``~`` on comparisons; or
-* it passes text to a function and names no column in any other way, as in ``length('city')``.
+* it names no column without quotes, and passes a function a quoted name or one of its keyword arguments, as in
+  ``length('city')`` or ``rand(seed=1)``.
 
-Everything else is SQL. To call an SQL function on text constants alone, write ``expr("upper('x')")``.
+Everything else is SQL. To call an SQL function on nothing but words in quotes, write ``expr("upper('x')")``.
 
 PySpark style is never run as Python. Its syntax tree is walked, and only constants, operators, column functions and
 column methods are accepted, so a document cannot import modules or open files.
@@ -15,7 +16,9 @@ column methods are accepted, so a document cannot import modules or open files.
 from __future__ import annotations
 
 import ast
+import inspect
 import operator
+import re
 import warnings
 from collections.abc import Callable, Mapping
 from typing import Any
@@ -37,6 +40,7 @@ _SPARK_FUNCTIONS = {
     if name[0].islower() and (name == "call_udf" or not name.endswith(("udf", "udtf")))
 }
 _NOT_IN_SQL = {"col", "column", "lit", "expr", "when"}
+_STARTS_LIKE_A_NAME = re.compile(r"[^\W\d]|[`*]")
 _COLUMN_METHODS = {name for name in dir(Column) if not name.startswith("_")}
 _OPERATORS = {
     ast.Add: operator.add,
@@ -66,7 +70,7 @@ def expression(text: str, functions: Functions | None = None) -> Column:
         if tree is None or not _is_pyspark_style(tree, own):
             return _sql(text)
         value = _ColumnBuilder({**_SPARK_FUNCTIONS, **own}, {}).visit(tree)
-    except (ParseException, TypeError, ValueError) as error:
+    except (ParseException, ArithmeticError, TypeError, ValueError) as error:
         raise DocumentError(f"cannot read the expression {text!r}: {error}") from error
     return value if isinstance(value, Column) else F.lit(value)
 
@@ -90,11 +94,25 @@ def _is_pyspark_style(tree: ast.expr, own: Functions) -> bool:
     nodes = list(ast.walk(tree))
     if any(_sql_lacks(node, own) for node in nodes):
         return True
-    calls = [node for node in nodes if isinstance(node, ast.Call)]
-    called = [call.func for call in calls if isinstance(call.func, ast.Name) and call.func.id in _SPARK_FUNCTIONS]
-    only_calls_are_named = all(node in called for node in nodes if isinstance(node, ast.Name))
-    has_text = any(isinstance(node, ast.Constant) and isinstance(node.value, str) for node in nodes)
-    return bool(calls) and only_calls_are_named and has_text
+    calls = [node for node in nodes if isinstance(node, ast.Call) and getattr(node.func, "id", "") in _SPARK_FUNCTIONS]
+    called = [call.func for call in calls]
+    has_bare_name = any(isinstance(node, ast.Name) and node not in called for node in nodes)
+    if not calls or has_bare_name or not all(map(_takes_its_keywords, calls)):
+        return False
+    return any(isinstance(node, ast.keyword) or _is_quoted_name(node) for node in nodes)
+
+
+def _takes_its_keywords(call: ast.Call) -> bool:
+    """To Python, the comparison in SQL's ``count_if(kind = 'x')`` looks like a keyword argument."""
+    parameters = inspect.signature(_SPARK_FUNCTIONS[call.func.id]).parameters
+    return all(keyword.arg in parameters for keyword in call.keywords)
+
+
+def _is_quoted_name(node: ast.AST) -> bool:
+    match node:
+        case ast.Constant(value=str(text)):
+            return bool(_STARTS_LIKE_A_NAME.match(text))
+    return False
 
 
 def _sql_lacks(node: ast.AST, own: Functions) -> bool:
@@ -124,7 +142,7 @@ class _ColumnBuilder(ast.NodeVisitor):
         return node.value
 
     def visit_List(self, node: ast.List | ast.Tuple) -> list:
-        return [self.visit(element) for element in node.elts]
+        return self._values(node.elts)
 
     visit_Tuple = visit_List
 
@@ -169,7 +187,7 @@ class _ColumnBuilder(ast.NodeVisitor):
                 function = getattr(self._column(owner), name)
             case other:
                 raise ValueError(f"`{ast.unparse(other)}` is not a column function")
-        return function(*map(self.visit, node.args), **{word.arg: self.visit(word.value) for word in node.keywords})
+        return function(*self._values(node.args), **{word.arg: self.visit(word.value) for word in node.keywords})
 
     def visit_Lambda(self, node: ast.Lambda) -> Callable[..., Column]:
         names = [argument.arg for argument in node.args.args]
@@ -182,6 +200,12 @@ class _ColumnBuilder(ast.NodeVisitor):
         by_count = {1: lambda x: body(x), 2: lambda x, y: body(x, y), 3: lambda x, y, z: body(x, y, z)}
         return by_count.get(len(names)) or self.generic_visit(node)
 
+    def _values(self, nodes: list[ast.expr]) -> list:
+        values = []
+        for node in nodes:
+            values.extend(self.visit(node.value) if isinstance(node, ast.Starred) else [self.visit(node)])
+        return values
+
     def _operator(self, node: ast.AST, symbol: ast.AST) -> Callable:
         return _OPERATORS.get(type(symbol)) or self.generic_visit(node)
 

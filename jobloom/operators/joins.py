@@ -113,16 +113,21 @@ class JoinChain:
         """See the function ``join``."""
         how = join_type(how)
         further = [] if condition is None else [condition]
-        if not keys:
-            return JoinChain(_join_on_condition(self.to_frame(), right, all_of(further), how))
-        salt = salt and self._will_shuffle(right, how)
-        if salt and how in ONLY_FILTER_LEFT and not further:
+        on = _matching(keys, further)
+        if keys and not self._will_shuffle(right, how):
+            return self._plain(right, on, how)
+        # A key that turns out to be a constant leaves Spark nothing to shuffle by either.
+        if not keys or compares_all_pairs(self._rows.join(right, on, how)):
+            return JoinChain(_join_on_condition(self.to_frame(), right, on, how))
+        if not salt:
+            return self._plain(right, on, how)
+
+        if how in ONLY_FILTER_LEFT and not further:
             # Only the presence of a key counts, so its repeats are removed before they are shuffled.
             partners = numbered(unused_name("partner", self._rows), keys)
             right = right.select(*[name for _, name in keys]).toDF(*partners).distinct()
             keys = [(name, partner) for (name, _), partner in zip(keys, partners)]
-        on = all_of([*(F.col(a) == F.col(b) for a, b in keys), *further])
-        return self._salted(right, keys, on, how, keys_decide=not further) if salt else self._plain(right, on, how)
+        return self._salted(right, keys, _matching(keys, further), how, keys_decide=not further)
 
     def join_using(self, right: DataFrame, names: Sequence[str], how: str, *, salt: bool = True) -> JoinChain:
         """See the function ``join_using``."""
@@ -178,6 +183,10 @@ class JoinChain:
         return JoinChain(salt.join(left_side, right_side, on, how), salt, lanes)
 
 
+def _matching(keys: KeyPairs, further: list[Column]) -> Column:
+    return all_of([*(F.col(left) == F.col(right) for left, right in keys), *further])
+
+
 def _join_on_condition(left: DataFrame, right: DataFrame, on: Column, how: str) -> DataFrame:
     """Without an equality in ``on``, Spark broadcasts a side of an outer join whatever its size. Check that first."""
     joined = left.join(right, on, how)

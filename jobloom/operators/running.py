@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 from jobloom.names import ColumnOrName, as_column, unused_name
 from jobloom.skew import figures
@@ -14,7 +15,10 @@ from jobloom.skew.ordered_groups import OrderedGroups
 
 @dataclass(frozen=True)
 class Count:
-    """The number of records so far; with ``within``, only of those that are less than that much older."""
+    """The number of records so far; with ``within``, only of those that are less than that much older.
+
+    That is in days if the time is a date, and in seconds if it is a timestamp.
+    """
 
     within: int | None = None
 
@@ -55,7 +59,7 @@ Running = Count | Sum | Max | Min | PreviousTime
 def with_running(
     df: DataFrame, keys: Sequence[ColumnOrName], time: ColumnOrName, wanted: Mapping[str, Running]
 ) -> DataFrame:
-    """Add the ``wanted`` columns, each over the records of the same key up to this one's numeric ``time``.
+    """Add the ``wanted`` columns, each over the records of the same key up to this one's ``time``.
 
     Records that tie in time get the same figures. Records without a time have no place on the timeline and are left
     out. A trailing count is the running sum of +1 when a record arrives and -1 when it expires. That takes linear time
@@ -65,10 +69,11 @@ def with_running(
     spans = sorted({figure.within for figure in wanted.values() if isinstance(figure, Count) and figure.within})
     age = unused_name("age", df)
     moment = unused_name("moment", df)
+    (time_field,) = df.select(time).schema
     events = (
         df.where(time.isNotNull())
         .withColumn(age, F.explode(F.lit([0, *spans])))
-        .withColumn(moment, F.try_add(time, F.col(age)))
+        .withColumn(moment, _later(time, time_field.dataType, F.col(age)))
         .where(F.col(moment).isNotNull())
     )
     groups = OrderedGroups.of(events, keys, moment)
@@ -76,6 +81,16 @@ def with_running(
     return with_figures.where(F.col(age) == 0).to_frame().drop(age, moment)
 
 
+def _later(time: Column, time_type: DataType, age: Column) -> Column:
+    """Null beyond the end of the type. Seconds are exact, whatever daylight saving does in the session's time zone."""
+    match time_type:
+        case TimestampType():
+            return F.timestamp_micros(F.try_add(F.unix_micros(time), age.cast("long") * 1_000_000))
+        case TimestampNTZType():
+            return F.try_add(time, F.expr("INTERVAL '1' SECOND") * age)
+    return F.try_add(time, age)
+
+
 def _figure(wanted: Running, time: Column, age: Column) -> Figure:
     arrives = age == 0
     match wanted:

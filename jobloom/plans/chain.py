@@ -10,9 +10,11 @@ repeating a file, so the rows land exactly once, and a half-written attempt neve
 
 import json
 import logging
+import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,16 +58,34 @@ def run_jobs(
         if progress and progress.is_done():
             log.info("%s was finished by an earlier run", job.name)
             continue
-        log.info("running %s", job.name)
-        result = build(spark, job, steps.get(job.name, ()))
-        if progress:
-            progress.write_once(result)
-        else:
-            write(result, job.sink)
+        with _announced(spark, job.name):
+            result = build(spark, job, steps.get(job.name, ()))
+            if progress:
+                progress.write_once(result)
+            else:
+                write(result, job.sink)
         ran.append(job.name)
     return ran
 
 
+@contextmanager
+def _announced(spark: SparkSession, name: str) -> Iterator[None]:
+    """Name a job in the log, in Spark's history of its stages, and in any error that stops it."""
+    context = spark.sparkContext
+    earlier = context.getLocalProperty("spark.job.description")
+    context.setJobDescription(name)
+    log.info("running %s", name)
+    started = time.monotonic()
+    try:
+        yield
+    except Exception as error:
+        error.add_note(f"while running {name}")
+        raise
+    finally:
+        context.setJobDescription(earlier)
+    log.info("finished %s in %.1f s", name, time.monotonic() - started)
+
+
 class _Progress:
     """The records of one job in the state folder."""
 

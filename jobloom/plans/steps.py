@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from jobloom.operators.dedupe import RANKINGS, keep_ranked
 from jobloom.operators.intervals import join_intervals
 from jobloom.operators.joins import JoinChain, join_type
 from jobloom.operators.reshape import flatten_structs, rename_columns
+from jobloom.ordering import sort_keys
 from jobloom.plans.conditions import NAME
 from jobloom.plans.document import Section
 from jobloom.plans.join_step import JoinStep
@@ -167,10 +168,10 @@ def _flatten(step: Section, _: Scope) -> Step:
     return lambda df, _: flatten_structs(df, depth)
 
 
-def _dedupe(step: Section, _: Scope) -> Step:
+def _dedupe(step: Section, scope: Scope) -> Step:
     """``{"dedupe": keys, "order": ["timestamp desc", ...], "ranking": "row_number", "debug": false}``"""
     keys = step.texts("dedupe")
-    order = step.texts("order")
+    order = [replace(key, column=scope.expression(key.column)) for key in sort_keys(step.texts("order"))]
     ranking = step.optional("ranking", str, default="row_number")
     debug = step.optional("debug", bool, default=False)
     if ranking not in RANKINGS:

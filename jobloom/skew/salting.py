@@ -77,7 +77,7 @@ class Salt:
         """Sample the key columns of the large, splittable sides in one Spark job; none if no key is hot."""
         spark = left.rows.sparkSession
         stem = unused_name("salt", left.rows, right.rows)
-        (per_part, fraction) = settings.slice_sampling(spark)
+        per_part, fraction = settings.slice_sampling(spark)
         most = settings.max_slices(spark)
         sides = {"left": left, "right": right}
         key_names = numbered(f"{stem}_key", left.keys)

@@ -45,8 +45,9 @@ def test_a_fault_in_the_last_job_stops_the_first_from_running(spark, chain, tmp_
 
 def test_a_restart_goes_on_from_the_failed_job(spark, chain, tmp_path):
     state, before = f"{tmp_path}/state", files_in(tmp_path / "second")
-    with pytest.raises(PySparkException, match="lost"):
+    with pytest.raises(PySparkException, match="lost") as stop:
         run_jobs(spark, chain, state=state, steps={"append": [failing]})
+    assert stop.value.__notes__ == ["while running append"]
     assert files_in(tmp_path / "second") == before and not (tmp_path / "third").exists()
 
     finished = files_in(tmp_path / "first")

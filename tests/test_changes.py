@@ -54,6 +54,20 @@ def test_running_figures_over_several_spans_equal_a_brute_force_count(spark, as_
     assert_same_rows(result, [(*row, *figures(*row[:2])) for row in rows if row[1] is not None])
 
 
+@pytest.mark.parametrize(
+    ("time", "two_steps"),
+    [
+        ("DATE '2024-03-08' + int(id)", 2),
+        ("TIMESTAMP_NTZ '2024-03-08 12:00' + INTERVAL '1' DAY * id", 2 * 86400),
+        ("timestamp_seconds(1730462400 + 86400 * id)", 2 * 86400),
+    ],
+)
+def test_trailing_counts_over_dates_and_timestamps_ignore_daylight_saving(spark, time, two_steps):
+    days = spark.range(5).selectExpr("id", f"{time} AS time")
+    result = with_running(days, [], "time", {"recent": Count(two_steps)})
+    assert_same_rows(result.drop("time"), [(0, 1), (1, 2), (2, 2), (3, 2), (4, 2)])
+
+
 def test_each_record_gets_the_version_in_force_at_its_time(spark, as_if_huge):
     pick = random.Random(4).choice
     records = [(pick([1, 1, None, 2, n]), pick([50, None, pick(range(100))])) for n in range(400)]

@@ -24,6 +24,12 @@ def test_a_document_is_run(spark, document, tmp_path, command):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/a=b"), [(1, 2), (2, 3)])
 
 
+def test_a_run_can_show_rows_before_it_writes(spark, document, tmp_path, capsys):
+    assert main(["run", document, "--set", f"output={tmp_path}/out", "--show"]) == 0
+    assert "|  2|   3|" in capsys.readouterr().out
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), [(1, 2), (2, 3)])
+
+
 def test_a_preview_shows_rows_and_writes_nothing(document, tmp_path, capsys):
     assert main(["preview", document, "--set", f"output={tmp_path}/out"]) == 0
     assert "|  2|   3|" in capsys.readouterr().out and not (tmp_path / "out").exists()

@@ -124,6 +124,13 @@ def test_a_join_without_equality_broadcasts_nothing_beyond_the_limit(spark, as_i
     assert result.select("l.k").columns == ["k"]
 
 
+def test_a_constant_key_does_not_get_around_the_broadcast_limit(spark, as_if_huge):
+    with configured(spark, {settings.BROADCAST_BYTES: "8"}):
+        result = join(spark.range(3).selectExpr("bigint(NULL) AS k"), spark.range(2), "full", keys=[("k", "id")])
+    assert_same_rows(result, [*[(None, None)] * 3, (None, 0), (None, 1)])
+    assert "Broadcast" not in plan_of(result)
+
+
 @pytest.mark.parametrize("how", TYPES)
 def test_many_intervals_are_matched_without_comparing_all_pairs(spark, how):
     pick, extremes = random.Random(8).choice, [None, -(2**63), -1, 0, 2**63 - 1]

@@ -239,6 +239,11 @@ def test_a_union_step_matches_columns_by_name(spark, copy, tmp_path):
     assert_same_rows(result, [*((*row, None) for row in NEW + OLD), (None, "Cc", 70)])
 
 
+def test_a_dedupe_step_orders_by_an_expression(spark, copy):
+    steps = [{"union": "other"}, {"dedupe": "city", "order": "abs(id - 7) asc nulls last"}]
+    assert_same_rows(evaluate(spark, {**copy, "transformations": steps}), [*NEW[1:], *OLD])
+
+
 def test_the_sections_of_a_job_serve_on_their_own(spark, copy):
     inputs = read_inputs(spark, copy["input"])
     assert list(inputs) == ["houses", "other"]
