@@ -11,16 +11,22 @@ BROADCAST_BYTES = "spark.jobloom.broadcastBytes"
 
 # Sampled rows that stand for one slice of a hot key; at 32 a slice's size is known to about a fifth.
 _SAMPLES_PER_SLICE = 32
+# The defaults follow the size that Spark aims at for a task. They allow for files that grow eightfold when they are
+# read, and for wide rows.
+_FILE_COMPRESSION = 8
+_WIDE_ROW_BYTES = 640
 
 
 def small_input_bytes(spark: SparkSession) -> int:
     """Inputs up to this size fit in one task, so they are not searched for hot keys."""
-    return _bytes(spark.conf.get(SMALL_INPUT_BYTES, "8m"))
+    configured = spark.conf.get(SMALL_INPUT_BYTES, None)
+    return _bytes(configured) if configured else _task_bytes(spark) // _FILE_COMPRESSION
 
 
 def slice_rows(spark: SparkSession) -> int:
     """A hot key is spread over slices of at least this many rows, so no smaller key is ever split."""
-    return int(spark.conf.get(SLICE_ROWS, "100000"))
+    configured = spark.conf.get(SLICE_ROWS, None)
+    return int(configured) if configured else max(_SAMPLES_PER_SLICE, _task_bytes(spark) // _WIDE_ROW_BYTES)
 
 
 def window_key_rows(spark: SparkSession, all_rows: float) -> float:
@@ -60,6 +66,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
 
 
+def _task_bytes(spark: SparkSession) -> int:
+    return _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) or "64m")
+
+
 def _bytes(size: str) -> int:
     match = re.fullmatch(r"(-?\d+)([kmgt]?)b?", size.strip().lower())
     if not match:
