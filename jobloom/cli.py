@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.catalogue.documents import read_catalogue
@@ -27,14 +28,14 @@ _CATALOGUE_REPORTS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Returns the exit status: 0, or 2 if the job was refused. A failure in Spark propagates."""
+    """Returns the exit status: 0, or 2 if the job was refused. A failure while Spark runs it propagates."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("jobloom").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("jobloom").getOrCreate()
     try:
         arguments.action(spark, arguments)
-    except JobError as error:
+    except (JobError, AnalysisException) as error:
         print(f"jobloom: {error}", *getattr(error, "__notes__", ()), sep="\n", file=sys.stderr)
         return 2
     return 0

@@ -1,5 +1,10 @@
 """The errors by which a job is refused. Failures while Spark runs a job surface as Spark's own exceptions."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
+
 
 class JobError(Exception):
     """A job cannot run as asked."""
@@ -20,5 +25,19 @@ class OutputError(JobError):
     """A result does not fit the output that it is to be written to."""
 
 
+class OutputExistsError(OutputError, AnalysisException):
+    """The output is there already, and the save mode forbids that. It can also be caught as Spark's own error."""
+
+
 class RestartError(JobError):
     """A list of jobs cannot be resumed without the risk of losing or doubling rows."""
+
+
+@contextmanager
+def noting(note: str) -> Iterator[None]:
+    """Add a note to any error that passes, which keeps its type and its cause."""
+    try:
+        yield
+    except Exception as error:
+        error.add_note(note)
+        raise

@@ -19,13 +19,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.errors import DocumentError, OutputError, RestartError
+from jobloom.errors import DocumentError, RestartError, noting
 from jobloom.functions.expressions import Functions
 from jobloom.plans.document import Document, Parameters
 from jobloom.plans.job import CallerStep, build
 from jobloom.plans.spec import JobSpec, load_jobs
 from jobloom.sinks.keyed_table import KEYED_FORMAT
-from jobloom.sinks.writer import Sink, prepare, save, write
+from jobloom.sinks.writer import Sink, mode_allows_writing, prepare, save, write
 from jobloom.storage import Location
 
 log = logging.getLogger(__name__)
@@ -59,11 +59,10 @@ def run_jobs(
             log.info("%s was finished by an earlier run", job.name)
             continue
         with _announced(spark, job.name):
-            result = build(spark, job, steps.get(job.name, ()))
             if progress:
-                progress.write_once(result)
-            else:
-                write(result, job.sink)
+                progress.write_once(build(spark, job, steps.get(job.name, ())))
+            elif mode_allows_writing(spark, job.sink):
+                write(build(spark, job, steps.get(job.name, ())), job.sink)
         ran.append(job.name)
     return ran
 
@@ -77,10 +76,8 @@ def _announced(spark: SparkSession, name: str) -> Iterator[None]:
     log.info("running %s", name)
     started = time.monotonic()
     try:
-        yield
-    except Exception as error:
-        error.add_note(f"while running {name}")
-        raise
+        with noting(f"while running {name}"):
+            yield
     finally:
         context.setJobDescription(earlier)
     log.info("finished %s in %.1f s", name, time.monotonic() - started)
@@ -111,10 +108,8 @@ class _Progress:
         if output.file_system != self._folder.file_system:
             raise RestartError(f"{self._job.name}: the state folder must be on the same file system as {output}")
         if self._recall(event) is None:
-            if sink.mode != "append" and output.exists():
-                if sink.mode == "ignore":
-                    return
-                raise OutputError(f"{self._job.name}: {output} already exists")
+            if not mode_allows_writing(rows.sparkSession, sink):
+                return
             attempt = self._folder / f"rows-{uuid.uuid4().hex}"
             save(rows, replace(sink, path=str(attempt)))
             self._record(event, folder=attempt.name)

@@ -9,11 +9,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobloom.errors import noting
 from jobloom.functions.expressions import Functions
 from jobloom.plans.document import Document, Parameters
 from jobloom.plans.spec import JobSpec, load_job, load_sink
 from jobloom.plans.steps import apply_steps
-from jobloom.sinks.writer import check_writable, write
+from jobloom.sinks.writer import check_writable, mode_allows_writing, write
 from jobloom.sources.reader import Source, read, read_stream
 from jobloom.storage import checkpoint
 
@@ -81,6 +82,8 @@ def run_job(
 ) -> Source:
     """Run a job and write its result. ``read(spark, returned)`` gives the output with the types it was written in."""
     job = load_job(spark, document, parameters, functions)
+    # Building can take a pass over the inputs, so an output that is in the way is refused before that.
+    mode_allows_writing(spark, job.sink)
     return write(build(spark, job, steps), job.sink)
 
 
@@ -108,7 +111,9 @@ def build(spark: SparkSession, job: JobSpec, caller_steps: Sequence[CallerStep],
 def _open_inputs(spark: SparkSession, job: JobSpec, streaming: bool) -> dict[str, DataFrame]:
     inputs: dict[str, DataFrame] = {}
     for declared in job.inputs:
-        rows = (read_stream if streaming and not inputs else read)(spark, declared.source).alias(declared.alias)
+        open_source = read_stream if streaming and not inputs else read
+        with noting(f"in {job.name}, input {declared.alias!r}"):
+            rows = open_source(spark, declared.source).alias(declared.alias)
         # Columns that the input's own steps have made or replaced get the alias too.
         inputs[declared.alias] = apply_steps(rows, declared.steps, inputs).alias(declared.alias)
     return inputs

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.errors import DocumentError
+from jobloom.errors import DocumentError, noting
 from jobloom.functions.expressions import Functions, expression
 from jobloom.names import exact_column, numbered, unused_name
 from jobloom.operators import running
@@ -23,12 +23,20 @@ from jobloom.plans.document import Section
 from jobloom.plans.join_step import JoinStep
 
 Inputs = Mapping[str, DataFrame]
-Step = Callable[[DataFrame, Inputs], DataFrame] | JoinStep
+Action = Callable[[DataFrame, Inputs], DataFrame] | JoinStep
 
 _MEDIAN = re.compile(rf"\s*median\(\s*({NAME})\s*\)\s*", re.IGNORECASE)
 _PERCENTILE = re.compile(rf"\s*percentile\(\s*({NAME})\s*,\s*([0-9]*\.?[0-9]+)\s*\)\s*", re.IGNORECASE)
 
 
+@dataclass(frozen=True)
+class Step:
+    """A checked step, and its ``place`` in the document."""
+
+    place: str
+    action: Action
+
+
 @dataclass(frozen=True)
 class Scope:
     """What a step may name: the other inputs, and the caller's functions."""
@@ -48,12 +56,12 @@ class Scope:
 
 
 def build_step(step: Section, scope: Scope) -> Step:
-    """The function for a step. Its kind is the first of ``STEP_KINDS`` that it has as a key."""
+    """Check a step. Its kind is the first of ``STEP_KINDS`` that it has as a key."""
     kind = next((kind for kind in STEP_KINDS if kind in step), None)
     if kind is None:
         raise step.fault(f"unknown kind of step with the keys {list(step.content)}; use one of {list(STEP_KINDS)}")
     try:
-        return STEP_KINDS[kind](step, scope)
+        return Step(step.place, STEP_KINDS[kind](step, scope))
     except ValueError as error:
         if isinstance(error, DocumentError) and str(error).startswith(step.place):
             raise
@@ -64,14 +72,15 @@ def apply_steps(rows: DataFrame, steps: Sequence[Step], inputs: Inputs) -> DataF
     """Run the steps in order. Joins that follow each other form one chain, so that they can share a shuffle."""
     chain = JoinChain(rows)
     for step in steps:
-        if isinstance(step, JoinStep):
-            chain = step.extend(chain, inputs[step.other])
-        else:
-            chain = JoinChain(step(chain.to_frame(), inputs))
+        with noting(f"in {step.place}"):
+            if isinstance(step.action, JoinStep):
+                chain = step.action.extend(chain, inputs[step.action.other])
+            else:
+                chain = JoinChain(step.action(chain.to_frame(), inputs))
     return chain.to_frame()
 
 
-def _column(step: Section, scope: Scope) -> Step:
+def _column(step: Section, scope: Scope) -> Action:
     """``{"col": name, "value": expression}``; a generator of several columns takes a list of names."""
     names = step.texts("col", required=True)
     value = scope.expression(step.required("value", str))
@@ -85,7 +94,7 @@ def _column(step: Section, scope: Scope) -> Step:
     return generate
 
 
-def _join(step: Section, scope: Scope) -> Step:
+def _join(step: Section, scope: Scope) -> Action:
     """``{"join": type, "other": alias, "on": conditions or shared column names, "salt": true}``
 
     ``"on": {"value": name, "low": name, "high": name}`` joins with the intervals that hold a value.
@@ -103,13 +112,13 @@ def _join(step: Section, scope: Scope) -> Step:
     return JoinStep(how, other, conditions, step.optional("salt", bool, default=True), scope.expression)
 
 
-def _drop(step: Section, _: Scope) -> Step:
+def _drop(step: Section, _: Scope) -> Action:
     """``{"drop": names}``, plain or as ``alias.name``. An unknown name is ignored, an ambiguous one refused."""
     names = step.texts("drop", required=True)
     return lambda df, _: df.drop(*map(F.col, names))
 
 
-def _group(step: Section, scope: Scope) -> Step:
+def _group(step: Section, scope: Scope) -> Action:
     """``{"group": names or {name: expression}, "agg": {name: aggregate}}``; either part may be left out."""
     if isinstance(step.content.get("group"), dict):
         keys = {name: scope.expression(text) for name, text in step.named_texts("group").items()}
@@ -137,38 +146,38 @@ def _measure(text: str, scope: Scope) -> Column | Quantile:
     return scope.expression(text)
 
 
-def _filter(step: Section, scope: Scope) -> Step:
+def _filter(step: Section, scope: Scope) -> Action:
     """``{"filter": condition}``"""
     condition = scope.expression(step.required("filter", str))
     return lambda df, _: df.where(condition)
 
 
-def _select(step: Section, scope: Scope) -> Step:
+def _select(step: Section, scope: Scope) -> Action:
     """``{"select": [name or "expression AS name", ...]}``"""
     columns = [scope.expression(text) for text in step.texts("select", required=True)]
     return lambda df, _: df.select(*columns)
 
 
-def _union(step: Section, scope: Scope) -> Step:
+def _union(step: Section, scope: Scope) -> Action:
     """``{"union": aliases}`` appends the rows of other inputs by column name; a column that one lacks is null."""
     others = [scope.known_input(alias) for alias in step.texts("union", required=True)]
     append = partial(DataFrame.unionByName, allowMissingColumns=True)
     return lambda df, inputs: reduce(append, [inputs[alias] for alias in others], df)
 
 
-def _rename(step: Section, _: Scope) -> Step:
+def _rename(step: Section, _: Scope) -> Action:
     """``{"rename": {old: new}}``"""
     mapping = step.named_texts("rename")
     return lambda df, _: rename_columns(df, mapping)
 
 
-def _flatten(step: Section, _: Scope) -> Step:
+def _flatten(step: Section, _: Scope) -> Action:
     """``{"flatten": depth}``"""
     depth = step.required("flatten", int)
     return lambda df, _: flatten_structs(df, depth)
 
 
-def _dedupe(step: Section, scope: Scope) -> Step:
+def _dedupe(step: Section, scope: Scope) -> Action:
     """``{"dedupe": keys, "order": ["timestamp desc", ...], "ranking": "row_number", "debug": false}``"""
     keys = step.texts("dedupe")
     order = [replace(key, column=scope.expression(key.column)) for key in sort_keys(step.texts("order"))]
@@ -180,7 +189,7 @@ def _dedupe(step: Section, scope: Scope) -> Step:
     return lambda df, _: keep_ranked(_whole(df, step), keys, order, ranking, debug, number_type)
 
 
-def _running(step: Section, _: Scope) -> Step:
+def _running(step: Section, _: Scope) -> Action:
     """``{"running": {name: figure}, "by": keys, "time": name}``"""
     keys = step.texts("by")
     time = step.required("time", str)
@@ -211,7 +220,7 @@ def _running_figure(declared: object) -> running.Running:
     raise ValueError(f"unknown running figure {declared!r}")
 
 
-STEP_KINDS: dict[str, Callable[[Section, Scope], Step]] = {
+STEP_KINDS: dict[str, Callable[[Section, Scope], Action]] = {
     "col": _column,
     "join": _join,
     "drop": _drop,

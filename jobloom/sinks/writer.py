@@ -7,7 +7,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from jobloom.errors import OutputError
+from jobloom.errors import OutputError, OutputExistsError
 from jobloom.names import exact_column, fold_case, repeated_names
 from jobloom.sinks.keyed_table import KEYED_FORMAT, KeyedTable
 from jobloom.sinks.schema import check_rows, conform, refusing_broken_rows, split_conforming
@@ -67,12 +67,26 @@ class Write(NamedTuple):
 
 def write(df: DataFrame, sink: Sink) -> Source:
     """Check and write ``df``. ``read(spark, returned)`` gives the output."""
+    if not mode_allows_writing(df.sparkSession, sink):
+        return _checked_writes(df, sink)[-1].as_source()
     writes = prepare(df, sink)
     for prepared in writes:
         save(*prepared)
     return writes[-1].as_source()
 
 
+def mode_allows_writing(spark: SparkSession, sink: Sink) -> bool:
+    """False if the output folder exists and the mode is ``ignore``; under ``error`` that raises ``OutputExistsError``.
+
+    Spark checks the same, but only after the inputs were sampled and a quarantine was written.
+    """
+    if sink.mode not in ("error", "ignore") or not (sink.is_folder_of_files and Location(spark, sink.path).exists()):
+        return True
+    if sink.mode == "ignore":
+        return False
+    raise OutputExistsError(f"{sink.path} already exists; set the output's `mode` to replace it or to add to it")
+
+
 def check_writable(df: DataFrame, sink: Sink) -> None:
     """Raise ``OutputError`` if the columns of ``df`` do not fit the sink. Nothing is computed."""
     _checked_writes(df, sink)

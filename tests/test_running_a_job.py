@@ -145,8 +145,9 @@ def test_a_file_that_is_absent_or_not_json_is_refused(spark, tmp_path):
 
 
 def test_dropping_a_name_that_two_inputs_have_is_refused(spark, copy):
-    with pytest.raises(AnalysisException, match="AMBIGUOUS"):
+    with pytest.raises(AnalysisException, match="AMBIGUOUS") as refusal:
         evaluate(spark, {**copy, "transformations": [JOIN, {"drop": "id"}]})
+    assert refusal.value.__notes__ == ["in job 1, step 2"]
 
 
 @pytest.mark.parametrize(
@@ -179,6 +180,14 @@ def test_an_existing_output_is_an_error_by_default(spark, copy):
     assert_same_rows(output_of(spark, copy), OLD)
 
 
+def test_no_quarantine_is_written_for_an_output_that_is_not(spark, copy, tmp_path):
+    copy["output"].update(schema="id bigint, city string not null", quarantine=tmp_path / "rejected", mode="ignore")
+    run_job(spark, copy)
+    with pytest.raises(OutputError, match="already exists"):
+        run_job(spark, {**copy, "output": {**copy["output"], "mode": "error"}})
+    assert not (tmp_path / "rejected").exists()
+
+
 def test_a_write_that_breaks_its_schema_leaves_no_rows(spark, copy, tmp_path):
     copy["output"] = {"path": str(tmp_path / "fresh"), "schema": "id bigint, city string not null"}
     with pytest.raises(OutputError, match="city is null"):
