@@ -18,6 +18,8 @@ LINE_FORMATS = ("json", "csv")
 
 _REJECTED = "_rejected_line"
 _STRICT_JSON = {"allowSingleQuotes": False, "allowNonNumericNumbers": False}
+# Spark's CSV parser fails the job on a line with more fields than it has room for. Such a line is bad without parsing.
+_MAX_CSV_FIELDS = 2**20
 
 
 def parse_lines(
@@ -62,4 +64,7 @@ def _parse(line: Column, line_format: str, schema: StructType, options: Mapping[
     keep_going = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _REJECTED}
     if line_format == "json":
         return F.from_json(line, schema, {**_STRICT_JSON, **options, **keep_going})
-    return F.from_csv(line, schema.toDDL(), {**options, **keep_going})
+    separator = options.get("sep", options.get("delimiter", ","))
+    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator)))
+    has_room = (F.octet_length(line) < _MAX_CSV_FIELDS) | (separators < _MAX_CSV_FIELDS)
+    return F.from_csv(F.when(has_room, line), schema.toDDL(), {**options, **keep_going, "maxColumns": _MAX_CSV_FIELDS})

@@ -51,6 +51,14 @@ def test_checked_csv_lines_whichever_columns_are_used(spark, tables, raw):
     assert_same_rows(result.select("bad_line"), [row[-1:] for row in expected])
 
 
+def test_a_line_with_any_number_of_fields_is_bad_but_not_fatal(spark, tmp_path):
+    # These runaway lines are made up for the test.
+    runaway = ["1" + "," * count for count in (30000, 2**20 - 1, 2**20)]
+    deliver(tmp_path / "delivered=2025-01-01/a.csv", [*runaway, '2,"' + "," * 30000 + '"'])
+    result = deliveries.checked_house_lines(spark, str(tmp_path)).selectExpr("id", "length(city)", "length(bad_line)")
+    assert_same_rows(result, [*((None, None, len(line)) for line in runaway), (2, 30000, None)])
+
+
 def test_checked_lines_are_parsed_once_and_their_folders_pruned(spark, raw):
     lines = deliveries.checked_friend_lines(spark, f"{raw}/friend_lines")
     plan = plan_of(lines.where("id > 5 AND bad_line IS NULL AND delivered = DATE '2025-01-01'"))
