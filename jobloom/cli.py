@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from jobloom.catalogue.documents import read_catalogue
 from jobloom.catalogue.graph import JobGraph
 from jobloom.catalogue.validation import validate_documents
-from jobloom.errors import JobError
+from jobloom.errors import DocumentError, JobError
 from jobloom.plans.chain import run_jobs
-from jobloom.plans.job import PREVIEW_ROWS, evaluate, preview
+from jobloom.plans.job import PREVIEW_ROWS, build
 from jobloom.plans.spec import load_jobs
 from jobloom.sinks.writer import Sink, write
 from jobloom.streaming.job import run_stream
@@ -47,7 +47,7 @@ def _check(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _explain(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    evaluate(spark, arguments.document, parameters=dict(arguments.set)).explain("formatted")
+    _chosen_result(spark, arguments).explain("formatted")
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -62,7 +62,15 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _preview(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    preview(spark, arguments.document, rows=arguments.rows, parameters=dict(arguments.set)).show(arguments.rows)
+    _chosen_result(spark, arguments).show(arguments.rows)
+
+
+def _chosen_result(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    jobs = {job.name: job for job in load_jobs(spark, arguments.document, dict(arguments.set), needs_output=False)}
+    name = arguments.job or next(iter(jobs))
+    if name not in jobs:
+        raise DocumentError(f"the document has no job {name!r}, only {list(jobs)}")
+    return build(spark, jobs[name], caller_steps=())
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -93,13 +101,15 @@ def _parser() -> argparse.ArgumentParser:
     document.add_argument(
         "--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="fill in ${NAME}"
     )
+    one_job = argparse.ArgumentParser(add_help=False, parents=[document])
+    one_job.add_argument("--job", metavar="NAME", help="which job of a list; the first by default")
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="how many rows to show")
 
     check = commands.add_parser("check", parents=[document], help="find faults in a document without opening any data")
     check.set_defaults(action=_check)
 
-    explain = commands.add_parser("explain", parents=[document], help="show Spark's plan for a job, write nothing")
+    explain = commands.add_parser("explain", parents=[one_job], help="show Spark's plan for a job, write nothing")
     explain.set_defaults(action=_explain)
 
     run = commands.add_parser("run", parents=[document], help="run a job or a list of jobs")
@@ -107,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--show", action="store_true", help="show some rows of each result before it is written")
     run.set_defaults(action=_run)
 
-    show = commands.add_parser("preview", parents=[document, shown], help="show rows of a job's result, write nothing")
+    show = commands.add_parser("preview", parents=[one_job, shown], help="show rows of a job's result, write nothing")
     show.set_defaults(action=_preview)
 
     stream = commands.add_parser("stream", parents=[document], help="run a job on the files that have arrived")

@@ -1,78 +1,102 @@
-"""Joining rows with the intervals that hold their value, such as amounts with price bands.
+"""Joining rows with the intervals that hold their value, such as amounts with price bands or times with periods.
 
 Spark has no key to go by in such a join, so it compares every row with every interval. That is the best plan for a
 handful of intervals. More of them are matched by equi-joins, through bins whose sizes are powers of two: an interval
 goes into the one or two bins of the smallest size that it fits, and a value looks into its bin of each size in use.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql import types as T
 
 from jobloom.names import unused_name
 from jobloom.operators.joins import KEEP_UNMATCHED_RIGHT, join, join_type, join_using
+from jobloom.storage import materialize
 
 FEW_INTERVALS = 256
 
-_LEAST = -(2**63)
-_GREATEST = 2**63 - 1
+_LEAST, _GREATEST = -(2**63), 2**63 - 1
 # Two bins of 2^63 hold all 64-bit numbers.
 _MOST_BITS = 63
 
 
+@dataclass(frozen=True)
+class _Axis:
+    """``position`` turns a value into a 64-bit number that rises with it."""
+
+    position: Callable[[Column], Column]
+
+    def ends(self, low: Column, high: Column) -> tuple[Column, Column]:
+        return F.coalesce(self.position(low), F.lit(_LEAST)), F.coalesce(self.position(high), F.lit(_GREATEST))
+
+    def bits(self, low: Column, high: Column) -> Column:
+        """The number of binary digits in an interval's width, so that it cannot reach into a third bin of that size."""
+        first, last = self.ends(low, high)
+        return F.least(F.length(F.bin(F.try_subtract(last, first))), F.lit(_MOST_BITS))
+
+
+_AXES = {
+    T.IntegralType: _Axis(lambda number: number.cast("long")),
+    T.DateType: _Axis(lambda day: F.unix_date(day).cast("long")),
+    T.TimestampType: _Axis(F.unix_micros),
+    T.TimestampNTZType: _Axis(lambda time: F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), time)),
+}
+
+
 def join_intervals(
     rows: DataFrame, intervals: DataFrame, how: str = "inner", *, value: str, low: str, high: str
 ) -> DataFrame:
     """Join where ``low <= value < high``. A null bound is open, and a null value lies in no interval.
 
-    Intervals may overlap, be empty or leave gaps. Bins need whole numbers and a join that drops unmatched intervals;
-    anything else is an ordinary join on the condition.
+    Intervals may overlap, be empty or leave gaps. Bins need all three columns to be whole numbers, dates or timestamps
+    of one kind; anything else is an ordinary join on the condition.
     """
-    value = F.col(value)
-    low = F.col(low)
-    high = F.col(high)
-    fields = [*rows.select(value).schema, *intervals.select(low, high).schema]
-    can_bin = all(isinstance(field.dataType, IntegralType) for field in fields)
-    if can_bin and join_type(how) not in KEEP_UNMATCHED_RIGHT and not rows.isStreaming:
-        count, bits_in_use = intervals.agg(F.count("*"), F.collect_set(_bits(low, high))).first()
-        if count > FEW_INTERVALS:
-            return _join_through_bins(rows, intervals, how, value, low, high, bits_in_use)
-    return join(rows, intervals, how, condition=_holds(value, low, high))
-
-
-def _join_through_bins(
-    rows: DataFrame, intervals: DataFrame, how: str, value: Column, low: Column, high: Column, bits_in_use: list[int]
-) -> DataFrame:
-    """Each distinct value is matched once, and the rows are then joined with the matches of their value."""
-    stem = unused_name("interval", rows, intervals)
-    own_value, point, bits, number = (f"{stem}_{name}" for name in ("value", "point", "bits", "bin"))
+    values = rows.select(F.col(value).alias("value"))
+    bounds = intervals.select(F.col(low).alias("low"), F.col(high).alias("high"))
+    axis = _common_axis([*values.schema, *bounds.schema])
+    if axis is None or rows.isStreaming or bounds.count() <= FEW_INTERVALS:
+        return join(rows, intervals, how, condition=_holds(F.col(value), F.col(low), F.col(high)))
 
-    def bin_of(position: Column) -> Column:
-        return F.call_function("shiftright", position, F.col(bits))
-
-    rows = rows.withColumn(own_value, value.cast("long"))
-    binned_points = (
-        rows.select(F.col(own_value).alias(point))
-        .distinct()
-        .withColumn(bits, F.explode(F.lit(bits_in_use)))
-        .withColumn(number, bin_of(F.col(point)))
+    stem = unused_name("interval", rows, intervals)
+    held, own_bounds = f"{stem}_value", f"{stem}_bounds"
+    pairs = materialize(_matching_pairs(values.distinct(), bounds.distinct(), axis), "intervals")
+    matches = join_using(
+        intervals.withColumn(own_bounds, F.struct(F.col(low).alias("low"), F.col(high).alias("high"))),
+        pairs.select(F.col("value").alias(held), F.struct("low", "high").alias(own_bounds)),
+        [own_bounds],
+        "left" if join_type(how) in KEEP_UNMATCHED_RIGHT else "inner",
     )
-    covered_bins = F.array_distinct(F.array(*map(bin_of, _closed(low, high))))
-    binned_intervals = intervals.withColumn(bits, _bits(low, high)).withColumn(number, F.explode(covered_bins))
-    matches = join_using(binned_points, binned_intervals.where(F.coalesce(low < high, F.lit(True))), [bits, number])
-    matches = matches.where(_holds(F.col(point), low, high)).drop(bits, number)
-    return join(rows, matches, how, keys=[(own_value, point)]).drop(own_value, point)
+    return join(rows, matches.drop(own_bounds), how, keys=[(value, held)]).drop(held)
 
 
-def _holds(value: Column, low: Column, high: Column) -> Column:
-    return value.isNotNull() & (low.isNull() | (low <= value)) & (high.isNull() | (value < high))
+def _common_axis(fields: list[T.StructField]) -> _Axis | None:
+    for kind, axis in _AXES.items():
+        if all(isinstance(field.dataType, kind) for field in fields):
+            return axis
+    return None
 
 
-def _closed(low: Column, high: Column) -> tuple[Column, Column]:
-    return F.coalesce(low, F.lit(_LEAST)), F.coalesce(high, F.lit(_GREATEST))
+def _matching_pairs(values: DataFrame, bounds: DataFrame, axis: _Axis) -> DataFrame:
+    """Each ``value`` with each ``low`` and ``high`` that it lies between."""
+    value, low, high = map(F.col, ("value", "low", "high"))
+
+    def bin_of(position: Column) -> Column:
+        return F.call_function("shiftright", position, F.col("bits"))
+
+    sized = bounds.where(F.coalesce(low < high, F.lit(True))).withColumn("bits", axis.bits(low, high))
+    (bits_in_use,) = sized.agg(F.collect_set("bits")).first()
+    covered_bins = F.array_distinct(F.array(*map(bin_of, axis.ends(low, high))))
+    looking = values.withColumn("bits", F.explode(F.lit(bits_in_use).cast("array<int>")))
+    candidates = join_using(
+        looking.withColumn("bin", bin_of(axis.position(value))),
+        sized.withColumn("bin", F.explode(covered_bins)),
+        ["bits", "bin"],
+    )
+    return candidates.where(_holds(value, low, high)).select(value, low, high)
 
 
-def _bits(low: Column, high: Column) -> Column:
-    """The number of binary digits in an interval's width, so that it cannot reach into a third bin of that size."""
-    first, last = _closed(low, high)
-    return F.least(F.length(F.bin(F.try_subtract(last, first))), F.lit(_MOST_BITS))
+def _holds(value: Column, low: Column, high: Column) -> Column:
+    return value.isNotNull() & (low.isNull() | (low <= value)) & (high.isNull() | (value < high))

@@ -25,15 +25,12 @@ AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
-# Generated code runs on a few rows here, so the optimising compiler would cost more than it saves.
-_SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
 
 
 def new_session(scratch: Path) -> SparkSession:
     """A session whose time zone is far from UTC and has daylight saving, so that no result can lean on it."""
     spark = (
         SparkSession.builder.master("local[*]")
-        .config("spark.driver.extraJavaOptions", _SHORT_LIVED_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))

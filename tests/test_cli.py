@@ -46,6 +46,15 @@ def test_a_refusal_is_a_message_and_an_exit_status(document, capsys):
     assert "needs the parameter output" in capsys.readouterr().err
 
 
+def test_a_job_of_a_list_is_chosen_by_name(spark, tmp_path, capsys):
+    source = stored(tmp_path / "numbers", [(1,)], "id int")
+    jobs = [{"name": name, "input": source, "transformations": [{"rename": {"id": name}}]} for name in ("one", "two")]
+    (tmp_path / "jobs.json").write_text(json.dumps(jobs))
+    assert [main(["preview", f"{tmp_path}/jobs.json", "--job", name]) for name in ("two", "three")] == [0, 2]
+    printed = capsys.readouterr()
+    assert "|two|" in printed.out and "no job 'three'" in printed.err
+
+
 def test_a_folder_of_documents_is_validated(document, tmp_path, capsys):
     assert main(["catalogue", "validate", f"{tmp_path}/jobs"]) == 0
     assert "job.json|ok" in capsys.readouterr().out

@@ -144,7 +144,23 @@ def test_many_intervals_are_matched_without_comparing_all_pairs(spark, how):
     result = join_intervals(rows, intervals, how, value="r.x", low="i.x", high="y")
     holds = "r.x IS NOT NULL AND coalesce(i.x <= r.x, true) AND coalesce(r.x < y, true)"
     assert_same_rows(result, rows_of(rows.join(intervals, F.expr(holds), how)))
-    assert ("NestedLoop" in plan_of(result)) == (how in ("right", "full"))
+    assert "NestedLoop" not in plan_of(result)
+
+
+@pytest.mark.parametrize(
+    "time",
+    [
+        "DATE '1969-06-01' + int({})",
+        "timestamp_seconds(1730600000 + 600 * ({}))",
+        "TIMESTAMP_NTZ '1969-12-31' + INTERVAL '10' MINUTE * ({})",
+    ],
+)
+def test_many_periods_of_time_are_matched_without_comparing_all_pairs(spark, time):
+    moments = spark.range(400).selectExpr("id AS moment", f"{time.format('id')} AS time")
+    ends = [f"{time.format('id')} AS since", f"{time.format('id + id % 4')} AS until"]
+    result = join_intervals(moments, spark.range(300).selectExpr("id", *ends), value="time", low="since", high="until")
+    assert_same_rows(result.select("id", "moment"), [(n, n + step) for n in range(300) for step in range(n % 4)])
+    assert "NestedLoop" not in plan_of(result)
 
 
 def test_an_interval_that_is_open_at_both_ends_holds_every_value(spark, as_if_huge):
