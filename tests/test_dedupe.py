@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from jobloom import dedupe, settings
 from jobloom.operators.dedupe import keep_ranked
+from jobloom.ordering import sort_keys
+from jobloom.skew.cuts import Cuts
 from tests.support import assert_same_rows, configured, frame, largest_task_share, plan_of, rows_of
 
 SCHEMA = "id bigint, money string, timestamp bigint"
@@ -140,6 +142,17 @@ def test_rows_that_differ_each_time_they_are_computed_are_numbered_without_gaps(
     assert_same_rows(numbered, [(key, number) for key in (0, 1) for number in range(1, 301)])
 
 
+def test_an_input_of_any_size_gets_a_bounded_number_of_slices(spark, as_if_huge):
+    size = 4 * settings.max_slices(spark) * settings.slice_rows(spark)
+    rows = spark.range(size).withColumn("key", F.col("id") % 2)
+    keys, order = [F.col("key")], sort_keys("id")
+    cuts = Cuts.find(rows, keys, order)
+    between_cuts = cuts.assign(rows, keys, order).where(F.col(cuts.slice) % 2 == 0).select("key", cuts.slice)
+    assert between_cuts.distinct().count() == pytest.approx(settings.max_slices(spark), rel=0.1)
+    numbered = keep_ranked(rows, "key", "id", debug=True)
+    assert_same_rows(numbered.select("id", "_rn"), [(n, n // 2 + 1) for n in range(size)])
+
+
 def test_hot_keys_of_a_frame_too_wide_for_generated_code(skewed, as_if_huge):
     wide = skewed.withColumns({f"filler{n}": F.col("key") + n for n in range(120)})
     expected = wide.withColumn("_rn", F.rank().over(Window.partitionBy("key").orderBy("value")))

@@ -70,6 +70,12 @@ def test_inferred_fields(spark, tables, raw):
     assert_same_rows(deliveries.delivered_fields(spark, f"{raw}/friend_lines"), expected)
 
 
+def test_very_many_field_names_are_numbered_in_order(spark, tmp_path, as_if_huge):
+    deliver(tmp_path / "a.json", [json.dumps({f"field{number:03}": number}) for number in range(200)])
+    expected = [(f"field{number:03}", number + 1, "bigint", 1) for number in range(200)]
+    assert_same_rows(deliveries.delivered_fields(spark, str(tmp_path)), expected)
+
+
 def test_every_raw_line_is_joined_or_quarantined_and_a_rerun_replaces_both(spark, tables, raw, tmp_path):
     stored(tmp_path / "joined", [(1,)], "id bigint")
     stored(tmp_path / "quarantine/source=houses", [("from an earlier run",)], "line string")
@@ -134,6 +140,11 @@ def test_a_delivery_without_rows_has_the_empty_schema(spark, tmp_path, file_form
     assert result.dtypes == [("id", "bigint")] and result.isEmpty()
 
 
+def test_a_folder_without_files_is_an_empty_delivery(spark, tmp_path):
+    source = {"alias": "h", "format": "parquet", "path": tmp_path, "emptySchema": "id bigint"}
+    assert evaluate(spark, {"input": source}).isEmpty()
+
+
 def test_a_missing_delivery_is_not_an_empty_one(spark, tmp_path):
     source = {"alias": "h", "path": f"{tmp_path}/absent/*", "emptySchema": "value string"}
     for options in ({}, {"basePath": f"{tmp_path}/absent"}):

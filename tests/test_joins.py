@@ -92,6 +92,20 @@ def test_a_hot_number_meets_each_of_its_spellings_as_text(spark, sides, as_if_hu
     assert_same_rows(result, rows_of(sides[0].join(texts, F.expr("k = spelled"), "full")))
 
 
+def test_keys_that_spark_compares_after_rounding_are_not_salted(spark, as_if_huge):
+    numbers = frame(spark, [(2**53,), (2**53 + 1,)] * 50, "whole bigint")
+    result = join(numbers, frame(spark, [(2.0**53,)], "rounded double"), keys=[("whole", "rounded")])
+    assert "_salt" not in plan_of(result) and result.count() == 100
+
+
+def test_hot_keys_beyond_those_that_get_lanes_are_joined_in_full(spark, as_if_huge):
+    keys, rows_per_key = settings.max_slices(spark) + 100, 3 * settings.slice_rows(spark)
+    left = spark.range(keys * rows_per_key).select((F.col("id") % keys).alias("k"))
+    result = join(left, spark.range(1, keys + 1), "full", keys=[("k", "id")]).groupBy("k", "id").count()
+    matched = [(key, key, rows_per_key) for key in range(1, keys)]
+    assert_same_rows(result, [(0, None, rows_per_key), *matched, (None, keys, 1)])
+
+
 def test_lanes_of_text_keys_are_not_reused_for_numbers(spark, as_if_huge):
     texts = frame(spark, [("7",), ("07",)] * 100, "spelled string")
     known, numbers = frame(spark, [("7",), ("07",)], "known string"), frame(spark, [(7,)], "number bigint")

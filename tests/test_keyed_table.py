@@ -51,6 +51,12 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, table, tmp_path, as_i
         assert_same_rows(table.read(), expected)
 
 
+def test_a_table_keeps_the_order_that_it_was_made_with(spark, table, tmp_path):
+    table.merge(frame(spark, [(1, 2)], SCHEMA))
+    with pytest.raises(OutputError, match="was made with"):
+        KeyedTable(spark, str(tmp_path / "table"), ["id"], ["version"]).merge(frame(spark, [(1, 1)], SCHEMA))
+
+
 def test_a_folder_without_a_commit_is_no_table(table):
     with pytest.raises(JobError, match="no keyed table"):
         table.read()

@@ -117,6 +117,15 @@ FAULTS = {
     "`schema` is not a schema": lambda job: job["output"].update(schema="id what"),
     "it declares 1 columns": lambda job: job["output"].update(schema="id bigint"),
     "city is null but declared": lambda job: job["output"].update(schema="id bigint, city string not null"),
+    "two group columns would have one name": lambda job: job.update(transformations=[{"group": ["a.id", "b.id"]}]),
+    "step 1: `agg` is missing": lambda job: job.update(transformations=[{"group": []}]),
+    "`badLines` needs a schema, and JSON": lambda job: job["input"][0].update(badLines="bad"),
+    "read from a single path": lambda job: job["input"][0].update(format="keyed", path=["a", "b"]),
+    "`schema`, which is missing": lambda job: job["output"].update(quarantine="rejected"),
+    "separate folders": lambda job: job["output"].update(schema=SCHEMA, quarantine=job["output"]["path"] + "/bad"),
+    "`bucketBy` needs": lambda job: job["output"].update(bucketBy="id"),
+    "a keyed table needs": lambda job: job["output"].update(format="keyed", keys="id"),
+    "are for the format 'keyed'": lambda job: job["output"].update(keys="id"),
     "needs the parameter day": lambda job: job["input"][0].update(path="houses/${day}"),
     "would overwrite the input 'other'": lambda job: job["input"][1].update(path=job["output"]["path"] + "/*.parquet"),
 }

@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from jobloom import DocumentError, read, run_stream
@@ -70,6 +71,14 @@ def test_a_step_that_needs_all_rows_is_refused_on_a_stream(spark, tmp_path, step
         run_stream(spark, document, state=f"{tmp_path}/state")
 
 
+def test_a_running_stream_ends_with_the_error_of_its_query(spark, tmp_path):
+    source = stored(tmp_path / "arrivals", [(1, None)], HOUSES)
+    document = {"input": source, "output": {"path": tmp_path / "output", "schema": "id bigint, city string not null"}}
+    with pytest.raises(StreamingQueryException, match="city is null"):
+        run_stream(spark, document, state=f"{tmp_path}/state", every="1 second")
+    assert not spark.streams.active
+
+
 def test_daily_totals_count_late_records_and_ignore_redelivered_ones(spark, tmp_path):
     stored(tmp_path / "arrivals", [(1, "$5", DAY), (None, None, 400 * DAY), (1, "$9", 0), (1, "$9", None)], BALANCES)
     daily_balance_totals(spark, f"{tmp_path}/arrivals", f"{tmp_path}/totals")
