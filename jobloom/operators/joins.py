@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from jobloom.names import all_of, exact_column, numbered, quoted, unused_name
 from jobloom.sizing import compares_all_pairs, estimated_bytes, fits_broadcast, spark_will_broadcast
 from jobloom.skew.salting import JoinOn, JoinSide, Salt, with_like_keys
-from jobloom.storage import checkpoint
+from jobloom.storage import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -169,6 +170,9 @@ class JoinChain:
             return self._plain(right, on, how)
 
         left_side, right_side = sides
+        if not keys_decide and _hot_where_unsplittable(left_side, right_side):
+            return JoinChain(_join_through_matches(left_side.rows, right, how, partial(join, keys=keys, condition=on)))
+
         lane = None if how in KEEP_UNMATCHED_RIGHT else self._lanes.get(left_keys)
         lanes_fit = lane and self._salt.has_keys_like(right_side)
         if lanes_fit and Salt.find(replace(left_side, splittable=False), right_side) is None:
@@ -196,19 +200,27 @@ def _join_on_condition(left: DataFrame, right: DataFrame, on: Column, how: str)
         if fits_broadcast(side):
             return left.join(F.broadcast(right), on, how) if side is right else F.broadcast(left).join(right, on, how)
     log.warning("both sides of a join without an equality are large; its work grows with the product of their sizes")
-    return _join_by_partitions(left, right, on, how)
+    return _join_through_matches(left, right, how, lambda one, other: one.join(other.hint("shuffle_replicate_nl"), on))
+
+
+def _hot_where_unsplittable(left: JoinSide, right: JoinSide) -> bool:
+    return Salt.find(*[replace(side, splittable=not side.splittable) for side in (left, right)]) is not None
 
 
-def _join_by_partitions(left: DataFrame, right: DataFrame, on: Column, how: str) -> DataFrame:
-    """Match partition against partition, then find the unmatched rows by equi-joins on stored row numbers."""
+def _join_through_matches(
+    left: DataFrame, right: DataFrame, how: str, inner_join: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Any type of join from an inner one: that finds the matches, and joins on stored row numbers add the rest."""
     if how == "inner":
-        return left.join(right.hint("shuffle_replicate_nl"), on)
+        return inner_join(left, right)
+
     left_row = unused_name("left_row", left, right)
-    right_row = unused_name("right_row", left, right)
     left = checkpoint(left.withColumn(left_row, F.monotonically_increasing_id()))
-    right = checkpoint(right.withColumn(right_row, F.monotonically_increasing_id()))
-    matches = _join_by_partitions(left, right, on, "inner").select(left_row, right_row)
     if how in ONLY_FILTER_LEFT:
-        return left.join(matches.select(left_row).distinct(), left_row, how).drop(left_row)
-    with_matches = left.join(matches, left_row, "left" if how in KEEP_UNMATCHED_LEFT else "inner")
-    return with_matches.join(right, right_row, how).drop(left_row, right_row)
+        return left.join(inner_join(left, right).select(left_row).distinct(), left_row, how).drop(left_row)
+
+    right_row = unused_name("right_row", left, right)
+    right = checkpoint(right.withColumn(right_row, F.monotonically_increasing_id()))
+    matches = materialize(inner_join(left, right).select(left_row, right_row), "matches")
+    with_matches = join_using(left, matches, [left_row], "left" if how in KEEP_UNMATCHED_LEFT else "inner")
+    return join_using(with_matches, right, [right_row], how).drop(left_row, right_row)

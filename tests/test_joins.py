@@ -41,7 +41,7 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(sides, as_if_huge, how, fur
     left, right = sides
     result = join(left, right, how, keys=[("l.k", "r.k")], condition=further and F.expr(further))
     assert_same_rows(result, rows_of(left.join(F.broadcast(right), F.expr(f"l.k = r.k AND {further or True}"), how)))
-    assert ("_salt" in plan_of(result)) == (how != "full" or further is None)
+    assert "_salt" in plan_of(result)
 
 
 @pytest.mark.parametrize("how", ["right", "full", "anti"])
@@ -128,6 +128,13 @@ def test_a_hot_key_of_a_full_join_is_spread_over_tasks(spark, as_if_huge, hot_ke
     assert largest_task_share(join(left, spark.range(5), "full", keys=[("k", "id")])) < 0.4
 
 
+@pytest.mark.parametrize("how", ["left", "full"])
+def test_the_many_partners_of_one_kept_row_are_spread_despite_a_further_condition(spark, as_if_huge, how):
+    partners = spark.range(0, 4000, numPartitions=16).selectExpr("id DIV 4000 AS k", "id AS size")
+    result = join(spark.range(5), partners, how, keys=[("id", "k")], condition=F.expr("size > id"))
+    assert largest_task_share(result) < 0.4
+
+
 @pytest.mark.parametrize("how", TYPES)
 def test_a_join_without_equality_broadcasts_nothing_beyond_the_limit(spark, as_if_huge, how):
     left, right = side(spark, "l", {1: 2, 5: 1, 9: 1, None: 1}), side(spark, "r", {0: 1, 6: 2, None: 1})
