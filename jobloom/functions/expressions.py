@@ -1,13 +1,9 @@
 """The expressions of a job document, written in Spark SQL or in the style of PySpark's column API.
 
-``length(city) + 1`` and ``length(col('city')) + 1`` give the same column. A text is taken as PySpark style if
-
-* it uses something that SQL lacks: ``col``, ``lit``, ``expr``, ``when``, a function of this library or of the caller,
-  a column method, a lambda, or ``&``, ``|`` or ``~`` on comparisons; or
-* it names no column without quotes, and passes a function a quoted name or one of its keyword arguments, as in
-  ``length('city')`` or ``rand(seed=1)``.
-
-Everything else is SQL. To call an SQL function on nothing but words in quotes, write ``expr("upper('x')")``.
+Whatever is SQL means what it means in SQL, so a word in quotes is a text. The functions of this library and of the
+caller can be called anywhere in it. A text is PySpark style if its ``language`` says so, as ``length('city')`` needs,
+or if it cannot be SQL: it uses ``col``, ``lit``, ``expr``, ``when``, a column method, a lambda, or ``&``, ``|`` or
+``~`` on comparisons.
 
 PySpark style is never run as Python. Its syntax tree is walked, and only constants, operators, column functions and
 column methods are accepted, so a document cannot import modules or open files.
@@ -29,18 +25,20 @@ from pyspark.sql import functions as F
 
 from jobloom.errors import DocumentError
 from jobloom.functions import LIBRARY
-from jobloom.jvm import check_sql_syntax
+from jobloom.jvm import Argument, check_sql_syntax, sql_with_calls
 from jobloom.names import quoted
 
 Functions = Mapping[str, Callable[..., Column]]
 
+SQL, PYSPARK = LANGUAGES = ("sql", "pyspark")
+
 _SPARK_FUNCTIONS = {
     name: getattr(F, name)
     for name in [*F.__all__, "countDistinct"]
     if name[0].islower() and (name == "call_udf" or not name.endswith(("udf", "udtf")))
 }
 _NOT_IN_SQL = {"col", "column", "lit", "expr", "when"}
-_STARTS_LIKE_A_NAME = re.compile(r"[^\W\d]|[`*]")
+_PLAIN_TYPE = re.compile(r"\b(?:str|int|bool)\b")
 _COLUMN_METHODS = {name for name in dir(Column) if not name.startswith("_")}
 _OPERATORS = {
     ast.Add: operator.add,
@@ -62,26 +60,49 @@ _OPERATORS = {
 }
 
 
-def expression(text: str, functions: Functions | None = None) -> Column:
+def expression(text: str, functions: Functions | None = None, language: str = SQL) -> Column:
     """The column that ``text`` describes. ``functions`` are the caller's own, from columns to a column, by name."""
     own = {**LIBRARY, **(functions or {})}
-    tree = _python_syntax(text)
     try:
-        if tree is None or not _is_pyspark_style(tree, own):
-            return _sql(text)
+        if is_sql(text, language):
+            return _sql(text, own)
+        if (tree := _python_syntax(text)) is None:
+            raise ValueError("it is not written like Python")
         value = _ColumnBuilder({**_SPARK_FUNCTIONS, **own}, {}).visit(tree)
     except (ParseException, ArithmeticError, TypeError, ValueError) as error:
         raise DocumentError(f"cannot read the expression {text!r}: {error}") from error
-    return value if isinstance(value, Column) else F.lit(value)
+    return F.lit(value)
 
 
-def _sql(text: str) -> Column:
+def is_sql(text: str, language: str = SQL) -> bool:
+    """Whether ``text`` is read as SQL where the document's language is ``language``."""
+    tree = _python_syntax(text)
+    return language == SQL and (tree is None or not any(map(_sql_lacks, ast.walk(tree))))
+
+
+def _sql(text: str, own: Functions) -> Column:
     """Spark would replace ``${name}`` by a setting of that name, even within quotes. The backslash prevents that."""
-    text = text.replace("${", r"$\{")
-    check_sql_syntax(SparkSession.active(), text)
+    spark, text = SparkSession.active(), text.replace("${", r"$\{")
+    mentioned = {name.lower(): function for name, function in own.items() if name.lower() in text.lower()}
+    if mentioned:
+        return sql_with_calls(spark, text, mentioned, lambda name, arguments: _call(mentioned[name], arguments))
+    check_sql_syntax(spark, text)
     return F.expr(text)
 
 
+def _call(function: Callable[..., Column], arguments: list[Argument]) -> Column:
+    """A function gets columns, but the plain value for a parameter whose annotation names only other types."""
+    parameters = inspect.signature(function, follow_wrapped=False).parameters.values()
+    values = [argument.column for argument in arguments]
+    for number, (parameter, argument) in enumerate(zip(parameters, arguments)):
+        annotation = str(parameter.annotation)
+        if _PLAIN_TYPE.search(annotation) and "Column" not in annotation and not hasattr(function, "returnType"):
+            if argument.constant is None:
+                raise ValueError(f"the argument `{parameter.name}` must be a constant")
+            values[number] = argument.constant
+    return F.lit(function(*values))
+
+
 def _python_syntax(text: str) -> ast.expr | None:
     with warnings.catch_warnings(action="ignore"):
         try:
@@ -90,35 +111,10 @@ def _python_syntax(text: str) -> ast.expr | None:
             return None
 
 
-def _is_pyspark_style(tree: ast.expr, own: Functions) -> bool:
-    nodes = list(ast.walk(tree))
-    if any(_sql_lacks(node, own) for node in nodes):
-        return True
-    calls = [node for node in nodes if isinstance(node, ast.Call) and getattr(node.func, "id", "") in _SPARK_FUNCTIONS]
-    called = [call.func for call in calls]
-    has_bare_name = any(isinstance(node, ast.Name) and node not in called for node in nodes)
-    if not calls or has_bare_name or not all(map(_takes_its_keywords, calls)):
-        return False
-    return any(isinstance(node, ast.keyword) or _is_quoted_name(node) for node in nodes)
-
-
-def _takes_its_keywords(call: ast.Call) -> bool:
-    """To Python, the comparison in SQL's ``count_if(kind = 'x')`` looks like a keyword argument."""
-    parameters = inspect.signature(_SPARK_FUNCTIONS[call.func.id]).parameters
-    return all(keyword.arg in parameters for keyword in call.keywords)
-
-
-def _is_quoted_name(node: ast.AST) -> bool:
-    match node:
-        case ast.Constant(value=str(text)):
-            return bool(_STARTS_LIKE_A_NAME.match(text))
-    return False
-
-
-def _sql_lacks(node: ast.AST, own: Functions) -> bool:
+def _sql_lacks(node: ast.AST) -> bool:
     match node:
         case ast.Call(func=ast.Name(id=name)):
-            return name in _NOT_IN_SQL or name in own
+            return name in _NOT_IN_SQL
         case ast.Call(func=ast.Attribute(attr=name)):
             return name in _COLUMN_METHODS
         case ast.BinOp(op=ast.BitAnd() | ast.BitOr(), left=left, right=right):

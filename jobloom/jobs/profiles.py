@@ -190,7 +190,7 @@ def settings_over_defaults(spark: SparkSession, tables: str) -> DataFrame:
     return _derive(
         spark,
         tables,
-        helpers={"effective": "parse_key_values(concat_ws(';', lit('lang=en;unit=km'), settings))"},
+        helpers={"effective": "parse_key_values(concat_ws(';', 'lang=en;unit=km', settings))"},
         setting_keys="map_keys(effective)",
         setting_values="map_values(effective)",
         lang="effective['lang']",

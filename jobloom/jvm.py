@@ -1,13 +1,22 @@
 """The few questions that PySpark has no public call for. All use of its private handles on the JVM is here."""
 
 import re
+from collections.abc import Callable, Collection, Iterator
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # The name that leads each line of a printed plan.
 _OPERATOR = re.compile(r"^[ :+-]*(\w+)", re.MULTILINE)
 
 
+class Argument(NamedTuple):
+    """An argument of a call in SQL. If it is a literal text, whole number or truth value, ``constant`` holds that."""
+
+    column: Column
+    constant: Any
+
+
 def planned_bytes(df: DataFrame) -> int:
     """The size that ``explain("cost")`` shows."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -30,7 +39,52 @@ def physical_operators(df: DataFrame) -> list[str]:
 
 def check_sql_syntax(spark: SparkSession, expression: str) -> None:
     """Raise Spark's ``ParseException`` now. ``functions.expr`` only parses its text when the column is used."""
-    spark._jsparkSession.sessionState().sqlParser().parseExpression(expression)
+    _parse(spark, expression)
+
+
+def sql_with_calls(
+    spark: SparkSession, expression: str, names: Collection[str], call: Callable[[str, list[Argument]], Column]
+) -> Column:
+    """An SQL expression as Spark parses it, with ``call``'s column in place of each call of the lower-case ``names``."""
+    as_java_column = spark._jvm.org.apache.spark.sql.classic.ExpressionUtils.column
+
+    def replaced(node):
+        children = [replaced(child) for child in _children(node)]
+        if node.nodeName() == "UnresolvedFunction" and (name := node.nameParts().mkString(".").lower()) in names:
+            if node.isDistinct() or node.arguments().size() < len(children):
+                raise ValueError(f"{name} takes nothing but its arguments")
+            arguments = [Argument(Column(as_java_column(child)), _constant(child)) for child in children]
+            return spark._jsparkSession.expression(call(name, arguments)._jc)
+        return node.withNewChildren(spark._jvm.PythonUtils.toSeq(children)) if children else node
+
+    return Column(as_java_column(replaced(_parse(spark, expression))))
+
+
+def required_terms(spark: SparkSession, condition: str) -> list[slice | None]:
+    """For each term that AND joins at the top of an SQL condition: its place in the text if it is an equality."""
+
+    def terms(node) -> Iterator[slice | None]:
+        if node.nodeName() == "And":
+            yield from (term for child in _children(node) for term in terms(child))
+        elif node.nodeName() == "EqualTo":
+            yield slice(node.origin().startIndex().get(), node.origin().stopIndex().get() + 1)
+        else:
+            yield None
+
+    return list(terms(_parse(spark, condition)))
+
+
+def parquet_rows(spark: SparkSession, files: Collection[str]) -> int:
+    """The number of rows in some Parquet files, from their footers."""
+    parquet, configuration, rows = spark._jvm.org.apache.parquet.hadoop, hadoop_configuration(spark), 0
+    input_file, file_reader, path = parquet.util.HadoopInputFile, parquet.ParquetFileReader, hadoop_class(spark, "Path")
+    for file in files:
+        reader = file_reader.open(input_file.fromPath(path(spark._jvm.java.net.URI(file)), configuration))
+        try:
+            rows += reader.getRecordCount()
+        finally:
+            reader.close()
+    return rows
 
 
 def time_zone_names(spark: SparkSession) -> list[str]:
@@ -47,3 +101,19 @@ def hadoop_class(spark: SparkSession, name: str):
 def hadoop_configuration(spark: SparkSession):
     """The file system settings, credentials included, with which the session reads and writes."""
     return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def _parse(spark: SparkSession, expression: str):
+    return spark._jsparkSession.sessionState().sqlParser().parseExpression(expression)
+
+
+def _children(node) -> list:
+    children = node.children()
+    return [children.apply(number) for number in range(children.size())]
+
+
+def _constant(node) -> Any:
+    kind = node.dataType().typeName() if node.nodeName() == "Literal" else None
+    if kind == "string":
+        return node.value().toString()
+    return node.value() if kind in ("integer", "long", "boolean") else None

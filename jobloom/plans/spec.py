@@ -2,8 +2,8 @@
 
 import hashlib
 import json
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -86,7 +86,8 @@ def load_sink(spark: SparkSession, output: Mapping[str, Any], parameters: Parame
 
 
 def _job(spark: SparkSession, job: Section, functions: Functions | None, needs_output: bool) -> JobSpec:
-    inputs = _inputs(job, functions)
+    scope = Scope([], functions).within(job)
+    inputs = _inputs(job, scope)
     aliases = [declared.alias for declared in inputs]
     if repeats := repeated_names(spark, aliases):
         raise job.fault(f"several inputs have the alias {', '.join(repeats)}")
@@ -97,19 +98,19 @@ def _job(spark: SparkSession, job: Section, functions: Functions | None, needs_o
         sink = _sink(output)
         _check_places(spark, output, sink, inputs)
     name = job.optional("name", str, default=job.place)
-    steps = _steps(job, aliases, functions)
+    steps = _steps(job, replace(scope, aliases=aliases))
     job.warn_of_unused_keys()
     fingerprint = hashlib.sha256(json.dumps(job.content, default=str).encode()).hexdigest()
     return JobSpec(name, tuple(inputs), steps, sink, fingerprint)
 
 
-def _inputs(job: Section, functions: Functions | None) -> list[InputSpec]:
+def _inputs(job: Section, scope: Scope) -> list[InputSpec]:
     """An input's own steps can use the inputs that are listed before it."""
     inputs: list[InputSpec] = []
     for number, content in enumerate(as_list(job.required("input", dict, list, str)), 1):
         section = job.part(_spelled_out(content), f"input {number}")
         source = _source(section)
-        steps = _steps(section, [earlier.alias for earlier in inputs], functions)
+        steps = _steps(section, replace(scope, aliases=[earlier.alias for earlier in inputs]).within(section))
         inputs.append(InputSpec(section.required("alias", str), source, steps))
     if not inputs:
         raise job.missing("input")
@@ -123,9 +124,8 @@ def _spelled_out(content: Any) -> Any:
     return content
 
 
-def _steps(owner: Section, aliases: Collection[str], functions: Functions | None) -> tuple[Step, ...]:
+def _steps(owner: Section, scope: Scope) -> tuple[Step, ...]:
     contents = owner.optional("transformations", list, default=[])
-    scope = Scope(aliases, functions)
     return tuple(build_step(owner.part(content, f"step {number}"), scope) for number, content in enumerate(contents, 1))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.errors import DocumentError, noting
-from jobloom.functions.expressions import Functions, expression
+from jobloom.functions.expressions import LANGUAGES, SQL, Functions, expression
 from jobloom.names import exact_column, numbered, unused_name
 from jobloom.operators import running
 from jobloom.operators.aggregate import Quantile, aggregate
@@ -39,14 +39,22 @@ class Step:
 
 @dataclass(frozen=True)
 class Scope:
-    """What a step may name: the other inputs, and the caller's functions."""
+    """What a step may name: the other inputs and the caller's functions, and in which language."""
 
     aliases: Collection[str]
     functions: Functions | None = None
+    language: str = SQL
+
+    def within(self, section: Section) -> "Scope":
+        """The scope inside a job, an input or a step, each of which may name a ``language``."""
+        language = section.optional("language", str, default=self.language)
+        if language not in LANGUAGES:
+            raise section.fault(f"unknown language {language!r}; use one of {list(LANGUAGES)}")
+        return replace(self, language=language)
 
     def expression(self, text: str) -> Column:
         """The column that an expression of the document describes."""
-        return expression(text, self.functions)
+        return expression(text, self.functions, self.language)
 
     def known_input(self, alias: str) -> str:
         """The alias, if an input has it."""
@@ -61,7 +69,7 @@ def build_step(step: Section, scope: Scope) -> Step:
     if kind is None:
         raise step.fault(f"unknown kind of step with the keys {list(step.content)}; use one of {list(STEP_KINDS)}")
     try:
-        return Step(step.place, STEP_KINDS[kind](step, scope))
+        return Step(step.place, STEP_KINDS[kind](step, scope.within(step)))
     except ValueError as error:
         if isinstance(error, DocumentError) and str(error).startswith(step.place):
             raise
