@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.json_values import is_json_object, json_list, json_string, parse_strict_json
-from jobloom.names import with_column_once
+from jobloom.functions.second_parse import with_parsed_json
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,7 +15,7 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_entries(catalogue: DataFrame) -> DataFrame:
     """``spec_file`` and the ``entries`` of its top-level list, or its one top-level value; null for invalid JSON."""
-    parsed = with_column_once(catalogue, "document", parse_strict_json("body"))
+    parsed = with_parsed_json(catalogue, "document", F.col("body"), parse_strict_json)
     return parsed.select("spec_file", one_or_many(F.col("document"), "$").alias("entries"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.json_values import json_object
+from jobloom.functions.second_parse import with_parsed_json
 from jobloom.functions.text import matches_whole
 from jobloom.names import ColumnOrName, as_column
 from jobloom.sizing import is_small
@@ -19,8 +20,8 @@ def infer_json_fields(lines: DataFrame, line: ColumnOrName = "value") -> DataFra
     the values that are not null. Every line is looked at, in a single pass; Spark's reader would need one pass to infer
     and another to count, and it overlooks empty texts and empty objects.
     """
-    line = as_column(line)
-    values = lines.select(line.alias("line"), F.explode(json_object(F.try_parse_json(line))).alias("field", "item"))
+    parsed = with_parsed_json(lines.select(as_column(line).alias("line")), "record", F.col("line"), F.try_parse_json)
+    values = parsed.select("line", F.explode(json_object("record")).alias("field", "item"))
     fields = (
         values.select("line", "field", F.schema_of_variant("item").alias("type"))
         .groupBy("field", _kind_of_value(F.col("type")).alias("kind"))

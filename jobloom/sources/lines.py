@@ -4,6 +4,7 @@ Spark's permissive mode leaves a bad line half filled, and judges a line only by
 use, so that two queries can disagree on which lines are bad. Here a line is good or bad as a whole.
 """
 
+import re
 from collections.abc import Mapping
 from typing import Any
 
@@ -11,15 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from jobloom.functions.text import parse_whole_number
-from jobloom.names import all_of, exact_column, unused_name, with_column_once
+from jobloom.functions.second_parse import LONGEST_NUMBER, rewritten
+from jobloom.functions.text import matches_whole, parse_whole_number
+from jobloom.names import all_of, computed_once, exact_column, quoted, unused_name, with_column_once
 
 LINE_FORMATS = ("json", "csv")
 
 _REJECTED = "_rejected_line"
 _STRICT_JSON = {"allowSingleQuotes": False, "allowNonNumericNumbers": False}
-# Spark's CSV parser fails the job on a line with more fields than it has room for. Such a line is bad without parsing.
-_MAX_CSV_FIELDS = 2**20
+_KEEP_GOING = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _REJECTED}
 
 
 def parse_lines(
@@ -39,8 +40,8 @@ def parse_lines(
     as_read = StructType([StructField(f.name, StringType() if f.name in checked_here else f.dataType) for f in fields])
 
     record_name = unused_name("record", lines)
-    parsed = _parse(line, line_format, as_read.add(_REJECTED, StringType()), options)
-    rows = with_column_once(lines.where(line.rlike(r"\S")), record_name, parsed)
+    with_record = _with_json_record if line_format == "json" else _with_csv_record
+    rows = with_record(lines.where(line.rlike(r"(?U)\S")), record_name, line, as_read.add(_REJECTED, "string"), options)
     record = F.col(record_name)
 
     values = {}
@@ -60,11 +61,39 @@ def parse_lines(
     return rows.select(*columns, F.when(~good, line).alias(bad_column))
 
 
-def _parse(line: Column, line_format: str, schema: StructType, options: Mapping[str, Any]) -> Column:
-    keep_going = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _REJECTED}
-    if line_format == "json":
-        return F.from_json(line, schema, {**_STRICT_JSON, **options, **keep_going})
-    separator = options.get("sep", options.get("delimiter", ","))
-    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator)))
-    has_room = (F.octet_length(line) < _MAX_CSV_FIELDS) | (separators < _MAX_CSV_FIELDS)
-    return F.from_csv(F.when(has_room, line), schema.toDDL(), {**options, **keep_going, "maxColumns": _MAX_CSV_FIELDS})
+def _with_json_record(rows: DataFrame, name: str, line: Column, schema: StructType, options: Mapping) -> DataFrame:
+    """A rejected line that is long enough to have met one of the parser's limits is read a second time."""
+
+    def parse(text: Column) -> Column:
+        return F.from_json(text, schema, {**_STRICT_JSON, **options, **_KEEP_GOING})
+
+    first, again = F.col(f"{name}_first"), F.col(f"{name}_again")
+    is_doubtful = (first.isNull() | first[_REJECTED].isNotNull()) & (F.octet_length(line) > LONGEST_NUMBER)
+    rows = with_column_once(rows, f"{name}_first", parse(line))
+    rows = with_column_once(rows, f"{name}_again", rewritten(F.when(is_doubtful, line)))
+
+    def restored(record: Column) -> Column:
+        whole = record
+        for text in (field.name for field in schema if field.dataType == StringType()):
+            whole = whole.withField(quoted(text), F.coalesce(again["long_texts"][record[text]], record[text]))
+        return whole
+
+    second = computed_once(parse(again["json"]), restored)
+    return with_column_once(rows, name, F.when(again.isNull(), first).otherwise(second))
+
+
+def _with_csv_record(rows: DataFrame, name: str, line: Column, schema: StructType, options: Mapping) -> DataFrame:
+    """Spark's parser fails the job on a line with very many fields, so one with too many is bad without parsing."""
+    has_room = matches_whole(line, _csv_line_pattern(len(schema), options))
+    return with_column_once(rows, name, F.from_csv(F.when(has_room, line), schema.toDDL(), {**options, **_KEEP_GOING}))
+
+
+def _csv_line_pattern(most_fields: int, options: Mapping[str, Any]) -> str:
+    """A separator ends a field unless it stands in the quotes that the field begins with."""
+    given = {key.lower(): str(value) for key, value in options.items()}
+    separator = re.escape(given.get("sep", given.get("delimiter", ",")).replace(r"\t", "\t"))
+    quote, escape = (re.escape(given.get(key, usual) or "\0") for key, usual in (("quote", '"'), ("escape", "\\")))
+    padding = rf"(?:(?!{separator})\s)*+" if given.get("ignoreleadingwhitespace", "").lower() == "true" else ""
+    in_quotes = rf"{padding}{quote}(?:{escape}[{quote}{escape}]|[^{quote}])*+"
+    field = rf"(?:{in_quotes})?+(?:(?!{separator}).)*+"
+    return rf"(?s){field}(?:{separator}{field}){{0,{most_fields - 1}}}+"

@@ -123,7 +123,12 @@ def _job_specs() -> list[tuple]:
     ]
     text = json.dumps(sound)
     not_json = ["", f"{text} // note", f"{text}]", f"{text},{text}", text.replace('"', "'"), f"[{text},]"]
-    return [(f"odd/{n}.json", body) for n, body in enumerate([*map(json.dumps, documents), *not_json])]
+    hard_to_parse = [
+        '{"output": {"path": "odd/replaced"}, "options": {"sep": ",", "sep": ";"}, ' + text[1:],
+        f'{{"serial": {"9" * 1001}, "nested": {"[" * 1001}{"]" * 1001}, {text[1:]}',
+    ]
+    bodies = [*map(json.dumps, documents), *not_json, *hard_to_parse]
+    return [(f"odd/{n}.json", body) for n, body in enumerate(bodies)]
 
 
 def awkward_rows() -> dict[str, list[tuple]]:
@@ -141,6 +146,9 @@ def awkward_rows() -> dict[str, list[tuple]]:
         "null",
         "900",
         "\t ",
+        "\u2003\u00a0",
+        f'{{"id":901,"serial":{"9" * 1001}}}',
+        f'{{"id":{"9" * 1001}}}',
     ]
     house_lines = [
         "900,a\\",
@@ -184,6 +192,12 @@ def awkward_rows() -> dict[str, list[tuple]]:
         "house_lines": [(day, line) for line in house_lines],
         "profiles": _profiles(),
         "job_specs": _job_specs(),
+        "id_ranges": [
+            (-number, first, last, None)
+            for number, (first, last) in enumerate(
+                [(900, 900), (900, 900), (902, 901), (None, 950), (901, None), (LEAST, 3), (904, GREATEST)], 1
+            )
+        ],
         "cities": [("Copyville", None, None), ("COPYVILLE", "Shouting", 1)],
         "money_bands": [("anything", None, None)],
         "orders": [

@@ -26,11 +26,12 @@ AS_IF_HUGE = {
 }
 
 
-
 def new_session(scratch: Path) -> SparkSession:
     """A session whose time zone is far from UTC and has daylight saving, so that no result can lean on it."""
     spark = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
@@ -47,6 +48,8 @@ def new_session(scratch: Path) -> SparkSession:
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds {name}")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

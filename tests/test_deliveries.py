@@ -1,6 +1,7 @@
 """Reading delivered files, and the stored documents that work on them."""
 
 import json
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -53,16 +54,24 @@ def test_checked_csv_lines_whichever_columns_are_used(spark, tables, raw):
 
 def test_a_line_with_any_number_of_fields_is_bad_but_not_fatal(spark, tmp_path):
     # These runaway lines are made up for the test.
-    runaway = ["1" + "," * count for count in (30000, 2**20 - 1, 2**20)]
-    deliver(tmp_path / "delivered=2025-01-01/a.csv", [*runaway, '2,"' + "," * 30000 + '"'])
+    runaway = ["1" + "," * count for count in (30000, 2**20)]
+    runaway += [start + "," * 30000 + '",' for start in ('1,a"', '"1,"a')]
+    deliver(tmp_path / "delivered=2025-01-01/a.csv", [*runaway, '2,"""' + "," * 2**21 + '"'])
     result = deliveries.checked_house_lines(spark, str(tmp_path)).selectExpr("id", "length(city)", "length(bad_line)")
-    assert_same_rows(result, [*((None, None, len(line)) for line in runaway), (2, 30000, None)])
+    assert_same_rows(result, [*((None, None, len(line)) for line in runaway), (2, 2**21 + 1, None)])
+
+
+def test_a_valid_json_line_is_good_however_long_its_texts_are(spark, tmp_path):
+    record = {"id": 1, "firstname": "a" * 20_000_001, "n" * 50_001: 0, "lastname": "b"}
+    deliver(tmp_path / "delivered=2025-01-01/a.json", [json.dumps(record)])
+    result = deliveries.checked_friend_lines(spark, str(tmp_path))
+    assert_same_rows(result.selectExpr("id", "length(firstname)", "lastname"), [(1, 20_000_001, "b")])
 
 
 def test_checked_lines_are_parsed_once_and_their_folders_pruned(spark, raw):
     lines = deliveries.checked_friend_lines(spark, f"{raw}/friend_lines")
     plan = plan_of(lines.where("id > 5 AND bad_line IS NULL AND delivered = DATE '2025-01-01'"))
-    assert plan.count("from_json") == 1 and "2025-01-01" in plan.split("PartitionFilters")[1]
+    assert len(re.findall(r"from_json\([^#]*value#", plan)) == 1 and "2025-01-01" in plan.split("PartitionFilters")[1]
 
 
 def test_inferred_fields(spark, tables, raw):
