@@ -17,6 +17,7 @@ ALL_STEPS: StepKeys = {
     **CORE_STEPS,
     **dict.fromkeys(["group", "agg", "filter", "select", "union", "rename", "flatten", "dedupe"], []),
     "running": ["time"],
+    "pivot": ["values", "cells"],
 }
 
 

@@ -45,7 +45,7 @@ def check_sql_syntax(spark: SparkSession, expression: str) -> None:
 def sql_with_calls(
     spark: SparkSession, expression: str, names: Collection[str], call: Callable[[str, list[Argument]], Column]
 ) -> Column:
-    """An SQL expression as Spark parses it, with ``call``'s column in place of each call of the lower-case ``names``."""
+    """An SQL expression as Spark parses it, with ``call``'s column for each call of the lower-case ``names``."""
     as_java_column = spark._jvm.org.apache.spark.sql.classic.ExpressionUtils.column
 
     def replaced(node):

@@ -4,10 +4,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.names import exact_column, numbered
+from jobloom.names import ColumnOrName, exact_column, numbered, unused_name
+from jobloom.operators.changes import repeat_rows
 from jobloom.sizing import is_small
 from jobloom.skew import figures
 from jobloom.skew.ordered_groups import OrderedGroups
@@ -18,7 +20,7 @@ from jobloom.storage import materialize
 class Quantile:
     """The value below which ``fraction`` of a numeric column lies, interpolated like Spark's ``percentile``."""
 
-    column: str
+    column: ColumnOrName
     fraction: float
 
     def __post_init__(self):
@@ -35,42 +37,58 @@ def aggregate(df: DataFrame, keys: Mapping[str, Column], measures: Mapping[str,
     if not measures:
         return df.select(*named_keys).distinct()
 
-    quantiles: dict[str, dict[str, float]] = {}
+    values: dict[str, ColumnOrName] = {}
+    fractions: dict[str, dict[str, float]] = {}
     built_in = []
     for name, measure in measures.items():
         if isinstance(measure, Quantile):
-            quantiles.setdefault(measure.column, {})[name] = measure.fraction
+            shared_as = f"column {measure.column}" if isinstance(measure.column, str) else f"measure {name}"
+            values[shared_as] = measure.column
+            fractions.setdefault(shared_as, {})[name] = measure.fraction
             measure = F.lit(None).cast("double")
         built_in.append(measure.alias(name))
     totals = df.groupBy(*named_keys).agg(*built_in)
-    if not quantiles:
+    if not values:
         return totals
 
+    histograms = [_histogram(df, keys, value) for value in values.values()]
+    if isinstance(column := next(iter(values.values())), str) and _need_only(column, df, built_in):
+        # The histogram holds all that these measures need, so the input is read and parsed once.
+        key_names = numbered(unused_name("key", df), keys)
+        rows = repeat_rows(histograms[0], "rows").drop("rows").toDF(*key_names, column)
+        totals = rows.groupBy(*key_names).agg(*built_in).toDF(*totals.columns)
     # Each part has at most one row per group and fills its own columns. Unlike a join, this also serves no keys.
-    parts = [totals, *[_exact_quantiles(df, keys, column, wanted) for column, wanted in quantiles.items()]]
+    parts = [totals, *[_exact_quantiles(table, keys, asked) for table, asked in zip(histograms, fractions.values())]]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return stacked.groupBy(*map(exact_column, keys)).agg(
         *[F.first(exact_column(name), ignorenulls=True).alias(name) for name in measures]
     )
 
 
-def _exact_quantiles(
-    df: DataFrame, keys: Mapping[str, Column], column: str, fractions: Mapping[str, float]
-) -> DataFrame:
+def _histogram(df: DataFrame, keys: Mapping[str, Column], value: ColumnOrName) -> DataFrame:
+    """The numbered keys, each ``value`` and its number of ``rows``."""
+    names = [*numbered("key", keys), "value"]
+    histogram = df.select(*keys.values(), value).toDF(*names).groupBy(*names).agg(F.count("*").alias("rows"))
+    return histogram if is_small(histogram) else materialize(histogram, "histogram")
+
+
+def _need_only(column: str, df: DataFrame, measures: list[Column]) -> bool:
+    """Whether the measures use no other column than this one, by its plain name, and no ``*`` but in ``count(*)``."""
+    try:
+        df.select(column).toDF(column).agg(*measures)
+    except AnalysisException:
+        return False
+    return not any("*" in str(measure).lower().replace("count(*)", "") for measure in measures)
+
+
+def _exact_quantiles(counted: DataFrame, keys: Mapping[str, Column], fractions: Mapping[str, float]) -> DataFrame:
     """Read quantiles off a distributed, cumulative histogram.
 
     Spark's own ``percentile`` holds all distinct values of a group in the memory of one task.
     """
     key_names = numbered("key", keys)
-    histogram = (
-        df.select(*keys.values(), F.col(column).cast("double"))
-        .toDF(*key_names, "value")
-        .groupBy(*key_names, "value")
-        .agg(F.count("value").alias("times"))
-        .where("times > 0")
-    )
-    if not is_small(histogram):
-        histogram = materialize(histogram, "histogram")
+    times = F.when(F.isnotnull("value"), F.col("rows")).otherwise(0).alias("times")
+    histogram = counted.select(*key_names, F.col("value").cast("double"), times).where("times > 0")
     cumulative = (
         OrderedGroups.of(histogram, key_names, "value")
         .with_figures({"reached": figures.running_sum("times"), "size": figures.group_sum("times")})

@@ -30,32 +30,39 @@ def diff_rows(current: DataFrame, prior: DataFrame, label: str = "change") -> Da
     return repeat_rows(changed, F.abs(surplus)).select(direction.alias(label), *columns)
 
 
-def new_rows(batch: DataFrame, known: DataFrame) -> DataFrame:
+def new_rows(batch: DataFrame, known: DataFrame, least: str | None = None) -> DataFrame:
     """The distinct rows of a batch that are not among the ``known`` ones, with nulls equal to nulls.
 
     ``subtract`` would shuffle all known rows and send all copies of a row to one task. Here a small batch first picks
-    its own rows out of the known ones where they lie, and copies are merged before the shuffle.
+    its own rows out of the known ones where they lie, and copies are merged before the shuffle. The column
+    ``least``, which only the batch has, does not tell rows apart: a new row gets the least of its values.
     """
-    columns = [exact_column(name) for name in batch.columns]
+    columns = [exact_column(name) for name in batch.columns if name != least]
     is_known = unused_name("is_known", batch)
     if spark_will_broadcast(batch):
-        wanted = batch.toDF(*numbered(unused_name("wanted", batch), columns))
+        wanted = batch.select(*columns).toDF(*numbered(unused_name("wanted", batch), columns))
         known = known.join(wanted, same_values(columns, wanted.columns), "semi")
-    both = batch.withColumn(is_known, F.lit(False)).unionByName(known.withColumn(is_known, F.lit(True)))
-    return both.groupBy(*columns).agg(F.max(is_known).alias(is_known)).where(~F.col(is_known)).drop(is_known)
+    marked = batch.withColumn(is_known, F.lit(False)), known.withColumn(is_known, F.lit(True))
+    both = DataFrame.unionByName(*marked, allowMissingColumns=bool(least)).groupBy(*columns)
+    further = [F.min(exact_column(least)).alias(least)] if least else []
+    return both.agg(F.max(is_known).alias(is_known), *further).where(~F.col(is_known)).drop(is_known)
 
 
 def repeat_rows(df: DataFrame, times: ColumnOrName) -> DataFrame:
-    """Each row ``times`` times: the inverse of counting equal rows. Many copies of a row are made by many tasks."""
+    """Each row ``times`` times: the inverse of counting equal rows.
+
+    A row is copied where it lies, unless it has so many copies that they are better made by several tasks.
+    """
     times = as_column(times).cast("long")
     size = F.lit(settings.slice_rows(df.sparkSession)).cast("long")
     start = unused_name("start", df)
     copy = unused_name("copy", df)
-    portions = df.where(times > 0).withColumn(start, F.explode(F.sequence(F.lit(0).cast("long"), times - 1, size)))
+    portions = df.where(times > size).withColumn(start, F.explode(F.sequence(F.lit(0).cast("long"), times - 1, size)))
     # The count of partitions is explicit, as adaptive execution would judge the portions by their size before copying.
     spread = portions.repartition(settings.shuffle_partitions(df.sparkSession))
     copies = F.array_repeat(F.lit(True), F.least(size, times - F.col(start)).cast("int"))
-    return spread.withColumn(copy, F.explode(copies)).drop(start, copy)
+    in_place = df.where((times > 0) & (times <= size)).withColumn(start, F.lit(0).cast("long"))
+    return in_place.union(spread).withColumn(copy, F.explode(copies)).drop(start, copy)
 
 
 def validity_periods(updates: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:

@@ -5,6 +5,8 @@ handful of intervals. More of them are matched by equi-joins, through bins whose
 goes into the one or two bins of the smallest size that it fits, and a value looks into its bin of each size in use.
 """
 
+import math
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,6 +23,7 @@ FEW_INTERVALS = 256
 _LEAST, _GREATEST = -(2**63), 2**63 - 1
 # Two bins of 2^63 hold all 64-bit numbers.
 _MOST_BITS = 63
+_STEPS_PER_INTERVAL = 64
 
 
 @dataclass(frozen=True)
@@ -47,22 +50,21 @@ _AXES = {
 
 
 def join_intervals(
-    rows: DataFrame, intervals: DataFrame, how: str = "inner", *, value: str, low: str, high: str
+    rows: DataFrame, intervals: DataFrame, how: str = "inner", *, value: str, low: str, high: str, closed: bool = False
 ) -> DataFrame:
-    """Join where ``low <= value < high``. A null bound is open, and a null value lies in no interval.
+    """Join where ``low <= value < high``, or with ``closed`` where ``low <= value <= high``.
 
-    Intervals may overlap, be empty or leave gaps. Bins need all three columns to be whole numbers, dates or timestamps
-    of one kind; anything else is an ordinary join on the condition.
+    A null bound is open, and a null value lies in no interval. Intervals may overlap, be empty or leave gaps. Bins need
+    all three columns to be numbers, dates or timestamps of one kind; anything else is an ordinary join.
     """
     values = rows.select(F.col(value).alias("value"))
     bounds = intervals.select(F.col(low).alias("low"), F.col(high).alias("high"))
-    axis = _common_axis([*values.schema, *bounds.schema])
-    if axis is None or rows.isStreaming or bounds.count() <= FEW_INTERVALS:
-        return join(rows, intervals, how, condition=_holds(F.col(value), F.col(low), F.col(high)))
+    if rows.isStreaming or bounds.count() <= FEW_INTERVALS or (axis := _common_axis(values, bounds)) is None:
+        return join(rows, intervals, how, condition=_holds(F.col(value), F.col(low), F.col(high), closed))
 
     stem = unused_name("interval", rows, intervals)
     held, own_bounds = f"{stem}_value", f"{stem}_bounds"
-    pairs = materialize(_matching_pairs(values.distinct(), bounds.distinct(), axis), "intervals")
+    pairs = materialize(_matching_pairs(values.distinct(), bounds.distinct(), axis, closed), "intervals")
     matches = join_using(
         intervals.withColumn(own_bounds, F.struct(F.col(low).alias("low"), F.col(high).alias("high"))),
         pairs.select(F.col("value").alias(held), F.struct("low", "high").alias(own_bounds)),
@@ -72,21 +74,31 @@ def join_intervals(
     return join(rows, matches.drop(own_bounds), how, keys=[(value, held)]).drop(held)
 
 
-def _common_axis(fields: list[T.StructField]) -> _Axis | None:
+def _common_axis(values: DataFrame, bounds: DataFrame) -> _Axis | None:
+    types = [field.dataType for field in [*values.schema, *bounds.schema]]
     for kind, axis in _AXES.items():
-        if all(isinstance(field.dataType, kind) for field in fields):
+        if all(isinstance(each, kind) for each in types):
             return axis
-    return None
+    return _scaled_axis(bounds) if all(isinstance(each, T.NumericType) for each in types) else None
 
 
-def _matching_pairs(values: DataFrame, bounds: DataFrame, axis: _Axis) -> DataFrame:
+def _scaled_axis(bounds: DataFrame) -> _Axis:
+    """For fractions: steps far finer than the usual interval. What is too far out, NaN too, lies at the ends."""
+    width = F.col("high").cast("double") - F.col("low").cast("double")
+    (usual,) = bounds.agg(F.approx_percentile(F.when((width > 0) & (width < math.inf), width), 0.5)).first()
+    step = max((usual or 1) / _STEPS_PER_INTERVAL, sys.float_info.min)
+    ends = F.lit(-(2.0**62)), F.lit(2.0**62)
+    return _Axis(lambda number: F.floor(F.least(F.greatest(number.cast("double") / step, ends[0]), ends[1])))
+
+
+def _matching_pairs(values: DataFrame, bounds: DataFrame, axis: _Axis, closed: bool) -> DataFrame:
     """Each ``value`` with each ``low`` and ``high`` that it lies between."""
     value, low, high = map(F.col, ("value", "low", "high"))
 
     def bin_of(position: Column) -> Column:
         return F.call_function("shiftright", position, F.col("bits"))
 
-    sized = bounds.where(F.coalesce(low < high, F.lit(True))).withColumn("bits", axis.bits(low, high))
+    sized = bounds.where(F.coalesce(low <= high, F.lit(True))).withColumn("bits", axis.bits(low, high))
     (bits_in_use,) = sized.agg(F.collect_set("bits")).first()
     covered_bins = F.array_distinct(F.array(*map(bin_of, axis.ends(low, high))))
     looking = values.withColumn("bits", F.explode(F.lit(bits_in_use).cast("array<int>")))
@@ -95,8 +107,9 @@ def _matching_pairs(values: DataFrame, bounds: DataFrame, axis: _Axis) -> DataFr
         sized.withColumn("bin", F.explode(covered_bins)),
         ["bits", "bin"],
     )
-    return candidates.where(_holds(value, low, high)).select(value, low, high)
+    return candidates.where(_holds(value, low, high, closed)).select(value, low, high)
 
 
-def _holds(value: Column, low: Column, high: Column) -> Column:
-    return value.isNotNull() & (low.isNull() | (low <= value)) & (high.isNull() | (value < high))
+def _holds(value: Column, low: Column, high: Column, closed: bool) -> Column:
+    below = value <= high if closed else value < high
+    return value.isNotNull() & (low.isNull() | (low <= value)) & (high.isNull() | below)

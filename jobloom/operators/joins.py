@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.names import all_of, exact_column, numbered, quoted, unused_name
-from jobloom.sizing import compares_all_pairs, estimated_bytes, fits_broadcast, spark_will_broadcast
+from jobloom.sizing import (
+    compares_all_pairs,
+    estimated_bytes,
+    fits_broadcast,
+    is_repeatable,
+    is_small,
+    spark_will_broadcast,
+)
 from jobloom.skew.salting import JoinOn, JoinSide, Salt, with_like_keys
 from jobloom.storage import checkpoint, materialize
 
@@ -120,6 +127,8 @@ class JoinChain:
         # A key that turns out to be a constant leaves Spark nothing to shuffle by either.
         if not keys or compares_all_pairs(self._rows.join(right, on, how)):
             return JoinChain(_join_on_condition(self.to_frame(), right, on, how))
+        if not further and (joined := _join_keeping_small_side(self.to_frame(), right, keys, how)) is not None:
+            return JoinChain(joined)
         if not salt:
             return self._plain(right, on, how)
 
@@ -191,6 +200,32 @@ def _matching(keys: KeyPairs, further: list[Column]) -> Column:
     return all_of([*(F.col(left) == F.col(right) for left, right in keys), *further])
 
 
+def _join_keeping_small_side(left: DataFrame, right: DataFrame, keys: KeyPairs, how: str) -> DataFrame | None:
+    """An outer join that keeps a small side, without shuffling the large one; none if the join is not of that kind.
+
+    Spark cannot broadcast a side whose unmatched rows it must keep. Here a broadcast join gives all other rows, and a
+    second pass over just the keys of the large side tells which rows of the small one have no partner.
+    """
+    on = _matching(keys, [])
+    left_keys, right_keys = zip(*keys)
+    if how in KEEP_UNMATCHED_RIGHT and _is_lopsided(left, right):
+        alone = _without_partners(right, right_keys, left.join(right, on, "semi").select(*left_keys))
+        return left.join(right, on, "left" if how == "full" else "inner").union(left.limit(0).join(alone, on, "right"))
+    if how in KEEP_UNMATCHED_LEFT and _is_lopsided(right, left):
+        alone = _without_partners(left, left_keys, right.join(left, on, "semi").select(*right_keys))
+        return left.join(right, on, "right" if how == "full" else "inner").union(alone.join(right.limit(0), on, "left"))
+    return None
+
+
+def _is_lopsided(large: DataFrame, small: DataFrame) -> bool:
+    return spark_will_broadcast(small) and not is_small(large) and is_repeatable(large) and is_repeatable(small)
+
+
+def _without_partners(rows: DataFrame, keys: Sequence[str], partner_keys: DataFrame) -> DataFrame:
+    partners = numbered(unused_name("partner", rows), keys)
+    return rows.join(partner_keys.toDF(*partners).distinct(), _matching(list(zip(keys, partners)), []), "anti")
+
+
 def _join_on_condition(left: DataFrame, right: DataFrame, on: Column, how: str) -> DataFrame:
     """Without an equality in ``on``, Spark broadcasts a side of an outer join whatever its size. Check that first."""
     joined = left.join(right, on, how)

@@ -1,19 +1,22 @@
 """Finding the key columns in a join step's ``on``, so that the join can look for hot keys.
 
-Only what is certain from the look of the text is recognised. Anything else goes to Spark as it stands, which gives the
-same rows.
+A key is an equality of two columns without which the condition cannot hold, wherever in it that stands. Anything else
+goes to Spark as it is, which gives the same rows.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import ParseException
+from pyspark.sql import SparkSession
+
+from jobloom.functions.expressions import is_sql
+from jobloom.jvm import required_terms
+
 NAME = r"(?:[^\W\d]\w*|`[^`]+`)(?:\.(?:[^\W\d]\w*|`[^`]+`))*"
 
-# Two equal names that are the whole condition or lead it: `a = b AND ...` in SQL, `(a == b) & ...` in PySpark's style.
-_SQL_EQUALITY = re.compile(rf"\s*({NAME})\s*==?\s*({NAME})\s*(?:\Z|(?<=\s)and\b)", re.IGNORECASE)
-_PYSPARK_EQUALITY = re.compile(rf"\s*\(\s*({NAME})\s*==\s*({NAME})\s*\)\s*(?:\Z|&)")
-_OR = re.compile(r"\bor\b", re.IGNORECASE)
+_EQUALITY = re.compile(rf"({NAME})\s*==?\s*({NAME})")
 # A term in parentheses that means the same in SQL and in PySpark's style.
 _PLAIN_COMPARISON = rf"\s*\(\s*{NAME}\s*(?:==|!=|<=?|>=?)\s*(?:{NAME}|-?\d+|'\w*')\s*\)\s*"
 _PLAIN_COMPARISONS = re.compile(rf"{_PLAIN_COMPARISON}(?:&{_PLAIN_COMPARISON})*")
@@ -31,7 +34,7 @@ class JoinTerms:
 def join_terms(
     conditions: Sequence[str], left_columns: Sequence[str], right_columns: Sequence[str], right_alias: str
 ) -> JoinTerms:
-    """Sort out conditions such as ``a.id = b.id AND b.amount < 0``; keys are found where they lead a condition."""
+    """Sort out conditions such as ``a.id = b.id AND b.amount < 0``."""
     qualified = re.compile(rf"(?<![\w.`])`?{re.escape(right_alias)}`?\.{NAME}", re.IGNORECASE)
 
     def uses_left(text: str) -> bool:
@@ -43,22 +46,26 @@ def join_terms(
 
     terms = JoinTerms()
     for text in conditions:
-        while equality := _leading_equality(text):
-            left, right = sorted(equality.groups(), key=is_right)
-            if not (uses_left(left) and is_right(right)):
-                break
-            terms.keys.append((left, right))
-            text = text[equality.end() :]
-        if text.strip():
+        text = text.replace("&", " AND ") if _PLAIN_COMPARISONS.fullmatch(text) else text
+        places, keys = _required_terms(text), []
+        for place in filter(None, reversed(places)):
+            if equality := _EQUALITY.fullmatch(text[place]):
+                left, right = sorted(equality.groups(), key=is_right)
+                if uses_left(left) and is_right(right):
+                    keys.insert(0, (left, right))
+                    text = f"{text[: place.start]}(true){text[place.stop :]}"
+        terms.keys += keys
+        if len(keys) < len(places):
             (terms.rest if uses_left(text) else terms.right_only).append(text.strip())
     return terms
 
 
-def _leading_equality(text: str) -> re.Match | None:
-    """The equality at the start of a condition, if the whole cannot hold without it."""
-    if _PLAIN_COMPARISONS.fullmatch(text):
-        return _PYSPARK_EQUALITY.match(text)
-    return None if _OR.search(text) else _SQL_EQUALITY.match(text)
+def _required_terms(text: str) -> list[slice | None]:
+    """Spark's parser would replace ``${name}`` and so move what follows; two other characters keep the places."""
+    try:
+        return required_terms(SparkSession.active(), text.replace("${", "__")) if is_sql(text) else [None]
+    except ParseException:
+        return [None]
 
 
 def _mentions(text: str, columns: Sequence[str]) -> bool:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -25,8 +26,8 @@ from jobloom.plans.join_step import JoinStep
 Inputs = Mapping[str, DataFrame]
 Action = Callable[[DataFrame, Inputs], DataFrame] | JoinStep
 
-_MEDIAN = re.compile(rf"\s*median\(\s*({NAME})\s*\)\s*", re.IGNORECASE)
-_PERCENTILE = re.compile(rf"\s*percentile\(\s*({NAME})\s*,\s*([0-9]*\.?[0-9]+)\s*\)\s*", re.IGNORECASE)
+_MEDIAN = re.compile(r"\s*median\s*\((?!\s*distinct\b)(.*)\)\s*", re.IGNORECASE | re.DOTALL)
+_PERCENTILE = re.compile(r"\s*percentile\s*\((?!\s*distinct\b)(.*),\s*(\d*\.?\d+)\s*\)\s*", re.IGNORECASE | re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,10 @@ class Step:
     place: str
     action: Action
 
+    def unsalted(self) -> "Step":
+        """The same step, but if it is a join, one that does not look for hot keys."""
+        return replace(self, action=replace(self.action, salt=False)) if isinstance(self.action, JoinStep) else self
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -105,14 +110,15 @@ def _column(step: Section, scope: Scope) -> Action:
 def _join(step: Section, scope: Scope) -> Action:
     """``{"join": type, "other": alias, "on": conditions or shared column names, "salt": true}``
 
-    ``"on": {"value": name, "low": name, "high": name}`` joins with the intervals that hold a value.
+    ``"on": {"value": name, "low": name, "high": name, "closed": false}`` joins with the intervals that hold a value.
     """
     how = join_type(step.required("join", str))
     other = scope.known_input(step.required("other", str))
     if isinstance(step.content.get("on"), dict):
         on = step.part(step.required("on", dict), "on")
         names = {role: on.required(role, str) for role in ("value", "low", "high")}
-        return lambda df, inputs: join_intervals(df, inputs[other], how, **names)
+        closed = on.optional("closed", bool, default=False)
+        return lambda df, inputs: join_intervals(df, inputs[other], how, **names, closed=closed)
 
     conditions = step.texts("on", required=True)
     for text in conditions:
@@ -146,12 +152,36 @@ def _last_part(name: str) -> str:
 
 
 def _measure(text: str, scope: Scope) -> Column | Quantile:
-    """The exact median or percentile of a column is taken over from Spark, which would compute it in one task."""
-    if median := _MEDIAN.fullmatch(text):
-        return Quantile(median[1], 0.5)
-    if percentile := _PERCENTILE.fullmatch(text):
-        return Quantile(percentile[1], float(percentile[2]))
-    return scope.expression(text)
+    """An exact median or percentile is taken over from Spark, which would compute it in one task."""
+    whole = scope.expression(text)
+    if call := _MEDIAN.fullmatch(text) or _PERCENTILE.fullmatch(text):
+        argument, fraction = call[1].strip(), 0.5 if call.re is _MEDIAN else float(call[2])
+        # In a text such as `median(a) + median(b)`, what lies between the outer parentheses is no expression.
+        with suppress(DocumentError):
+            value = argument.strip("'\"") if scope.language != SQL else argument
+            return Quantile(value if re.fullmatch(NAME, value) else scope.expression(argument), fraction)
+    return whole
+
+
+def _pivot(step: Section, scope: Scope) -> Action:
+    """``{"pivot": name, "values": texts, "rest": label, "by": keys, "cells": {name: aggregate}}``
+
+    The values are declared, so no pass has to find them, and the columns do not change with the data.
+    """
+    pivot, values = F.col(step.required("pivot", str)).cast("string"), step.texts("values", required=True)
+    keys, rest = step.texts("by"), step.optional("rest", str)
+    cells = {name: scope.expression(text) for name, text in step.named_texts("cells").items()}
+    labels = [*values, rest] if rest else list(values)
+    if not cells or len(set(labels)) < len(labels):
+        raise step.fault("a pivot needs `cells`, and `values` that differ from each other and from `rest`")
+    names = [*map(_last_part, keys), *[f"{label}_{name}" for label in labels for name in cells]]
+
+    def widen(df: DataFrame, _: Inputs) -> DataFrame:
+        label = unused_name("label", df)
+        labelled = df.withColumn(label, F.when(pivot.isin(*values), pivot).otherwise(rest))
+        return labelled.groupBy(*keys).pivot(label, labels).agg(*cells.values()).toDF(*names)
+
+    return widen
 
 
 def _filter(step: Section, scope: Scope) -> Action:
@@ -241,4 +271,5 @@ STEP_KINDS: dict[str, Callable[[Section, Scope], Action]] = {
     "flatten": _flatten,
     "dedupe": _dedupe,
     "running": _running,
+    "pivot": _pivot,
 }

@@ -9,6 +9,9 @@ from jobloom import jvm, settings
 _ORDER_DEPENDENT = {"Aggregate", "GlobalLimit", "Offset", "Sample", "Window"}
 # What a value takes in a Spark row besides its own text.
 _BYTES_PER_FIELD = 8
+# Files in which every row takes room, and the number of Parquet files whose footers are read rather than counted.
+_UNCOMPRESSED = (".csv", ".json", ".txt")
+_FEW_FILES = 32
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -18,7 +21,13 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def is_small(df: DataFrame) -> bool:
     """Whether all of ``df`` fits in one task, so that no key of it can be too hot."""
-    return estimated_bytes(df) <= settings.small_input_bytes(df.sparkSession)
+    return _has_few_bytes(df) and not _has_many_rows(df)
+
+
+def spread_if_dense(df: DataFrame) -> DataFrame:
+    """Deal out rows that compress so well that Spark, which splits files by their size, reads them all in one task."""
+    is_dense = _has_few_bytes(df) and _has_many_rows(df)
+    return df.repartition(settings.shuffle_partitions(df.sparkSession)) if is_dense else df
 
 
 def spark_will_broadcast(df: DataFrame) -> bool:
@@ -42,3 +51,15 @@ def compares_all_pairs(joined: DataFrame) -> bool:
     """Whether Spark found no equality to shuffle or hash on in the last join of ``joined``."""
     joins = [name for name in jvm.physical_operators(joined) if name.endswith(("Join", "CartesianProduct"))]
     return bool(joins) and joins[0] in ("BroadcastNestedLoopJoin", "CartesianProduct")
+
+
+def _has_few_bytes(df: DataFrame) -> bool:
+    return estimated_bytes(df) <= settings.small_input_bytes(df.sparkSession)
+
+
+def _has_many_rows(df: DataFrame) -> bool:
+    """Whether the few bytes of a frame's files hold more rows than a task should have, as copies of one row can."""
+    spark, files = df.sparkSession, [file for file in df.inputFiles() if not file.endswith(_UNCOMPRESSED)]
+    has_footers = len(files) <= _FEW_FILES and all(file.endswith(".parquet") for file in files)
+    rows = jvm.parquet_rows(spark, files) if has_footers else df.count()
+    return rows * _BYTES_PER_FIELD > settings.small_input_bytes(spark)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from jobloom.names import ColumnOrName, all_of, as_column, numbered
 from jobloom.ordering import Order, SortKey, ordered_window, sort_keys
-from jobloom.sizing import is_repeatable, is_small
+from jobloom.sizing import is_repeatable, is_small, spread_if_dense
 from jobloom.skew.cuts import Cuts
 from jobloom.skew.figures import Figure, OtherSlices
 from jobloom.storage import checkpoint
@@ -61,7 +61,7 @@ class OrderedGroups:
             return cls(df, keys, order, None)
         rows = df if is_repeatable(df) else checkpoint(df)
         cuts = Cuts.find(rows, keys, order, first_only)
-        return cls(cuts.assign(rows, keys, order) if cuts else rows, keys, order, cuts)
+        return cls(cuts.assign(spread_if_dense(rows), keys, order) if cuts else rows, keys, order, cuts)
 
     def with_figures(self, wanted: Mapping[str, Figure]) -> OrderedGroups:
         """Add one column per figure. Further calls reuse the partitioning of the first."""
@@ -75,6 +75,9 @@ class OrderedGroups:
         rows = self._with_carries({carried[name]: figure for name, figure in wanted.items()})
         all_tie = F.col(cuts.slice) % 2 == 1
         merged = {name: figure.merge(local[name], F.col(carried[name]), all_tie) for name, figure in wanted.items()}
+        # Merging widens a decimal, but a result's type must not depend on whether some key is hot.
+        types = self._rows.select(*[value.alias(name) for name, value in local.items()]).schema
+        merged = {name: value.cast(types[name].dataType) for name, value in merged.items()}
         return replace(self, _rows=rows.withColumns(merged).drop(*carried.values()))
 
     def where(self, condition: Column) -> OrderedGroups:

@@ -20,12 +20,17 @@ from pyspark.sql.types import DataType, IntegralType, StringType
 
 from jobloom import settings
 from jobloom.names import all_of, numbered, same_values, unused_name
-from jobloom.sizing import is_small
+from jobloom.sizing import is_small, spread_if_dense
 from jobloom.storage import checkpoint_and_measure
 
 # A condition, or the names of the columns that both sides share.
 JoinOn = Column | list[str]
 
+# A task makes pairs far faster than it reads rows, so a lane may put out this many times the rows of a slice.
+_PAIRS_PER_ROW = 64
+# A key that was sampled only once or twice on a side may well be that rare in all of it.
+_TELLING_SAMPLES = 3
+
 
 @dataclass(frozen=True, eq=False)
 class JoinSide:
@@ -65,42 +70,53 @@ class Salt:
     side's keys together with that side's lane, which lets ``join_again`` do without a shuffle.
     """
 
-    def __init__(self, hot_keys: DataFrame, stem: str, split_sides: set[str]):
+    def __init__(self, hot_keys: DataFrame, stem: str, split_sides: set[str], many_to_many: bool):
         self._hot_keys = hot_keys
         self._stem = stem
         self._split_sides = split_sides
+        self._many_to_many = many_to_many
         self.left_lane = f"{stem}_left_lane"
         self.right_lane = f"{stem}_right_lane"
 
     @classmethod
     def find(cls, left: JoinSide, right: JoinSide) -> Salt | None:
-        """Sample the key columns of the large, splittable sides in one Spark job; none if no key is hot."""
+        """Sample the key columns of the splittable sides in one Spark job; none if no key is hot.
+
+        A key is hot if it has very many rows on one side, or if its rows on both sides make very many pairs.
+        """
         spark = left.rows.sparkSession
         stem = unused_name("salt", left.rows, right.rows)
         per_part, fraction = settings.slice_sampling(spark)
         most = settings.max_slices(spark)
         sides = {"left": left, "right": right}
         key_names = numbered(f"{stem}_key", left.keys)
+        splittable = {label: side for label, side in sides.items() if side.splittable}
+        if all(is_small(side.rows) for side in splittable.values()):
+            return None
         samples = [
             side.rows.select(*side.keys, F.lit(label)).toDF(*key_names, "side").sample(fraction, seed=1)
-            for label, side in sides.items()
-            if side.splittable and not is_small(side.rows)
+            for label, side in splittable.items()
         ]
-        if not samples:
-            return None
+
+        seen = {label: F.count_if(F.col("side") == label) for label in sides}
+        multiplies = all_of(map(F.isnotnull, key_names)) & (F.least(*seen.values()) >= _TELLING_SAMPLES)
+        pairs = F.when(multiplies, seen["left"] / fraction * seen["right"] / fraction).otherwise(0)
+        parts_for_pairs = F.ceil(F.sqrt(F.least(pairs / (_PAIRS_PER_ROW * settings.slice_rows(spark)), F.lit(most))))
 
         def parts(label: str) -> Column:
-            needed = F.floor(F.count_if(F.col("side") == label) / per_part)
-            return F.least(F.greatest(needed, F.lit(1)), F.lit(most)).cast("int").alias(f"{stem}_{label}_parts")
+            needed = F.greatest(F.floor(seen[label] / per_part), parts_for_pairs, F.lit(1))
+            return F.least(needed, F.lit(most)).cast("int").alias(f"{stem}_{label}_parts")
 
-        heat = F.greatest(f"{stem}_left_parts", f"{stem}_right_parts")
-        counted = reduce(DataFrame.union, samples).groupBy(*key_names).agg(*map(parts, sides))
-        hot_keys, most_parts = checkpoint_and_measure(
+        heat = F.col(f"{stem}_left_parts").cast("long") * F.col(f"{stem}_right_parts")
+        counted = reduce(DataFrame.union, samples).groupBy(*key_names)
+        counted = counted.agg(*map(parts, sides), (parts_for_pairs > 1).alias(f"{stem}_many_to_many"))
+        hot_keys, measured = checkpoint_and_measure(
             counted.where(heat > 1).orderBy(heat.desc()).limit(most),
+            many_to_many=F.max(f"{stem}_many_to_many"),
             **{label: F.max(f"{stem}_{label}_parts") for label in sides},
         )
-        split_sides = {label for label, count in most_parts.items() if (count or 1) > 1}
-        return cls(hot_keys, stem, split_sides) if split_sides else None
+        split_sides = {label for label in sides if (measured[label] or 1) > 1}
+        return cls(hot_keys, stem, split_sides, measured["many_to_many"]) if split_sides else None
 
     def join(self, left: JoinSide, right: JoinSide, on: JoinOn, how: str) -> DataFrame:
         """The rows of ``left.rows.join(right.rows, on, how)``. ``on`` must imply that the sides' keys are equal."""
@@ -142,8 +158,11 @@ class Salt:
         own_part = F.spark_partition_id() % self._parts(own) if own in self._split_sides else F.lit(0)
         part = {own: own_part, other: F.col(copy)}
         lane = part["left"] * self._parts("right") + part["right"]
+        # The rows of a key that is hot only by its pairs may all lie in one partition.
+        partitions = settings.shuffle_partitions(side.rows.sparkSession)
+        rows = side.rows.repartition(partitions) if self._many_to_many else spread_if_dense(side.rows)
         return (
-            self._with_parts(side)
+            self._with_parts(replace(side, rows=rows))
             .withColumn(copy, each_copy)
             .withColumns({f"{self._stem}_{own}_lane": lane, f"{self._stem}_{own}_copied": copies > 1})
             .drop(copy, *self._hot_keys.columns)

@@ -25,11 +25,26 @@ def test_quantiles_of_hot_groups_equal_those_of_spark(spark, as_if_huge, keys):
 
 def test_a_group_step_never_hands_a_median_to_one_task(spark, tmp_path):
     step = {"group": "t.kind", "agg": {"middle": "MEDIAN(amount)", "high": "percentile(t.amount, .75)"}}
+    step["agg"]["parsed"] = "median(parse_money(concat('$', amount)) + 1)"
     result = evaluate(spark, {"input": stored(tmp_path / "t", [("a", 0), ("a", 4)], SCHEMA), "transformations": [step]})
-    assert [row.asDict() for row in result.collect()] == [{"kind": "a", "middle": 2, "high": 3}]
+    assert [row.asDict() for row in result.collect()] == [{"kind": "a", "middle": 2, "high": 3, "parsed": 3}]
     assert "percentile" not in plan_of(result)
 
 
+def test_a_sum_of_medians_is_no_median(spark, tmp_path):
+    step = {"agg": {"both": "median(amount) + median(-amount)"}}
+    result = evaluate(spark, {"input": stored(tmp_path / "t", [("a", 1), ("a", 4)], SCHEMA), "transformations": [step]})
+    assert_same_rows(result, [(0.0,)])
+
+
+def test_figures_on_the_column_of_a_median_come_from_its_histogram(spark, tmp_path, as_if_huge):
+    source = stored(tmp_path / "t", [("a", 1), ("a", 1), ("a", 7), ("a", None), (None, None)], SCHEMA)
+    step = {"group": "kind", "agg": {"rows": "count(*)", "mean": "avg(amount)", "middle": "median(amount)"}}
+    result = evaluate(spark, {"input": source, "transformations": [step]})
+    assert_same_rows(result, [("a", 4, 3.0, 1.0), (None, 1, None, None)])
+    assert not any(source["path"] in file for file in result.inputFiles())
+
+
 def test_aggregating_no_rows_without_keys_gives_one_row(spark):
     result = aggregate(frame(spark, [], SCHEMA), {}, {"middle": Quantile("amount", 0.5), "rows": F.count("*")})
     assert_same_rows(result, [(None, 0)])
