@@ -5,7 +5,8 @@ there, and a second run with the same folder goes on from the first job without
 
 Overwriting can simply be done again. A write in any other mode first goes to a new folder under the state folder. When
 that is complete it is recorded, and its files are moved to the output. Moving can be resumed at any point without
-repeating a file, so the rows land exactly once, and a half-written attempt never reaches the output.
+repeating a file, so the rows land exactly once, and a half-written attempt never reaches the output. While files are
+moved, the output has no ``_SUCCESS`` but an ``_UNFINISHED``, and jobs refuse to read it.
 """
 
 import json
@@ -26,7 +27,7 @@ from jobloom.plans.job import CallerStep, build
 from jobloom.plans.spec import JobSpec, load_jobs
 from jobloom.sinks.keyed_table import KEYED_FORMAT
 from jobloom.sinks.writer import Sink, mode_allows_writing, prepare, save, write
-from jobloom.storage import Location
+from jobloom.storage import SUCCESS, UNFINISHED, Location
 
 log = logging.getLogger(__name__)
 
@@ -113,7 +114,7 @@ class _Progress:
             attempt = self._folder / f"rows-{uuid.uuid4().hex}"
             save(rows, replace(sink, path=str(attempt)))
             self._record(event, folder=attempt.name)
-        _move_into(self._folder / self._recall(event)["folder"], output)
+        publish(self._folder / self._recall(event)["folder"], output)
 
     def _save_unless_in_doubt(self, rows: DataFrame, sink: Sink, event: str) -> None:
         if self._recall(event) is not None:
@@ -137,11 +138,26 @@ class _Progress:
         return record
 
 
+def publish(staged: Location, output: Location) -> None:
+    """A new output appears at once. An existing one is marked as unfinished until its last new file is in."""
+    if not output.exists():
+        staged.move_to(output)
+    success, unfinished = output / SUCCESS, output / UNFINISHED
+    if not staged.exists():
+        return
+    if success.exists():
+        success.move_to(unfinished)
+    elif not unfinished.exists():
+        unfinished.create_text("")
+    _move_into(staged, output)
+    unfinished.move_to(success)
+
+
 def _move_into(staged: Location, output: Location) -> None:
     """Move what is left of a staged dataset into the output, level by level; a new folder moves as a whole.
 
     Data files have names of their own. Anything else that exists on both sides is a partition folder, which is
-    entered, or a marker such as ``_SUCCESS``, which stays behind.
+    entered, or a marker, which stays behind like ``_SUCCESS``.
     """
 
     def move(pair: tuple[Location, Location]) -> list[tuple[Location, Location]]:
@@ -154,7 +170,7 @@ def _move_into(staged: Location, output: Location) -> None:
             raise RestartError(f"{target} is in the way of a staged file")
         return []
 
-    pairs = [(staged, output)] if staged.exists() else []
+    pairs = [(child, output / child.name) for child in staged.children() if child.name != SUCCESS]
     with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
         while pairs:
             pairs = [pair for deeper in pool.map(move, pairs) for pair in deeper]

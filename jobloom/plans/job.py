@@ -16,7 +16,7 @@ from jobloom.plans.spec import JobSpec, load_job, load_sink
 from jobloom.plans.steps import apply_steps
 from jobloom.sinks.writer import check_writable, mode_allows_writing, write
 from jobloom.sources.reader import Source, read, read_stream
-from jobloom.storage import checkpoint
+from jobloom.storage import checkpoint, shared_folder
 
 CallerStep = Callable[[DataFrame], DataFrame]
 
@@ -46,8 +46,9 @@ def preview(
     parameters: Parameters | None = None,
     functions: Functions | None = None,
 ) -> DataFrame:
-    """Some rows of a job's result. Nothing is written."""
-    return evaluate(spark, document, *steps, parameters=parameters, functions=functions).limit(rows)
+    """Some rows of a job's result. Nothing is written, and joins do not look for hot keys, since tasks stop early."""
+    job = load_job(spark, document, parameters, functions, needs_output=False)
+    return build(spark, job.unsalted(), steps).limit(rows)
 
 
 @contextmanager
@@ -91,7 +92,7 @@ def read_inputs(
     spark: SparkSession, inputs: Mapping[str, Any] | Sequence, parameters: Parameters | None = None
 ) -> dict[str, DataFrame]:
     """The frames that the ``input`` section of a job describes, by alias and in its order."""
-    return _open_inputs(spark, load_job(spark, {"input": inputs}, parameters, needs_output=False), streaming=False)
+    return open_inputs(spark, load_job(spark, {"input": inputs}, parameters, needs_output=False))
 
 
 def write_output(df: DataFrame, output: Mapping[str, Any], parameters: Parameters | None = None) -> Source:
@@ -99,16 +100,28 @@ def write_output(df: DataFrame, output: Mapping[str, Any], parameters: Parameter
     return write(df, load_sink(df.sparkSession, output, parameters))
 
 
+def writing_to(output: Mapping[str, Any], parameters: Parameters | None = None) -> CallerStep:
+    """A step that writes as the ``output`` section of a job describes, and returns what is stored there then.
+
+    Making it checks the section and writes nothing. It can end any number of chains of steps.
+    """
+    sink = load_sink(SparkSession.active(), output, parameters)
+    return lambda df: read(df.sparkSession, write(df, sink))
+
+
 def build(spark: SparkSession, job: JobSpec, caller_steps: Sequence[CallerStep], streaming: bool = False) -> DataFrame:
     """The plan of a job. The steps start from the first input, which ``streaming`` reads as a stream."""
-    inputs = _open_inputs(spark, job, streaming)
+    inputs = open_inputs(spark, job, streaming)
     result = apply_steps(inputs[job.inputs[0].alias], job.steps, inputs)
     for step in caller_steps:
         result = result.transform(step)
     return result
 
 
-def _open_inputs(spark: SparkSession, job: JobSpec, streaming: bool) -> dict[str, DataFrame]:
+def open_inputs(spark: SparkSession, job: JobSpec, streaming: bool = False) -> dict[str, DataFrame]:
+    """A job's inputs by alias, each after its own steps."""
+    # Only large inputs need this folder, but a job must not begin to fail when its data has grown.
+    shared_folder(spark)
     inputs: dict[str, DataFrame] = {}
     for declared in job.inputs:
         open_source = read_stream if streaming and not inputs else read

@@ -43,6 +43,10 @@ class JobSpec:
     sink: Sink | None
     fingerprint: str
 
+    def unsalted(self) -> "JobSpec":
+        """The same job, with joins that do not look for hot keys."""
+        return replace(self, steps=tuple(step.unsalted() for step in self.steps))
+
 
 def load_jobs(
     spark: SparkSession,
@@ -56,7 +60,7 @@ def load_jobs(
     if not contents:
         raise DocumentError("the document holds no job")
     sections = [Section(content, f"job {number}") for number, content in enumerate(contents, 1)]
-    jobs = [_job(spark, section, functions, needs_output) for section in sections]
+    jobs = [job_of_section(spark, section, functions, needs_output) for section in sections]
     if repeats := repeated_names(spark, [job.name for job in jobs]):
         raise DocumentError(f"several jobs are named {', '.join(repeats)}")
     return jobs
@@ -85,7 +89,8 @@ def load_sink(spark: SparkSession, output: Mapping[str, Any], parameters: Parame
     return sink
 
 
-def _job(spark: SparkSession, job: Section, functions: Functions | None, needs_output: bool) -> JobSpec:
+def job_of_section(spark: SparkSession, job: Section, functions: Functions | None, needs_output: bool) -> JobSpec:
+    """The job that one object of a document describes."""
     scope = Scope([], functions).within(job)
     inputs = _inputs(job, scope)
     aliases = [declared.alias for declared in inputs]
@@ -97,6 +102,8 @@ def _job(spark: SparkSession, job: Section, functions: Functions | None, needs_o
         output = job.part(job.required("output", dict), "output")
         sink = _sink(output)
         _check_places(spark, output, sink, inputs)
+        if sink.mode == "overwrite":
+            inputs = [replace(declared, source=replace(declared.source, must_match=True)) for declared in inputs]
     name = job.optional("name", str, default=job.place)
     steps = _steps(job, replace(scope, aliases=aliases))
     job.warn_of_unused_keys()

@@ -76,14 +76,6 @@ def split_conforming(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, Da
     return fitting, breaking
 
 
-def check_rows(df: DataFrame, schema: T.StructType) -> None:
-    """Raise ``OutputError`` if a row breaks the schema. Only the columns that can break it are read."""
-    _, breaking = split_conforming(df, schema)
-    (fault,) = breaking.agg(F.min(FAULT)).first()
-    if fault is not None:
-        raise OutputError(_REFUSAL + fault)
-
-
 def _numbered(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Old names play no part, and after a join they need not even be distinct."""
     if len(df.columns) != len(schema):

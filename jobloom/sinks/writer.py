@@ -5,15 +5,16 @@ from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobloom.errors import OutputError, OutputExistsError
-from jobloom.names import exact_column, fold_case, repeated_names
+from jobloom.names import exact_column, fold_case, repeated_names, unused_name
 from jobloom.sinks.keyed_table import KEYED_FORMAT, KeyedTable
-from jobloom.sinks.schema import check_rows, conform, refusing_broken_rows, split_conforming
+from jobloom.sinks.schema import conform, refusing_broken_rows, split_conforming
 from jobloom.sizing import is_repeatable
 from jobloom.sources.reader import Source
-from jobloom.storage import Location, checkpoint
+from jobloom.storage import Location, checkpoint, scratch_folder
 
 DEFAULT_FORMAT = "parquet"
 DEFAULT_MODE = "error"
@@ -21,14 +22,16 @@ SAVE_MODES = ("error", "ignore", "append", "overwrite")
 # The formats for which a dataset is nothing but the files in a folder.
 FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv", "xml", "text", "binaryfile")
 
+_TRIAL_ROWS = 10
+
 
 @dataclass(frozen=True)
 class Sink:
     """Where and how to write: to a ``path``, to a catalog ``table``, or wherever a connector's ``options`` point.
 
-    Rows that break ``schema`` fail the write, unless ``quarantine`` names a folder for them. With ``check_first`` they
-    are looked for before earlier output is overwritten. ``rebalance`` gathers the rows of each partition folder before
-    writing. ``keys`` and ``order`` are for keyed tables.
+    Rows that break ``schema`` fail the write, unless ``quarantine`` names a folder for them. With ``check_first``,
+    earlier output is only overwritten once all new rows are computed and the format has been tried. ``rebalance``
+    gathers the rows of each partition folder or bucket before writing. ``keys`` and ``order`` are for keyed tables.
     """
 
     path: str | None = None
@@ -99,18 +102,16 @@ def prepare(df: DataFrame, sink: Sink) -> list[Write]:
     must see the same rows, or one could land in both or in neither, so a result that might vary is stored first.
     """
     writes = _checked_writes(df, sink)
-    if df.isStreaming or sink.schema is None:
-        return writes
-    if sink.quarantine:
-        return writes if is_repeatable(df) else _checked_writes(checkpoint(df), sink)
-    if sink.check_first and _replaces_something(df.sparkSession, sink):
-        check_rows(df, sink.schema)
+    if sink.quarantine and not df.isStreaming and not is_repeatable(df):
+        return _checked_writes(checkpoint(df), sink)
     return writes
 
 
 def save(rows: DataFrame, sink: Sink) -> None:
     """Write prepared rows."""
     with refusing_broken_rows():
+        if sink.check_first and _replaces_something(rows.sparkSession, sink):
+            rows = _proven(rows, sink)
         if sink.format == KEYED_FORMAT:
             KeyedTable(rows.sparkSession, sink.path, sink.keys, sink.order).merge(rows)
         elif sink.table is None:
@@ -120,8 +121,31 @@ def save(rows: DataFrame, sink: Sink) -> None:
 
 
 def _replaces_something(spark: SparkSession, sink: Sink) -> bool:
-    """Spark empties an output before it computes the first new row, so a late refusal would leave neither version."""
-    return sink.mode == "overwrite" and (not sink.is_folder_of_files or Location(spark, sink.path).holds_anything())
+    """Where only some partitions are replaced, Spark itself keeps the earlier ones until the write has succeeded."""
+    options = {key.lower(): str(value).lower() for key, value in sink.options.items()}
+    if sink.mode != "overwrite":
+        return False
+    if not sink.is_folder_of_files:
+        return sink.table is None or spark.catalog.tableExists(sink.table)
+    is_dynamic = sink.partition_by and options.get("partitionoverwritemode") == "dynamic"
+    return not is_dynamic and Location(spark, sink.path).holds_anything()
+
+
+def _proven(rows: DataFrame, sink: Sink) -> DataFrame:
+    """The rows, computed and stored, after trial writes to a scratch folder: of none before that, and of some after.
+
+    Spark empties an output before it checks the format or computes a row, so a failure would leave neither version.
+    """
+
+    def try_out(some: DataFrame) -> None:
+        if sink.format in FILE_FORMATS:
+            _writer(some, replace(sink, bucket_by=(), rebalance=False)).save(scratch_folder(spark, "trial"))
+
+    spark = rows.sparkSession
+    try_out(rows.limit(0))
+    stored = checkpoint(rows)
+    try_out(stored.limit(_TRIAL_ROWS))
+    return stored
 
 
 def _writer(rows: DataFrame, sink: Sink) -> DataFrameWriter:
@@ -147,13 +171,16 @@ def _checked_writes(df: DataFrame, sink: Sink) -> list[Write]:
 
 
 def _arranged(rows: DataFrame, sink: Sink) -> DataFrame:
-    """Left alone, every task writes a small file into every partition folder.
+    """Left alone, every task writes a small file into every partition folder and every bucket.
 
     Rebalancing gathers a folder's rows, and unlike repartitioning it splits a folder that is too large for one task.
     """
-    if sink.partition_by and sink.rebalance:
-        return rows.hint("rebalance", *map(exact_column, sink.partition_by))
-    return rows
+    places = [exact_column(name) for name in sink.partition_by]
+    if sink.bucket_by and sink.rebalance:
+        bucket = unused_name("bucket", rows)
+        numbered = rows.withColumn(bucket, F.pmod(F.hash(*map(exact_column, sink.bucket_by)), sink.buckets))
+        return numbered.hint("rebalance", *places, F.col(bucket)).drop(bucket)
+    return rows.hint("rebalance", *places) if places and sink.rebalance else rows
 
 
 def _check_columns(rows: DataFrame, sink: Sink) -> None:

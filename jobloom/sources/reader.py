@@ -1,5 +1,6 @@
 """An input of a job as a DataFrame, from any format that the session knows."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -8,10 +9,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from jobloom.errors import RestartError
 from jobloom.names import exact_column
 from jobloom.sinks.keyed_table import KEYED_FORMAT, KeyedTable
 from jobloom.sources.lines import parse_lines
-from jobloom.storage import Location, read_folders
+from jobloom.storage import UNFINISHED, Location, read_folders
 
 DEFAULT_FORMAT = "text"
 
@@ -22,7 +24,8 @@ class Source:
 
     ``partition_schema`` types the columns that come from folder names. Spark puts those last, unless
     ``in_schema_order`` is set. ``bad_lines`` names the column for lines that do not fit ``schema``. With an
-    ``empty_schema``, a delivery without any rows is a table with those columns instead of an error.
+    ``empty_schema``, a delivery without any rows is a table with those columns instead of an error. With
+    ``must_match`` it is still an error if a wildcard misses all the files that its base folder holds.
     """
 
     paths: tuple[str, ...] = ()
@@ -31,6 +34,7 @@ class Source:
     schema: StructType | None = None
     partition_schema: StructType | None = None
     empty_schema: StructType | None = None
+    must_match: bool = False
     in_schema_order: bool = False
     bad_lines: str | None = None
     options: Mapping[str, Any] = field(default_factory=dict)
@@ -42,6 +46,8 @@ def read(spark: SparkSession, source: Source) -> DataFrame:
         return spark.read.options(**source.options).table(source.table)
     if source.format == KEYED_FORMAT:
         return KeyedTable.open(spark, *source.paths).read()
+    for path in source.paths:
+        _refuse_unfinished(spark, path)
     try:
         rows = _read_format(spark, source)
         if rows.columns or source.empty_schema is None:
@@ -72,10 +78,20 @@ def _read_format(spark: SparkSession, source: Source) -> DataFrame:
     return rows.select(*map(exact_column, source.schema.names)) if source.in_schema_order else rows
 
 
+def _refuse_unfinished(spark: SparkSession, path: str) -> None:
+    """The mark of a half-moved append lies at the top of a dataset, above its partition folders and wildcards."""
+    names = re.split(r"/[^/]*[*?\[{]", path)[0].rstrip("/").split("/")
+    while len(names) > 1 and "=" in names[-1]:
+        names.pop()
+    if Location(spark, "/".join([*names, UNFINISHED])).exists():
+        raise RestartError(f"an append to {'/'.join(names)} has not finished; resume the list of jobs that makes it")
+
+
 def _means_no_rows(spark: SparkSession, source: Source, error: AnalysisException) -> bool:
     """A path that matches nothing may be mistyped, so it only counts as empty under a ``basePath`` that exists."""
     if error.getCondition() == "PATH_NOT_FOUND" and len(source.paths) == 1:
-        return any(key.lower() == "basepath" and Location(spark, base).exists() for key, base in source.options.items())
+        bases = [Location(spark, base) for key, base in source.options.items() if key.lower() == "basepath"]
+        return any(base.exists() and not (source.must_match and base.holds_data()) for base in bases)
     return error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
 
 

@@ -17,6 +17,8 @@ from jobloom.errors import JobError
 from jobloom.jvm import hadoop_class, hadoop_configuration
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# The file by which Spark marks a complete folder, and the name that it bears while files are being moved in.
+SUCCESS, UNFINISHED = "_SUCCESS", "_UNFINISHED"
 
 
 class Location:
@@ -57,6 +59,15 @@ class Location:
         """Whether this is a file, or a folder that is not empty. A large folder is not listed to its end."""
         return self.exists() and self._files.listStatusIterator(self._path).hasNext()
 
+    def holds_data(self) -> bool:
+        """Whether some file at any depth of this folder is neither empty nor hidden from Spark's readers."""
+        files = self._files.listFiles(self._path, True)
+        while files.hasNext():
+            file = files.next()
+            if file.getLen() and not re.search(r"/(\.|_[^/=]*(/|$))", file.getPath().toString()[len(self._text) :]):
+                return True
+        return False
+
     def children(self) -> list[Location]:
         """What the folder holds, by name; nothing if it is missing."""
         statuses = self._files.listStatus(self._path) if self.exists() else []
@@ -94,6 +105,10 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def remove(self) -> None:
+        """Delete a file or folder. This is only for what the caller has made itself in the same run."""
+        self._files.delete(self._path, True)
+
     def new_temporary_folder(self, label: str) -> Location:
         """Make a uniquely named folder in this one, which is removed again when the application ends."""
         folder = self / f"{label}-{uuid.uuid4().hex}"
@@ -110,14 +125,14 @@ class Location:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach and that lasts as long as the application."""
-    return str(Location(spark, _shared_folder(spark)).new_temporary_folder(f"jobloom-{label}"))
+    return str(Location(spark, shared_folder(spark)).new_temporary_folder(f"jobloom-{label}"))
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep its rows in the shared folder, where they outlive any executor."""
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_folder(df.sparkSession))
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
 
 
@@ -140,7 +155,7 @@ def read_folders(spark: SparkSession, folders: Iterable[str], schema: StructType
     return spark.read.schema(schema).parquet(*folders)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a session on a single machine may fall back on a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -148,5 +163,5 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.split("[")[0] != "local":
         raise JobError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="jobloom-"))
+    context.setCheckpointDir(str(Location(spark, f"file:{tempfile.gettempdir()}").new_temporary_folder("jobloom")))
     return context.getCheckpointDir()

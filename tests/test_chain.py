@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from jobloom import DocumentError, OutputError, RestartError, run_jobs
+from jobloom import DocumentError, OutputError, RestartError, evaluate, run_jobs
 from jobloom.storage import Location
 from tests.support import assert_same_rows, files_in, stored
 
@@ -77,6 +77,31 @@ def test_rows_land_once_wherever_the_run_stops(spark, chain, tmp_path, monkeypat
     assert_complete(spark, tmp_path)
 
 
+@pytest.mark.parametrize("earlier", [[], ["_SUCCESS"]], ids=["empty folder", "complete folder"])
+def test_a_half_moved_append_is_never_taken_for_complete(spark, chain, tmp_path, monkeypatch, earlier):
+    output, move = tmp_path / "log", Location.move_to
+    output.mkdir()
+    for name in earlier:
+        (output / name).touch()
+    job = {**chain[0], "output": {"path": str(output), "mode": "append", "partitionBy": "city"}}
+
+    def move_or_stop(source, target):
+        if target.name == "city=b":
+            raise InterruptedError
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", move_or_stop)
+        run_jobs(spark, job, state=f"{tmp_path}/state")
+    assert (output / "city=a").exists() and not (output / "_SUCCESS").exists()
+    for path in (output, output / "city=a", output / "*/*.parquet"):
+        with pytest.raises(RestartError, match="has not finished"):
+            evaluate(spark, {"input": {"alias": "log", "format": "parquet", "path": path}})
+    run_jobs(spark, job, state=f"{tmp_path}/state")
+    assert (output / "_SUCCESS").exists()
+    assert_same_rows(evaluate(spark, {"input": str(output)}), ROWS)
+
+
 def test_save_modes_keep_their_meaning_under_a_state_folder(spark, chain, tmp_path):
     before = files_in(tmp_path / "second")
     with pytest.raises(OutputError, match="already exists"):

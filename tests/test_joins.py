@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from jobloom import evaluate, settings
+from jobloom import evaluate, preview, settings
 from jobloom.operators.intervals import FEW_INTERVALS, join_intervals
 from jobloom.operators.joins import JoinChain, Lookup, join, join_type, join_using
 from jobloom.plans.conditions import JoinTerms, join_terms
@@ -184,6 +184,45 @@ def test_many_periods_of_time_are_matched_without_comparing_all_pairs(spark, tim
     assert "NestedLoop" not in plan_of(result)
 
 
+@pytest.mark.parametrize("closed", [False, True])
+@pytest.mark.parametrize("number_type", ["double", "decimal(12,4)"])
+def test_many_intervals_of_fractions_are_matched_without_comparing_all_pairs(spark, number_type, closed):
+    extremes = [None, float("nan"), float("inf"), -float("inf"), 1e300, -0.0]
+    bounds = [(n / 1000, (n + n % 3) / 1000) for n in range(-150, 150)] + [(0.1, end) for end in extremes]
+    rows = frame(spark, [(value,) for value in [*extremes, *(n / 2000 for n in range(-320, 320))]], "x double")
+    rows, intervals = (
+        df.select(*[F.col(name).try_cast(number_type) for name in df.columns])
+        for df in (rows, frame(spark, bounds, "low double, high double"))
+    )
+    result = join_intervals(rows, intervals, "left", value="x", low="low", high="high", closed=closed)
+    holds = f"low <= x AND coalesce(x {'<=' if closed else '<'} high, true)"
+    assert_same_rows(result, rows_of(rows.join(intervals, F.expr(holds), "left")))
+    assert "NestedLoop" not in plan_of(result)
+
+
+def test_a_key_that_is_hot_only_by_its_pairs_is_spread(spark, as_if_huge):
+    left, right = (spark.range(0, 900, 1, 1).selectExpr(f"greatest(id, 299) AS {name}") for name in "ab")
+    with configured(spark, {settings.SLICE_ROWS: "200"}):
+        result = join(left, right, keys=[("a", "b")])
+    assert result.count() == 300 * 300 + 600 and largest_task_share(result) < 0.5
+
+
+@pytest.mark.parametrize(("how", "small_first"), [("right", False), ("full", False), ("left", True), ("full", True)])
+def test_an_outer_join_that_keeps_a_small_side_does_not_shuffle_the_large_one(spark, how, small_first):
+    large, small = side(spark, "l", {1: 900, 2: 1, 3: 1, None: 2}), side(spark, "r", {1: 2, 2: 1, 4: 2, None: 1})
+    first, second, keys = (small, large, ("r.k", "l.k")) if small_first else (large, small, ("l.k", "r.k"))
+    with configured(spark, {settings.SMALL_INPUT_BYTES: "1k", "spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        result = join(first, second, how, keys=[keys]).select("l.*", "r.*")
+        assert_same_rows(result, rows_of(first.join(second, F.expr("l.k = r.k"), how).select("l.*", "r.*")))
+        assert "hashpartitioning" not in plan_of(result).split("LeftAnti")[0]
+
+
+def test_a_preview_does_not_sample_its_inputs(spark, tmp_path, as_if_huge):
+    inputs = [stored(tmp_path / name, [(1,)] * 99, "id int") for name in "ab"]
+    document = {"input": inputs, "transformations": [{"join": "inner", "other": "b", "on": "b.id > 0 AND a.id = b.id"}]}
+    assert "_salt" in plan_of(evaluate(spark, document)) and "_salt" not in plan_of(preview(spark, document))
+
+
 def test_an_interval_that_is_open_at_both_ends_holds_every_value(spark, as_if_huge):
     values = [-(2**63), *[5] * 100, 2**63 - 1]
     rows = frame(spark, [(value,) for value in [*values, None]], "x bigint")
@@ -197,9 +236,10 @@ def test_an_interval_that_is_open_at_both_ends_holds_every_value(spark, as_if_hu
     [
         ("a.id == b.id", JoinTerms([("a.id", "b.id")])),
         ("b.id=a.id and x = y", JoinTerms([("a.id", "b.id"), ("x", "y")])),
-        ("a.id = b.id AND b.id > 0 AND y < 5", JoinTerms([("a.id", "b.id")], ["b.id > 0 AND y < 5"])),
-        ("a.id = b.id AND x BETWEEN y AND 9", JoinTerms([("a.id", "b.id")], rest=["x BETWEEN y AND 9"])),
-        ("(a.id == b.id) & (x == y) & (y > -1)", JoinTerms([("a.id", "b.id"), ("x", "y")], ["(y > -1)"])),
+        ("a.id = b.id AND b.id > 0 AND y < 5", JoinTerms([("a.id", "b.id")], ["(true) AND b.id > 0 AND y < 5"])),
+        ("x BETWEEN y AND 9 AND a.id = b.id", JoinTerms([("a.id", "b.id")], rest=["x BETWEEN y AND 9 AND (true)"])),
+        ("(y = 1 OR y = '𠮷') AND a.id = b.id", JoinTerms([("a.id", "b.id")], ["(y = 1 OR y = '𠮷') AND (true)"])),
+        ("(y > -1)&(a.id == b.id)", JoinTerms([("a.id", "b.id")], ["(y > -1) AND ((true))"])),
         *(
             (text, JoinTerms(rest=[text]))
             for text in (
@@ -215,7 +255,7 @@ def test_an_interval_that_is_open_at_both_ends_holds_every_value(spark, as_if_hu
         ),
     ],
 )
-def test_only_certain_keys_are_taken_from_a_condition(condition, terms):
+def test_only_certain_keys_are_taken_from_a_condition(spark, condition, terms):
     assert join_terms([condition], ["id", "x"], ["id", "y"], "b") == terms
 
 

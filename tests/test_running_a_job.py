@@ -5,10 +5,11 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from jobloom import DocumentError, JobError, OutputError, evaluate, open_job, read, read_inputs, run_job, write_output
+from jobloom import DocumentError, JobError, OutputError, read
+from jobloom.plans.job import evaluate, open_job, read_inputs, run_job, write_output, writing_to
 from jobloom.plans.overlap import overlaps
 from jobloom.plans.spec import load_job
 from jobloom.sinks.writer import prepare
@@ -283,3 +284,35 @@ def test_keys_that_nothing_uses_are_logged(spark, copy, caplog):
         "job 1, output: ignoring the keys ['partitionby']",
         "job 1, step 1: ignoring the keys ['when']",
     ]
+
+
+@pytest.mark.parametrize(
+    ("step", "output", "fault"),
+    [
+        ({"col": "pair", "value": "struct(id, city)"}, {"format": "csv"}, "pair"),
+        ({"drop": "city"}, {"format": "text"}, "id"),
+        ({"drop": "none"}, {"options": {"compression": "zippy"}, "partitionBy": "city"}, "zippy"),
+        ({"drop": "none"}, {"format": "csv", "options": {"encoding": "runes"}, "partitionBy": "city"}, "runes"),
+        ({"col": "id", "value": "cast(city AS int)"}, {}, "CAST_INVALID_INPUT"),
+    ],
+)
+def test_a_failed_overwrite_leaves_the_earlier_files_as_they_were(spark, copy, tmp_path, step, output, fault):
+    before = files_in(tmp_path / "output")
+    with pytest.raises(PySparkException, match=fault):
+        run_job(spark, {**copy, "transformations": [step], "output": {**copy["output"], **output}})
+    assert files_in(tmp_path / "output") == before
+
+
+def test_a_wildcard_that_misses_all_delivered_files_does_not_wipe_the_output(spark, copy, tmp_path):
+    houses, before = copy["input"][0], files_in(tmp_path / "output")
+    houses.update(path=f"{houses['path']}/*.PARQUET", emptySchema=SCHEMA, options={"basePath": houses["path"]})
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run_job(spark, copy)
+    assert files_in(tmp_path / "output") == before
+
+
+def test_a_writer_is_a_step_like_any_other(spark, copy, tmp_path):
+    append = writing_to({"path": tmp_path / "log", "mode": "append"})
+    assert not (tmp_path / "log").exists()
+    frame(spark, OLD, SCHEMA).transform(append)
+    assert_same_rows(evaluate(spark, copy, append), OLD + NEW)
