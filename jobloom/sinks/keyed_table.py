@@ -4,22 +4,25 @@ Every merge writes a new Parquet folder and then a small commit file that lists
 changed in place, so readers see the previous state until a merge is complete, also if it never completes. Since the
 winner of a key is decided by an order on the rows, not by arrival, a late or repeated batch does no harm.
 
-A table has one writer at a time. Folders that the newest commit does not list are earlier states; they are kept.
+A large table is stored in buckets by key, so only the batches are ever shuffled. A table has one writer at a time. That
+removes the folders which it has made itself once two later states have replaced them, so a reader has a merge's time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobloom import settings
 from jobloom.errors import JobError, OutputError
-from jobloom.names import numbered, same_values, unused_name
+from jobloom.names import numbered, quoted, same_values, unused_name
 from jobloom.operators.dedupe import keep_first
 from jobloom.sizing import estimated_bytes, fits_broadcast, is_small
 from jobloom.storage import Location, read_folders
@@ -31,11 +34,12 @@ PENDING_SHARE = 0.2
 MAX_PENDING_FOLDERS = 30
 
 _ROWS_PREFIX = "rows-"
+_made_in_this_run: set[str] = set()
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """One state of the table: the winners among the rows in the folders ``base`` and ``pending``."""
+    """One state of the table: the winners among the rows in the folders ``base``, in ``buckets``, and ``pending``."""
 
     number: int
     keys: list[str]
@@ -43,6 +47,7 @@ class _Commit:
     schema: dict
     base: str
     pending: list[str]
+    buckets: int | None = None
 
 
 class KeyedTable:
@@ -67,24 +72,24 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table as of its newest complete merge."""
         commit = self._required_commit()
-        base = self._rows(commit, [commit.base])
-        return self._overlay(base, self._rows(commit, commit.pending)) if commit.pending else base
+        return self._overlay(commit) if commit.pending else self._rows(commit, [commit.base])
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new keys and replace the rows that it beats. The first merge makes the table."""
         commit = self._newest_commit()
         if commit is None:
-            self._commit(1, batch.schema, self._store(self._winners(batch)), [])
+            empty = _Commit(0, self._keys, self._order, batch.schema.jsonValue(), "", [])
+            self._commit(self._rewritten(empty, self._winners(batch), is_small(batch)))
             return
 
         stored = self._rows(commit, [commit.base, *commit.pending])
         self._check_fits(commit, stored, batch)
         if is_small(stored):
-            base = self._store(self._winners(stored.unionByName(batch)))
-            pending = []
+            merged = self._rewritten(commit, self._winners(stored.unionByName(batch)), is_small(batch))
         else:
-            base, pending = self._compacted(commit, self._pending_with(commit, batch))
-        self._commit(commit.number + 1, stored.schema, base, pending)
+            merged = self._compacted(replace(commit, pending=self._pending_with(commit, batch)))
+        self._commit(merged)
+        self._remove_own_folders(keep=[commit, merged])
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier states and failed merges, which may be removed while nothing reads or merges."""
@@ -99,19 +104,32 @@ class KeyedTable:
             return [*commit.pending, self._store(self._winners(batch))]
         return [self._store(self._winners(self._rows(commit, commit.pending).unionByName(batch)))]
 
-    def _compacted(self, commit: _Commit, pending: list[str]) -> tuple[str, list[str]]:
-        """The base and pending folders to commit. The batches are stored by now, so their true size is known."""
-        base = self._rows(commit, [commit.base])
-        changes = self._rows(commit, pending)
-        if estimated_bytes(changes) >= PENDING_SHARE * estimated_bytes(base):
-            return self._store(self._winners(base.unionByName(changes))), []
-        return commit.base, pending
+    def _compacted(self, state: _Commit) -> _Commit:
+        """Fold the pending folders into the base if they are a fair share. They are stored, so their size is known."""
+        base, changes = self._rows(state, [state.base]), self._rows(state, state.pending)
+        if estimated_bytes(changes) < PENDING_SHARE * estimated_bytes(base):
+            return state
+        return self._rewritten(state, self._overlay(state), small=False)
+
+    def _rewritten(self, state: _Commit, rows: DataFrame, small: bool) -> _Commit:
+        """The state in which ``rows`` are all there is. Only keys that are plain columns can make buckets."""
+        can_bucket = not small and set(self._keys) <= set(rows.columns)
+        buckets = state.buckets or settings.shuffle_partitions(self._spark) if can_bucket else None
+        return replace(state, base=self._store(rows, buckets), pending=[], buckets=buckets)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return keep_first(rows, self._keys, self._order)
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """If the changed keys can be broadcast, only their rows are shuffled; otherwise all rows are."""
+    def _overlay(self, state: _Commit) -> DataFrame:
+        """The changes go to the base's buckets. Without buckets their keys are broadcast, or else all is shuffled."""
+        base, changes = self._rows(state, [state.base]), self._rows(state, state.pending)
+        if state.buckets:
+            with self._passing_table() as table:
+                layout = f"CLUSTERED BY ({', '.join(map(quoted, self._keys))}) INTO {state.buckets} BUCKETS"
+                definition = f"CREATE TABLE {table} ({base.schema.toDDL()}) USING parquet {layout} LOCATION :folder"
+                self._spark.sql(definition, {"folder": f"{self._folder}/{state.base}"})
+                base = self._spark.table(table)
+            return self._winners(base.unionByName(self._winners(changes).repartition(state.buckets, *self._keys)))
         changed = changes.select(*self._keys).toDF(*numbered(unused_name("changed", base), self._keys))
         if not fits_broadcast(changed):
             return self._winners(base.unionByName(changes))
@@ -129,14 +147,36 @@ class KeyedTable:
         paths = [f"{self._folder}/{name}" for name in folders]
         return read_folders(self._spark, paths, StructType.fromJson(commit.schema))
 
-    def _store(self, rows: DataFrame) -> str:
+    def _store(self, rows: DataFrame, buckets: int | None = None) -> str:
         name = f"{_ROWS_PREFIX}{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._folder}/{name}")
+        if buckets:
+            writer = rows.repartition(buckets, *self._keys).write.bucketBy(buckets, *self._keys)
+            with self._passing_table() as table:
+                writer.saveAsTable(table, "parquet", path=f"{self._folder}/{name}")
+        else:
+            rows.write.parquet(f"{self._folder}/{name}")
+        _made_in_this_run.add(name)
         return name
 
-    def _commit(self, number: int, schema: StructType, base: str, pending: list[str]) -> None:
-        commit = _Commit(number, self._keys, self._order, schema.jsonValue(), base, pending)
-        (self._folder / f"commits/{number:012d}.json").create_text(json.dumps(asdict(commit)))
+    @contextmanager
+    def _passing_table(self) -> Iterator[str]:
+        """Spark knows of buckets only through its catalog. The entry is external, so dropping it leaves the files."""
+        table = f"jobloom_keyed_{uuid.uuid4().hex}"
+        try:
+            yield table
+        finally:
+            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+    def _commit(self, state: _Commit) -> None:
+        commit = replace(state, number=state.number + 1)
+        (self._folder / f"commits/{commit.number:012d}.json").create_text(json.dumps(asdict(commit)))
+
+    def _remove_own_folders(self, keep: list[_Commit]) -> None:
+        needed = {name for state in keep for name in (state.base, *state.pending)}
+        for folder in self._folder.children():
+            if folder.name in _made_in_this_run - needed:
+                folder.remove()
+                _made_in_this_run.remove(folder.name)
 
     def _newest_commit(self) -> _Commit | None:
         newest = (self._folder / "commits").last_match("*.json")

@@ -1,24 +1,23 @@
 """Exact daily totals from a stream in which records come late and more than once.
 
 A watermark would drop late records, and without one Spark's state store would have to keep every record on the
-executors. Each record is kept once in Parquet instead, in a folder per month and sorted by day. A micro-batch appends
-the records that are new and recounts the days that it touches. A replay after a stop therefore needs no care of its
-own: its records are repeats like any other.
+executors. Each record is kept in Parquet instead, in a folder per month and sorted by day. A micro-batch finds its
+records that no earlier batch has had, and stores what they add to each day under its own number. A replay after a stop
+finds the same records and the same additions again, so nothing counts twice.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.operators.changes import new_rows
 from jobloom.sinks.keyed_table import KeyedTable
-from jobloom.storage import Location, read_folders
+from jobloom.storage import Location, checkpoint, read_folders
 from jobloom.streaming.job import run_writers
 
 # The columns that stored records have besides their own.
 _DAY = "record_day"
 _MONTH = "record_month"
+_BATCH = "record_batch"
 
 
 class DailyTotals:
@@ -32,35 +31,34 @@ class DailyTotals:
 
     def follow(self, records: DataFrame, every: str | None = None) -> None:
         """Take in what the stream has delivered since the last call; with ``every``, keep doing so."""
-        writer = records.writeStream.foreachBatch(lambda batch, _: self.add(batch))
-        run_writers({f"{self._folder}/progress": writer}, every)
+        run_writers({f"{self._folder}/progress": records.writeStream.foreachBatch(self.add)}, every)
 
-    def add(self, records: DataFrame) -> None:
-        """Take in a batch. Rows that are equal in all columns are one record, nulls included."""
+    def add(self, records: DataFrame, batch: int) -> None:
+        """Take in the batch with this rising number. Rows equal in all columns are one record, nulls included."""
         dated = records.withColumn(_DAY, self._day).where(F.isnotnull(_DAY))
-        # The calendar bounds the number of days, however large the batch is.
-        (days,) = dated.select(_DAY).distinct().agg(F.collect_list(_DAY)).first()
-        self._append(new_rows(dated, known=self._stored_on(days, like=dated)))
-        per_day = self._stored_on(days, like=dated).groupBy(F.col(_DAY).alias("day"))
-        totals = per_day.agg(F.count("*").alias("records"), F.sum(self._amount).alias("total"))
-        self._table(records.sparkSession).merge(totals)
+        new = new_rows(dated, known=self._stored_before(batch, dated))
+        new = checkpoint(new.withColumn(_BATCH, F.lit(batch).cast("long")))
+        by_day = new.withColumn(_MONTH, F.trunc(_DAY, "month")).hint("rebalance", _MONTH)
+        by_day.sortWithinPartitions(_MONTH, _DAY).write.parquet(f"{self._folder}/records", "append", _MONTH)
+        added = new.groupBy(F.col(_DAY).alias("day"), F.col(_BATCH).alias("batch"))
+        added = added.agg(F.count("*").alias("records"), F.sum(self._amount).alias("total"))
+        self._additions(records.sparkSession).merge(added)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The totals as of the last batch that was taken in completely."""
-        return self._table(spark).read()
-
-    def _append(self, dated: DataFrame) -> None:
-        by_day = dated.withColumn(_MONTH, F.trunc(_DAY, "month")).hint("rebalance", _MONTH)
-        by_day.sortWithinPartitions(_MONTH, _DAY).write.parquet(f"{self._folder}/records", "append", _MONTH)
+        per_day = self._additions(spark).read().groupBy("day")
+        return per_day.agg(F.sum("records").alias("records"), F.sum("total").alias("total"))
 
-    def _stored_on(self, days: list[date], like: DataFrame) -> DataFrame:
-        """Only the folders of these days' months are listed, and the sort order lets Parquet skip other days."""
-        records = Location(like.sparkSession, f"{self._folder}/records")
-        months = [records / f"{_MONTH}={month}" for month in sorted({day.replace(day=1) for day in days})]
-        stored = read_folders(like.sparkSession, [str(month) for month in months if month.exists()], like.schema)
-        listed = ", ".join(f"DATE '{day}'" for day in days)
-        return stored.where(f"{_DAY} IN ({listed})") if days else stored
+    def _stored_before(self, batch: int, dated: DataFrame) -> DataFrame:
+        """Only the stored months that the batch touches are opened, and Parquet skips the days outside its span."""
+        spark = dated.sparkSession
+        folders = {folder.name: str(folder) for folder in Location(spark, f"{self._folder}/records").children()}
+        own_folder = F.concat(F.lit(f"{_MONTH}="), F.trunc(_DAY, "month").cast("string"))
+        touching = dated.where(own_folder.isin(list(folders)))
+        touched, first, last = touching.agg(F.collect_set(own_folder), F.min(_DAY), F.max(_DAY)).first()
+        schema = dated.withColumn(_BATCH, F.lit(batch).cast("long")).schema
+        stored = read_folders(spark, [folders[name] for name in touched], schema)
+        return stored.where(F.col(_DAY).between(F.lit(first), F.lit(last)) & (F.col(_BATCH) < batch)).drop(_BATCH)
 
-    def _table(self, spark: SparkSession) -> KeyedTable:
-        """A day only ever gains records, so its fullest count is its newest."""
-        return KeyedTable(spark, f"{self._folder}/totals", ["day"], ["records desc"])
+    def _additions(self, spark: SparkSession) -> KeyedTable:
+        return KeyedTable(spark, f"{self._folder}/totals", ["day", "batch"], ["records desc"])

@@ -44,6 +44,17 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, table, tmp_path, as_i
     assert spark.read.parquet(f"{tmp_path}/table/rows-*").count() < 20010
 
     expected = [(1, 9), (None, 2), (-1, 3), *((n, n) for n in range(20000) if n != 1)]
+    assert_same_rows(table.read(), expected)
+    above_the_table = plan_of(table.read()).split("Bucketed: true")[0]
+    assert "Exchange" not in above_the_table and "Scan" in above_the_table
+    assert not [entry for entry in spark.catalog.listTables() if entry.name.startswith("jobloom_keyed")]
+
+
+def test_a_table_with_a_nested_key_has_no_buckets_and_broadcasts_only_within_the_limit(spark, tmp_path, as_if_huge):
+    table = KeyedTable(spark, str(tmp_path / "table"), ["owner.id"], ["version desc"])
+    for count, version in ((20000, 1), (3, 2)):
+        table.merge(spark.range(count).select(F.struct("id").alias("owner"), F.lit(version).alias("version")))
+    expected = [((key,), 2 if key < 3 else 1) for key in range(20000)]
     assert "BroadcastHashJoin" in plan_of(table.read())
     assert_same_rows(table.read(), expected)
     with configured(spark, {settings.BROADCAST_BYTES: "0"}):
@@ -62,11 +73,15 @@ def test_a_folder_without_a_commit_is_no_table(table):
         table.read()
 
 
-def test_only_folders_that_are_no_longer_read_count_as_superseded(spark, table):
+def test_a_writer_removes_its_own_old_folders_and_lists_the_others(spark, table, tmp_path):
+    stored(tmp_path / "table/rows-of-another-run", [(1, 0)], SCHEMA)
     for version in (1, 2, 3):
         table.merge(frame(spark, [(1, version)], SCHEMA))
+    opened_before = table.read()
+    table.merge(frame(spark, [(1, 4)], SCHEMA))
+    assert_same_rows(opened_before, [(1, 3)])
     superseded = [Path(folder).name for folder in table.superseded_folders()]
-    assert len(superseded) == 2
+    assert len(superseded) == 2 and "rows-of-another-run" in superseded
     assert {Path(file).parent.name for file in table.read().inputFiles()}.isdisjoint(superseded)
 
 

@@ -89,6 +89,16 @@ def test_daily_totals_count_late_records_and_ignore_redelivered_ones(spark, tmp_
 
 def test_an_empty_or_replayed_batch_changes_no_daily_total(spark, tmp_path):
     totals = DailyTotals(str(tmp_path), F.col("on"), F.col("amount"))
-    for rows in ([], [(date(2024, 1, 1), 3)], [(date(2024, 1, 1), 3)]):
-        totals.add(frame(spark, rows, "on date, amount int"))
+    for batch, rows in ((0, []), *[(1, [(date(2024, 1, 1), 3)])] * 2, (2, [(date(2024, 1, 1), 3)])):
+        totals.add(frame(spark, rows, "on date, amount int"), batch)
     assert_same_rows(totals.read(spark), [(date(2024, 1, 1), 1, 3)])
+
+
+def test_a_batch_that_stopped_after_storing_its_records_still_counts_once(spark, tmp_path, monkeypatch):
+    totals = DailyTotals(str(tmp_path), F.col("on"), F.col("amount"))
+    batch = frame(spark, [(date(2024, 1, 1), 3), (date(9999, 12, 31), None)], "on date, amount int")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("jobloom.sinks.keyed_table.KeyedTable.merge", lambda *_: 1 / 0)
+        totals.add(batch, 0)
+    totals.add(batch, 0)
+    assert_same_rows(totals.read(spark), [(date(2024, 1, 1), 1, 3), (date(9999, 12, 31), 1, None)])
