@@ -1,4 +1,4 @@
-"""The command line: check, explain, preview, run or stream a job document, or analyse a folder of documents."""
+"""The command line: check, explain, preview or run a job document in one of its ways, or analyse a folder of documents."""
 
 import argparse
 import logging
@@ -12,9 +12,11 @@ from jobloom.catalogue.documents import read_catalogue
 from jobloom.catalogue.graph import JobGraph
 from jobloom.catalogue.validation import validate_documents
 from jobloom.errors import DocumentError, JobError
+from jobloom.plans.audit import run_audit
 from jobloom.plans.chain import run_jobs
+from jobloom.plans.incremental import run_incremental
 from jobloom.plans.job import PREVIEW_ROWS, build
-from jobloom.plans.spec import load_jobs
+from jobloom.plans.spec import JobSpec, load_jobs
 from jobloom.sinks.writer import Sink, write
 from jobloom.streaming.job import run_stream
 
@@ -47,7 +49,7 @@ def _check(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _explain(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _chosen_result(spark, arguments).explain("formatted")
+    build(spark, _chosen_job(spark, arguments), caller_steps=()).explain("formatted")
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -62,21 +64,31 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _preview(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _chosen_result(spark, arguments).show(arguments.rows)
+    build(spark, _chosen_job(spark, arguments).unsalted(), caller_steps=()).show(arguments.rows)
 
 
-def _chosen_result(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _chosen_job(spark: SparkSession, arguments: argparse.Namespace) -> JobSpec:
     jobs = {job.name: job for job in load_jobs(spark, arguments.document, dict(arguments.set), needs_output=False)}
     name = arguments.job or next(iter(jobs))
     if name not in jobs:
         raise DocumentError(f"the document has no job {name!r}, only {list(jobs)}")
-    return build(spark, jobs[name], caller_steps=())
+    return jobs[name]
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run_stream(spark, arguments.document, state=arguments.state, every=arguments.every, parameters=dict(arguments.set))
 
 
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    log = run_incremental(spark, arguments.document, state=arguments.state, parameters=dict(arguments.set))
+    log.orderBy("run_no", ascending=False).show(arguments.rows)
+
+
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    report = run_audit(spark, arguments.document, parameters=dict(arguments.set))
+    report.orderBy("broken", ascending=False).show(arguments.rows)
+
+
 def _catalogue(spark: SparkSession, arguments: argparse.Namespace) -> None:
     report = _CATALOGUE_REPORTS[arguments.report](read_catalogue(spark, arguments.folder))
     if arguments.output:
@@ -125,6 +137,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a micro-batch every INTERVAL")
     stream.set_defaults(action=_stream)
 
+    load = commands.add_parser("load", parents=[document, shown], help="append the unseen records of new deliveries")
+    load.add_argument("--state", required=True, help="folder in which the log of loaded deliveries is kept")
+    load.set_defaults(action=_load)
+
+    audit = commands.add_parser("audit", parents=[document, shown], help="check datasets against a document's rules")
+    audit.set_defaults(action=_audit)
+
     catalogue = commands.add_parser("catalogue", parents=[shown], help="analyse a folder of job documents")
     catalogue.add_argument("report", choices=_CATALOGUE_REPORTS)
     catalogue.add_argument("folder")

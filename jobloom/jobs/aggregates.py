@@ -1,7 +1,9 @@
 """Jobs that summarise houses and balances in a declared group step."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jobloom.functions.text import parse_money
 from jobloom.jobs.common import AMOUNT, AMOUNT_SQL, DAY_SQL, KIND, columns, job, select, table
 from jobloom.plans.job import evaluate, run_job
 from jobloom.storage import scratch_folder
@@ -64,6 +66,38 @@ def amount_statistics(spark: SparkSession, tables: str) -> DataFrame:
     return evaluate(spark, document)
 
 
+AMOUNTS_BY_BAND_AND_SIZE_SQL = f"""
+select band, 'money' || length(abs(amount)::varchar) as size, count(*) as records,
+       count(*) filter (amount % 100 = 0) as round_records, sum(amount)::bigint as total,
+       median(amount::double) as median
+from (select {AMOUNT_SQL} as amount from balances)
+join money_bands on amount is not null and coalesce(low_amount <= amount, true) and coalesce(amount < high_amount, true)
+group by all"""
+
+
+def digit_count(number: Column) -> Column:
+    """The decimal digits of a whole number, without its sign."""
+    return F.length(F.ltrim(number.cast("string"), F.lit("-")))
+
+
+def amounts_by_band_and_size(spark: SparkSession, tables: str) -> DataFrame:
+    """Count and total the amounts per money band and number of digits, with the caller's functions inside SQL."""
+    in_band = "coalesce(low_amount <= amount(money), true) AND coalesce(amount(money) < high_amount, true)"
+    figures = {
+        "records": "count(*)",
+        "round_records": "count(CASE WHEN amount(money) % 100 = 0 THEN 1 END)",
+        "total": "sum(amount(money))",
+        "median": "median(amount(money))",
+    }
+    document = job(
+        [table(tables, "balances"), table(tables, "money_bands")],
+        {"filter": "amount(money) IS NOT NULL"},
+        {"join": "inner", "other": "money_bands", "on": in_band},
+        {"group": {"band": "band", "size": "concat('money', cast(digits(amount(money)) AS string))"}, "agg": figures},
+    )
+    return evaluate(spark, document, functions={"amount": parse_money, "digits": digit_count})
+
+
 BALANCES_PROFILE_SQL = """
 select count(*) as records, count(*) - count(id) as null_ids, count(*) - count(money) as null_money,
        count(*) - count(timestamp) as null_timestamps, min(timestamp) as first_timestamp,

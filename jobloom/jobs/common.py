@@ -23,6 +23,7 @@ SCHEMAS = {
         settings string, prefs string, card string""",
     "cities": "city string, province string, population bigint",
     "money_bands": "band string, low_amount bigint, high_amount bigint",
+    "id_ranges": "range_id bigint, first_id bigint, last_id bigint, reason string",
     "job_specs": "spec_file string, body string",
 }
 

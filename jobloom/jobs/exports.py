@@ -6,10 +6,12 @@ Without an ``output`` folder they write to a scratch folder that lasts as long a
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobloom.jobs.common import SCHEMAS, columns, job, replacing, table
+from jobloom.operators.reshape import rename_columns
 from jobloom.plans.chain import run_jobs
-from jobloom.plans.job import evaluate, run_job
+from jobloom.plans.job import evaluate, read_inputs, run_job, writing_to
 from jobloom.sources.arrow_dataset import ArrowDataset
 from jobloom.sources.reader import read
 from jobloom.storage import scratch_folder
@@ -141,3 +143,21 @@ def registered_houses_document(tables: str, output: str) -> dict:
         {"drop": "cities.city"},
         output={"path": output, "mode": "overwrite"},
     )
+
+
+HOUSES_BY_DELIVERY_SQL = """
+select id as owner_id, city, 'prior' as delivery from prior_houses union all select id, city, 'current' from houses"""
+
+
+def houses_by_delivery(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Append both deliveries of houses to one dataset. Two chains of plain steps end in the same writer."""
+    folder = output or f"{scratch_folder(spark, 'export')}/houses"
+    append = writing_to({"path": folder, "mode": "append", "partitionBy": "delivery"})
+    for name, delivery in (("prior_houses", "prior"), ("houses", "current")):
+        stored = (
+            read_inputs(spark, table(tables, name))[name]
+            .transform(rename_columns, {"id": "owner_id"})
+            .withColumn("delivery", F.lit(delivery))
+            .transform(append)
+        )
+    return stored

@@ -1,12 +1,15 @@
 """Jobs that combine people, houses, cities and balances, with each type of join."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.jobs.common import AMOUNT, AMOUNT_SQL, columns, job, select, table
+from jobloom import settings
+from jobloom.jobs.common import AMOUNT, AMOUNT_SQL, columns, job, replacing, select, table
 from jobloom.operators.changes import repeat_rows
-from jobloom.plans.job import evaluate, preview
+from jobloom.plans.job import evaluate, preview, run_job
+from jobloom.storage import scratch_folder
 
 BALANCES_WITH_NAMES_SQL = """
 select b.id, b.money, b.timestamp, f.firstname, f.lastname from balances b join friends f on b.id = f.id"""
@@ -125,6 +128,47 @@ def balances_in_bands(spark: SparkSession, tables: str) -> DataFrame:
     return evaluate(spark, document)
 
 
+BALANCES_IN_ID_RANGES_SQL = """
+select id, money, timestamp, range_id, reason from balances left join id_ranges on id between first_id and last_id"""
+
+
+def balances_in_id_ranges(spark: SparkSession, tables: str) -> DataFrame:
+    """Every balance record with each marked range that holds its id, or with none. A range needs both its bounds."""
+    bounded = [{"filter": "first_id IS NOT NULL AND last_id IS NOT NULL"}]
+    in_range = {"value": "id", "low": "first_id", "high": "last_id", "closed": True}
+    document = job(
+        [table(tables, "balances"), table(tables, "id_ranges", transformations=bounded)],
+        {"join": "left", "other": "id_ranges", "on": in_range},
+        select("id", "money", "timestamp", "range_id", "reason"),
+    )
+    return evaluate(spark, document)
+
+
+BUCKETED_BALANCES_AND_HOUSES_SQL = "select id, money, timestamp, city from balances join houses using (id)"
+
+
+def bucketed_balances_and_houses(
+    spark: SparkSession, tables: str, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store balances and houses as catalog tables bucketed by id, then join those tables without shuffling either.
+
+    The tables are named ``balances_by_id`` and ``houses_by_id``, and replace earlier ones. Without ``output`` they lie
+    in a scratch folder and their names get a suffix. By default there is a bucket per shuffle partition.
+    """
+    folder, suffix = (output, "") if output else (scratch_folder(spark, "bucketed"), f"_{uuid.uuid4().hex}")
+    layout = {"bucketBy": "id", "buckets": buckets or max(settings.shuffle_partitions(spark), 2)}
+    names = {name: f"{name}_by_id{suffix}" for name in ("balances", "houses")}
+    for name, stored in names.items():
+        run_job(spark, job(table(tables, name), output=replacing(spark, f"{folder}/{name}", table=stored, **layout)))
+    document = job(
+        [{"alias": name, "table": stored} for name, stored in names.items()],
+        {"join": "inner", "other": "houses", "on": "balances.id = houses.id", "salt": False},
+        {"drop": "houses.id"},
+        select("id", "money", "timestamp", "city"),
+    )
+    return evaluate(spark, document)
+
+
 BALANCES_WITH_OWNER_AND_PLACE_SQL = """
 select b.id, b.money, b.timestamp, f.lastname, h.city, c.province
 from balances b join friends f on b.id = f.id left join houses h on f.id = h.id left join cities c on h.city = c.city"""

@@ -58,3 +58,16 @@ def test_a_job_of_a_list_is_chosen_by_name(spark, tmp_path, capsys):
 def test_a_folder_of_documents_is_validated(document, tmp_path, capsys):
     assert main(["catalogue", "validate", f"{tmp_path}/jobs"]) == 0
     assert "job.json|ok" in capsys.readouterr().out
+
+
+def test_a_load_and_an_audit_show_what_they_did(spark, tmp_path, capsys):
+    stored(tmp_path / "arrivals/day=7", [(1,), (1,), (None,)], "id bigint")
+    arrivals = {"alias": "new", "format": "parquet", "path": f"{tmp_path}/arrivals", "partitionSchema": "day int"}
+    load = {"input": arrivals, "output": {"path": f"{tmp_path}/ids", "mode": "append"}}
+    rules = [{"name": "filled", "input": "ids", "holds": "id IS NOT NULL"}]
+    audit = {"input": f"{tmp_path}/ids", "rules": rules, "output": {"path": f"{tmp_path}/audit"}}
+    for command, content, more in (("load", load, ["--state", f"{tmp_path}/state"]), ("audit", audit, [])):
+        (tmp_path / f"{command}.json").write_text(json.dumps(content))
+        assert main([command, f"{tmp_path}/{command}.json", *more]) == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|7|1|3|2|day=7|" in shown and "|filled|2|1|0|" in shown

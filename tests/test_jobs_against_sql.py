@@ -14,6 +14,7 @@ from jobloom.jobs import (
     profiles,
     reports,
     versions,
+    warehouse,
 )
 from tests.support import assert_matches_sql, plan_of
 
@@ -63,6 +64,10 @@ WITH_HOT_KEY_PLANS = [
     (history.balances_with_name_at_the_time, history.BALANCES_WITH_NAME_AT_THE_TIME_SQL),
     (history.house_changes, history.HOUSE_CHANGES_SQL),
     (history.last_name_history, history.LAST_NAME_HISTORY_SQL),
+    (aggregates.amounts_by_band_and_size, aggregates.AMOUNTS_BY_BAND_AND_SIZE_SQL),
+    (joins.balances_in_id_ranges, joins.BALANCES_IN_ID_RANGES_SQL),
+    (warehouse.owner_star, warehouse.OWNER_STAR_SQL),
+    (warehouse.quality_report, warehouse.QUALITY_REPORT_SQL),
 ]
 OTHERS = [
     (aggregates.houses_per_city, aggregates.HOUSES_PER_CITY_SQL),
@@ -85,6 +90,10 @@ OTHERS = [
     (versions.updates_of_newest_batch, versions.UPDATES_OF_NEWEST_BATCH_SQL),
     (versions.flat_latest_balances, versions.FLAT_LATEST_BALANCES_SQL),
     (history.merge_friend_updates, history.MERGED_FRIENDS_SQL),
+    (exports.houses_by_delivery, exports.HOUSES_BY_DELIVERY_SQL),
+    (joins.bucketed_balances_and_houses, joins.BUCKETED_BALANCES_AND_HOUSES_SQL),
+    (warehouse.month_end_balances, warehouse.MONTH_END_BALANCES_SQL),
+    (warehouse.accounts_by_kind, warehouse.ACCOUNTS_BY_KIND_SQL),
 ]
 
 
