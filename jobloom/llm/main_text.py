@@ -73,11 +73,11 @@ class ScoredPage:
         for block in self._blocks:
             self._scores[block.element] += len(block.text) - block.linked
         for element in reversed(self._elements[1:]):
-            self._scores[element.parent] += self._scores[element] * (1 if element.tag in TEXT_TAGS else _INHERITED)
+            self._scores[element.parent] += self._scores[element] * (_INHERITED if _is_container(element) else 1)
 
     def best(self) -> Element | None:
         """The best-scoring container, or the article that it is a part of; none if no text is left."""
-        containers = [element for element in self._elements if self._scores[element] and element.tag not in TEXT_TAGS]
+        containers = [element for element in self._elements if self._scores[element] and _is_container(element)]
         if not containers:
             return None
         best = max(containers, key=self._merit)
@@ -110,7 +110,7 @@ class ScoredPage:
     def _is_only_wrapper(self, part: Element) -> bool:
         """Whether the part's parent adds a title to it, and no other kind of container."""
         others = [other for other in part.parent.children if self._scores.get(other) and other.step != part.step]
-        return any(other.tag == "h1" for other in others) and all(other.tag in TEXT_TAGS for other in others)
+        return any(other.tag == "h1" for other in others) and not any(map(_is_container, others))
 
 
 def path_of(element: Element) -> str:
@@ -118,6 +118,12 @@ def path_of(element: Element) -> str:
     return " ".join(ancestor.step for ancestor in reversed(_lineage(element)))
 
 
+def _is_container(element: Element) -> bool:
+    """Within another container, a bare ``div`` that holds nothing but text is a paragraph."""
+    is_paragraph = element.step == "div" and not element.children and element.parent.parent is not None
+    return not (is_paragraph or element.tag in TEXT_TAGS)
+
+
 def _lineage(element: Element) -> list[Element]:
     lineage = [element]
     while lineage[-1].parent:
