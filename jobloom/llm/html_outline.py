@@ -37,7 +37,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_DIGITS = re.compile("[0-9]+")
+# The numbers in names that vary from page to page. Short ones, as in `col-8`, mostly belong to the layout.
+_SERIAL_NUMBER = re.compile("[0-9]{3,}|((?:article|entry|id|item|node|page|post|story)[-_]?)[0-9]+")
 # Python refuses to read a decimal number of thousands of digits; beyond eight it is no character anyway.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -49,16 +50,21 @@ _ENDED_BY = {"li": ("li",), "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CEL
 
 @dataclass(eq=False)
 class Element:
-    """A block element. Its ``step`` is its tag, id and classes, less the numbers that vary from page to page."""
+    """A block element. Its ``selector`` is its tag, id and classes."""
 
     tag: str
-    step: str
+    selector: str
     parent: Element | None
     words: frozenset[str] = frozenset()
     is_furniture: bool = False
     children: list[Element] = field(default_factory=list)
     links: int = 0
 
+    @property
+    def step(self) -> str:
+        """The selector as the pages of one template share it."""
+        return _SERIAL_NUMBER.sub(r"\1", self.selector)
+
 
 class Block(NamedTuple):
     """A stretch of text between block boundaries, with single spaces, and how many characters of it are in links."""
@@ -112,14 +118,14 @@ class Outline:
         self._parts, self._linked = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
-        step, words, is_furniture = self._describe(tag, attributes)
+        selector, words, is_furniture = self._describe(tag, attributes)
         element = self._stack[-1][1]
         if is_furniture or tag not in INLINE_TAGS:
             self._end_block()
             while tag not in INLINE_TAGS and element.tag in ("p", *_ENDED_BY.get(tag, ())):
                 self._close(element.tag)
                 element = self._stack[-1][1]
-            element = Element(tag, step, element, words, is_furniture)
+            element = Element(tag, selector, element, words, is_furniture)
             element.parent.children.append(element)
             self.elements.append(element)
         self._stack.append((tag, element))
@@ -137,14 +143,14 @@ class Outline:
                 return
 
     def _describe(self, tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
-        """An element's step, the words in its names, and whether it is furniture. An article's own header is not."""
+        """An element's selector, the words in its names, and whether it is furniture. An article's header is not."""
         own_header = {"header"} if self._open["article"] else set()
         is_furniture = tag in FURNITURE_TAGS and tag not in own_header
         if not attributes:
             return tag, frozenset(), is_furniture
         given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        all_classes, own_id = (_DIGITS.sub("", given.get(name, "")) for name in ("class", "id"))
-        classes = {name for name in all_classes.split() if not name.startswith(STATE_PREFIXES)}
+        classes = {name for name in given.get("class", "").split() if not name.startswith(STATE_PREFIXES)}
+        own_id = given.get("id", "")
         # The id of a heading or a section is often made from its title, and highlighted code has a class for comments.
         in_code = self._open["pre"] or self._open["code"]
         telling_id = own_id if tag in ("div", "ul", "ol", "td") or own_id == "comments" else ""
@@ -153,5 +159,5 @@ class Outline:
         words = frozenset(word.lower() for word in _NAME_WORDS.findall(f"{names} {role}"))
         is_hidden = "hidden" in given or given.get("aria-hidden") == "true" or _INVISIBLE.search(given.get("style", ""))
         is_furniture = is_furniture or is_hidden or role in FURNITURE_ROLES or (words - own_header) & FURNITURE_WORDS
-        step = ".".join(["#".join([tag, *own_id.split()]), *sorted(classes)])
-        return step, words, bool(is_furniture)
+        selector = ".".join(["#".join([tag, *own_id.split()]), *sorted(classes)])
+        return selector, words, bool(is_furniture)

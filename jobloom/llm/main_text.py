@@ -31,6 +31,7 @@ CONTENT_WORDS = frozenset("article body content entry main post story text".spli
 _INHERITED = 0.6
 _MARKED = 1.5
 _MENU_LINK_SHARE = 0.7
+_LIST_ITEMS = 3
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
@@ -48,7 +49,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 
 
 def consensus_paths(pages: DataFrame, min_share: float = MIN_VOTE_SHARE) -> DataFrame:
-    """Per ``host`` its winning ``paths``, the most voted first. A winner needs two votes.
+    """Per ``host`` its winning ``paths``, by falling votes and then falling text. A winner needs two votes.
 
     Pages that find the same text at a path cast one vote together, so neither copies nor a long notice that every
     page carries can win.
@@ -72,8 +73,9 @@ class ScoredPage:
         self._blocks = [block for block in outline.blocks if block.element in self._scores]
         for block in self._blocks:
             self._scores[block.element] += len(block.text) - block.linked
-        for element in reversed(self._elements[1:]):
-            self._scores[element.parent] += self._scores[element] * (_INHERITED if _is_container(element) else 1)
+        for element in reversed(self._elements):
+            if element.children:
+                self._scores[element] += self._inherited(element)
 
     def best(self) -> Element | None:
         """The best-scoring container, or the article that it is a part of; none if no text is left."""
@@ -91,25 +93,33 @@ class ScoredPage:
         found = self._elements[:1]
         for step in path.split(" ")[1:]:
             found = [child for element in found for child in element.children if child.step == step]
-        return max(filter(self._scores.get, found), key=self._scores.get, default=None)
+        return max(filter(self._scores.get, found), key=self._merit, default=None)
 
     def text(self, container: Element) -> str:
         """The text of a container, and of its like siblings if they are sections or named parts of one article."""
-        is_part = container.tag == "section" or container.step != container.tag and container.tag != "article"
+        is_part = container.tag == "section" or container.tag not in ("article", container.selector)
         siblings = container.parent.children if is_part else [container]
-        inside = {sibling for sibling in siblings if sibling.step == container.step}
+        inside = {sibling for sibling in siblings if sibling.selector == container.selector}
         for element in self._elements:
             if element.parent in inside:
                 inside.add(element)
         return " ".join(block.text for block in self._blocks if block.element in inside)
 
+    def _inherited(self, element: Element) -> float:
+        """A row of like boxes with parts of their own is a list of comments or teasers, and counts least."""
+        children = [child for child in element.children if child in self._scores]
+        boxes = Counter(child.selector for child in children if child.children and child.tag in ("article", "div"))
+        depths = [_is_container(child) + (boxes[child.selector] >= _LIST_ITEMS) for child in children]
+        return sum(self._scores[child] * _INHERITED**depth for child, depth in zip(children, depths))
+
     def _merit(self, element: Element) -> float:
-        is_marked = element.tag == "main" or not CONTENT_WORDS.isdisjoint(element.words)
-        return self._scores[element] * (_MARKED**2 if element.tag == "article" else _MARKED if is_marked else 1)
+        is_named = element.tag == "main" or not CONTENT_WORDS.isdisjoint(element.words)
+        has_title = element.parent is not None and any(child.tag == "h1" for child in element.children)
+        return self._scores[element] * _MARKED ** (2 if element.tag == "article" else is_named or has_title)
 
     def _is_only_wrapper(self, part: Element) -> bool:
         """Whether the part's parent adds a title to it, and no other kind of container."""
-        others = [other for other in part.parent.children if self._scores.get(other) and other.step != part.step]
+        others = [other for other in filter(self._scores.get, part.parent.children) if other.selector != part.selector]
         return any(other.tag == "h1" for other in others) and not any(map(_is_container, others))
 
 
@@ -145,7 +155,7 @@ def _without_furniture(outline: Outline) -> Sequence[Element]:
             totals[element.parent] += totals[element]
     kept = {body: None}
     for element in others:
-        is_list = element.tag in ("div", "ul", "ol") and links[element] > 2
+        is_list = element.tag in ("div", "ul", "ol") and links[element] >= _LIST_ITEMS
         is_menu = is_list and linked[element] > _MENU_LINK_SHARE * characters[element]
         wraps_page = element.tag in ("article", "div", "form", "main", "section") and titles[element]
         wraps_page = wraps_page and 2 * characters[element] > characters[body]

@@ -23,6 +23,8 @@ ARTICLES = {
     "<body class=sidebar><form><nav>menu</nav><div class='post has-ads'><h1>A</h1>the text</div></form>": "A the text",
     "<nav>menu</nav><div class=cookieNotice>we use them</div><footer>end</footer>": "",
     "<div class=x><div>a far longer paragraph</div><div>b</div></div><div>c</div>": "a far longer paragraph b",
+    "<div><div class=col-8><p>a far longer body</div><div class=col-4><p>b</div></div>": "a far longer body",
+    "<div><div class=c1><h1>A</h1><p>the text</div><div>" + "<div class=c2><b>me</b><p>too</div>" * 4: "A the text",
     "plain text": "plain text",
 }
 SCHEMA = "page_id long, url string, html string"
@@ -36,7 +38,7 @@ def alone(html: str) -> str:
 def page(number: int, article_words: int, talk_words: int) -> tuple:
     """A page whose class names say nothing, so that only the other pages of its host can tell what the article is."""
     html = (
-        f'<div class="x{number} wrap"><div class="aa"><p>{prose(number, article_words)}</p></div></div>'
+        f'<div class="node-{number} wrap"><div class="aa"><p>{prose(number, article_words)}</p></div></div>'
         f'<div class="bb"><p>{prose(-number, talk_words)}</p></div>'
     )
     return number, f"https://{'WWW.' * (number % 2)}one.example/{number}", html
@@ -68,7 +70,7 @@ def test_the_host_corrects_pages_that_would_be_misread_alone(spark, as_if_huge,
     pages = frame(spark, rows, SCHEMA).coalesce(3)
     with configured(spark, {settings.BROADCAST_BYTES: broadcast_bytes}):
         paths = consensus_paths(pages)
-        assert_same_rows(paths, [("one.example", ["body div.wrap.x div.aa"])])
+        assert_same_rows(paths, [("one.example", ["body div.node-.wrap div.aa"])])
         assert_same_rows(extract_main_text(pages, paths).select("page_id", "text", "by_consensus"), expected)
 
 
