@@ -75,7 +75,8 @@ def benchmark_matches(
 def contamination_report(docs: DataFrame, items: DataFrame, **limits: float) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, the number of ``items`` copied, and the most similar of their matches.
 
-    A clean document has a ``similarity`` of 0 and nulls for the rest of the match. See ``benchmark_matches``.
+    Ties go to the higher score, the greater item id and the later passage. A clean document has a ``similarity`` of 0
+    and nulls for the rest of the match. See ``benchmark_matches``.
     """
     match = F.struct("similarity", "score", "item_id", "start", "end")
     per_document = benchmark_matches(docs, items, **limits).groupBy("key")

@@ -32,6 +32,8 @@ SEPARATORS = "_-. "
 # The price of starting any segment: the guesser must also choose its pattern.
 SEGMENT_BITS = 1.0
 LONGEST_PERIOD = 16
+# Beyond this nothing is ever guessed, so higher costs are not told apart.
+MAX_BITS = 256.0
 
 _KEY_PLACES = {
     key: (row, indent + column)
@@ -45,6 +47,7 @@ _YEAR_ALONE = re.compile(_YEAR)
 _DATE = re.compile(
     rf"{_YEAR}([-./]?){_MONTH}\1{_DAY}|(?:{_DAY}([-./]?){_MONTH}\2|{_MONTH}([-./]?){_DAY}\3)(?:{_YEAR}|[0-9]{{2}})"
 )
+_REPEAT_BITS = 0.1
 _YEAR_BITS = math.log2(200)
 _DATE_BITS = _YEAR_BITS + math.log2(366)
 
@@ -72,16 +75,19 @@ class Guesser:
     def __init__(self, words: Sequence[str] = COMMON_WORDS):
         self._ranks = {word: rank for rank, word in enumerate(dict.fromkeys([*SEPARATORS, *map(str.lower, words)]), 1)}
         self._beginnings = {word[:length] for word in self._ranks for length in range(1, len(word) + 1)}
+        self._least_per_character = min(_REPEAT_BITS, SEGMENT_BITS / max(map(len, self._ranks)))
 
     def bits(self, value: str) -> float:
-        """The cost of the cheapest segmentation; 0 for an empty value."""
-        return sum((SEGMENT_BITS + segment.bits for segment in self.segments(value)), 0.0)
+        """The cost of the cheapest segmentation, from 0 for an empty value up to ``MAX_BITS``."""
+        if len(value) * self._least_per_character >= MAX_BITS:
+            return MAX_BITS
+        return min(sum((SEGMENT_BITS + segment.bits for segment in self.segments(value)), 0.0), MAX_BITS)
 
     def segments(self, value: str) -> list[Segment]:
         """The cheapest segmentation, by dynamic programming over the value's beginnings."""
         costs = [0.0] + [math.inf] * len(value)
         last: list[tuple[str, int]] = [("", 0)] * len(costs)
-        open_runs: dict[int, tuple[float, int]] = {}
+        open_runs: dict[object, tuple[float, int]] = {}
 
         def offer(kind: str, start: int, end: int, cost: float) -> None:
             if cost < costs[end]:
@@ -141,7 +147,7 @@ def runs_by_position(value: str) -> Iterator[dict[object, Run]]:
         }
         for period, earlier in enumerate(reversed(value[max(at - LONGEST_PERIOD, 0) : at]), 1):
             if earlier == character:
-                runs[period] = Run("repeat", 2 + math.log2(LONGEST_PERIOD), 0.1)
+                runs[period] = Run("repeat", 2 + math.log2(LONGEST_PERIOD), _REPEAT_BITS)
         yield runs
 
 

@@ -37,12 +37,13 @@ _PATTERNS = {
 }
 # The places that suggest a credential: a quoted or bare assignment, a sentence, an HTTP header, and a web address.
 # Outside quotes, a bracket marks program code or a template. In a sentence, plain words are prose.
-_BARE_VALUE = r"""[^\s"'`,;<>()\[\]{}]++(?![(\[{])"""
+_BARE_VALUE = r"""[^\s"'`,;<>()\[\]{}]++"""
+_WHOLE_VALUE = rf"(?:({_BARE_VALUE})(?![(\[{{])|{_BARE_VALUE})"
 _CONTEXTS = [
     re.compile(pattern, _ANY_CASE)
     for pattern in (
-        rf"""(?:{_CREDENTIAL_NAMES}){_ASSIGNMENT}(?:["']([^"'\n<\[{{]++)["']|({_BARE_VALUE}))""",
-        rf"""(?:(?:password|passphrase|passcode) is:?|bearer) +["']?(?=[a-z_.-]*+[0-9@#$%^&*+])({_BARE_VALUE})""",
+        rf"""(?:{_CREDENTIAL_NAMES}){_ASSIGNMENT}(?:["']([^"'\n<\[{{]++)["']|{_WHOLE_VALUE})""",
+        rf"""(?:(?:password|passphrase|passcode) is:?|bearer) +["']?(?=[a-z_.-]*+[0-9@#$%^&*+]){_WHOLE_VALUE}""",
         r"://[^\s/:@]*+:([^\s/@<\[{]++)@",
     )
 ]
@@ -108,7 +109,7 @@ def find_secrets(text: str, guesser: Guesser, min_bits: float = MIN_GUESS_BITS)
     covered = np.zeros(len(text), bool)
     for span in spans:
         covered[span.start : span.end] = True
-    for match in (match for context in _CONTEXTS for match in context.finditer(text)):
+    for match in (match for context in _CONTEXTS for match in context.finditer(text) if match.lastindex):
         value = match[match.lastindex].rstrip(".")
         start = match.start(match.lastindex)
         end = start + len(value)

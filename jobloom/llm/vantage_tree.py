@@ -3,8 +3,8 @@
 A node parts its fingerprints at the median Hamming distance from a vantage point. By the triangle inequality, a query
 whose distance lies ``gap`` beyond a branch differs from all that the branch holds in at least ``gap`` bits.
 
-Over all 64 bits that bound is weak: nearly every distance is within 4 of the median, so a search enters both branches
-of most nodes. Each level therefore measures the distance on its own slice of the bits. Bounds from different slices
+Over all 64 bits that bound is weak: two in three distances are within 4 of the median, so a search mostly enters both
+branches. Each level therefore measures the distance on its own slice of the bits. Bounds from different slices
 add up, so a query can cross only a few boundaries on its whole way down, and no pair is missed.
 
 A query carries its bounds in one number, in which each slice has as many bits set as are known to differ there.

@@ -8,8 +8,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from jobloom.llm.guess_cost import SEGMENT_BITS, Guesser, runs_by_position
-from jobloom.llm.secret_scan import redact_secrets, secret_spans
+from jobloom.llm.guess_cost import MAX_BITS, SEGMENT_BITS, Guesser, runs_by_position
+from jobloom.llm.secret_scan import find_secrets, redact_secrets, secret_spans
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents
 
 GUESSER = Guesser()
@@ -75,6 +75,12 @@ def test_costs_worked_out_by_hand():
     assert Guesser(["zebra", "crossing"]).bits("Crossing") == pytest.approx(1 + math.log2(6) + 1)
 
 
+@pytest.mark.parametrize(("part", "spans"), [("token=a", 1), ("pwd=", 0), ("://a:", 0), ("bearer a", 0)])
+def test_hostile_text_takes_linear_time(part, spans):
+    found = find_secrets(part * 100_000 + "(", GUESSER)
+    assert [span.guess_bits for span in found] == [MAX_BITS] * spans
+
+
 def test_spans(spark):
     rows = documents(spark, list(enumerate(FOUND))).select("text", secret_spans("text")).collect()
     assert {text: [(span.kind, text[span.start : span.end]) for span in spans] for text, spans in rows} == FOUND
