@@ -6,6 +6,7 @@ and each pool is packed in one task. A pool wastes half a sequence on rounding,
 
 import heapq
 import math
+import os
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
@@ -24,8 +25,9 @@ CAPACITY = 4096
 POOL_PIECES = 2048
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 24 << 20
-_ENCODED_AT_ONCE = 256
+_SLICE_BYTES = 2 << 20
+_WORDS_AT_ONCE = 512
+_WORD_END = "\0"
 # A sequence's id holds its pool above these bits, and its number within the pool in them.
 _WINDOW_BITS = 32
 
@@ -55,16 +57,18 @@ def token_pieces(
     encode = _encode_words if word_by_word else _encode_texts
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and the library's own threads would each hold on to memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in batches:
             done = 0
-            for texts in slices(batch["text"], _SLICE_BYTES):
-                ids, counts = encode(tokenizer, texts)
+            for ids, counts in encode(tokenizer, batch["text"]):
                 ended = np.insert(ids, np.cumsum(counts), end_id)
-                yield _pieces(batch["doc_id"].slice(done, len(texts)), ended, counts + 1, capacity)
-                done += len(texts)
+                yield _pieces(batch["doc_id"].slice(done, len(counts)), ended, counts + 1, capacity)
+                done += len(counts)
+            pa.default_memory_pool().release_unused()
 
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, start long, length long, doc_tokens long, ids binary"
     return docs.select("doc_id", readable("text").alias("text")).mapInArrow(cut, schema)
@@ -167,27 +171,43 @@ def _offsets(windows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
-def _id_lists(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    id_list = pa.list_(pa.uint32())
-    parts = []
-    for first in range(0, len(texts), _ENCODED_AT_ONCE):
-        portion = texts.slice(first, _ENCODED_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
-        encoded = tokenizer.encode_batch_fast(portion, add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encoded], id_list))
-    return pa.chunked_array(parts, id_list).combine_chunks()
-
-
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, and how many each text has."""
-    lists = _id_lists(tokenizer, texts)
-    return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
-
-
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = pc.ascii_split_whitespace(texts)
-    distinct = words.flatten().dictionary_encode()
-    lists = _id_lists(tokenizer, distinct.dictionary).take(distinct.indices)
-    return lists.flatten().to_numpy(), sums_per_list(words, lists.value_lengths().to_numpy())
+def _id_lists(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
+    encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.uint32()))
+
+
+def _id_lists_of_words(tokenizer: Tokenizer, portion: pa.Array) -> pa.ListArray:
+    """Words cost half as much in one text as singly. A mark follows each, unless its id turns up elsewhere too."""
+    words = portion.to_numpy(zero_copy_only=False).tolist()
+    marked = f" {_WORD_END} ".join([*words, ""])
+    mark, ids = (row.values.to_numpy() for row in _id_lists(tokenizer, [_WORD_END, marked]))
+    if len(mark) != 1 or len(ends := np.flatnonzero(ids == mark)) != len(words):
+        return _id_lists(tokenizer, words)
+    return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids[ids != mark])
+
+
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one slice of the texts after the other: all its ids in a row, and how many each text has."""
+    for part in slices(texts, _SLICE_BYTES):
+        lists = _id_lists(tokenizer, part.to_pylist())
+        yield lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+
+
+def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same from the distinct words. They are numbered per slice first, so that all words are never held as text."""
+    numbered, vocabularies = [], []
+    for part in slices(texts, _SLICE_BYTES):
+        words = pc.ascii_split_whitespace(part)
+        encoded = words.flatten().dictionary_encode()
+        numbered.append(pa.ListArray.from_arrays(words.offsets, encoded.indices))
+        vocabularies.append(encoded.dictionary)
+    renumbered = pa.chunked_array(vocabularies).dictionary_encode().chunks
+    distinct = renumbered[-1].dictionary
+    portions = (distinct[first : first + _WORDS_AT_ONCE] for first in range(0, len(distinct), _WORDS_AT_ONCE))
+    known = pa.concat_arrays([_id_lists_of_words(tokenizer, portion) for portion in portions])
+    for words, in_batch in zip(numbered, renumbered, strict=True):
+        lists = known.take(in_batch.indices).take(words.flatten())
+        yield lists.flatten().to_numpy(), sums_per_list(words, lists.value_lengths().to_numpy())
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
