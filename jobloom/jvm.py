@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Collection, Iterator
+from functools import lru_cache
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,15 @@ class Argument(NamedTuple):
     constant: Any
 
 
+class WindowCall(NamedTuple):
+    """A function over a window. An entry of ``order`` is a column, whether it falls, and whether nulls come first."""
+
+    function: str
+    arguments: list[Column]
+    keys: list[Column]
+    order: list[tuple[Column, bool, bool]]
+
+
 def planned_bytes(df: DataFrame) -> int:
     """The size that ``explain("cost")`` shows."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -46,18 +56,37 @@ def sql_with_calls(
     spark: SparkSession, expression: str, names: Collection[str], call: Callable[[str, list[Argument]], Column]
 ) -> Column:
     """An SQL expression as Spark parses it, with ``call``'s column for each call of the lower-case ``names``."""
-    as_java_column = spark._jvm.org.apache.spark.sql.classic.ExpressionUtils.column
 
     def replaced(node):
         children = [replaced(child) for child in _children(node)]
         if node.nodeName() == "UnresolvedFunction" and (name := node.nameParts().mkString(".").lower()) in names:
-            if node.isDistinct() or node.arguments().size() < len(children):
+            if not _has_only_arguments(node):
                 raise ValueError(f"{name} takes nothing but its arguments")
-            arguments = [Argument(Column(as_java_column(child)), _constant(child)) for child in children]
+            arguments = [Argument(_column(spark, child), _constant(child)) for child in children]
             return spark._jsparkSession.expression(call(name, arguments)._jc)
         return node.withNewChildren(spark._jvm.PythonUtils.toSeq(children)) if children else node
 
-    return Column(as_java_column(replaced(_parse(spark, expression))))
+    return _column(spark, replaced(_parse(spark, expression)))
+
+
+def window_call(spark: SparkSession, column: Column) -> WindowCall | None:
+    """The parts of a column that is nothing but a plain function call over a window without a frame of its own."""
+    node = spark._jsparkSession.expression(column._jc)
+    if node.nodeName() != "WindowExpression":
+        return None
+    function, window = _children(node)
+    if function.nodeName() != "UnresolvedFunction" or "Unspecified" not in window.frameSpecification().nodeName():
+        return None
+    if not _has_only_arguments(function):
+        return None
+    parts, count = _children(window)[:-1], window.partitionSpec().size()
+    keys, order = parts[:count], parts[count:]
+    return WindowCall(
+        function.nameParts().mkString(".").lower(),
+        [_column(spark, argument) for argument in _children(function)],
+        [_column(spark, key) for key in keys],
+        [(_column(spark, key.child()), not key.isAscending(), "FIRST" in key.nullOrdering().sql()) for key in order],
+    )
 
 
 def required_terms(spark: SparkSession, condition: str) -> list[slice | None]:
@@ -74,17 +103,16 @@ def required_terms(spark: SparkSession, condition: str) -> list[slice | None]:
     return list(terms(_parse(spark, condition)))
 
 
-def parquet_rows(spark: SparkSession, files: Collection[str]) -> int:
-    """The number of rows in some Parquet files, from their footers."""
-    parquet, configuration, rows = spark._jvm.org.apache.parquet.hadoop, hadoop_configuration(spark), 0
-    input_file, file_reader, path = parquet.util.HadoopInputFile, parquet.ParquetFileReader, hadoop_class(spark, "Path")
-    for file in files:
-        reader = file_reader.open(input_file.fromPath(path(spark._jvm.java.net.URI(file)), configuration))
-        try:
-            rows += reader.getRecordCount()
-        finally:
-            reader.close()
-    return rows
+@lru_cache(maxsize=1024)
+def parquet_rows(spark: SparkSession, file: str) -> int:
+    """The number of rows that a Parquet file's footer gave when it was first asked. That is enough to choose a plan."""
+    parquet = getattr(spark._jvm, "org.apache.parquet.hadoop")
+    path = hadoop_class(spark, "Path")(getattr(spark._jvm, "java.net.URI")(file))
+    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, hadoop_configuration(spark)))
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
 
 
 def time_zone_names(spark: SparkSession) -> list[str]:
@@ -107,6 +135,15 @@ def _parse(spark: SparkSession, expression: str):
     return spark._jsparkSession.sessionState().sqlParser().parseExpression(expression)
 
 
+def _column(spark: SparkSession, node) -> Column:
+    return Column(getattr(spark._jvm, "org.apache.spark.sql.classic.ExpressionUtils").column(node))
+
+
+def _has_only_arguments(call) -> bool:
+    """Whether a call is without DISTINCT, FILTER and WITHIN GROUP."""
+    return not call.isDistinct() and call.arguments().size() == call.children().size()
+
+
 def _children(node) -> list:
     children = node.children()
     return [children.apply(number) for number in range(children.size())]

@@ -18,6 +18,7 @@ from jobloom.operators.dedupe import RANKINGS, keep_ranked
 from jobloom.operators.intervals import join_intervals
 from jobloom.operators.joins import JoinChain, join_type
 from jobloom.operators.reshape import flatten_structs, rename_columns
+from jobloom.operators.windows import with_column
 from jobloom.ordering import sort_keys
 from jobloom.plans.conditions import NAME
 from jobloom.plans.document import Section
@@ -94,11 +95,12 @@ def apply_steps(rows: DataFrame, steps: Sequence[Step], inputs: Inputs) -> DataF
 
 
 def _column(step: Section, scope: Scope) -> Action:
-    """``{"col": name, "value": expression}``; a generator of several columns takes a list of names."""
+    """``{"col": name, "value": expression, "salt": true}``; a generator of several columns takes a list of names."""
     names = step.texts("col", required=True)
     value = scope.expression(step.required("value", str))
     if len(names) == 1:
-        return lambda df, _: df.withColumn(names[0], value)
+        salt = step.optional("salt", bool, default=True)
+        return lambda df, _: with_column(df, names[0], value) if salt else df.withColumn(names[0], value)
 
     def generate(df: DataFrame, _: Inputs) -> DataFrame:
         made = numbered(unused_name("made", df), names)

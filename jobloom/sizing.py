@@ -61,5 +61,5 @@ def _has_many_rows(df: DataFrame) -> bool:
     """Whether the few bytes of a frame's files hold more rows than a task should have, as copies of one row can."""
     spark, files = df.sparkSession, [file for file in df.inputFiles() if not file.endswith(_UNCOMPRESSED)]
     has_footers = len(files) <= _FEW_FILES and all(file.endswith(".parquet") for file in files)
-    rows = jvm.parquet_rows(spark, files) if has_footers else df.count()
+    rows = sum(jvm.parquet_rows(spark, file) for file in files) if has_footers else df.count()
     return rows * _BYTES_PER_FIELD > settings.small_input_bytes(spark)

@@ -2,9 +2,10 @@
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from jobloom import settings
+from jobloom import evaluate, settings
 from jobloom.operators.changes import repeat_rows
 from jobloom.operators.dedupe import keep_ranked
 from jobloom.skew import figures
@@ -32,6 +33,26 @@ def test_a_hot_key_that_compresses_to_nothing_is_spread_all_the_same(spark, tmp_
     assert ranked.select("_rn").distinct().count() == 20_000
 
 
+@pytest.mark.parametrize(
+    "window",
+    [
+        "rank() OVER (ORDER BY n DESC NULLS FIRST)",
+        "dense_rank() OVER (PARTITION BY t.k ORDER BY n % 7, n DESC)",
+        "count(*) OVER (PARTITION BY k ORDER BY n)",
+        "sum(parse_money(concat('$', n))) OVER (PARTITION BY k ORDER BY n NULLS LAST)",
+    ],
+)
+def test_a_window_in_a_column_step_splits_a_hot_key(spark, tmp_path, as_if_huge, window):
+    source = stored(tmp_path / "t", [(n // 380, n // 3 or None) for n in range(400)], "k int, n int")
+    split, plain = (
+        evaluate(spark, {"input": source, "transformations": [{"col": "n", "value": window, "salt": salt}]})
+        for salt in (True, False)
+    )
+    assert split.dtypes == plain.dtypes
+    assert_same_rows(split.select("t.k", "n"), rows_of(plain))
+    assert largest_task_share(split) < 0.5 < largest_task_share(plain)
+
+
 def test_rows_with_few_copies_are_repeated_where_they_lie(spark):
     rows = spark.range(0, 40, 1, 4).withColumn("origin", F.col("id") / 10)
     repeated = repeat_rows(rows, F.lit(3)).select(F.floor("origin"), F.spark_partition_id())
