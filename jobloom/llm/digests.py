@@ -6,9 +6,8 @@ second quartile of the counts to the third (1 each), and for each bucket the qua
 """
 
 import math
-from functools import reduce
+from collections.abc import Callable
 from itertools import combinations
-from operator import add
 from zlib import crc32
 
 import numpy as np
@@ -50,18 +49,16 @@ def difference(first: ColumnOrName, second: ColumnOrName) -> Column:
     """
     first, second = as_column(first), as_column(second)
 
-    def numbers(start: int, digits: int) -> list[Column]:
-        return [F.conv(F.substring(value, start + 1, digits), 16, 10).cast("long") for value in (first, second)]
-
-    def steps(one: Column, other: Column) -> Column:
-        apart = F.abs(one - other)
-        return F.when(apart <= 1, apart).otherwise(F.least(apart - 1, F.lit(_MOST_STEPS)) * _STEP_PENALTY)
+    def total(distance: Callable[[Column, Column], Column], *places: tuple[int, int]) -> Column:
+        """The sum of a distance over some numbers in the digests. Each is read once, however often it is used."""
+        pairs = F.array(*[F.array(_number(first, *place), _number(second, *place)) for place in places])
+        return F.aggregate(pairs, F.lit(0), lambda so_far, pair: so_far + distance(pair[0], pair[1]).cast("int"))
 
     checksums = (F.substring(first, 1, 2) != F.substring(second, 1, 2)).cast("int")
-    header = [checksums, steps(*numbers(2, 2)), steps(*numbers(4, 1)), steps(*numbers(5, 1))]
+    header = total(_step_distance, (2, 2), (4, 1), (5, 1))
     starts = range(_HEADER_DIGITS, _HEADER_DIGITS + _BODY_DIGITS, _PART_DIGITS)
-    total = reduce(add, [*header, *[_quartile_distance(*numbers(start, _PART_DIGITS)) for start in starts]])
-    return F.when(checksums.isNotNull(), F.least(total, F.lit(MAX_DIFFERENCE)).cast("int"))
+    body = total(_quartile_distance, *[(start, _PART_DIGITS) for start in starts])
+    return F.when(checksums.isNotNull(), F.least(checksums + header + body, F.lit(MAX_DIFFERENCE)))
 
 
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
@@ -69,6 +66,15 @@ def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
     return 1 - difference(first, second) / MAX_DIFFERENCE
 
 
+def _number(hexadecimal: Column, start: int, digits: int) -> Column:
+    return F.conv(F.substring(hexadecimal, start + 1, digits), 16, 10).cast("long")
+
+
+def _step_distance(one: Column, other: Column) -> Column:
+    apart = F.abs(one - other)
+    return F.when(apart <= 1, apart).otherwise(F.least(apart - 1, F.lit(_MOST_STEPS)) * _STEP_PENALTY)
+
+
 def _quartile_distance(one: Column, other: Column) -> Column:
     """Two-bit codes are as far apart as the number of quartile boundaries that lie between them."""
 
