@@ -16,6 +16,7 @@ from jobloom.names import exact_column, numbered, unused_name
 from jobloom.storage import materialize
 
 GRID_BITS = 8
+FILE_ROWS = 100_000
 
 
 def hilbert_shards(
@@ -52,9 +53,13 @@ def hilbert_shards(
     return slotted.select(*map(exact_column, rows.drop(*added).columns), *added)
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write one Parquet file per shard, in slot order, into a new folder. Readers skip files by their statistics."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+def write_shards(sharded: DataFrame, folder: str, file_rows: int = FILE_ROWS) -> None:
+    """Write a new Parquet dataset with a folder per shard. Readers skip its files by their statistics.
+
+    A file holds at most ``file_rows`` consecutive slots, so a large shard is written by many tasks.
+    """
+    runs = sharded.repartition("shard", F.floor(F.col("slot") / file_rows)).sortWithinPartitions("shard", "slot")
+    runs.write.option("maxRecordsPerFile", file_rows).partitionBy("shard").parquet(folder)
 
 
 def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:

@@ -56,9 +56,10 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     bounds = shard_bounds(sharded, ["x", "y"]).collect()
     assert sum(row.x.min <= "s05" <= row.x.max for row in bounds) == 4
     assert sum(row.y.min <= 27 <= row.y.max for row in bounds) == 4
-    write_shards(sharded, str(tmp_path / "shards"))
+    write_shards(sharded, str(tmp_path / "shards"), file_rows=10)
     files = list(tmp_path.glob("shards/shard=*/*.parquet"))
-    assert [pq.ParquetFile(file).read()["slot"].to_pylist() for file in files] == [list(range(16))] * 16
+    slots = sorted(pq.ParquetFile(file).read()["slot"].to_pylist() for file in files)
+    assert slots == [list(range(10))] * 16 + [list(range(10, 16))] * 16
 
 
 @pytest.mark.parametrize("count", [0, 2])
