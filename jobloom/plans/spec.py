@@ -16,10 +16,10 @@ from jobloom.plans.overlap import overlaps, same_place
 from jobloom.plans.steps import Scope, Step, build_step
 from jobloom.sinks import writer
 from jobloom.sinks.keyed_table import KEYED_FORMAT
-from jobloom.sinks.writer import FILE_FORMATS, SAVE_MODES, Sink
+from jobloom.sinks.writer import SAVE_MODES, Sink
 from jobloom.sources import reader
 from jobloom.sources.lines import LINE_FORMATS
-from jobloom.sources.reader import Source
+from jobloom.sources.reader import FILE_FORMATS, Source
 
 _MODE_SYNONYMS = {"errorifexists": "error", "default": "error"}
 

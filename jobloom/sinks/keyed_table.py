@@ -4,8 +4,8 @@ Every merge writes a new Parquet folder and then a small commit file that lists
 changed in place, so readers see the previous state until a merge is complete, also if it never completes. Since the
 winner of a key is decided by an order on the rows, not by arrival, a late or repeated batch does no harm.
 
-A large table is stored in buckets by key, so only the batches are ever shuffled. A table has one writer at a time. That
-removes the folders which it has made itself once two later states have replaced them, so a reader has a merge's time.
+A large table is stored in buckets by key, so only the batches are ever shuffled. A table has one writer at a time. It
+removes the folders that it has made itself once two later states have replaced them, so a read can outlast one merge.
 """
 
 from __future__ import annotations

@@ -13,14 +13,12 @@ from jobloom.names import exact_column, fold_case, repeated_names, unused_name
 from jobloom.sinks.keyed_table import KEYED_FORMAT, KeyedTable
 from jobloom.sinks.schema import conform, refusing_broken_rows, split_conforming
 from jobloom.sizing import is_repeatable
-from jobloom.sources.reader import Source
+from jobloom.sources.reader import FILE_FORMATS, Source
 from jobloom.storage import Location, checkpoint, scratch_folder
 
 DEFAULT_FORMAT = "parquet"
 DEFAULT_MODE = "error"
 SAVE_MODES = ("error", "ignore", "append", "overwrite")
-# The formats for which a dataset is nothing but the files in a folder.
-FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv", "xml", "text", "binaryfile")
 
 _TRIAL_ROWS = 10
 
@@ -102,16 +100,17 @@ def prepare(df: DataFrame, sink: Sink) -> list[Write]:
     must see the same rows, or one could land in both or in neither, so a result that might vary is stored first.
     """
     writes = _checked_writes(df, sink)
-    if sink.quarantine and not df.isStreaming and not is_repeatable(df):
-        return _checked_writes(checkpoint(df), sink)
-    return writes
+    if df.isStreaming:
+        return writes
+    if sink.quarantine and not is_repeatable(df):
+        writes = _checked_writes(checkpoint(df), sink)
+    with refusing_broken_rows():
+        return [_proven(*each) if sink.check_first else each for each in writes]
 
 
 def save(rows: DataFrame, sink: Sink) -> None:
     """Write prepared rows."""
     with refusing_broken_rows():
-        if sink.check_first and _replaces_something(rows.sparkSession, sink):
-            rows = _proven(rows, sink)
         if sink.format == KEYED_FORMAT:
             KeyedTable(rows.sparkSession, sink.path, sink.keys, sink.order).merge(rows)
         elif sink.table is None:
@@ -131,8 +130,8 @@ def _replaces_something(spark: SparkSession, sink: Sink) -> bool:
     return not is_dynamic and Location(spark, sink.path).holds_anything()
 
 
-def _proven(rows: DataFrame, sink: Sink) -> DataFrame:
-    """The rows, computed and stored, after trial writes to a scratch folder: of none before that, and of some after.
+def _proven(rows: DataFrame, sink: Sink) -> Write:
+    """Before earlier output is replaced: write no rows to a scratch folder, compute and store all, and write a few.
 
     Spark empties an output before it checks the format or computes a row, so a failure would leave neither version.
     """
@@ -142,10 +141,12 @@ def _proven(rows: DataFrame, sink: Sink) -> DataFrame:
             _writer(some, replace(sink, bucket_by=(), rebalance=False)).save(scratch_folder(spark, "trial"))
 
     spark = rows.sparkSession
+    if not _replaces_something(spark, sink):
+        return Write(rows, sink)
     try_out(rows.limit(0))
     stored = checkpoint(rows)
     try_out(stored.limit(_TRIAL_ROWS))
-    return stored
+    return Write(stored, sink)
 
 
 def _writer(rows: DataFrame, sink: Sink) -> DataFrameWriter:

@@ -16,6 +16,8 @@ from jobloom.sources.lines import parse_lines
 from jobloom.storage import UNFINISHED, Location, read_folders
 
 DEFAULT_FORMAT = "text"
+# The formats for which a dataset is nothing but the files in a folder.
+FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv", "xml", "text", "binaryfile")
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ def read(spark: SparkSession, source: Source) -> DataFrame:
         return spark.read.options(**source.options).table(source.table)
     if source.format == KEYED_FORMAT:
         return KeyedTable.open(spark, *source.paths).read()
-    for path in source.paths:
+    for path in source.paths if source.format in FILE_FORMATS else ():
         _refuse_unfinished(spark, path)
     try:
         rows = _read_format(spark, source)
@@ -83,8 +85,9 @@ def _refuse_unfinished(spark: SparkSession, path: str) -> None:
     names = re.split(r"/[^/]*[*?\[{]", path)[0].rstrip("/").split("/")
     while len(names) > 1 and "=" in names[-1]:
         names.pop()
-    if Location(spark, "/".join([*names, UNFINISHED])).exists():
-        raise RestartError(f"an append to {'/'.join(names)} has not finished; resume the list of jobs that makes it")
+    dataset = Location(spark, "/".join(names) + "/")
+    if dataset.exists() and dataset.is_folder() and (dataset / UNFINISHED).exists():
+        raise RestartError(f"an append to {dataset} has not finished; resume the list of jobs that makes it")
 
 
 def _means_no_rows(spark: SparkSession, source: Source, error: AnalysisException) -> bool:

@@ -76,6 +76,7 @@ def test_steps_run_in_order_and_the_callers_come_last(spark, copy):
 
 
 def test_filters_and_pruning_reach_the_files_through_the_output_schema(spark, copy):
+    copy["output"]["path"] += "-new"
     copy["transformations"] = [{"filter": "id > 1"}, {"drop": "city"}]
     copy["output"]["schema"] = "key int not null"
     (prepared,) = prepare(evaluate(spark, copy), load_job(spark, copy).sink)
