@@ -58,13 +58,16 @@ def sql_with_calls(
     """An SQL expression as Spark parses it, with ``call``'s column for each call of the lower-case ``names``."""
 
     def replaced(node):
-        children = [replaced(child) for child in _children(node)]
+        given = _children(node)
+        children = [replaced(child) for child in given]
         if node.nodeName() == "UnresolvedFunction" and (name := node.nameParts().mkString(".").lower()) in names:
             if not _has_only_arguments(node):
                 raise ValueError(f"{name} takes nothing but its arguments")
             arguments = [Argument(_column(spark, child), _constant(child)) for child in children]
             return spark._jsparkSession.expression(call(name, arguments)._jc)
-        return node.withNewChildren(spark._jvm.PythonUtils.toSeq(children)) if children else node
+        if all(new is old for new, old in zip(children, given)):
+            return node
+        return node.withNewChildren(getattr(spark._jvm, "org.apache.spark.api.python.PythonUtils").toSeq(children))
 
     return _column(spark, replaced(_parse(spark, expression)))
 

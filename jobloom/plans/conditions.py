@@ -62,6 +62,8 @@ def join_terms(
 
 def _required_terms(text: str) -> list[slice | None]:
     """Spark's parser would replace ``${name}`` and so move what follows; two other characters keep the places."""
+    if _EQUALITY.fullmatch(text):
+        return [slice(0, len(text))]
     try:
         return required_terms(SparkSession.active(), text.replace("${", "__")) if is_sql(text) else [None]
     except ParseException:

@@ -97,9 +97,10 @@ def apply_steps(rows: DataFrame, steps: Sequence[Step], inputs: Inputs) -> DataF
 def _column(step: Section, scope: Scope) -> Action:
     """``{"col": name, "value": expression, "salt": true}``; a generator of several columns takes a list of names."""
     names = step.texts("col", required=True)
-    value = scope.expression(step.required("value", str))
+    text = step.required("value", str)
+    value = scope.expression(text)
     if len(names) == 1:
-        salt = step.optional("salt", bool, default=True)
+        salt = step.optional("salt", bool, default=True) and "over" in text.lower()
         return lambda df, _: with_column(df, names[0], value) if salt else df.withColumn(names[0], value)
 
     def generate(df: DataFrame, _: Inputs) -> DataFrame:
