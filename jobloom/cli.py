@@ -1,4 +1,4 @@
-"""The command line: check, explain, preview or run a job document in one of its ways, or analyse a folder of documents."""
+"""The command line: check, explain, preview or run a job document, or analyse a folder of documents."""
 
 import argparse
 import logging
