@@ -13,7 +13,7 @@ from jobloom.jobs.common import table_path
 from jobloom.llm.decontamination import contamination_report
 from jobloom.llm.main_text import extract_main_text
 from jobloom.llm.near_duplicates import near_duplicate_groups
-from jobloom.llm.packing import pack_pieces, pool_count, token_pieces
+from jobloom.llm.packing import pack_documents
 from jobloom.llm.quality import QualityModel
 from jobloom.llm.secret_scan import PATTERN_KINDS, secret_spans
 from jobloom.llm.sharding import hilbert_shards
@@ -52,9 +52,9 @@ def toxicity_model(spark: SparkSession, tables: str) -> ToxicityModel:
 def packing_plan(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, with a checksum in place of its ids."""
     docs = read_corpus_table(spark, tables)
-    pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizers), end_id=END_ID, word_by_word=True)
-    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(checked, pool_count(docs))
+    packed = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizers), end_id=END_ID, word_by_word=True)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def near_duplicate_components(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Packing documents into training sequences of nearly equal length, by Karmarkar-Karp multiway differencing.
 
-A document is cut only if it is longer than a sequence. The pieces are dealt by a hash into pools of a few thousand,
+A document that is longer than a sequence is cut into pieces. These are dealt by a hash into pools of a few thousand,
 and each pool is packed in one task. A pool wastes half a sequence on rounding, so larger pools would gain little.
+
+Some lengths cannot fill sequences in any order: of a million copies that take just over half a sequence, no two fit
+together. Where differencing leaves too much padding, the emptiest sequences are cut up to fill the gaps of the others.
 """
 
 import heapq
@@ -9,6 +12,7 @@ import math
 import os
 from collections.abc import Iterator, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,7 @@ from jobloom.llm.batches import readable, slices, sums_per_list
 from jobloom.names import unused_name
 
 CAPACITY = 4096
+MAX_PADDING = 0.01
 POOL_PIECES = 2048
 ID_TYPE = np.dtype("<u4")
 
@@ -35,12 +40,27 @@ _WINDOW_BITS = 32
 _Subset = tuple[int, int]
 
 
+class Parts(NamedTuple):
+    """Items in their order, some in several parts: for each its item, its start in that, its size and its window."""
+
+    items: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    windows: np.ndarray
+
+
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, *, end_id: int, capacity: int = CAPACITY, word_by_word: bool = False
+    docs: DataFrame,
+    tokenizer_file: str,
+    *,
+    end_id: int,
+    capacity: int = CAPACITY,
+    max_padding: float = MAX_PADDING,
+    word_by_word: bool = False,
 ) -> DataFrame:
-    """The ``token_pieces`` of all documents, each with the ``sequence_id`` and ``offset`` at which it is placed."""
+    """The ``token_pieces`` of all documents, placed in sequences by ``pack_pieces``."""
     pieces = token_pieces(docs, tokenizer_file, end_id=end_id, capacity=capacity, word_by_word=word_by_word)
-    return pack_pieces(pieces, pool_count(docs, capacity), capacity)
+    return pack_pieces(pieces, pool_count(docs, capacity), capacity, max_padding)
 
 
 def token_pieces(
@@ -80,11 +100,14 @@ def pool_count(docs: DataFrame, capacity: int = CAPACITY) -> int:
     return math.ceil((pieces or 1) / POOL_PIECES)
 
 
-def pack_pieces(pieces: DataFrame, pools: int, capacity: int = CAPACITY) -> DataFrame:
+def pack_pieces(pieces: DataFrame, pools: int, capacity: int = CAPACITY, max_padding: float = MAX_PADDING) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id``, a ``start`` and a ``length`` up to ``capacity``.
 
     Offsets are gapless from 0. Sequence ids are unique but not consecutive. Pieces of equal length are taken by id and
     start, so the same input is packed in the same way again. Columns of the two new names are replaced.
+
+    A pool's padding is at most the share ``max_padding`` of its sequences, or else less than one sequence. A piece that
+    is cut for this gives several rows, each with its own ``start``, ``length`` and, if given, ``ids``. At 1 none is.
     """
     pieces = pieces.drop("sequence_id", "offset")
     pool = unused_name("pool", pieces)
@@ -92,9 +115,10 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: int = CAPACITY) -> Data
     def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = rows.drop_columns(pool).sort_by([(name, "ascending") for name in ("doc_id", "start", "length")])
         lengths = rows["length"].to_numpy()
-        windows = balanced_windows(lengths, capacity)
-        rows = rows.append_column("sequence_id", pa.array((key[0].as_py() << _WINDOW_BITS) + windows))
-        return rows.append_column("offset", pa.array(_offsets(windows, lengths)))
+        parts = close_gaps(lengths, balanced_windows(lengths, capacity), capacity, max_padding)
+        sequence_ids = pa.array((key[0].as_py() << _WINDOW_BITS) + parts.windows)
+        offsets = pa.array(_offsets(parts.windows, parts.sizes))
+        return _rows_of_parts(rows, parts).append_column("sequence_id", sequence_ids).append_column("offset", offsets)
 
     # The partition takes part so that rows which are alike throughout do not all meet in one pool.
     dealt = pieces.withColumn(pool, F.pmod(F.xxhash64("doc_id", "start", "length", F.spark_partition_id()), pools))
@@ -125,6 +149,26 @@ def balanced_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
         count += math.ceil(excess / capacity)
 
 
+def close_gaps(sizes: np.ndarray, windows: np.ndarray, capacity: int, max_padding: float) -> Parts:
+    """Give up as few of the emptiest windows as ``max_padding`` allows, and pour their items into the widest gaps."""
+    gaps = capacity - np.bincount(windows, sizes).astype(np.int64)
+    count, full = len(gaps), sizes.sum() / capacity
+    if full < count * (1 - max_padding):
+        count = max(1, math.ceil(full), math.floor(full / (1 - max_padding)))
+    staying = np.argsort(-gaps, kind="stable")[-count:]
+    moves = ~np.isin(windows, staying)
+
+    # Laid end to end, the items that move are cut wherever a gap ends.
+    item_ends, gap_ends = np.cumsum(sizes * moves), np.cumsum(gaps[staying])
+    cuts = np.setdiff1d(gap_ends[gap_ends < item_ends[-1]], item_ends)
+    cut_items = np.searchsorted(item_ends, cuts)
+    items, ends = np.insert(np.arange(len(sizes)), cut_items, cut_items), np.insert(item_ends, cut_items, cuts)
+    part_sizes = np.where(moves[items], np.diff(ends, prepend=0), sizes[items])
+    starts = sizes[items] - (item_ends[items] - ends) - part_sizes
+    placed = np.where(moves[items], staying[np.searchsorted(gap_ends, ends)], windows[items])
+    return Parts(items, starts, part_sizes, placed)
+
+
 def largest_differencing(sizes: Sequence[int], count: int) -> np.ndarray:
     """Karmarkar and Karp's partition of the items into at most ``count`` subsets of nearly equal sums.
 
@@ -163,6 +207,22 @@ def _merge_opposing(subsets: list[_Subset], heap: list[_Subset], count: int, lea
     return max(joined)[0]
 
 
+def _rows_of_parts(rows: pa.Table, parts: Parts) -> pa.Table:
+    if len(parts.items) == len(rows):
+        return rows
+    own = {"start": rows["start"].to_numpy()[parts.items] + parts.starts, "length": parts.sizes}
+    if "ids" in rows.column_names:
+        own["ids"] = _split_ids(b"".join(rows["ids"].to_pylist()), parts.sizes)
+    columns = [own[name] if name in own else rows[name].take(parts.items) for name in rows.column_names]
+    return pa.table(columns, schema=rows.schema)
+
+
+def _split_ids(ids: bytes | np.ndarray, lengths: np.ndarray) -> pa.Array:
+    bounds = np.cumulative_sum(lengths * ID_TYPE.itemsize, include_initial=True)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+
+
 def _offsets(windows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     order = np.argsort(windows, kind="stable")
     before = np.cumsum(lengths[order]) - lengths[order]
@@ -215,8 +275,6 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: in
     owners = np.repeat(np.arange(len(counts)), per_document)
     starts = (np.arange(len(owners)) - (np.cumsum(per_document) - per_document)[owners]) * capacity
     lengths = np.minimum(counts[owners] - starts, capacity)
-    bounds = np.cumulative_sum(lengths * ID_TYPE.itemsize, include_initial=True)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype(ID_TYPE, copy=False))]
-    packed = pa.Array.from_buffers(pa.large_binary(), len(owners), buffers).cast(pa.binary())
+    packed = _split_ids(ids.astype(ID_TYPE, copy=False), lengths)
     columns = [doc_ids.take(owners), starts, lengths, counts[owners], packed]
     return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])

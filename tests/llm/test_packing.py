@@ -11,6 +11,7 @@ from jobloom.llm.jobs import tokenizer_file
 from jobloom.llm.packing import (
     ID_TYPE,
     balanced_windows,
+    close_gaps,
     largest_differencing,
     pack_documents,
     pack_pieces,
@@ -37,6 +38,15 @@ def sequences_of(pieces: list, capacity: int) -> dict[int, list]:
     return sequences
 
 
+def placed_ids(pieces: list[tuple]) -> Counter:
+    """Each id of pieces (doc_id, start, doc_tokens, ids), with its document and its place in that."""
+    return Counter(
+        (doc_id, doc_tokens, place, token)
+        for doc_id, start, doc_tokens, ids in pieces
+        for place, token in enumerate(np.frombuffer(ids, ID_TYPE).tolist(), start)
+    )
+
+
 def test_differencing_beats_the_greedy_choice_on_the_classic_example():
     sizes = [8, 7, 6, 5, 4]
     assert sorted(np.bincount(largest_differencing(sizes, 2), sizes)) == [14, 16]
@@ -59,16 +69,42 @@ def test_windows_are_added_until_all_fits():
         balanced_windows(np.array([11]), 10)
 
 
+@given(st.lists(st.integers(0, 50), min_size=1, max_size=60), st.sampled_from([0, 0.01, 0.2, 1]))
+def test_closing_gaps_bounds_the_padding_and_loses_nothing(sizes, max_padding):
+    windows = balanced_windows(np.array(sizes), 50)
+    parts = close_gaps(np.array(sizes), windows, 50, max_padding)
+    reached = {}
+    for item, start, size in zip(parts.items, parts.starts, parts.sizes):
+        assert start == reached.get(item, 0) and (size > 0 or sizes[item] == 0)
+        reached[item] = start + size
+    assert reached == dict(enumerate(sizes)) and np.bincount(parts.windows, parts.sizes).max() <= 50
+    room = 50 * len(set(parts.windows))
+    assert room - sum(sizes) <= max_padding * room + 1e-9 or room - max(sum(sizes), 1) < 50
+    stays = np.isin(windows[parts.items], parts.windows)
+    assert np.array_equal(parts.windows[stays], windows[parts.items][stays]) and not parts.starts[stays].any()
+
+
+def test_copies_of_just_over_half_a_sequence_leave_little_padding(spark):
+    lengths = [2100] * 600 + np.random.default_rng(0).integers(1, 600, 1200).tolist()
+    pieces = frame(spark, [(n, 0, length) for n, length in enumerate(lengths)], "doc_id long, start int, length int")
+    packed = pack_pieces(pieces, pools=2).collect()
+    assert sum(piece.length for piece in packed) == sum(lengths) >= 0.99 * 4096 * len(sequences_of(packed, 4096))
+
+
+@pytest.mark.parametrize("max_padding", [0, 1])
 @pytest.mark.parametrize(("name", "word_by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_every_id_comes_back_from_the_sequences(spark, name, word_by_word):
+def test_every_id_comes_back_from_the_sequences(spark, name, word_by_word, max_padding):
     rows = [*ODD_ROWS, (0, "it's <|endoftext|>x Σ  ́y 12"), *[(n, prose(n, 3 * n)) for n in range(1, 60)]]
-    file = tokenizer_file(name)
-    packed = pack_documents(documents(spark, rows), file, end_id=2, capacity=256, word_by_word=word_by_word)
+    rows += [(None, "a " * 140)] * 200
+    docs, file = documents(spark, rows), tokenizer_file(name)
+    packed = pack_documents(docs, file, end_id=2, capacity=256, max_padding=max_padding, word_by_word=word_by_word)
     pieces, tokenizer, expected = packed.collect(), Tokenizer.from_file(file), Counter()
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], ID_TYPE)
         expected.update((doc_id, at, len(ids), ids[at : at + 256].tobytes()) for at in range(0, len(ids), 256))
-    assert Counter((piece.doc_id, piece.start, piece.doc_tokens, piece.ids) for piece in pieces) == expected
+    found = [(piece.doc_id, piece.start, piece.doc_tokens, piece.ids) for piece in pieces]
+    assert placed_ids(found) == placed_ids(list(expected.elements()))
+    assert (Counter(found) == expected) == (max_padding == 1)
 
     sequences = sequences_of(pieces, 256)
     for row in training_sequences(packed, pad_id=9, capacity=256).collect():
