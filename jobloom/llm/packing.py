@@ -1,7 +1,7 @@
 """Packing documents into training sequences of nearly equal length, by Karmarkar-Karp multiway differencing.
 
-A document that is longer than a sequence is cut into pieces. These are dealt by a hash into pools of a few thousand,
-and each pool is packed in one task. A pool wastes half a sequence on rounding, so larger pools would gain little.
+A document that is longer than a sequence is cut into pieces. The task that tokenizes them also packs them, in pools of
+a few thousand, so nothing is shuffled. A pool wastes half a sequence on rounding, so larger pools would gain little.
 
 Some lengths cannot fill sequences in any order: of a million copies that take just over half a sequence, no two fit
 together. Where differencing leaves too much padding, the emptiest sequences are cut up to fill the gaps of the others.
@@ -19,11 +19,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from jobloom.llm.batches import readable, slices, sums_per_list
-from jobloom.names import unused_name
+from jobloom.sizing import estimated_bytes
 
 CAPACITY = 4096
 MAX_PADDING = 0.01
@@ -33,8 +32,11 @@ ID_TYPE = np.dtype("<u4")
 _SLICE_BYTES = 2 << 20
 _WORDS_AT_ONCE = 512
 _WORD_END = "\0"
-# A sequence's id holds its pool above these bits, and its number within the pool in them.
+# A sequence's id holds its partition above these bits, and its number within the partition in them.
 _WINDOW_BITS = 32
+# Smaller partitions are read together, since each would end in a sequence that is half empty.
+_LEAST_TASK_BYTES = 1 << 20
+_MOST_PARTITIONS = 2**31 - 1
 
 # The sum of a subset's sizes, and the item that stands for the subset.
 _Subset = tuple[int, int]
@@ -58,30 +60,22 @@ def pack_documents(
     max_padding: float = MAX_PADDING,
     word_by_word: bool = False,
 ) -> DataFrame:
-    """The ``token_pieces`` of all documents, placed in sequences by ``pack_pieces``."""
-    pieces = token_pieces(docs, tokenizer_file, end_id=end_id, capacity=capacity, word_by_word=word_by_word)
-    return pack_pieces(pieces, pool_count(docs, capacity), capacity, max_padding)
+    """Each document's token ids, followed by ``end_id``, in pieces that are placed in sequences of ``capacity``.
 
+    Columns: ``doc_id``; ``start``, the document's ids before the piece; ``length``; ``doc_tokens``; ``ids`` as
+    little-endian 32-bit numbers; ``sequence_id``, unique but not consecutive; and ``offset``, gapless from 0. A null or
+    empty text is one piece that holds ``end_id``. A repeated row is packed as often as it comes. Pieces of equal length
+    are taken in an order that follows from id and text, so a task that is run again packs as before.
 
-def token_pieces(
-    docs: DataFrame, tokenizer_file: str, *, end_id: int, capacity: int = CAPACITY, word_by_word: bool = False
-) -> DataFrame:
-    """Each document's token ids, followed by ``end_id``, in pieces of at most ``capacity``.
-
-    Columns: ``doc_id``; ``start``, the document's ids before the piece; ``length``; ``doc_tokens``; and ``ids`` as
-    little-endian 32-bit numbers. A null or empty text is one piece that holds ``end_id``. A repeated row is tokenized
-    as often as it comes. ``word_by_word`` tokenizes each distinct word of a batch once, which is several times faster.
-    It gives the same ids only for a tokenizer that drops white space.
+    A pool's padding is at most the share ``max_padding`` of its sequences, or else less than one sequence. At 1, only
+    documents that are longer than a sequence are cut. ``word_by_word`` tokenizes each distinct word of a batch once,
+    which is several times faster. It gives the same ids only for a tokenizer that drops white space.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encode = _encode_words if word_by_word else _encode_texts
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task has one core, and the library's own threads would each hold on to memory.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _load_tokenizer(definition)
         for batch in batches:
             done = 0
             for ids, counts in encode(tokenizer, batch["text"]):
@@ -90,40 +84,21 @@ def token_pieces(
                 done += len(counts)
             pa.default_memory_pool().release_unused()
 
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, start long, length long, doc_tokens long, ids binary"
-    return docs.select("doc_id", readable("text").alias("text")).mapInArrow(cut, schema)
-
-
-def pool_count(docs: DataFrame, capacity: int = CAPACITY) -> int:
-    """Enough pools for ``POOL_PIECES`` pieces each, even if every byte were a token."""
-    (pieces,) = docs.agg(F.sum(F.floor(F.zeroifnull(F.octet_length("text")) / capacity) + 1)).first()
-    return math.ceil((pieces or 1) / POOL_PIECES)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbered = 0
+        for pool in _pools(cut(batches)):
+            lengths = pool["length"].to_numpy()
+            parts = close_gaps(lengths, balanced_windows(lengths, capacity), capacity, max_padding)
+            yield _placed(pool, parts, numbered)
+            numbered += int(parts.windows.max()) + 1
 
-
-def pack_pieces(pieces: DataFrame, pools: int, capacity: int = CAPACITY, max_padding: float = MAX_PADDING) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id``, a ``start`` and a ``length`` up to ``capacity``.
-
-    Offsets are gapless from 0. Sequence ids are unique but not consecutive. Pieces of equal length are taken by id and
-    start, so the same input is packed in the same way again. Columns of the two new names are replaced.
-
-    A pool's padding is at most the share ``max_padding`` of its sequences, or else less than one sequence. A piece that
-    is cut for this gives several rows, each with its own ``start``, ``length`` and, if given, ``ids``. At 1 none is.
-    """
-    pieces = pieces.drop("sequence_id", "offset")
-    pool = unused_name("pool", pieces)
-
-    def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.drop_columns(pool).sort_by([(name, "ascending") for name in ("doc_id", "start", "length")])
-        lengths = rows["length"].to_numpy()
-        parts = close_gaps(lengths, balanced_windows(lengths, capacity), capacity, max_padding)
-        sequence_ids = pa.array((key[0].as_py() << _WINDOW_BITS) + parts.windows)
-        offsets = pa.array(_offsets(parts.windows, parts.sizes))
-        return _rows_of_parts(rows, parts).append_column("sequence_id", sequence_ids).append_column("offset", offsets)
-
-    # The partition takes part so that rows which are alike throughout do not all meet in one pool.
-    dealt = pieces.withColumn(pool, F.pmod(F.xxhash64("doc_id", "start", "length", F.spark_partition_id()), pools))
-    schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
-    return dealt.groupBy(pool).applyInArrow(pack, schema)
+    tasks = min(estimated_bytes(docs) // _LEAST_TASK_BYTES + 1, _MOST_PARTITIONS)
+    texts = docs.select("doc_id", readable("text").alias("text")).coalesce(tasks)
+    columns = "start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
+    mixed = texts.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
+    packed = mixed.mapInArrow(pack, f"doc_id {dict(docs.dtypes)['doc_id']}, {columns}")
+    first_of_task = F.shiftleft(F.spark_partition_id().cast("long"), _WINDOW_BITS)
+    return packed.withColumn("sequence_id", first_of_task + F.col("sequence_id"))
 
 
 def training_sequences(packed: DataFrame, *, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -207,17 +182,34 @@ def _merge_opposing(subsets: list[_Subset], heap: list[_Subset], count: int, lea
     return max(joined)[0]
 
 
-def _rows_of_parts(rows: pa.Table, parts: Parts) -> pa.Table:
-    if len(parts.items) == len(rows):
-        return rows
-    own = {"start": rows["start"].to_numpy()[parts.items] + parts.starts, "length": parts.sizes}
-    if "ids" in rows.column_names:
-        own["ids"] = _split_ids(b"".join(rows["ids"].to_pylist()), parts.sizes)
-    columns = [own[name] if name in own else rows[name].take(parts.items) for name in rows.column_names]
-    return pa.table(columns, schema=rows.schema)
+def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, joined until they have ``POOL_PIECES`` rows."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= POOL_PIECES:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _placed(pool: pa.RecordBatch, parts: Parts, first_sequence: int) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "doc_id": pool["doc_id"].take(parts.items),
+            "start": pool["start"].to_numpy()[parts.items] + parts.starts,
+            "length": parts.sizes,
+            "doc_tokens": pool["doc_tokens"].take(parts.items),
+            # The parts keep the order of their pieces, so the same bytes only get further bounds.
+            "ids": _split_ids(pool["ids"].buffers()[-1], parts.sizes),
+            "sequence_id": first_sequence + parts.windows,
+            "offset": _offsets(parts.windows, parts.sizes),
+        }
+    )
 
 
-def _split_ids(ids: bytes | np.ndarray, lengths: np.ndarray) -> pa.Array:
+def _split_ids(ids: pa.Buffer | np.ndarray, lengths: np.ndarray) -> pa.Array:
     bounds = np.cumulative_sum(lengths * ID_TYPE.itemsize, include_initial=True)
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
@@ -231,6 +223,15 @@ def _offsets(windows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
+def _load_tokenizer(definition: str) -> Tokenizer:
+    # A task has one core, and the library's own threads would each hold on to memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _id_lists(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
     encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
     return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.uint32()))

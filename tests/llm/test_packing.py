@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from jobloom.llm import packing
 from jobloom.llm.jobs import tokenizer_file
 from jobloom.llm.packing import (
     ID_TYPE,
@@ -14,11 +15,10 @@ from jobloom.llm.packing import (
     close_gaps,
     largest_differencing,
     pack_documents,
-    pack_pieces,
     training_sequences,
 )
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import frame, largest_task_share
+from tests.support import assert_same_rows, frame, largest_task_share, plan_of, rows_of
 
 
 def textbook_sums(sizes: list[int], count: int) -> list[int]:
@@ -38,6 +38,13 @@ def sequences_of(pieces: list, capacity: int) -> dict[int, list]:
     return sequences
 
 
+def packed_lengths(spark, rows: list[tuple[int | None, int]], partitions: int):
+    """The packing of documents with the given ids and numbers of tokens, and with a column whose name clashes."""
+    texts = [(doc_id, "a " * (length - 1), "old") for doc_id, length in rows]
+    docs = frame(spark, texts, "doc_id long, text string, offset string").repartition(partitions)
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=2, word_by_word=True).drop("ids")
+
+
 def placed_ids(pieces: list[tuple]) -> Counter:
     """Each id of pieces (doc_id, start, doc_tokens, ids), with its document and its place in that."""
     return Counter(
@@ -86,8 +93,7 @@ def test_closing_gaps_bounds_the_padding_and_loses_nothing(sizes, max_padding):
 
 def test_copies_of_just_over_half_a_sequence_leave_little_padding(spark):
     lengths = [2100] * 600 + np.random.default_rng(0).integers(1, 600, 1200).tolist()
-    pieces = frame(spark, [(n, 0, length) for n, length in enumerate(lengths)], "doc_id long, start int, length int")
-    packed = pack_pieces(pieces, pools=2).collect()
+    packed = packed_lengths(spark, list(enumerate(lengths)), partitions=200).collect()
     assert sum(piece.length for piece in packed) == sum(lengths) >= 0.99 * 4096 * len(sequences_of(packed, 4096))
 
 
@@ -114,15 +120,25 @@ def test_every_id_comes_back_from_the_sequences(spark, name, word_by_word, max_p
     assert not sequences
 
 
-def test_pools_leave_little_padding_and_spread_rows_that_are_alike(spark):
+def test_pools_leave_little_padding_and_spread_rows_that_are_alike(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_LEAST_TASK_BYTES", 1)
     lengths = np.random.default_rng(0).lognormal(6.3, 1, 8000).astype(int) % 4096 + 1
-    rows = [(number, 0, int(length), "old") for number, length in enumerate(lengths)] + [(None, 0, 700, "old")] * 4000
-    pieces = frame(spark, rows, "doc_id long, start long, length long, offset string").repartition(24)
-    packed = pack_pieces(pieces, pools=6)
-    assert sum(row[2] for row in rows) / (4096 * len(sequences_of(packed.collect(), 4096))) > 0.97
+    rows = [*enumerate(lengths.tolist()), *[(None, 700)] * 4000]
+    packed = packed_lengths(spark, rows, partitions=3)
+    assert sum(length for _, length in rows) / (4096 * len(sequences_of(packed.collect(), 4096))) >= 0.99
     assert largest_task_share(packed) < 0.6
 
 
+def test_packing_shuffles_nothing_and_does_not_depend_on_the_order_of_rows(spark):
+    rows = [(number % 7 or None, prose(number, 40)) for number in range(90)]
+    first, second = (
+        pack_documents(documents(spark, given), tokenizer_file("word_bpe_49k.json"), end_id=2, capacity=256)
+        for given in (rows, rows[::-1])
+    )
+    assert_same_rows(first, rows_of(second))
+    assert "Exchange" not in plan_of(first)
+
+
 def test_no_documents_give_no_pieces(spark):
     packed = pack_documents(documents(spark, []), tokenizer_file("word_bpe_49k.json"), end_id=2)
     assert packed.collect() == [] and packed.columns[-2:] == ["sequence_id", "offset"]
