@@ -219,7 +219,7 @@ select *, peak - lag(peak) over (partition by id order by month) as change from
 def monthly_peak_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Each id's highest amount per UTC month, and its change since the id's previous month with an amount.
 
-    A window in a column step is Spark's plain one. That is safe here, since grouping leaves an id one row per month.
+    Grouping leaves an id one row per month, so the window has no hot key, and the pass that looks for one is saved.
     """
     document = job(
         table(tables, "balances"),
@@ -227,6 +227,6 @@ def monthly_peak_changes(spark: SparkSession, tables: str) -> DataFrame:
         *columns(amount=AMOUNT, month="trunc(utc_date(timestamp), 'month')"),
         {"group": ["id", "month"], "agg": {"peak": "max(amount)"}},
         {"filter": "month IS NOT NULL AND peak IS NOT NULL"},
-        *columns(change="peak - lag(peak) OVER (PARTITION BY id ORDER BY month)"),
+        {"col": "change", "value": "peak - lag(peak) OVER (PARTITION BY id ORDER BY month)", "salt": False},
     )
     return evaluate(spark, document)

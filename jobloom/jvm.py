@@ -12,21 +12,28 @@ _OPERATOR = re.compile(r"^[ :+-]*(\w+)", re.MULTILINE)
 
 
 class Argument(NamedTuple):
-    """An argument of a call in SQL. If it is a literal text, whole number or truth value, ``constant`` holds that."""
+    """An argument of a call in SQL. If it is a literal text, number or truth value, ``constant`` holds that."""
 
     column: Column
     constant: Any
 
 
-class WindowCall(NamedTuple):
-    """A function over a window. An entry of ``order`` is a column, whether it falls, and whether nulls come first."""
+class Over(NamedTuple):
+    """A window. An entry of ``order`` is a column, whether it falls, and whether nulls come first."""
 
-    function: str
-    arguments: list[Column]
     keys: list[Column]
     order: list[tuple[Column, bool, bool]]
 
 
+class Call(NamedTuple):
+    """A function's lower-case name, its arguments, the call without any window as a column, and that window."""
+
+    function: str
+    arguments: list[Argument]
+    column: Column
+    over: Over | None
+
+
 def planned_bytes(df: DataFrame) -> int:
     """The size that ``explain("cost")`` shows."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -63,33 +70,27 @@ def sql_with_calls(
         if node.nodeName() == "UnresolvedFunction" and (name := node.nameParts().mkString(".").lower()) in names:
             if not _has_only_arguments(node):
                 raise ValueError(f"{name} takes nothing but its arguments")
-            arguments = [Argument(_column(spark, child), _constant(child)) for child in children]
-            return spark._jsparkSession.expression(call(name, arguments)._jc)
-        if all(new is old for new, old in zip(children, given)):
-            return node
-        return node.withNewChildren(getattr(spark._jvm, "org.apache.spark.api.python.PythonUtils").toSeq(children))
+            return spark._jsparkSession.expression(call(name, _arguments(spark, children))._jc)
+        return _with_children(spark, node, given, children)
 
     return _column(spark, replaced(_parse(spark, expression)))
 
 
-def window_call(spark: SparkSession, column: Column) -> WindowCall | None:
-    """The parts of a column that is nothing but a plain function call over a window without a frame of its own."""
-    node = spark._jsparkSession.expression(column._jc)
-    if node.nodeName() != "WindowExpression":
-        return None
-    function, window = _children(node)
-    if function.nodeName() != "UnresolvedFunction" or "Unspecified" not in window.frameSpecification().nodeName():
-        return None
-    if not _has_only_arguments(function):
-        return None
-    parts, count = _children(window)[:-1], window.partitionSpec().size()
-    keys, order = parts[:count], parts[count:]
-    return WindowCall(
-        function.nameParts().mkString(".").lower(),
-        [_column(spark, argument) for argument in _children(function)],
-        [_column(spark, key) for key in keys],
-        [(_column(spark, key.child()), not key.isAscending(), "FIRST" in key.nullOrdering().sql()) for key in order],
-    )
+def replace_calls(spark: SparkSession, column: Column, replacement: Callable[[Call], Column | None]) -> Column:
+    """The column with each call replaced for which ``replacement`` gives something.
+
+    It is not asked about calls within a window or a lambda, nor about those with a frame or a clause such as DISTINCT.
+    A column with a ``*`` for all columns stays as it is, since that would take in the replacements' helper columns.
+    """
+
+    def replaced(node):
+        if (call := _plain_call(spark, node)) and (new := replacement(call)) is not None:
+            return spark._jsparkSession.expression(new._jc)
+        given = [] if node.nodeName() in ("WindowExpression", "LambdaFunction") else _children(node)
+        return _with_children(spark, node, given, [replaced(child) for child in given])
+
+    root = spark._jsparkSession.expression(column._jc)
+    return column if _has_star(root) or (result := replaced(root)) is root else _column(spark, result)
 
 
 def required_terms(spark: SparkSession, condition: str) -> list[slice | None]:
@@ -142,6 +143,38 @@ def _column(spark: SparkSession, node) -> Column:
     return Column(getattr(spark._jvm, "org.apache.spark.sql.classic.ExpressionUtils").column(node))
 
 
+def _arguments(spark: SparkSession, nodes: list) -> list[Argument]:
+    return [Argument(_column(spark, node), _constant(node)) for node in nodes]
+
+
+def _plain_call(spark: SparkSession, node) -> Call | None:
+    function, window = _children(node) if node.nodeName() == "WindowExpression" else (node, None)
+    if function.nodeName() != "UnresolvedFunction" or not _has_only_arguments(function) or function.ignoreNulls():
+        return None
+    name, arguments = function.nameParts().mkString(".").lower(), _arguments(spark, _children(function))
+    if window is None:
+        return Call(name, arguments, _column(spark, function), None)
+    if "Unspecified" not in window.frameSpecification().nodeName():
+        return None
+    parts, count = _children(window)[:-1], window.partitionSpec().size()
+    keys, order = parts[:count], parts[count:]
+    over = Over(
+        [_column(spark, key) for key in keys],
+        [(_column(spark, key.child()), not key.isAscending(), "FIRST" in key.nullOrdering().sql()) for key in order],
+    )
+    return Call(name, arguments, _column(spark, function), over)
+
+
+def _has_star(node) -> bool:
+    return node.nodeName().startswith("UnresolvedStar") or any(map(_has_star, _children(node)))
+
+
+def _with_children(spark: SparkSession, node, given: list, children: list):
+    if all(new is old for new, old in zip(children, given)):
+        return node
+    return node.withNewChildren(getattr(spark._jvm, "org.apache.spark.api.python.PythonUtils").toSeq(children))
+
+
 def _has_only_arguments(call) -> bool:
     """Whether a call is without DISTINCT, FILTER and WITHIN GROUP."""
     return not call.isDistinct() and call.arguments().size() == call.children().size()
@@ -153,7 +186,9 @@ def _children(node) -> list:
 
 
 def _constant(node) -> Any:
-    kind = node.dataType().typeName() if node.nodeName() == "Literal" else None
+    kind = node.dataType().typeName() if node.nodeName() == "Literal" else ""
     if kind == "string":
         return node.value().toString()
-    return node.value() if kind in ("integer", "long", "boolean") else None
+    if kind.startswith("decimal"):
+        return node.value().toDouble()
+    return node.value() if kind in ("integer", "long", "double", "boolean") else None

@@ -1,6 +1,7 @@
 """Grouped aggregates, with exact quantiles that never gather a group in one task."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -8,12 +9,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.jvm import Argument, Call, replace_calls
 from jobloom.names import ColumnOrName, exact_column, numbered, unused_name
 from jobloom.operators.changes import repeat_rows
-from jobloom.sizing import is_small
+from jobloom.operators.joins import join_using
+from jobloom.sizing import is_repeatable, is_small
 from jobloom.skew import figures
 from jobloom.skew.ordered_groups import OrderedGroups
-from jobloom.storage import materialize
+from jobloom.storage import checkpoint, materialize
+
+_QUANTILE_CALL = re.compile(r"\b(median|percentile)\s*\(", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -37,6 +42,7 @@ def aggregate(df: DataFrame, keys: Mapping[str, Column], measures: Mapping[str,
     if not measures:
         return df.select(*named_keys).distinct()
 
+    df, measures = _with_inner_quantiles(df, keys, measures)
     values: dict[str, ColumnOrName] = {}
     fractions: dict[str, dict[str, float]] = {}
     built_in = []
@@ -65,6 +71,48 @@ def aggregate(df: DataFrame, keys: Mapping[str, Column], measures: Mapping[str,
     )
 
 
+def with_aggregates(df: DataFrame, keys: Sequence[Column], measures: Mapping[str, Column | Quantile]) -> DataFrame:
+    """Every row with the ``measures`` of its group. Unlike a window, this never gathers a group in one task."""
+    key = unused_name("group", df)
+    keyed = df.withColumn(key, F.struct(*map(Column.alias, keys, numbered("key", keys)))) if keys else df
+    keyed = keyed if is_repeatable(keyed) else checkpoint(keyed)
+    if not keys:
+        totals = checkpoint(aggregate(keyed, {}, measures))
+        return keyed.withColumns({name: totals.select(exact_column(name)).scalar() for name in measures})
+    # Structs are equal where both hold a null, so rows with null keys find their group too.
+    totals = checkpoint(aggregate(keyed, {key: F.col(key)}, measures))
+    return join_using(keyed, totals, [key], "left").drop(key)
+
+
+def _with_inner_quantiles(
+    df: DataFrame, keys: Mapping[str, Column], measures: Mapping[str, Column | Quantile]
+) -> tuple[DataFrame, Mapping[str, Column | Quantile]]:
+    """Compute the quantiles in measures such as ``max(x) - median(x)`` first, and let the measures read them off."""
+    columns = {name: measure for name, measure in measures.items() if isinstance(measure, Column)}
+    columns = {name: measure for name, measure in columns.items() if _QUANTILE_CALL.search(str(measure))}
+    if not columns or df.isStreaming or is_small(df):
+        return df, measures
+    stem, inner = unused_name("quantile", df), {}
+
+    def read_off(call: Call) -> Column | None:
+        if (quantile := _as_quantile(call)) is None or df.select(call.column).dtypes[0][1] != "double":
+            return None
+        inner[name := f"{stem}{len(inner)}"] = quantile
+        return F.max(name)
+
+    outer = {name: replace_calls(df.sparkSession, measure, read_off) for name, measure in columns.items()}
+    return (with_aggregates(df, list(keys.values()), inner) if inner else df), {**measures, **outer}
+
+
+def _as_quantile(call: Call) -> Quantile | None:
+    match call.function, call.arguments, call.over:
+        case "median", [value], None:
+            return Quantile(value.column, 0.5)
+        case "percentile", [value, Argument(constant=int(fraction) | float(fraction))], None:
+            return Quantile(value.column, fraction)
+    return None
+
+
 def _histogram(df: DataFrame, keys: Mapping[str, Column], value: ColumnOrName) -> DataFrame:
     """The numbered keys, each ``value`` and its number of ``rows``."""
     names = [*numbered("key", keys), "value"]

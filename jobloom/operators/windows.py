@@ -2,42 +2,92 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType
 
-from jobloom.jvm import WindowCall, window_call
-from jobloom.names import unused_name
-from jobloom.ordering import SortKey
+from jobloom.jvm import Argument, Call, replace_calls
+from jobloom.names import numbered, unused_name
+from jobloom.operators.aggregate import with_aggregates
+from jobloom.ordering import SortKey, ordered_window
 from jobloom.sizing import is_small
 from jobloom.skew import figures
 from jobloom.skew.figures import Figure
-from jobloom.skew.ordered_groups import OrderedGroups
+from jobloom.skew.ordered_groups import MAX_SHIFT, OrderedGroups
 
 
 def with_column(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """``df.withColumn(name, value)``, with the same rows and types.
+    """``df.withColumn(name, value)``, with the same rows and types, but with a key of very many rows spread over tasks.
 
-    If all of ``value`` is ``row_number``, ``rank``, ``dense_rank``, ``count``, ``sum``, ``min`` or ``max`` over an
-    ordered window with the default frame, a key with very many rows is spread over tasks.
+    That holds for these calls anywhere in ``value``, if their window names no frame: any aggregate over a window
+    without an order; and over an ordered one ``row_number``, ``rank``, ``dense_rank``, ``count``, ``sum``, ``min``,
+    ``max``, an ``avg`` that is a double, and ``lag`` or ``lead`` by up to ``MAX_SHIFT`` rows.
     """
-    plain, call = df.withColumn(name, value), window_call(df.sparkSession, value)
-    if call is None or not call.order or (figure := _figure(call)) is None or df.isStreaming or is_small(df):
+    plain = df.withColumn(name, value)
+    if df.isStreaming or is_small(df):
         return plain
-    made, (field,) = unused_name("window", plain), df.select(value).schema
-    groups = OrderedGroups.of(df, call.keys, [SortKey(*key) for key in call.order])
-    return groups.with_figures({made: figure}).to_frame().withColumn(name, F.col(made).cast(field.dataType)).drop(made)
+    rows, helpers = df, []
 
+    def computed(call: Call) -> Column | None:
+        nonlocal rows
+        helper = unused_name("window", plain, rows)
+        if call.over is None or (extended := _with_call(rows, helper, call)) is None:
+            return None
+        rows = extended
+        helpers.append(helper)
+        return F.col(helper)
 
-def _figure(call: WindowCall) -> Figure | None:
-    match call.function, call.arguments:
+    remainder = replace_calls(df.sparkSession, value, computed)
+    return rows.withColumn(name, remainder).drop(*helpers) if helpers else plain
+
+
+def _with_call(df: DataFrame, name: str, call: Call) -> DataFrame | None:
+    """The rows with the value of a call over a window; none if it cannot be split."""
+    keys, order = call.over.keys, [SortKey(*key) for key in call.over.order]
+    if not order:
+        return with_aggregates(df, keys, {name: call.column})
+    (field,) = df.select(call.column.over(ordered_window(keys, order))).schema
+    if call.function in ("lag", "lead"):
+        value, places, default = _shift(call.function, *call.arguments)
+        if places is None or abs(places) > MAX_SHIFT:
+            return None
+        shifted = OrderedGroups.of(df, keys, order).with_shifted(name, value, places)
+        found = F.when(F.isnull(name), default.cast(field.dataType)).otherwise(F.col(name)["value"])
+        return shifted.withColumn(name, found)
+    if not (wanted := _figures(call, field.dataType)):
+        return None
+    parts = numbered(name, wanted)
+    rows = OrderedGroups.of(df, keys, order).with_figures(dict(zip(parts, wanted))).to_frame()
+    result = F.try_divide(*parts) if len(parts) == 2 else F.col(*parts)
+    return rows.withColumn(name, result.cast(field.dataType)).drop(*parts)
+
+
+def _shift(
+    function: str, value: Argument, places: Argument | None = None, default: Argument | None = None
+) -> tuple[Column, int | None, Column]:
+    """The value, how many rows before the current one it is taken from if that is a constant, and the default."""
+    back = places.constant if places else 1
+    back = (back if function == "lag" else -back) if isinstance(back, int) else None
+    return value.column, back, default.column if default else F.lit(None)
+
+
+def _figures(call: Call, result_type: DataType) -> list[Figure]:
+    """The call as one figure or as the quotient of two; none if it is neither."""
+    match call.function, [argument.column for argument in call.arguments]:
         case "row_number", []:
-            return figures.row_number()
+            return [figures.row_number()]
         case "rank", []:
-            return figures.rank()
+            return [figures.rank()]
         case "dense_rank", []:
-            return figures.dense_rank([value for value, _, _ in call.order])
+            return [figures.dense_rank([value for value, _, _ in call.over.order])]
         case "count", [value]:
-            return figures.running_sum(value.isNotNull().cast("int"))
+            return [_running_count(value)]
         case "sum", [value]:
-            return figures.running_sum(value)
+            return [figures.running_sum(value)]
+        case "avg" | "mean", [value] if result_type == DoubleType():
+            return [figures.running_sum(value.cast("double")), _running_count(value)]
         case "min" | "max", [value]:
-            return figures.running_extreme(value, greatest=call.function == "max")
-    return None
+            return [figures.running_extreme(value, greatest=call.function == "max")]
+    return []
+
+
+def _running_count(value: Column) -> Figure:
+    return figures.running_sum(value.isNotNull().cast("int"))

@@ -172,6 +172,11 @@ def greatest_below(value: ColumnOrName) -> Figure:
     )
 
 
+def within_slice(function: Column) -> Figure:
+    """A window function that sees nothing beyond the row's own slice and lane."""
+    return Figure(local=function.over, summary=F.count("*"), carry=lambda rows, _: rows, merge=lambda local, *_: local)
+
+
 def _offset(local: Column, before: Column, _: Column) -> Column:
     return local + F.zeroifnull(before)
 

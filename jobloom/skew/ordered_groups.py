@@ -19,9 +19,12 @@ from jobloom.names import ColumnOrName, all_of, as_column, numbered
 from jobloom.ordering import Order, SortKey, ordered_window, sort_keys
 from jobloom.sizing import is_repeatable, is_small, spread_if_dense
 from jobloom.skew.cuts import Cuts
-from jobloom.skew.figures import Figure, OtherSlices
+from jobloom.skew.figures import Figure, OtherSlices, row_number, within_slice
 from jobloom.storage import checkpoint
 
+# ``with_shifted`` broadcasts up to this many values per slice.
+MAX_SHIFT = 128
+
 
 @dataclass(frozen=True, eq=False)
 class OrderedGroups:
@@ -80,6 +83,29 @@ class OrderedGroups:
         merged = {name: value.cast(types[name].dataType) for name, value in merged.items()}
         return replace(self, _rows=rows.withColumns(merged).drop(*carried.values()))
 
+    def with_shifted(self, name: str, value: Column, places: int) -> DataFrame:
+        """The rows, each with the ``value`` of the row so many ``places`` before it, or after it if those are negative.
+
+        The new column is a struct with the field ``value``, and null if there is no such row. Only the rows at the
+        edge of a slice are needed by another, so just those are broadcast, with their places in the group.
+        """
+        if abs(places) > MAX_SHIFT:
+            raise ValueError(f"values can be shifted by at most {MAX_SHIFT} rows")
+        cuts, boxed = self._cuts, F.struct(value.alias("value"))
+        wanted = {name: within_slice(F.lag(boxed, places))}
+        if cuts is None:
+            return self.with_figures(wanted).to_frame()
+
+        place, is_inner, *edge = (f"{cuts.stem}_{role}" for role in ("place", "inner", "to_group", "to_place", "value"))
+        wanted |= {place: row_number(), is_inner: within_slice(F.lead(F.lit(True), places))}
+        # Tied rows come in any order. They are stored, so that both sides of the join see the same one.
+        rows = checkpoint(self.with_figures(wanted)._rows)
+        at_edges = rows.where(F.isnotnull(cuts.group) & F.isnull(is_inner))
+        passed_on = at_edges.select(cuts.group, F.col(place) + places, boxed).toDF(*edge)
+        is_meant = (F.col(cuts.group) == F.col(edge[0])) & (F.col(place) == F.col(edge[1]))
+        filled = rows.join(F.broadcast(passed_on), is_meant, "left").withColumn(name, F.coalesce(name, edge[2]))
+        return replace(self, _rows=filled.drop(place, is_inner, *edge)).to_frame()
+
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows. Figures that are added later see only these."""
         return replace(self, _rows=self._rows.where(condition))

@@ -37,6 +37,17 @@ def test_a_sum_of_medians_is_no_median(spark, tmp_path):
     assert_same_rows(result, [(0.0,)])
 
 
+@pytest.mark.parametrize("keys", [["kind"], []])
+def test_a_quantile_inside_a_larger_expression_is_not_left_to_one_task(spark, tmp_path, as_if_huge, keys):
+    rows = [*[("a", number * number % 97) for number in range(200)], (None, 3), (None, 8), ("b", None)]
+    texts = {"spread": "percentile(t.amount, .75) - percentile(amount, .25)", "above": "max(amount) - median(amount)"}
+    step = {"group": keys, "agg": {**texts, "rows": "count(*)"}}
+    result = evaluate(spark, {"input": stored(tmp_path / "t", rows, SCHEMA), "transformations": [step]})
+    expected = frame(spark, rows, SCHEMA).alias("t").groupBy(*keys).agg(*map(F.expr, step["agg"].values()))
+    assert_same_rows(result, rows_of(expected))
+    assert "percentile" not in plan_of(result)
+
+
 def test_figures_on_the_column_of_a_median_come_from_its_histogram(spark, tmp_path, as_if_huge):
     source = stored(tmp_path / "t", [("a", 1), ("a", 1), ("a", 7), ("a", None), (None, None)], SCHEMA)
     step = {"group": "kind", "agg": {"rows": "count(*)", "mean": "avg(amount)", "middle": "median(amount)"}}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobloom import evaluate, settings
 from jobloom.operators.changes import repeat_rows
+from jobloom.operators.windows import with_column
 from jobloom.operators.dedupe import keep_ranked
 from jobloom.skew import figures
 from jobloom.skew.ordered_groups import OrderedGroups
@@ -40,19 +41,54 @@ def test_a_hot_key_that_compresses_to_nothing_is_spread_all_the_same(spark, tmp_
         "dense_rank() OVER (PARTITION BY t.k ORDER BY n % 7, n DESC)",
         "count(*) OVER (PARTITION BY k ORDER BY n)",
         "sum(parse_money(concat('$', n))) OVER (PARTITION BY k ORDER BY n NULLS LAST)",
+        "avg(n) OVER (PARTITION BY k ORDER BY n)",
+        "n - lag(n) OVER (PARTITION BY k ORDER BY n)",
+        "lead(n, 40, -k) OVER (PARTITION BY k + 1 ORDER BY -n NULLS LAST)",
+        "round(n / sum(n) OVER (PARTITION BY nullif(k, 0), k > 5), 3)",
+        "n - median(n) OVER (PARTITION BY k)",
+        "rank() OVER (ORDER BY n) / count(*) OVER ()",
     ],
 )
 def test_a_window_in_a_column_step_splits_a_hot_key(spark, tmp_path, as_if_huge, window):
-    source = stored(tmp_path / "t", [(n // 380, n // 3 or None) for n in range(400)], "k int, n int")
-    split, plain = (
-        evaluate(spark, {"input": source, "transformations": [{"col": "n", "value": window, "salt": salt}]})
-        for salt in (True, False)
-    )
+    for file in range(8):
+        source = stored(tmp_path / "t", [(n // 380, n // 3 or None) for n in range(file, 400, 8)], "k int, n int")
+    # Some plans store rows while they are built, and Spark would merge so few into one partition.
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.minPartitionNum": "8"}
+    with configured(spark, unmerged):
+        split, plain = (
+            evaluate(spark, {"input": source, "transformations": [{"col": "n", "value": window, "salt": salt}]})
+            for salt in (True, False)
+        )
     assert split.dtypes == plain.dtypes
     assert_same_rows(split.select("t.k", "n"), rows_of(plain))
     assert largest_task_share(split) < 0.5 < largest_task_share(plain)
 
 
+def test_tied_rows_of_a_hot_key_follow_each_other_in_one_chain(spark, as_if_huge):
+    rows = spark.range(0, 600, 1, 6).selectExpr("id", "greatest(id DIV 7, 40) AS time")
+    before = dict(rows_of(with_column(rows, "time", F.expr("lag(id) OVER (ORDER BY time + 1)"))))
+    after, chain = {earlier: later for later, earlier in before.items()}, [None]
+    for _ in range(600):
+        chain.append(after[chain[-1]])
+    times = [max(number // 7, 40) for number in chain[1:]]
+    assert sorted(chain[1:]) == list(range(600)) and times == sorted(times)
+
+
+@pytest.mark.parametrize(
+    "window",
+    [
+        "lag(n) IGNORE NULLS OVER (ORDER BY id)",
+        "lag(n, 150) OVER (ORDER BY id) + lag(n, 1 + 1) OVER (ORDER BY id)",
+        "sum(n) OVER (ORDER BY id ROWS 2 PRECEDING)",
+        "avg(decimal(n)) OVER (ORDER BY id)",
+        "hash(*) % count(*) OVER ()",
+    ],
+)
+def test_a_window_that_cannot_be_split_keeps_its_meaning(spark, as_if_huge, window):
+    rows = spark.range(200).selectExpr("id", "nullif(id % 3, 0) AS n")
+    assert_same_rows(with_column(rows, "x", F.expr(window)), rows_of(rows.withColumn("x", F.expr(window))))
+
+
 def test_rows_with_few_copies_are_repeated_where_they_lie(spark):
     rows = spark.range(0, 40, 1, 4).withColumn("origin", F.col("id") / 10)
     repeated = repeat_rows(rows, F.lit(3)).select(F.floor("origin"), F.spark_partition_id())
