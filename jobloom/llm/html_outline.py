@@ -26,6 +26,8 @@ FURNITURE_WORDS = frozenset(
     "pager pagination popup promo recommended related replies reply share sharing side sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
+# Words in class names and ids that name an article, so that a header in it is its own and not the site's.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 # Class names that tell a page's state or topic, not what an element is.
 STATE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
 
@@ -86,6 +88,7 @@ class Outline:
         self._parts: list[str] = []
         self._linked = 0
         self._in_link = False
+        self._article_has_paragraph = False
         done = 0
         for match in _MARKUP.finditer(html):
             self._text(html[done : match.start()])
@@ -115,6 +118,7 @@ class Outline:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.blocks.append(Block(self._stack[-1][1], text, min(self._linked, len(text))))
+            self._article_has_paragraph |= self._stack[-1][1].tag == "p"
         self._parts, self._linked = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -125,6 +129,10 @@ class Outline:
             while tag not in INLINE_TAGS and element.tag in ("p", *_ENDED_BY.get(tag, ())):
                 self._close(element.tag)
                 element = self._stack[-1][1]
+            if tag == "article":
+                # By the HTML standard, an article within another is something like a reader's comment on it.
+                self._article_has_paragraph &= self._open[tag] > 0
+                is_furniture |= self._article_has_paragraph
             element = Element(tag, selector, element, words, is_furniture)
             element.parent.children.append(element)
             self.elements.append(element)
@@ -144,10 +152,10 @@ class Outline:
 
     def _describe(self, tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
         """An element's selector, the words in its names, and whether it is furniture. An article's header is not."""
-        own_header = {"header"} if self._open["article"] else set()
-        is_furniture = tag in FURNITURE_TAGS and tag not in own_header
+        in_article = self._open["article"] or self._open["main"] or self._stack[-1][1].words & ARTICLE_WORDS
+        own_header = {"header"} if in_article else set()
         if not attributes:
-            return tag, frozenset(), is_furniture
+            return tag, frozenset(), tag in FURNITURE_TAGS and tag not in own_header
         given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         classes = {name for name in given.get("class", "").split() if not name.startswith(STATE_PREFIXES)}
         own_id = given.get("id", "")
@@ -157,7 +165,9 @@ class Outline:
         names = "" if in_code else " ".join([*classes, telling_id, given.get("itemprop", "")])
         role = given.get("role", "").lower()
         words = frozenset(word.lower() for word in _NAME_WORDS.findall(f"{names} {role}"))
+        own_header = {"header"} if words & ARTICLE_WORDS else own_header
         is_hidden = "hidden" in given or given.get("aria-hidden") == "true" or _INVISIBLE.search(given.get("style", ""))
+        is_furniture = tag in FURNITURE_TAGS and tag not in own_header
         is_furniture = is_furniture or is_hidden or role in FURNITURE_ROLES or (words - own_header) & FURNITURE_WORDS
         selector = ".".join(["#".join([tag, *own_id.split()]), *sorted(classes)])
         return selector, words, bool(is_furniture)

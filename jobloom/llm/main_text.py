@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobloom.llm.batches import per_text
 from jobloom.llm.frames import lookup
-from jobloom.llm.html_outline import Element, Outline
+from jobloom.llm.html_outline import ARTICLE_WORDS, FURNITURE_WORDS, Element, Outline
 from jobloom.storage import materialize
 
 # A path wins with this share of its host's votes, so a host has at most ten, one per template.
@@ -25,13 +25,14 @@ TEXT_TAGS = frozenset(
     "table tbody tfoot th thead tr ul".split()
 )
 # Words in class names and ids that mark an article.
-CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+CONTENT_WORDS = ARTICLE_WORDS | {"body", "content", "main", "text"}
 
 # The share of a container's score that counts for the one around it, and the advantage of a marked container.
 _INHERITED = 0.6
 _MARKED = 1.5
 _MENU_LINK_SHARE = 0.7
 _LIST_ITEMS = 3
+_WRAPPER_TAGS = ("article", "div", "form", "main", "section")
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
@@ -78,12 +79,12 @@ class ScoredPage:
                 self._scores[element] += self._inherited(element)
 
     def best(self) -> Element | None:
-        """The best-scoring container, or the article that it is a part of; none if no text is left."""
+        """The best-scoring container, or the outermost article that it is a part of; none if no text is left."""
         containers = [element for element in self._elements if self._scores[element] and _is_container(element)]
         if not containers:
             return None
         best = max(containers, key=self._merit)
-        article = next((element for element in _lineage(best) if element.tag == "article"), None)
+        article = next((element for element in reversed(_lineage(best)) if element.tag == "article"), None)
         while not article and best.parent and best.parent.parent and self._is_only_wrapper(best):
             best = best.parent
         return article or best
@@ -106,21 +107,22 @@ class ScoredPage:
         return " ".join(block.text for block in self._blocks if block.element in inside)
 
     def _inherited(self, element: Element) -> float:
-        """A row of like boxes with parts of their own is a list of comments or teasers, and counts least."""
+        """Outside an article, like boxes are comments or teasers. They count by the square root of their number."""
         children = [child for child in element.children if child in self._scores]
-        boxes = Counter(child.selector for child in children if child.children and child.tag in ("article", "div"))
-        depths = [_is_container(child) + (boxes[child.selector] >= _LIST_ITEMS) for child in children]
-        return sum(self._scores[child] * _INHERITED**depth for child, depth in zip(children, depths))
+        shares = [_INHERITED if _is_container(child) else 1 for child in children]
+        if _marks(element) < 2:
+            boxes = Counter(box.step for box in children if box.tag in ("article", "div") and _is_container(box))
+            rows = [boxes[child.step] or _boxed_items(child) for child in children]
+            shares = [_INHERITED / row**0.5 if row >= _LIST_ITEMS else share for row, share in zip(rows, shares)]
+        return sum(self._scores[child] * share for child, share in zip(children, shares))
 
     def _merit(self, element: Element) -> float:
-        is_named = element.tag == "main" or not CONTENT_WORDS.isdisjoint(element.words)
-        has_title = element.parent is not None and any(child.tag == "h1" for child in element.children)
-        return self._scores[element] * _MARKED ** (2 if element.tag == "article" else is_named or has_title)
+        return self._scores[element] * _MARKED ** _marks(element)
 
     def _is_only_wrapper(self, part: Element) -> bool:
         """Whether the part's parent adds a title to it, and no other kind of container."""
         others = [other for other in filter(self._scores.get, part.parent.children) if other.selector != part.selector]
-        return any(other.tag == "h1" for other in others) and not any(map(_is_container, others))
+        return any(map(_is_title, others)) and not any(map(_is_container, others))
 
 
 def path_of(element: Element) -> str:
@@ -131,7 +133,31 @@ def path_of(element: Element) -> str:
 def _is_container(element: Element) -> bool:
     """Within another container, a bare ``div`` that holds nothing but text is a paragraph."""
     is_paragraph = element.step == "div" and not element.children and element.parent.parent is not None
-    return not (is_paragraph or element.tag in TEXT_TAGS)
+    return not (is_paragraph or element.tag in TEXT_TAGS or _is_title(element))
+
+
+def _boxed_items(element: Element) -> int:
+    """The number of list items that have blocks of their own."""
+    return sum(child.tag == "li" and bool(child.children) for child in element.children)
+
+
+def _is_title(element: Element) -> bool:
+    """Whether this is the top heading, or a header around it."""
+    is_header = not element.is_furniture and (element.tag in ("header", "hgroup") or "header" in element.words)
+    return element.tag == "h1" or (is_header and any(child.tag == "h1" for child in element.children))
+
+
+def _marks(element: Element) -> int:
+    """How clearly a container is marked as an article: 2 by its tag or a title, 1 by a name, else 0."""
+    if element.tag == "article" or (element.parent is not None and any(map(_is_title, element.children))):
+        return 2
+    return int(element.tag == "main" or not CONTENT_WORDS.isdisjoint(element.words))
+
+
+def _is_named_after_a_part(element: Element) -> bool:
+    """Whether this is a layout such as ``sidebar-right``, which holds a sidebar beside the content."""
+    beside = (child.words & element.words & FURNITURE_WORDS for child in element.children if child.is_furniture)
+    return any(beside) and any(_marks(child) for child in element.children if not child.is_furniture)
 
 
 def _lineage(element: Element) -> list[Element]:
@@ -157,8 +183,8 @@ def _without_furniture(outline: Outline) -> Sequence[Element]:
     for element in others:
         is_list = element.tag in ("div", "ul", "ol") and links[element] >= _LIST_ITEMS
         is_menu = is_list and linked[element] > _MENU_LINK_SHARE * characters[element]
-        wraps_page = element.tag in ("article", "div", "form", "main", "section") and titles[element]
-        wraps_page = wraps_page and 2 * characters[element] > characters[body]
+        wraps_page = element.tag in _WRAPPER_TAGS and 2 * characters[element] > characters[body]
+        wraps_page = wraps_page and (titles[element] or _is_named_after_a_part(element))
         if element.parent in kept and (wraps_page or not (element.is_furniture or is_menu)):
             kept[element] = None
     return list(kept)

@@ -27,6 +27,18 @@ ARTICLES = {
     "<div><div class=c1><h1>A</h1><p>the text</div><div>" + "<div class=c2><b>me</b><p>too</div>" * 4: "A the text",
     "plain text": "plain text",
 }
+# Layouts around the title A and a body. What is no part of the article is filled with text of the body's length.
+LAYOUTS = {
+    "header in main": "<header>{other}</header><main><header><h1>A</h1></header><p>{body}</main>",
+    "named header": "<div><div class=entry-header><h1>A</h1></div><div class=entry-content><p>{body}</div></div>",
+    "header in a post": "<div class=post><header><h1>A</h1></header><p>{body}</div><div class=main-header>{other}",
+    "flat comments": "<div><div class=a><h1>A</h1><p>{body}</div><div class=b>" + "<div class=c>{other}</div>" * 9,
+    "listed comments": "<div><div class=a><h1>A</h1><p>{body}</div><ol>" + "<li><p>{other}</p>" * 6,
+    "nested comments": "<article><h1>A</h1><p>{body}<section>" + "<article><p>{other}</article>" * 2,
+    "wrapped article": "<aside><p>{other}</aside><article><h2>A</h2><article><p>{body}</article></article>",
+    "unnamed columns": "<div><div class=a><p>{other}</div><div class=b><h1>A</h1><p>{body}</div><div class=c>{other}",
+    "named layout": "<div class=sidebar-right><div class=content><h2>A</h2><p>{body}</div><div class=sidebar>{other}",
+}
 SCHEMA = "page_id long, url string, html string"
 
 
@@ -49,6 +61,12 @@ def test_a_single_page(html, text):
     assert alone(html) == text
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_title_stays_and_unnamed_surroundings_go(layout):
+    body = prose(1, 40)
+    assert alone(LAYOUTS[layout].format(body=body, other=body[::-1])) == f"A {body}"
+
+
 @given(st.lists(st.sampled_from("<p> </p> <b> </b> <li> <tr> <td> <div> </div> <nav> <a href> < > <!-- x &#".split())))
 def test_any_markup_gives_a_path_that_leads_back(parts):
     scored = ScoredPage(" ".join(parts))
