@@ -5,7 +5,8 @@ whole corpus. Common words thus make a seed longer instead of ruling it out, and
 it has leaked, which would not hold if the n-grams themselves were counted.
 
 A Bloom filter of the seeds picks passages while the corpus is read, so only those are ever shuffled. Their seeds join
-them to items, and each such pair is aligned.
+them to items, and each such pair is aligned. A seed that many items share joins a passage to every one of them; where
+the seeds are too many to broadcast, the join salts the hot ones.
 """
 
 from collections.abc import Iterator
@@ -32,8 +33,6 @@ MIN_ITEM_WORDS = 5
 _SHORTEST_SEED, _LONGEST_SEED = 2, 8
 # A pair is aligned if its seeds have so many words together: one rare name in common is no sign of a copy.
 _SEEDED_WORDS = 4
-# A seed in more items than this is part of a template. It serves only the items that have nothing more their own.
-_TEMPLATE_ITEMS = 64
 _WORD_BUCKETS = 1 << 20
 
 
@@ -126,11 +125,7 @@ def _rare_seeds(items: DataFrame, surprisals: np.ndarray, rarity: float) -> Data
     """``item_key``, ``seed``, its ``length``, and the ``item_words``."""
     choose = partial(_seeds_of_item, surprisals=surprisals, needed=-np.log(rarity))
     chosen = per_text(choose, "array<struct<seed:long,length:int,item_words:int>>", "item")
-    seeds = materialize(items.select("item_key", F.inline_outer(chosen)).dropna(), "seeds")
-    shared = seeds.groupBy("seed").agg(F.count("*").alias("sharers")).where(F.col("sharers") > _TEMPLATE_ITEMS)
-    rated = lookup(seeds, materialize(shared, "templates"), ["seed"], "left").fillna(0, "sharers")
-    least_shared = rated.withColumn("least", F.expr("min(sharers) OVER (PARTITION BY item_key)"))
-    return materialize(least_shared.where("sharers = least").select(*seeds.columns), "seeds")
+    return materialize(items.select("item_key", F.inline_outer(chosen)).dropna(), "seeds")
 
 
 def _seeded_passages(docs: DataFrame, seeds: DataFrame) -> DataFrame:
