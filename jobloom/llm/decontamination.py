@@ -31,8 +31,6 @@ LONG_COPY_WORDS = 13
 MIN_ITEM_WORDS = 5
 
 _SHORTEST_SEED, _LONGEST_SEED = 2, 8
-# A pair is aligned if its seeds have so many words together: one rare name in common is no sign of a copy.
-_SEEDED_WORDS = 4
 _WORD_BUCKETS = 1 << 20
 
 
@@ -58,8 +56,8 @@ def benchmark_matches(
     passages = _seeded_passages(docs, seeds)
 
     hits = passages.select("key", "first_seed", F.explode("seeds").alias("seed"))
-    seeded = lookup(hits, seeds, ["seed"]).groupBy("key", "first_seed", "item_key").agg(F.sum("length").alias("words"))
-    candidates = materialize(seeded.where(F.col("words") >= _SEEDED_WORDS), "candidates")
+    seeded = lookup(hits, seeds, ["seed"]).select("key", "first_seed", "item_key")
+    candidates = materialize(seeded.distinct(), "candidates")
     pairs = lookup(lookup(passages.drop("seeds"), candidates, ["key", "first_seed"]), items, ["item_key"])
     alignment = per_text(_align, "score int, similarity double, start long, end long", "item", "passage")
     aligned = materialize(pairs.select("key", "item_key", "item_id", "offset", alignment.alias("best")), "alignments")
