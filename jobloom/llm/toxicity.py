@@ -1,16 +1,17 @@
 """Toxicity: a convolutional classifier fitted on labelled documents, and a threshold for each language.
 
-The network is fitted on a bounded sample. Thresholds come from all the other labelled documents, whose scores Spark
-reduces to a histogram per language. Scoring and filtering then shuffle nothing.
+The network is fitted on a bounded sample. Thresholds come from all labelled documents, each scored by a network that
+was fitted without it. Spark reduces the scores to a histogram per language. Scoring and filtering then shuffle nothing.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.llm.batches import per_text, readable
@@ -27,8 +28,8 @@ MAX_TRAINING_BYTES = 24 << 20
 # Thresholds are multiples of one step, and a language needs so many documents of each label to get its own.
 _STEPS = 20
 _FEWEST_PER_LABEL = 10
-# One label in so many is never fitted on, so that some are left to calibrate with however few there are.
-_RESERVED_ONE_IN = 10
+# The sample is dealt into folds. For the thresholds, each fold is scored by a network fitted on the others.
+_FOLDS = 3
 
 
 @dataclass(frozen=True, eq=False)
@@ -59,9 +60,9 @@ class ToxicityModel:
         fitted = materialize(_drawn(known, 0, max_rows // 2).union(_drawn(known, 1, max_rows // 2)), "fitted")
         docs = docs.select("doc_id", "lang", "text")
         examples = lookup(docs, fitted, ["doc_id"]).select(readable("text").alias("text"), "toxic")
-        network = _train(fetch_sample(examples, max_rows, max_bytes))
-        unseen = materialize(lookup(known, fitted.select("doc_id"), ["doc_id"], "anti"), "unseen")
-        scored = lookup(docs, unseen, ["doc_id"]).select("lang", "toxic", _score(network, "text").alias("score"))
+        network, stand_ins = _train(docs.sparkSession, fetch_sample(examples, max_rows, max_bytes))
+        score = _out_of_fold_score(network, stand_ins, "text")
+        scored = lookup(docs, known, ["doc_id"]).select("lang", "toxic", score.alias("score"))
         return cls(network, materialize(calibrate(scored, false_alarm_cost), "thresholds"))
 
     def score(self, text: ColumnOrName) -> Column:
@@ -71,7 +72,7 @@ class ToxicityModel:
     def judge(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``lang``, ``score``, ``threshold``, and ``rejected`` if the score reaches it.
 
-        A language that is null, or has too few labels, gets ``DEFAULT_THRESHOLD``.
+        A language that is null, or has fewer than ten documents of either label, gets ``DEFAULT_THRESHOLD``.
         """
         rows = self._with_threshold(docs.select("doc_id", "lang", "text"), "threshold")
         scored = rows.select("doc_id", "lang", self.score("text").alias("score"), "threshold")
@@ -114,17 +115,45 @@ def _score(network: TextCnn | None, text: ColumnOrName) -> Column:
     return per_text(lambda value: network.probability(embedding_rows(value)), "double", text)
 
 
+def _out_of_fold_score(network: TextCnn | None, stand_ins: dict[bytes, TextCnn], text: ColumnOrName) -> Column:
+    def probability(value: str) -> float:
+        rows = embedding_rows(value)
+        return stand_ins.get(_signature(rows), network).probability(rows)
+
+    return F.lit(0.0) if network is None else per_text(probability, "double", text)
+
+
 def _drawn(labels: DataFrame, label: int, rows: int) -> DataFrame:
-    draw = F.xxhash64("doc_id")
-    return labels.where((F.col("toxic") == label) & (F.pmod(draw, _RESERVED_ONE_IN) != 0)).orderBy(draw).limit(rows)
+    return labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(rows)
+
 
+def _signature(rows: np.ndarray) -> bytes:
+    """What a text most likely shares with its near copies: the two least hashes of its pairs of words."""
+    return np.unique(mixed(ngram_hashes(rows[0].astype(np.uint64), 2)[-1]))[:2].tobytes() or rows.tobytes()
 
-def _train(sample: pa.Table) -> TextCnn | None:
-    """Near copies count once, or their harmless words would look as telling as the toxic ones."""
+
+def _train(spark: SparkSession, sample: pa.Table) -> tuple[TextCnn | None, dict[bytes, TextCnn]]:
+    """The network, and for each ``_signature`` in the sample one fitted without its fold. Each takes one task.
+
+    Near copies count once, or their harmless words would look as telling as the toxic ones. A fold that holds all
+    examples of a label cannot be left out, so it is scored like any other text.
+    """
     examples = {}
-    for text, label in zip(sample["text"], sample["toxic"].to_pylist()):
-        rows = embedding_rows(text.as_py())
-        least_pairs = np.unique(mixed(ngram_hashes(rows[0].astype(np.uint64), 2)[-1]))[:2]
-        examples.setdefault((label, least_pairs.tobytes() or rows.tobytes()), rows)
+    for number, (text, label) in enumerate(zip(sample["text"], sample["toxic"].to_pylist())):
+        examples.setdefault((label, _signature(embedding_rows(text.as_py()))), number)
     labels = np.array([label for label, _ in examples])
-    return TextCnn.fit(list(examples.values()), labels) if len(set(labels)) == 2 else None
+    if len(set(labels)) < 2:
+        return None, {}
+    texts = sample["text"].take(list(examples.values()))
+    fold_of = {signature: number % _FOLDS for number, (_, signature) in enumerate(sorted(examples))}
+    folds = np.array([fold_of[signature] for _, signature in examples])
+
+    def weights_without(fold: int) -> dict[str, np.ndarray]:
+        used = (folds != fold) | (len(set(labels[folds != fold])) < 2)
+        rows = [embedding_rows(text.as_py()) for text in compress(texts, used)]
+        return vars(TextCnn.fit(rows, labels[used]))
+
+    # The last number names no fold, so its network sees all examples.
+    fitted = spark.sparkContext.parallelize(range(_FOLDS + 1), _FOLDS + 1).map(weights_without).collect()
+    *stand_ins, network = [TextCnn(**weights) for weights in fitted]
+    return network, {signature: stand_ins[fold] for signature, fold in fold_of.items()}

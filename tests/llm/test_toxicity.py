@@ -1,10 +1,11 @@
 import random
 from dataclasses import astuple
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from jobloom.llm import text_cnn
+from jobloom.llm import text_cnn, toxicity
 from jobloom.llm.text_cnn import TextCnn, embedding_rows
 from jobloom.llm.toxicity import ToxicityModel, calibrate
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, words
@@ -92,6 +93,17 @@ def test_each_language_gets_its_own_threshold(spark, model):
     assert [row.doc_id for row in kept.collect()] == [2]
 
 
+def test_every_label_serves_calibration_and_fitted_texts_are_scored_out_of_fold(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "calibrate", calibrated := Mock(wraps=calibrate))
+    docs = documents(spark, [(number, text_of(number), "fr" if number < 50 else "en") for number in range(300)])
+    labels = frame(spark, [(number, int(number % 5 == 0)) for number in range(300)], LABELS)
+    fitted = ToxicityModel.fit(docs, labels, max_bytes=50_000)
+    scored = calibrated.call_args.args[0].collect()
+    assert (len(scored), {row.lang for row in fitted.thresholds.collect()}) == (300, {"en", "fr"})
+    final_scores = {row.score for row in fitted.judge(docs).collect()}
+    assert 0 < sum(row.score in final_scores for row in scored) < 150
+
+
 @pytest.mark.parametrize("rows", [[], [(1, prose(1))]], ids=["no documents", "no toxic label"])
 def test_nothing_is_rejected_without_examples_of_both_kinds(spark, rows):
     docs = documents(spark, rows)
