@@ -15,7 +15,7 @@ from jobloom.llm.main_text import extract_main_text
 from jobloom.llm.near_duplicates import near_duplicate_groups
 from jobloom.llm.packing import pack_documents
 from jobloom.llm.quality import QualityModel
-from jobloom.llm.secret_scan import PATTERN_KINDS, secret_spans
+from jobloom.llm.secret_scan import KINDS, PATTERN_KINDS, secret_spans
 from jobloom.llm.sharding import hilbert_shards
 from jobloom.llm.token_counts import Vocabulary, token_counts
 from jobloom.llm.toxicity import DEFAULT_THRESHOLD, ToxicityModel
@@ -99,7 +99,14 @@ def word_piece_counts(spark: SparkSession, tables: str, tokenizers: str | None =
 
 
 def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
-    """Per document the number of secrets of each pattern, a digest of those, and all spans as ``kind:start:end``."""
+    """Per document the number of secrets of each pattern, a digest of those, and all spans as ``kind:start:end``.
+
+    A pattern's span is its whole match, so that of an assignment includes the name. Spans go by start, then by kind.
+    """
+
+    def whole_match(span: Column) -> Column:
+        rank = F.array_position(F.lit(list(KINDS)), span.kind).alias("rank")
+        return F.struct(span.match_start.alias("start"), rank, span.end.alias("end"), span.kind.alias("kind"))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -108,7 +115,8 @@ def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     scanned = read_corpus_table(spark, tables).select("doc_id", secret_spans("text").alias("spans"))
-    return scanned.select(
+    matches = scanned.withColumn("spans", F.sort_array(F.transform("spans", whole_match)))
+    return matches.select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS],
         F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),

@@ -52,16 +52,20 @@ _HINT = (
     rf"""(?i:(?:{_CREDENTIAL_NAMES})["']? *[:=]|(?:password|passphrase|passcode) is|bearer )"""
     r"|AKIA|[0-9a-f]{24}|://[^/:@]*:"
 )
-_SPANS = "array<struct<kind:string,start:long,end:long,guess_bits:double>>"
+_SPANS = "array<struct<kind:string,start:long,end:long,guess_bits:double,match_start:long>>"
 
 
 class Span(NamedTuple):
-    """A secret in the code points from ``start`` up to ``end``. ``guess_bits`` is null for access keys and hex."""
+    """A secret in the code points from ``start`` up to ``end``. ``guess_bits`` is null for access keys and hex.
+
+    The match of an ``assign`` begins before the secret, with its name, at ``match_start``. Elsewhere that is ``start``.
+    """
 
     kind: str
     start: int
     end: int
     guess_bits: float | None
+    match_start: int
 
 
 def secret_spans(text: ColumnOrName, min_bits: float = MIN_GUESS_BITS, words: Sequence[str] = COMMON_WORDS) -> Column:
@@ -101,7 +105,7 @@ def redact_secrets(docs: DataFrame, min_bits: float = MIN_GUESS_BITS, words: Seq
 def find_secrets(text: str, guesser: Guesser, min_bits: float = MIN_GUESS_BITS) -> list[Span]:
     """The spans of one text; see ``secret_spans``."""
     spans = [
-        Span(kind, *match.span(1), guesser.bits(match[1]) if kind == "assign" else None)
+        Span(kind, *match.span(1), guesser.bits(match[1]) if kind == "assign" else None, match.start())
         for kind, (pattern, shortest) in _PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= shortest
@@ -115,7 +119,7 @@ def find_secrets(text: str, guesser: Guesser, min_bits: float = MIN_GUESS_BITS)
         end = start + len(value)
         if not covered[start:end].all() and (bits := guesser.bits(value)) >= min_bits:
             covered[start:end] = True
-            spans.append(Span("credential", start, end, bits))
+            spans.append(Span("credential", start, end, bits, start))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 

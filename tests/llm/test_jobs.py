@@ -17,7 +17,7 @@ from jobloom.llm import jobs
 from jobloom.llm.main_text import ScoredPage
 from jobloom.llm.quality import measure
 from tests.llm.test_near_duplicates import plain_simhash
-from tests.support import data_folder, plan_of, table_rows
+from tests.support import data_folder, frame, plan_of, table_rows
 
 SECRETS = {
     "assign": (r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)", 6),
@@ -89,7 +89,7 @@ def test_secret_findings(spark, folder, texts):
     rows = jobs.secret_findings(spark, folder).collect()
     for row in rows:
         spans = sorted(
-            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, (pattern, shortest)) in enumerate(SECRETS.items())
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[1]) >= shortest
@@ -99,6 +99,27 @@ def test_secret_findings(spark, folder, texts):
     assert any(row.spans for row in rows)
 
 
+def test_secret_findings_list_an_assignment_from_its_name(spark, tmp_path):
+    # All passwords, keys and tokens here are made up for the test.
+    expected = {
+        None: (0, 0, 0, ""),
+        "token=token:abcdefg": (0, 0, 0, ""),
+        "password=short PASSWD: abcdef": (1, 0, 0, "assign:15:29"),
+        f'é😀 "Api_Key" = "{"0a" * 12}"': (1, 0, 1, "assign:4:40,hex:16:40"),
+        f"secret=AKIA{'MADEUP00' * 2}": (1, 1, 0, "assign:0:27,access:7:27"),
+        f"AKIA{'MADEUP00' * 2}TOKEN=abcdef": (1, 1, 0, "access:0:25,assign:20:32"),
+        "pwd=token=abcdef$7Kq!zP9w": (1, 0, 0, "assign:4:16,credential:4:25"),
+    }
+    docs = frame(spark, list(enumerate(expected)), "doc_id bigint, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    findings = jobs.secret_findings(spark, str(tmp_path))
+    assert plan_of(findings).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(findings)
+    rows = sorted(findings.collect())
+    assert [(row.n_assign, row.n_access, row.n_hex, row.spans) for row in rows] == list(expected.values())
+    of_patterns = [spans.removesuffix(",credential:4:25") for *_, spans in expected.values()]
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(spans.encode()).hexdigest() for spans in of_patterns]
+
+
 def test_page_texts(spark, folder):
     def article(page: str) -> str:
         inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
