@@ -103,7 +103,7 @@ def balances_by_month(spark: SparkSession, tables: str, output: str | None = Non
     document = job(
         table(tables, "balances"),
         *columns(utc_year="year(utc_date(timestamp))", utc_month="month(utc_date(timestamp))"),
-        output=replacing(spark, output, partitionBy=["utc_year", "utc_month"]),
+        output=replacing(spark, output, partitionBy=["utc_year", "utc_month"], rebalance="auto"),
     )
     written = run_job(spark, document)
     summary = {

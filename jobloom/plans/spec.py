@@ -171,7 +171,7 @@ def _sink(section: Section) -> Sink:
         partition_by=section.texts("partitionBy"),
         bucket_by=section.texts("bucketBy"),
         buckets=section.optional("buckets", int),
-        rebalance=section.optional("rebalance", bool, default=True),
+        rebalance=section.optional("rebalance", bool, str, default=True),
         keys=section.texts("keys"),
         order=section.texts("order"),
         options=section.optional("options", dict, default={}),
@@ -180,6 +180,8 @@ def _sink(section: Section) -> Sink:
         raise section.missing("path")
     if sink.mode not in SAVE_MODES:
         raise section.fault(f"unknown mode {mode!r}; use one of {list(SAVE_MODES)}")
+    if sink.rebalance not in (True, False, writer.AUTO):
+        raise section.fault(f"`rebalance` must be true, false or {writer.AUTO!r}, not {sink.rebalance!r}")
     if sink.quarantine and sink.schema is None:
         raise section.fault("`quarantine` takes the rows that break `schema`, which is missing")
     if sink.bucket_by and not (sink.buckets and sink.table):

@@ -1,6 +1,8 @@
 """Tuning values, read from the Spark session. They change how work is spread, never what a job returns."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,14 +15,14 @@ BROADCAST_BYTES = "spark.jobloom.broadcastBytes"
 _SAMPLES_PER_SLICE = 32
 # The defaults follow the size that Spark aims at for a task. They allow for files that grow eightfold when they are
 # read, and for wide rows.
-_FILE_COMPRESSION = 8
+FILE_COMPRESSION = 8
 _WIDE_ROW_BYTES = 640
 
 
 def small_input_bytes(spark: SparkSession) -> int:
     """Inputs up to this size fit in one task, so they are not searched for hot keys."""
     configured = spark.conf.get(SMALL_INPUT_BYTES, None)
-    return _bytes(configured) if configured else _task_bytes(spark) // _FILE_COMPRESSION
+    return _bytes(configured) if configured else _task_bytes(spark) // FILE_COMPRESSION
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -66,6 +68,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
 
 
+@contextmanager
+def keeping_files_open(spark: SparkSession, files: int) -> Iterator[None]:
+    """Within the block, a task only sorts its rows by output folder once it has opened this many files."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    earlier = spark.conf.get(key)
+    spark.conf.set(key, files)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
+
 def _task_bytes(spark: SparkSession) -> int:
     return _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) or "64m")
 

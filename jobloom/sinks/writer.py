@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobloom import settings
 from jobloom.errors import OutputError, OutputExistsError
 from jobloom.names import exact_column, fold_case, repeated_names, unused_name
 from jobloom.sinks.keyed_table import KEYED_FORMAT, KeyedTable
@@ -19,8 +20,12 @@ from jobloom.storage import Location, checkpoint, scratch_folder
 DEFAULT_FORMAT = "parquet"
 DEFAULT_MODE = "error"
 SAVE_MODES = ("error", "ignore", "append", "overwrite")
+AUTO = "auto"
 
 _TRIAL_ROWS = 10
+# An open file takes buffers however few rows it gets. The files of a task share the dictionary space of a single one.
+_OPEN_FILES = 16
+_SMALL_DICTIONARIES = {"parquet.dictionary.page.size": 2**20 // _OPEN_FILES}
 
 
 @dataclass(frozen=True)
@@ -29,7 +34,8 @@ class Sink:
 
     Rows that break ``schema`` fail the write, unless ``quarantine`` names a folder for them. With ``check_first``,
     earlier output is only overwritten once all new rows are computed and the format has been tried. ``rebalance``
-    gathers the rows of each partition folder or bucket before writing. ``keys`` and ``order`` are for keyed tables.
+    gathers the rows of each partition folder or bucket before writing; as ``"auto"`` it leaves rows in place that
+    already arrive by folder. ``keys`` and ``order`` are for keyed tables.
     """
 
     path: str | None = None
@@ -42,7 +48,7 @@ class Sink:
     partition_by: tuple[str, ...] = ()
     bucket_by: tuple[str, ...] = ()
     buckets: int | None = None
-    rebalance: bool = True
+    rebalance: bool | str = True
     keys: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
     options: Mapping[str, Any] = field(default_factory=dict)
@@ -113,6 +119,9 @@ def save(rows: DataFrame, sink: Sink) -> None:
     with refusing_broken_rows():
         if sink.format == KEYED_FORMAT:
             KeyedTable(rows.sparkSession, sink.path, sink.keys, sink.order).merge(rows)
+        elif sink.rebalance == AUTO and _arrive_by_folder(rows, sink):
+            with settings.keeping_files_open(rows.sparkSession, _OPEN_FILES):
+                save(rows, replace(sink, rebalance=False, options={**_SMALL_DICTIONARIES, **sink.options}))
         elif sink.table is None:
             _writer(rows, sink).save(sink.path)
         else:
@@ -184,6 +193,20 @@ def _arranged(rows: DataFrame, sink: Sink) -> DataFrame:
     return rows.hint("rebalance", *places) if places and sink.rebalance else rows
 
 
+def _arrive_by_folder(rows: DataFrame, sink: Sink) -> bool:
+    """Whether every task can write its own rows, with an open file per folder. It takes a pass over the folder columns.
+
+    A task must meet few folders, and its open files, which hold all its rows compressed, must not outweigh the plain
+    rows of its fullest folder: after a rebalance, one task sorts at least those. Buckets are sorted in any case.
+    """
+    if sink.format not in FILE_FORMATS or sink.bucket_by or not sink.partition_by:
+        return False
+    folder = F.struct(*map(exact_column, sink.partition_by))
+    files = rows.select(F.spark_partition_id().alias("task"), folder.alias("folder")).groupBy("task", "folder").count()
+    fits = (F.count("*") < _OPEN_FILES) & (F.sum("count") / settings.FILE_COMPRESSION <= F.max("count"))
+    return files.groupBy("task").agg(fits.alias("fits")).where("NOT fits").isEmpty()
+
+
 def _check_columns(rows: DataFrame, sink: Sink) -> None:
     spark = rows.sparkSession
     if repeats := repeated_names(spark, rows.columns):
