agg_distinct: shuffle each distinct count with only its own columns

Symptom: Three exact distinct counts over 39 MB of balances wrote and read 106 MB of shuffle.
Evidence: The plan's Expand made four copies of each row, and the 5.3 million left after partial aggregation each carried the columns of all the measures.
Fix: A group step straight on Parquet or ORC files gives each of several distinct counts a narrow pass, shuffled by key and value so that no key is hot; other inputs keep the single pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 199 -> 269 s, shuffle 0.91 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.39 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 671 -> 336 MB; at 6 GB of input CPU 1582 -> 913 s, shuffle 3.94 -> 3.97 GB, spill 2.24 -> 0.00 GB, read 1.60 -> 2.34 GB, longest task 52 -> 9 s, peak JVM execution memory of a task 973 -> 403 MB; with hot keys, at 1 GB of input CPU 219 -> 232 s, shuffle 0.85 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.37 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 # The name that leads each line of a printed plan.
 _OPERATOR = re.compile(r"^[ :+-]*(\w+)", re.MULTILINE)
+_COLUMNAR_TABLE = re.compile(r"Relation .*\] (parquet|orc)\s*")
 
 
 class Argument(NamedTuple):
@@ -54,6 +55,25 @@ def physical_operators(df: DataFrame) -> list[str]:
     return _OPERATOR.findall(df._jdf.queryExecution().sparkPlan().toString())
 
 
+def is_columnar_table(df: DataFrame) -> bool:
+    """Whether the optimised plan does nothing but read Parquet or ORC files."""
+    return not df.isStreaming and bool(_COLUMNAR_TABLE.fullmatch(df._jdf.queryExecution().optimizedPlan().toString()))
+
+
+def is_name(spark: SparkSession, column: Column) -> bool:
+    """Whether the column only names a column or a field, and computes nothing."""
+    return spark._jsparkSession.expression(column._jc).nodeName() == "UnresolvedAttribute"
+
+
+def distinct_count_arguments(spark: SparkSession, column: Column) -> list[Column]:
+    """What a plain ``count(DISTINCT ...)`` counts; nothing if it has a FILTER or a ``*``, or is any other column."""
+    call = spark._jsparkSession.expression(column._jc)
+    if call.nodeName() != "UnresolvedFunction" or call.nameParts().mkString(".").lower() != "count":
+        return []
+    is_plain = call.isDistinct() and call.arguments().size() == call.children().size() and not _has_star(call)
+    return [_column(spark, argument) for argument in _children(call)] if is_plain else []
+
+
 def check_sql_syntax(spark: SparkSession, expression: str) -> None:
     """Raise Spark's ``ParseException`` now. ``functions.expr`` only parses its text when the column is used."""
     _parse(spark, expression)

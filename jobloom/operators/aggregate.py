@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,8 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.jvm import Argument, Call, replace_calls
-from jobloom.names import ColumnOrName, exact_column, numbered, unused_name
+from jobloom.jvm import Argument, Call, distinct_count_arguments, is_columnar_table, is_name, replace_calls
+from jobloom.names import ColumnOrName, all_of, exact_column, numbered, unused_name
 from jobloom.operators.changes import repeat_rows
 from jobloom.operators.joins import join_using
 from jobloom.sizing import is_repeatable, is_small
@@ -41,6 +42,10 @@ def aggregate(df: DataFrame, keys: Mapping[str, Column], measures: Mapping[str,
     named_keys = [key.alias(name) for name, key in keys.items()]
     if not measures:
         return df.select(*named_keys).distinct()
+    if counted := _counts_worth_a_pass(df, keys, measures):
+        # Measures that use each other's results, and counts of maps, cannot be taken apart.
+        with suppress(AnalysisException):
+            return _aggregate_in_passes(df, keys, measures, counted)
 
     df, measures = _with_inner_quantiles(df, keys, measures)
     values: dict[str, ColumnOrName] = {}
@@ -84,6 +89,48 @@ def with_aggregates(df: DataFrame, keys: Sequence[Column], measures: Mapping[str
     return join_using(keyed, totals, [key], "left").drop(key)
 
 
+def _counts_worth_a_pass(
+    df: DataFrame, keys: Mapping[str, Column], measures: Mapping[str, Column | Quantile]
+) -> dict[str, list[Column]]:
+    """The distinct counts to set apart, with their arguments, if there are several and a pass only reads columns."""
+    spark = df.sparkSession
+    counted = {
+        name: values
+        for name, measure in measures.items()
+        if isinstance(measure, Column) and (values := distinct_count_arguments(spark, measure))
+    }
+    if len(counted) < 2 or not is_columnar_table(df) or not all(is_name(spark, key) for key in keys.values()):
+        return {}
+    if len(measures) == len(counted) + 1:
+        # A single other measure costs less beside the first count than in a pass of its own.
+        del counted[next(iter(counted))]
+    return counted
+
+
+def _aggregate_in_passes(
+    df: DataFrame,
+    keys: Mapping[str, Column],
+    measures: Mapping[str, Column | Quantile],
+    counted: Mapping[str, list[Column]],
+) -> DataFrame:
+    """A pass for each of ``counted``, which shuffles only the keys and its own values, and one for all other measures.
+
+    Spark's own plan copies each row once per count, and shuffles every copy with the columns of all the measures.
+    """
+    key_names = numbered("key", keys)
+    slots = dict(zip(measures, numbered("measure", measures)))
+    parts = []
+    for name, values in counted.items():
+        value_names = numbered("value", values)
+        distinct = df.select(*keys.values(), *values).toDF(*key_names, *value_names).distinct()
+        parts.append(distinct.select(*key_names, all_of(map(F.isnotnull, value_names)).alias(slots[name])))
+    if others := {name: measure for name, measure in measures.items() if name not in counted}:
+        parts.append(aggregate(df, keys, others).toDF(*key_names, *map(slots.get, others)))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    results = [F.count_if(slot) if name in counted else F.first(slot, ignorenulls=True) for name, slot in slots.items()]
+    return stacked.groupBy(*key_names).agg(*results).toDF(*keys, *measures)
+
+
 def _with_inner_quantiles(
     df: DataFrame, keys: Mapping[str, Column], measures: Mapping[str, Column | Quantile]
 ) -> tuple[DataFrame, Mapping[str, Column | Quantile]]:

@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobloom import evaluate
+from jobloom.jobs.aggregates import distinct_counts
+from jobloom.jobs.common import SCHEMAS
 from jobloom.operators.aggregate import Quantile, aggregate
 from tests.support import assert_same_rows, frame, plan_of, rows_of, stored
 
 SCHEMA = "kind string, amount bigint"
+COUNTS = {"amounts": "count(DISTINCT t.amount)", "pairs": "COUNT(distinct kind, abs(amount))"}
 
 
 @pytest.mark.parametrize("keys", [["kind"], []])
@@ -59,3 +62,62 @@ def test_figures_on_the_column_of_a_median_come_from_its_histogram(spark, tmp_pa
 def test_aggregating_no_rows_without_keys_gives_one_row(spark):
     result = aggregate(frame(spark, [], SCHEMA), {}, {"middle": Quantile("amount", 0.5), "rows": F.count("*")})
     assert_same_rows(result, [(None, 0)])
+
+
+def test_distinct_counts_of_odd_balances_shuffle_only_their_own_columns(spark, tmp_path):
+    records = [
+        *[("loan", 1, "$1", 5)] * 3,
+        ("loan", 1, "$1 ", 6),
+        ("loan", 2, "", None),
+        ("loan", None, None, 5),
+        ("LOAN", None, None, None),
+        (None, 1, "$1", 5),
+    ]
+    rows = [(key, money, time, None, ((kind,),), None) for kind, key, money, time in records]
+    stored(tmp_path / "balances.parquet", [*rows, (3, "$1", 5, None, None, None)], SCHEMAS["balances"])
+    result = distinct_counts(spark, str(tmp_path))
+    assert_same_rows(result, [("loan", 6, 2, 3, 2), ("LOAN", 1, 0, 0, 0), (None, 2, 2, 1, 2)])
+    assert "Expand" not in plan_of(result)
+    assert plan_of(distinct_counts(spark, str(tmp_path))).count("FileScan") == 3
+
+
+@pytest.mark.parametrize("keys", [["kind"], []])
+@pytest.mark.parametrize(
+    "more",
+    [
+        {},
+        {"rows": "count(*)", "kind": "max(kind)"},
+        {"middle": "median(amount)"},
+        {"positive": "count(DISTINCT amount) FILTER (WHERE amount > 0)", "whole": "count(DISTINCT *)"},
+        {"surplus": "pairs - amounts"},
+        {"maps": "count(DISTINCT map(1, kind))"},
+        {"structs": "count(DISTINCT struct(kind, amount))"},
+    ],
+)
+def test_several_distinct_counts_equal_those_of_spark(spark, tmp_path, keys, more):
+    amounts = [None, 0.0, -0.0, 1.0, 1.0, -1.0, float("nan"), float("nan")]
+    rows = [*[(kind, amount) for kind in ("a", "", None) for amount in amounts], ("no amounts", None)]
+    source, measures = stored(tmp_path / "t", rows, "kind string, amount double"), {**COUNTS, **more}
+    result = evaluate(spark, {"input": source, "transformations": [{"group": keys, "agg": measures}]})
+    plain = [F.expr(text).alias(name) for name, text in measures.items()]
+    expected = spark.read.parquet(source["path"]).alias("t").groupBy(*keys).agg(*plain)
+    assert result.dtypes == expected.dtypes
+    assert_same_rows(result, rows_of(expected))
+
+
+@pytest.mark.parametrize(("keys", "expected"), [(["kind"], []), ([], [(0, 0, 0)])])
+def test_distinct_counts_of_no_rows(spark, tmp_path, keys, expected):
+    step = {"group": keys, "agg": {"rows": "count(*)", **COUNTS}}
+    result = evaluate(spark, {"input": stored(tmp_path / "t", [], SCHEMA), "transformations": [step]})
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize(
+    ("file_format", "earlier", "key"),
+    [("json", [], "kind"), ("parquet", [{"filter": "amount > 0"}], "kind"), ("parquet", [], "rand() < .5")],
+)
+def test_rows_that_are_costly_or_unsafe_to_compute_again_are_read_once(spark, tmp_path, file_format, earlier, key):
+    frame(spark, [("a", 1)], SCHEMA).write.save(str(tmp_path / "t"), file_format)
+    source = {"alias": "t", "format": file_format, "path": tmp_path / "t", "schema": SCHEMA}
+    result = evaluate(spark, {"input": source, "transformations": [*earlier, {"group": {"key": key}, "agg": COUNTS}]})
+    assert plan_of(result).count("FileScan") == 1
